@@ -12,7 +12,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -29,7 +30,7 @@ class FileSystem:
             raise FileNotFoundError(path)
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

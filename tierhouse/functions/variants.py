@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 # The JSON kinds that each column type can hold.
 FITTING_KINDS = {
@@ -49,6 +50,12 @@ def value_as(value: Column, column_type: str) -> Column:
     return F.when(kind_of(value).isin(*FITTING_KINDS[column_type]), value.try_cast(column_type))
 
 
+def as_variant(value: Column, kind: DataType) -> Column:
+    """Any value of type `kind` as a variant."""
+    is_nested = isinstance(kind, (StructType, ArrayType, MapType))
+    return F.to_variant_object(value) if is_nested else value.cast("variant")
+
+
 def fields_of(value: Column) -> Column:
     """An object's fields as a map; null for any other value."""
     return value.try_cast("map<string,variant>")

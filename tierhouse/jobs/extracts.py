@@ -10,7 +10,7 @@ from tierhouse.operators.normalize import SOURCE_TABLE, column_fill, normalize,
 from tierhouse.plans.intake import extract_and_load
 from tierhouse.plans.service_config import ServiceConfig
 from tierhouse.session import concurrently, materialize
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE, RECORD_FEEDS
 from tierhouse.tables import TableSpec, Warehouse
 
@@ -45,17 +45,17 @@ NORMALIZED_CUSTOMER_COLUMNS = {
 }
 
 
-def api_customers_load(spark: SparkSession, folder: str) -> DataFrame:
+def api_customers_load(spark: SparkSession, source: Source) -> DataFrame:
     """Replace bronze customers with the active, recently created ones, under canonical column names."""
     endpoint = ServiceConfig.default().endpoints["customers"]
     table = Warehouse.temporary(spark).find("bronze", endpoint.target_table)
-    table.replace(endpoint.canonical(endpoint.filtered(Archive(spark, folder).rows("api_customers"))))
+    table.replace(endpoint.canonical(endpoint.filtered(open_archive(spark, source).rows("api_customers"))))
     return table.read().select("customer_id", "customer_name", "email", "created_at", LOAD_DATE)
 
 
-def api_orders_append(spark: SparkSession, folder: str) -> DataFrame:
+def api_orders_append(spark: SparkSession, source: Source) -> DataFrame:
     """Append each day's completed orders to bronze, under canonical column names."""
-    archive, table = Archive(spark, folder), Warehouse.temporary(spark).table(COMPLETED_ORDERS)
+    archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(COMPLETED_ORDERS)
     endpoint = ServiceConfig.default().endpoints["orders"]
     table.create()
     for day in archive.days("api_orders"):
@@ -64,9 +64,9 @@ def api_orders_append(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select("order_id", "customer_id", "order_amount", "coupon", LOAD_DATE)
 
 
-def drop_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+def drop_null_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Store each day's extracts without the columns that hold no value there, and report which are kept."""
-    archive, warehouse = Archive(spark, folder), Warehouse.temporary(spark)
+    archive, warehouse = open_archive(spark, source), Warehouse.temporary(spark)
     fills = [tag_source(column_fill(archive.rows(feed), [LOAD_DATE]), name) for name, feed in RECORD_FEEDS.items()]
     report = materialize(
         stack(fills).select(
@@ -75,27 +75,27 @@ def drop_null_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def deliver(extract: tuple) -> None:
-        source, day, kept = extract
-        feed = RECORD_FEEDS[source]
+        endpoint, day, kept = extract
+        feed = RECORD_FEEDS[endpoint]
         rows = archive.rows_of_day(feed, day).select(*[name for name in FEEDS[feed] if name in kept], LOAD_DATE)
-        warehouse.find("bronze", f"{source}_{day:%Y%m%d}").replace(rows)
+        warehouse.find("bronze", f"{endpoint}_{day:%Y%m%d}").replace(rows)
 
     kept_columns = F.collect_set(F.when(F.col("kept"), F.col("column_name")))
     concurrently(spark, deliver, report.groupBy(SOURCE_TABLE, LOAD_DATE).agg(kept_columns).collect())
     return report
 
 
-def normalize_frame(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_frame(spark: SparkSession, source: Source) -> DataFrame:
     """Normalise all customer records as one extract: no empty columns, parsed times, no repeated rows."""
-    customers = Archive(spark, folder).rows("api_customers").drop(LOAD_DATE)
+    customers = open_archive(spark, source).rows("api_customers").drop(LOAD_DATE)
     table = Warehouse.temporary(spark).find("bronze", "customers")
     extract_and_load(lambda: tag_source(normalize(customers), "customers"), table)
     return stack_as(spark, NORMALIZED_CUSTOMER_COLUMNS, [table.read()])
 
 
-def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+def union_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Stack service customers, service orders and file orders by column name, tagged by source."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     sources = {**RECORD_FEEDS, "pedido": "pedido"}
     stacked = stack(tag_source(archive.rows(feed), name) for name, feed in sources.items())
     return stacked.select(SOURCE_TABLE, *[name for name in stacked.columns if name != SOURCE_TABLE])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import cents
 from tierhouse.functions.dates import month_id
 from tierhouse.operators.history import VERSION_COLUMNS, change_feed, daily_states, lookup_as_of, record_versions
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE
 from tierhouse.tables import TableSpec, Warehouse
 
@@ -18,12 +18,13 @@ PRODUCT_HISTORY = TableSpec(
     {"id": "bigint", "version_no": "int"} | FEEDS["produto"] | VERSION_COLUMNS,
     keys=("id",),
     partition_by="valid_from",
+    writers_per_partition=1,
 )
 
 
-def delivery_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each delivery of an order inserted it, changed it (and in what) or merely repeated it."""
-    return change_feed(Archive(spark, folder).rows("pedido"), ["id"], LOAD_DATE).select(
+    return change_feed(open_archive(spark, source).rows("pedido"), ["id"], LOAD_DATE).select(
         "id",
         LOAD_DATE,
         "change",
@@ -36,18 +37,18 @@ def delivery_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def product_history(spark: SparkSession, folder: str) -> DataFrame:
+def product_history(spark: SparkSession, source: Source) -> DataFrame:
     """Keep every version of each product's brand, name and category, with the days it was valid."""
-    archive, history = Archive(spark, folder), Warehouse.temporary(spark).table(PRODUCT_HISTORY)
+    archive, history = open_archive(spark, source), Warehouse.temporary(spark).table(PRODUCT_HISTORY)
     history.create()
     for day in archive.days("produto"):
         record_versions(history, archive.delivery("produto", day), day)
     return history.read()
 
 
-def lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def lines_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Give each delivered line the category and brand that were known on the day it arrived."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     lines = archive.rows("pedido_item").select("id_pedido", "id_produto", "qtd_produto", LOAD_DATE)
     products = archive.rows("produto").withColumnsRenamed({"id": "id_produto", LOAD_DATE: "product_load_dt"})
     brands = archive.rows("marca").toDF("id_marca", "nome_marca", "brand_load_dt")
@@ -56,13 +57,13 @@ def lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return with_brand.select(*lines.columns, "product_load_dt", "categoria", "id_marca", "nome_marca")
 
 
-def late_order_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def late_order_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """How late and corrected orders change each month's order count and value from load to load.
 
     No day's state is built. Each delivery adds an order to its month and takes the previous version out
     of its own, and a month's figures are the running sum of those changes.
     """
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
 
     def movement(order_date: str, total: str, sign: int) -> Column:
         amount = sign * F.zeroifnull(cents(F.col(total)))

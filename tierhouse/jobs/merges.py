@@ -14,15 +14,22 @@ from tierhouse.functions.parsing import parse_instant, parse_number
 from tierhouse.jobs.layers import state_in_archive
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import matching, not_matching
-from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, upsert_if_newer, with_audit_dates
+from tierhouse.operators.merge import (
+    AUDIT_DATES,
+    INSERTED_ON,
+    merge_into,
+    upsert,
+    upsert_if_newer,
+    with_audit_dates,
+)
 from tierhouse.operators.normalize import coerce_datetimes, stack
 from tierhouse.plans import bronze, gold
 from tierhouse.plans.model import ENTITIES, GOLD_ORDERS, LINES, Entity
 from tierhouse.plans.service_config import ServiceConfig
 from tierhouse.session import materialize
-from tierhouse.sources.archive import CLOSING_DATE, OPENING_DATE, Archive
+from tierhouse.sources.archive import CLOSING_DATE, OPENING_DATE, Source, open_archive
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE
-from tierhouse.tables import TableSpec, Warehouse
+from tierhouse.tables import MANY_WRITERS, TableSpec, Warehouse
 
 LINES_BY_ORDER = replace(
     LINES.silver, name="lines_by_order", columns=FEEDS[LINES.feed] | AUDIT_DATES, keys=("id_pedido",)
@@ -42,13 +49,14 @@ SERVICE_ORDERS = TableSpec(
         **AUDIT_DATES,
     },
     keys=("order_id",),
-    partition_by="aud_insert_dt",
+    partition_by=INSERTED_ON,
+    writers_per_partition=MANY_WRITERS,
 )
 
 
-def merge_upsert(spark: SparkSession, folder: str, run_date: date = CLOSING_DATE) -> DataFrame:
+def merge_upsert(spark: SparkSession, source: Source, run_date: date = CLOSING_DATE) -> DataFrame:
     """Merge all later product rows into the first delivery: update matches, insert the rest."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     products = archive.rows("produto")
     first_day = min(archive.days("produto"), default=run_date)
     target = with_audit_dates(archive.delivery("produto", first_day), first_day)
@@ -58,9 +66,9 @@ def merge_upsert(spark: SparkSession, folder: str, run_date: date = CLOSING_DATE
     return _store_and_merge(target, source, ["id"], run_date)
 
 
-def merge_guarded(spark: SparkSession, folder: str) -> DataFrame:
+def merge_guarded(spark: SparkSession, source: Source) -> DataFrame:
     """Merge all order rows where only the last day's may match, which inserts older rows again."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     orders = archive.rows("pedido")
     run_date = max(archive.days("pedido"), default=CLOSING_DATE)
     is_today, has_id = F.col(LOAD_DATE) == run_date, F.col("id").isNotNull()
@@ -71,10 +79,10 @@ def merge_guarded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_composite(
-    spark: SparkSession, folder: str, stored_on: date = OPENING_DATE, run_date: date = CLOSING_DATE
+    spark: SparkSession, source: Source, stored_on: date = OPENING_DATE, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """Merge current wide rows into older ones on their three ids, which leaves stale and doubled rows."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
 
     def wide_rows(as_of: date | None) -> DataFrame:
         wide = gold.order_lines(partial(state_in_archive, archive, as_of=as_of))
@@ -97,9 +105,9 @@ def _store_and_merge(
     return table.read()
 
 
-def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def merge_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The days and keys on which a merge by each table's leading key, without deduplication, would fail."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
 
     def keys_delivered(entity: Entity) -> DataFrame:
         rows = archive.rows(entity.feed).select(*bronze.business_columns(entity), LOAD_DATE)
@@ -116,18 +124,18 @@ def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return per_day.withColumn("first_load_dt", first_day).where("source_rows > 1 AND first_load_dt < load_dt")
 
 
-def order_lines_replace(spark: SparkSession, folder: str) -> DataFrame:
+def order_lines_replace(spark: SparkSession, source: Source) -> DataFrame:
     """Merge lines by order, so that a re-sent order's dropped lines vanish and repeated products survive."""
-    archive, table = Archive(spark, folder), Warehouse.temporary(spark).table(LINES_BY_ORDER)
+    archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(LINES_BY_ORDER)
     table.create()
     for day in archive.days(LINES.feed):
         upsert(table, archive.delivery(LINES.feed, day).where(F.col("id_pedido").isNotNull()), day)
     return table.read()
 
 
-def api_orders_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+def api_orders_to_silver(spark: SparkSession, source: Source) -> DataFrame:
     """Keep service orders in a typed table where the newest update wins, whenever it was delivered."""
-    archive, table = Archive(spark, folder), Warehouse.temporary(spark).table(SERVICE_ORDERS)
+    archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(SERVICE_ORDERS)
     endpoint = ServiceConfig.default().endpoints["orders"]
     table.create()
     for day in archive.days("api_orders"):

@@ -17,7 +17,7 @@ from tierhouse.plans.run_log import record_run
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.rules import BROKEN_RULES, flag_rows
 from tierhouse.session import concurrently
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.sources.json_records import describe_fields, explode_records, shape_of, with_type_drift
 from tierhouse.sources.pages import SCAN, is_success, paging_coverage, resolve_pages
@@ -71,21 +71,21 @@ EXTRACT_RUNS = TableSpec(
 )
 
 
-def rest_scan_retry(spark: SparkSession, folder: str) -> DataFrame:
+def rest_scan_retry(spark: SparkSession, source: Source) -> DataFrame:
     """Store each page's first good answer within three attempts, with what it took to get it."""
     pages = Warehouse.temporary(spark).table(TableSpec("bronze", "service_pages", partition_by=LOAD_DATE))
-    pages.replace(resolve_pages(_calls(spark, folder)))
+    pages.replace(resolve_pages(_calls(spark, source)))
     return pages.read()
 
 
-def rest_scan_paged(spark: SparkSession, folder: str) -> DataFrame:
+def rest_scan_paged(spark: SparkSession, source: Source) -> DataFrame:
     """Show where paging by offset skipped or repeated records."""
-    return paging_coverage(resolve_pages(_calls(spark, folder)))
+    return paging_coverage(resolve_pages(_calls(spark, source)))
 
 
-def json_records(spark: SparkSession, folder: str) -> DataFrame:
+def json_records(spark: SparkSession, source: Source) -> DataFrame:
     """One row per record of every good response, with its body's shape and some nested values."""
-    responses = _calls(spark, folder).where(is_success())
+    responses = _calls(spark, source).where(is_success())
     shaped = responses.select("request_id", "endpoint", shape_of(F.col("body")).alias("shape"), "body")
 
     def at(path: str) -> Column:
@@ -103,18 +103,18 @@ def json_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def json_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+def json_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Each endpoint's fields and their types per day, flagging those that are new or have changed."""
-    records = explode_records(_calls(spark, folder).where(is_success()).select(*SCAN, "body"))
+    records = explode_records(_calls(spark, source).where(is_success()).select(*SCAN, "body"))
     return with_type_drift(describe_fields(records, SCAN), "endpoint", LOAD_DATE)
 
 
-def api_extract(spark: SparkSession, folder: str) -> DataFrame:
+def api_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's distinct records of all endpoints in one frame. A day with an unanswered page has none."""
     endpoints = ServiceConfig.default().endpoints.values()
     field_types = {name: kind for endpoint in endpoints for name, kind in endpoint.field_types.items()}
     extracts = []
-    for day, scans in by_day(find_scans(_calls(spark, folder))).items():
+    for day, scans in by_day(find_scans(_calls(spark, source))).items():
         try:
             extracts.append(extract(scans, field_types).withColumn(LOAD_DATE, F.lit(day)))
         except ExtractionFailed as failure:
@@ -122,12 +122,12 @@ def api_extract(spark: SparkSession, folder: str) -> DataFrame:
     return stack_as(spark, EXTRACT_COLUMNS, extracts)
 
 
-def api_extract_and_load(spark: SparkSession, folder: str) -> DataFrame:
+def api_extract_and_load(spark: SparkSession, source: Source) -> DataFrame:
     """Replace one table with each day's extract, and log what it holds after each run, failed or not."""
     warehouse = Warehouse.temporary(spark)
     table, runs = warehouse.find("bronze", "service_extract"), warehouse.table(EXTRACT_RUNS)
     runs.create()
-    for day, scans in by_day(find_scans(_calls(spark, folder))).items():
+    for day, scans in by_day(find_scans(_calls(spark, source))).items():
         try:
             extracted = intake.extract_and_load(partial(extract, scans), table.marking(load_dt=str(day)))
         except ExtractionFailed as failure:
@@ -145,7 +145,7 @@ def api_extract_and_load(spark: SparkSession, folder: str) -> DataFrame:
     return runs.read()
 
 
-def api_route_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+def api_route_to_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Append each endpoint's records to its own table, under canonical names; a failed load adds nothing."""
     warehouse, endpoints = Warehouse.temporary(spark), ServiceConfig.default().endpoints
 
@@ -155,7 +155,7 @@ def api_route_to_tables(spark: SparkSession, folder: str) -> DataFrame:
         except ExtractionFailed as failure:
             log.error("%s; nothing is appended", failure)
 
-    concurrently(spark, load, find_scans(_calls(spark, folder).where(F.col("endpoint").isin(*endpoints))))
+    concurrently(spark, load, find_scans(_calls(spark, source).where(F.col("endpoint").isin(*endpoints))))
     tables = [warehouse.find("bronze", endpoint.target_table) for endpoint in endpoints.values()]
     stored = [
         table.read().withColumn("target_table", F.lit(table.spec.name)) for table in tables if table.exists()
@@ -163,10 +163,10 @@ def api_route_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stack_as(spark, ROUTED_COLUMNS, stored)
 
 
-def api_ingest_validated(spark: SparkSession, folder: str) -> DataFrame:
+def api_ingest_validated(spark: SparkSession, source: Source) -> DataFrame:
     """Run the daily intake for each day, and sum up how each endpoint's stored records fared."""
     warehouse, config = Warehouse.temporary(spark), ServiceConfig.default()
-    calls = _calls(spark, folder).where(F.col("endpoint").isin(*config.endpoints))
+    calls = _calls(spark, source).where(F.col("endpoint").isin(*config.endpoints))
     summaries = []
     for day, scans in by_day(find_scans(calls)).items():
         stored = intake.ingest_and_validate(warehouse, config, scans, day)
@@ -193,5 +193,5 @@ def _intake_summary(spark: SparkSession, endpoint: Endpoint, day: date, stored:
     )
 
 
-def _calls(spark: SparkSession, folder: str) -> DataFrame:
-    return Archive(spark, folder).rows("api_responses")
+def _calls(spark: SparkSession, source: Source) -> DataFrame:
+    return open_archive(spark, source).rows("api_responses")

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tierhouse.operators.normalize import stack
 from tierhouse.plans.model import ORDERS, PRODUCTS, SNAPSHOT_DATE, SOURCE
 from tierhouse.plans.store_files import StoreFiles
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.csv_text import infer_columns
 from tierhouse.tables import Warehouse
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+def csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Load the stores' order files line by line, and give each line's values or why it was set aside."""
     files = StoreFiles(Warehouse.temporary(spark), ORDERS)
-    files.load_good_lines(Archive(spark, folder).rows("csv_lines"))
+    files.load_good_lines(open_archive(spark, source).rows("csv_lines"))
     return stack([files.accepted.read(), files.quarantine.read()]).select(
         F.col(SOURCE).alias("file_name"),
         "line_no",
@@ -28,13 +28,13 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def csv_strict_load(spark: SparkSession, folder: str) -> DataFrame:
+def csv_strict_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the stores' product files, each all or nothing."""
     files = StoreFiles(Warehouse.temporary(spark), PRODUCTS)
-    files.load_whole_files(Archive(spark, folder).rows("csv_lines"))
+    files.load_whole_files(open_archive(spark, source).rows("csv_lines"))
     return files.accepted.read().select(SOURCE, "line_no", *PRODUCTS.columns, SNAPSHOT_DATE)
 
 
-def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+def csv_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Work out each store file's column names from its header and their types from all its values."""
-    return infer_columns(Archive(spark, folder).rows("csv_lines"))
+    return infer_columns(open_archive(spark, source).rows("csv_lines"))

@@ -14,7 +14,7 @@ from tierhouse.operators.normalize import stack
 from tierhouse.plans import bronze, silver
 from tierhouse.plans.model import LINES, ORDERS, SNAPSHOT_DATE
 from tierhouse.session import concurrently
-from tierhouse.sources.archive import OPENING_DATE, Archive
+from tierhouse.sources.archive import OPENING_DATE, Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.tables import TableSpec, Warehouse
 
@@ -28,10 +28,10 @@ ORDER_BATCHES = TableSpec(
 
 
 def layer_table_scan(
-    spark: SparkSession, folder: str, first: date = date(2024, 2, 1), last: date = date(2024, 2, 29)
+    spark: SparkSession, source: Source, first: date = date(2024, 2, 1), last: date = date(2024, 2, 29)
 ) -> DataFrame:
     """Read a range of order dates from prod, with all deliveries, and from dev, with only the first."""
-    archive, warehouse = Archive(spark, folder), Warehouse.temporary(spark)
+    archive, warehouse = open_archive(spark, source), Warehouse.temporary(spark)
     first_day = min(archive.days(ORDERS.feed), default=OPENING_DATE)
     contents = {"prod": archive.rows(ORDERS.feed), "dev": archive.rows_of_day(ORDERS.feed, first_day)}
 
@@ -46,9 +46,9 @@ def layer_table_scan(
     return stack(concurrently(spark, store_and_scan, contents))
 
 
-def append_and_recluster(spark: SparkSession, folder: str) -> DataFrame:
+def append_and_recluster(spark: SparkSession, source: Source) -> DataFrame:
     """Append each day's orders by column name, then rewrite the table clustered by month and state."""
-    archive, table = Archive(spark, folder), Warehouse.temporary(spark).table(ORDER_BATCHES)
+    archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(ORDER_BATCHES)
 
     def append(day: date) -> None:
         batch = archive.delivery(ORDERS.feed, day)
@@ -60,10 +60,10 @@ def append_and_recluster(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def delivery_withdrawal(spark: SparkSession, folder: str, day: date = date(2024, 3, 11)) -> DataFrame:
+def delivery_withdrawal(spark: SparkSession, source: Source, day: date = date(2024, 3, 11)) -> DataFrame:
     """Withdraw one day's orders, and show for each order whether it was removed, restored or kept."""
     warehouse = Warehouse.temporary(spark)
-    bronze.backfill(warehouse, ORDERS, Archive(spark, folder).rows(ORDERS.feed))
+    bronze.backfill(warehouse, ORDERS, open_archive(spark, source).rows(ORDERS.feed))
     silver.restate(warehouse, ORDERS)
     before = warehouse.read(ORDERS.silver).select("id", F.col(UPDATED_ON).alias("last_delivered"))
     silver.withdraw_delivery(warehouse, ORDERS, day)
@@ -82,9 +82,9 @@ def delivery_withdrawal(spark: SparkSession, folder: str, day: date = date(2024,
     )
 
 
-def dev_environment_sample(spark: SparkSession, folder: str, fraction: float = 0.05, seed: int = 0) -> DataFrame:
+def dev_environment_sample(spark: SparkSession, source: Source, fraction: float = 0.05, seed: int = 0) -> DataFrame:
     """Fill dev's bronze with a repeatable sample of orders, each with all its deliveries and lines."""
-    archive, warehouse = Archive(spark, folder), Warehouse.temporary(spark).environment("dev")
+    archive, warehouse = open_archive(spark, source), Warehouse.temporary(spark).environment("dev")
     orders = archive.rows(ORDERS.feed).where(is_sampled(F.col("id"), fraction, seed))
     lines = archive.rows(LINES.feed).where(is_sampled(F.col("id_pedido"), fraction, seed))
     bronze.backfill(warehouse, ORDERS, orders)

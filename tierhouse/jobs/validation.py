@@ -16,7 +16,7 @@ from tierhouse.quality.actions import QualityGate, QualityGateFailed, quarantine
 from tierhouse.quality.report import QUALITY_REPORT, check_table
 from tierhouse.quality.rules import BROKEN_RULES, Rule
 from tierhouse.session import concurrently
-from tierhouse.sources.archive import CLOSING_DATE, Archive
+from tierhouse.sources.archive import CLOSING_DATE, Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE, RECORD_FEEDS
 from tierhouse.tables import TableSpec, Warehouse
 
@@ -30,9 +30,9 @@ GATE_VERDICTS = TableSpec(
 )
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Evaluate the configured rules on each day's customers and orders, and store the report by day."""
-    archive, report = Archive(spark, folder), Warehouse.temporary(spark).table(QUALITY_REPORT)
+    archive, report = open_archive(spark, source), Warehouse.temporary(spark).table(QUALITY_REPORT)
 
     def check(endpoint: Endpoint) -> DataFrame:
         records = endpoint.canonical(archive.rows(RECORD_FEEDS[endpoint.name]))
@@ -43,9 +43,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.read().drop("row_count")
 
 
-def quality_gate(spark: SparkSession, folder: str, max_failures_allowed: int = 0) -> DataFrame:
+def quality_gate(spark: SparkSession, source: Source, max_failures_allowed: int = 0) -> DataFrame:
     """Publish each day's records only if they pass, and show which day the published table then holds."""
-    archive, gate = Archive(spark, folder), QualityGate("fail", max_failures_allowed)
+    archive, gate = open_archive(spark, source), QualityGate("fail", max_failures_allowed)
 
     def publish_days(endpoint: Endpoint) -> DataFrame:
         warehouse, feed = Warehouse.temporary(spark), RECORD_FEEDS[endpoint.name]
@@ -68,10 +68,10 @@ def quality_gate(spark: SparkSession, folder: str, max_failures_allowed: int = 0
     return stack(concurrently(spark, publish_days, ServiceConfig.default().endpoints.values()))
 
 
-def quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def quality_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Split service orders into a clean table and a quarantine table that lists the rules they broke."""
     warehouse, endpoint = Warehouse.temporary(spark), ServiceConfig.default().endpoints["orders"]
-    orders = endpoint.canonical(Archive(spark, folder).rows("api_orders"))
+    orders = endpoint.canonical(open_archive(spark, source).rows("api_orders"))
     clean, rejected = split_by_rules(orders, endpoint.rules, [LOAD_DATE])
     table = warehouse.find("bronze", endpoint.target_table)
     quarantine = quarantine_table(warehouse, endpoint.target_table)
@@ -84,10 +84,10 @@ def quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return stack(both).select("order_id", "customer_id", "order_amount", LOAD_DATE, BROKEN_RULES, "destination")
 
 
-def validated_silver_load(spark: SparkSession, folder: str) -> DataFrame:
+def validated_silver_load(spark: SparkSession, source: Source) -> DataFrame:
     """Merge only each day's clean orders into silver, and show each order's state and quarantined rows."""
     warehouse = Warehouse.temporary(spark)
-    bronze.backfill(warehouse, ORDERS, Archive(spark, folder).rows(ORDERS.feed))
+    bronze.backfill(warehouse, ORDERS, open_archive(spark, source).rows(ORDERS.feed))
     for day in sorted(warehouse.table(ORDERS.bronze).partitions()) or [CLOSING_DATE]:
         silver.merge_day(warehouse, ORDERS, day, ORDER_RULES)
     quarantined = (

@@ -1 +1 @@
-"""Models learned from an archive of deliveries. Each job takes `(spark, folder)`."""
+"""Models learned from an archive of deliveries. Each job takes `(spark, source)`, as the reports do."""

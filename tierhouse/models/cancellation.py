@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tierhouse.reports import facts
 from tierhouse.session import materialize, scratch_folder
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 HASHED_FEATURES = 2**14
 PRICE_BANDS_PER_E = 4
 LEAST_PROBABILITY = 1e-6
 
 
-def cancellation_model(spark: SparkSession, folder: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+def cancellation_model(spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Learn from the lines ordered before `cutoff`, and score the others with the stored model."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     flag = F.col("flg_cancelado")
     label = F.when(flag.isin(*facts.CANCELLED_FLAGS), True).when(flag.isin(*facts.NOT_CANCELLED_FLAGS), False)
     lines = facts.with_order_date(archive.current("pedido_item"), archive, "sgl_uf_entrega")

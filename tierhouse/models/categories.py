@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.session import materialize
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 VOCABULARY_SIZE = 2**16
 SMOOTHING = 0.05
@@ -19,9 +19,9 @@ FIRST_WORD_WEIGHT = 5
 HOLD_OUT_EVERY = 5
 
 
-def category_from_name(spark: SparkSession, folder: str) -> DataFrame:
+def category_from_name(spark: SparkSession, source: Source) -> DataFrame:
     """Predict a category for the products that lack one, and for held-out ones to check it against."""
-    current = Archive(spark, folder).current("produto").where("id IS NOT NULL AND nome IS NOT NULL")
+    current = open_archive(spark, source).current("produto").where("id IS NOT NULL AND nome IS NOT NULL")
     label = F.nullif(F.lower(F.trim("categoria")), F.lit(""))
     products = materialize(current.select("id", "nome", label.alias("label")))
     teaches = F.col("label").isNotNull() & (F.col("id") % HOLD_OUT_EVERY != 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import sum_or_zero
 from tierhouse.reports import facts
 from tierhouse.session import materialize
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 # Both periods are whole weeks, so that every weekday counts equally.
 LEVEL_DAYS = 4 * 7
@@ -20,9 +20,9 @@ RHYTHM_DAYS = 52 * 7
 RHYTHM_PRIOR_UNITS = 100
 
 
-def brand_sales_forecast(spark: SparkSession, folder: str, month: date = date(2024, 2, 1)) -> DataFrame:
+def brand_sales_forecast(spark: SparkSession, source: Source, month: date = date(2024, 2, 1)) -> DataFrame:
     """Forecast each brand's units for every day of a month from the days before it, beside the actuals."""
-    sales = facts.brand_sales(Archive(spark, folder))
+    sales = facts.brand_sales(open_archive(spark, source))
     daily = materialize(sales.groupBy("id_marca", "data").agg(sum_or_zero("qtd_produto").alias("units")))
     forecasts = forecast_units(daily, month.replace(day=1), calendar.monthrange(month.year, month.month)[1])
     return forecasts.join(daily, ["id_marca", "data"], "left").select(

@@ -10,7 +10,7 @@ from tierhouse.operators.joins import lookup, matching
 from tierhouse.operators.ordered import top_per_group
 from tierhouse.reports import facts
 from tierhouse.session import materialize
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 MIN_SHARED_BASKETS = 3
 
@@ -18,9 +18,9 @@ MIN_SHARED_BASKETS = 3
 REASONS = ["best_seller", "category_best_seller", "bought_together"]
 
 
-def product_recommendations(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """For every product in the catalogue, the products to suggest with it, learned from sold baskets."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     products = archive.current("produto", "id", "categoria").where("id IS NOT NULL")
     catalogue = materialize(products.select(F.col("id").alias("item"), F.lower(F.trim("categoria")).alias("category")))
     lines = matching(facts.sold_lines(archive).withColumnRenamed("id_produto", "item"), catalogue, ["item"])

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tierhouse.reports.customers import completed_orders
 from tierhouse.session import materialize
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 # The segments are settled when fewer than this share of customers would still move.
 SETTLED_BELOW = 0.01
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster buying customers into four segments by their number of orders and their mean total."""
     customers = materialize(
-        completed_orders(Archive(spark, folder))
+        completed_orders(open_archive(spark, source))
         .where("amount >= 0")
         .groupBy("customer_id")
         .agg(F.count("*").alias("orders"), F.avg("amount").alias("mean_total"))

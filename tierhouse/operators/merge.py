@@ -51,8 +51,8 @@ def rewrite_keys(
     keys, partition_by = table.spec.keys, table.spec.partition_by
     if not keys:
         raise ValueError(f"table {table.spec.name} declares no keys")
-    if not table.exists():
-        table.replace(revise(table.spec.no_rows(table.spark)))
+    if not table.partitions():
+        table.replace(revise(table.read_or_empty()))
         return
 
     def revised(stored: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tierhouse.functions.columns import ColumnTypes, empty_frame, named, schema_of
 from tierhouse.functions.parsing import parse_instant
+from tierhouse.functions.variants import as_variant
 from tierhouse.operators.dedup import distinct_rows
 
 log = logging.getLogger(__name__)
@@ -138,10 +139,9 @@ def _common_type(types: Iterable[T.DataType]) -> str | None:
 
 
 def _converted(field: T.StructField, target: str) -> Column:
+    """Nested values go by way of a variant, so that as text they are JSON."""
     value = named(field.name)
-    if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-        value = F.to_variant_object(value)
-    return value.cast(target)
+    return (value if isinstance(field.dataType, T.AtomicType) else as_variant(value, field.dataType)).cast(target)
 
 
 def extract_shapes(stacked: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from tierhouse.functions.columns import ColumnTypes, named
 from tierhouse.functions.parsing import parse_iso_instant
-from tierhouse.functions.variants import value_as
+from tierhouse.functions.variants import as_variant, value_as
 from tierhouse.operators.dedup import distinct_rows
-from tierhouse.operators.normalize import coerce_datetimes, stack, tag_source
+from tierhouse.operators.normalize import SOURCE_TABLE, coerce_datetimes, is_named_like_time, stack, tag_source
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.sources.json_records import decode_records, record_schema, records_in
@@ -70,6 +70,16 @@ def _with_types(frame: DataFrame, field_types: ColumnTypes) -> DataFrame:
     return frame.withColumns({name: value_as(named(name), field_types[name]) for name in unsettled})
 
 
+def with_stable_types(records: DataFrame, field_types: ColumnTypes) -> DataFrame:
+    """Turn the columns whose type was inferred into variants, so that any two days fit in one table."""
+    inferred = [
+        field
+        for field in records.schema
+        if field.name not in (*field_types, SOURCE_TABLE) and not is_named_like_time(field.name)
+    ]
+    return records.withColumns({field.name: as_variant(named(field.name), field.dataType) for field in inferred})
+
+
 def find_scans(calls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> list[Scan]:
     """The scans in a call log, by day and endpoint.
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.normalize import SOURCE_TABLE, extract_shapes, stack, tag_source
-from tierhouse.plans.extraction import ExtractionFailed, Scan
+from tierhouse.plans.extraction import ExtractionFailed, Scan, find_scans, with_stable_types
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
-from tierhouse.quality.actions import QualityGate, quarantine_table, split_by_rules
+from tierhouse.quality.actions import QualityGate, QualityGateFailed, quarantine_table, split_by_rules
 from tierhouse.quality.report import check_table, store_report
-from tierhouse.session import concurrently
+from tierhouse.session import concurrently, materialize
+from tierhouse.sources import rest
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.tables import Table, TableSpec, Warehouse
 
@@ -44,15 +45,13 @@ def extract_and_load(extractor: Extractor, table: Table, *, append: bool = False
 def append_scan(warehouse: Warehouse, endpoint: Endpoint, scan: Scan) -> None:
     """Add all of a scan's records to the endpoint's own table. A rerun replaces its own day."""
     rows = endpoint.canonical(scan.verbatim(endpoint.field_types))
-    warehouse.table(TableSpec("bronze", endpoint.target_table, partition_by=LOAD_DATE)).replace_day(
-        rows, scan.day
-    )
+    _daily_table(warehouse, endpoint.target_table).replace_day(rows, scan.day)
 
 
 def ingest_and_validate(
     warehouse: Warehouse, config: ServiceConfig, scans: Sequence[Scan], run_date: date
 ) -> dict[str, DataFrame]:
-    """The daily intake: replace each endpoint's table with its extract, then check what was stored.
+    """Replace each endpoint's table with its extract, then check what was stored and log what fails.
 
     A failed extraction is logged and leaves its table as it was. Returns the stored tables of the
     endpoints that were loaded.
@@ -60,18 +59,14 @@ def ingest_and_validate(
 
     def load(scan: Scan) -> DataFrame | None:
         endpoint = config.endpoints[scan.endpoint]
+        table = warehouse.find("bronze", endpoint.target_table)
         try:
-            rows = endpoint.canonical(scan.normalized())
+            table.replace(_checkable(endpoint, scan.normalized()))
         except ExtractionFailed as failure:
             log.error("%s; table %s stays as it was", failure, endpoint.target_table)
             return None
-        # A checked column that was dropped as empty must still fail its not-null rule.
-        absent = {rule.column for rule in endpoint.rules} - set(rows.columns)
-        table = warehouse.find("bronze", endpoint.target_table)
-        table.replace(rows.withColumns(dict.fromkeys(sorted(absent), F.lit(None).cast("string"))))
         return table.read()
 
-    scans = [scan for scan in scans if scan.endpoint in config.endpoints]
     loads = zip(scans, concurrently(warehouse.spark, load, scans))
     stored = {scan.endpoint: rows for scan, rows in loads if rows is not None}
     checked = [config.endpoints[name] for name in stored if config.endpoints[name].rules]
@@ -84,17 +79,55 @@ def ingest_and_validate(
 def publish_checked(
     warehouse: Warehouse, endpoint: Endpoint, records: DataFrame, run_date: date, gate: QualityGate
 ) -> bool:
-    """Check `records` and store the report, then replace the endpoint's table. Returns the verdict.
+    """Check `records` and store the report before writing the endpoint's table. Returns the verdict.
 
     If the gate isn't passed, action 'fail' raises and writes no rows, 'log' publishes all the same, and
     'quarantine' publishes the clean rows and sets the others aside.
     """
-    rows = endpoint.canonical(records)
-    report = store_report(warehouse, check_table(endpoint.target_table, rows, endpoint.rules), run_date)
-    passed = gate.enforce(report)
+    rows, passed = _checkable(endpoint, records), True
+    if endpoint.rules:
+        report = check_table(endpoint.target_table, rows, endpoint.rules)
+        passed = gate.enforce(store_report(warehouse, report, run_date))
     if gate.action == "quarantine":
-        clean, rejected = split_by_rules(rows, () if passed else endpoint.rules)
+        rows, rejected = split_by_rules(rows, () if passed else endpoint.rules)
         quarantine_table(warehouse, endpoint.target_table).replace_day(rejected, run_date)
-        rows = clean
-    warehouse.find("bronze", endpoint.target_table).marking(load_dt=str(run_date)).replace(rows)
+    output = warehouse.marking(load_dt=str(run_date))
+    if endpoint.append:
+        _daily_table(output, endpoint.target_table).replace_day(rows, run_date)
+    else:
+        output.find("bronze", endpoint.target_table).replace(rows)
     return passed
+
+
+def run_intake(warehouse: Warehouse, config: ServiceConfig, run_date: date) -> None:
+    """Call the live service, keep the call log, and publish each endpoint's filtered records.
+
+    An endpoint that can't be extracted or doesn't pass the gate holds up no other; the failures are
+    raised together at the end.
+    """
+    routes = {name: endpoint.route for name, endpoint in config.endpoints.items()}
+    calls = rest.scan(warehouse.spark, config.service, routes, run_date)
+    _daily_table(warehouse, "service_calls").replace_day(calls, run_date)
+    failures = []
+    for scan in find_scans(calls, config.service.attempts):
+        endpoint = config.endpoints[scan.endpoint]
+        try:
+            records = endpoint.filtered(scan.normalized(endpoint.field_types))
+            if endpoint.append or config.gate.action == "quarantine":
+                records = with_stable_types(records, endpoint.field_types)
+            publish_checked(warehouse, endpoint, materialize(records), run_date, config.gate)
+        except (ExtractionFailed, QualityGateFailed) as failure:
+            failures.append(failure)
+    if failures:
+        raise ExceptionGroup("some endpoints weren't published", failures)
+
+
+def _checkable(endpoint: Endpoint, records: DataFrame) -> DataFrame:
+    """Canonical rows, in which a checked column that was dropped as empty can still fail its rule."""
+    rows = endpoint.canonical(records)
+    absent = sorted({rule.column for rule in endpoint.rules} - set(rows.columns))
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
+def _daily_table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(TableSpec("bronze", name, partition_by=LOAD_DATE))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from tierhouse.operators.merge import AUDIT_DATES, INSERTED_ON
-from tierhouse.tables import TableSpec
+from tierhouse.tables import MANY_WRITERS, TableSpec
 
 SNAPSHOT_DATE = "aud_partition_dt"
 SOURCE = "aud_source"
@@ -53,7 +53,14 @@ class Entity:
 
 BRANDS = Entity(
     TableSpec("bronze", "marca", BRAND_COLUMNS | SNAPSHOT_AUDIT, partition_by=SNAPSHOT_DATE),
-    TableSpec("silver", "lk_marca", BRAND_COLUMNS | AUDIT_DATES, keys=("id",), partition_by=INSERTED_ON),
+    TableSpec(
+        "silver",
+        "lk_marca",
+        BRAND_COLUMNS | AUDIT_DATES,
+        keys=("id",),
+        partition_by=INSERTED_ON,
+        writers_per_partition=1,
+    ),
 )
 PRODUCTS = Entity(
     TableSpec(
@@ -70,6 +77,7 @@ PRODUCTS = Entity(
         keys=("id",),
         partition_by=INSERTED_ON,
         cluster_by=("categoria",),
+        writers_per_partition=1,
     ),
 )
 TARGETS = Entity(
@@ -84,7 +92,14 @@ TARGETS = Entity(
 )
 ORDERS = Entity(
     TableSpec("bronze", "pedido", ORDER_COLUMNS | SNAPSHOT_AUDIT, partition_by=SNAPSHOT_DATE),
-    TableSpec("silver", "bt_pedido", ORDER_COLUMNS | AUDIT_DATES, keys=("id",), partition_by="data_pedido_dt"),
+    TableSpec(
+        "silver",
+        "bt_pedido",
+        ORDER_COLUMNS | AUDIT_DATES,
+        keys=("id",),
+        partition_by="data_pedido_dt",
+        writers_per_partition=1,
+    ),
 )
 LINES = Entity(
     TableSpec("bronze", "pedido_item", LINE_COLUMNS | SNAPSHOT_AUDIT, partition_by=SNAPSHOT_DATE),
@@ -94,7 +109,7 @@ LINES = Entity(
         LINE_COLUMNS | AUDIT_DATES,
         keys=("id_pedido", "id_produto"),
         partition_by=INSERTED_ON,
-        writers_per_partition=32,
+        writers_per_partition=MANY_WRITERS,
     ),
 )
 
@@ -122,4 +137,7 @@ GOLD_ORDERS = TableSpec(
     keys=("id_pedido", "id_produto", "id_marca"),
     partition_by="data_pedido_dt",
     cluster_by=("month_id", "sgl_uf_entrega", "categoria_produto", "nome_marca"),
+    writers_per_partition=1,
 )
+
+RETAIL_TABLES = (*(entity.bronze for entity in ENTITIES), *(entity.silver for entity in ENTITIES), GOLD_ORDERS)

@@ -30,6 +30,7 @@ class Endpoint:
         field_types: fields whose type is fixed rather than inferred; a value that doesn't fit is null.
         filters: which records a filtered load keeps; see `apply_filters`.
         rules: the quality rules, on canonical columns.
+        append: keep each day's records in a partition of their own, rather than replace the table.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Endpoint:
     field_types: ColumnTypes = field(default_factory=dict)
     filters: Mapping[str, object] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
+    append: bool = False
 
     def canonical(self, records: DataFrame) -> DataFrame:
         return map_columns(records, self.column_mapping)

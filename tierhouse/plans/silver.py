@@ -50,7 +50,7 @@ def refresh(warehouse: Warehouse, entity: Entity, run_date: date) -> None:
     This is what a merge into an emptied table comes to: nothing can match, so no join is needed.
     """
     rows = with_audit_dates(warehouse.read(entity.bronze).select(*entity.columns), run_date)
-    warehouse.table(entity.silver).marking(merged_up_to=str(run_date)).replace(rows)
+    warehouse.table(entity.silver).marking(merged_up_to=str(run_date), holds_repeats=True).replace(rows)
 
 
 def current_state(entity: Entity, snapshots: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def current_state(entity: Entity, snapshots: DataFrame) -> DataFrame:
 def restate(warehouse: Warehouse, entity: Entity) -> None:
     """Rebuild the table, with its true audit dates, from the whole bronze history."""
     history = warehouse.table(entity.bronze)
-    table = warehouse.table(entity.silver).marking(merged_up_to=str(max(history.partitions(), default="")))
+    last_day = max(history.partitions(), default=date.min)
+    table = warehouse.table(entity.silver).marking(merged_up_to=str(last_day), holds_repeats=False)
     table.replace(current_state(entity, history.read()))
 
 

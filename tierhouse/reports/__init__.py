@@ -1,5 +1,5 @@
 """Dashboards and audits over an archive of deliveries.
 
-Each takes `(spark, folder)`, where `folder` holds the archive. Beside each module, `*_sql.py` states its
-exact results in plain DuckDB SQL, which the tests compare them with.
+Each takes `(spark, source)`, where `source` is an archive's folder or a `StoredArchive`. Beside each module,
+`*_sql.py` states its exact results in plain DuckDB SQL, which the tests compare them with.
 """

@@ -10,7 +10,7 @@ from tierhouse.operators.joins import lookup
 from tierhouse.operators.normalize import stack
 from tierhouse.operators.ordered import scan_in_order
 from tierhouse.reports import facts
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 
 # Each referring feed and column, and the feed whose `id` it refers to.
@@ -27,9 +27,9 @@ WATCHED_FOR_DRIFT = {
 }
 
 
-def line_flow_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def line_flow_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """What became of each day's delivered lines: superseded, repeated, orphaned or in gold."""
-    archive, key = Archive(spark, folder), ["id_pedido", "id_produto"]
+    archive, key = open_archive(spark, source), ["id_pedido", "id_produto"]
     per_day = (
         archive.rows("pedido_item")
         .groupBy(*key, LOAD_DATE)
@@ -63,9 +63,9 @@ def line_flow_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that refer to nothing, or to something that was delivered only later."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
 
     def problems(feed: str, column: str, parent: str) -> DataFrame:
         referring = archive.rows(feed).groupBy(F.col(column).alias("ref_id"), LOAD_DATE).count()
@@ -89,9 +89,9 @@ def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return stack(problems(*relation) for relation in RELATIONS)
 
 
-def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order's stated total equals the sum of its lines, to the cent."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     line_sums = (
         archive.current("pedido_item")
         .groupBy(F.col("id_pedido").alias("id"))
@@ -120,9 +120,9 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def price_outliers(spark: SparkSession, folder: str, factor: float = 10, min_lines: int = 5) -> DataFrame:
+def price_outliers(spark: SparkSession, source: Source, factor: float = 10, min_lines: int = 5) -> DataFrame:
     """The lines priced far above or below their product's exact median, as by a slipped decimal point."""
-    lines = Archive(spark, folder).rows("pedido_item").where("id_produto IS NOT NULL AND vlr_unitario > 0")
+    lines = open_archive(spark, source).rows("pedido_item").where("id_produto IS NOT NULL AND vlr_unitario > 0")
     histogram = lines.groupBy("id_produto", "vlr_unitario").agg(F.count("*").alias("lines"))
     medians = (
         scan_in_order(histogram, ["id_produto"], ["vlr_unitario"], ["lines"])
@@ -139,13 +139,13 @@ def price_outliers(spark: SparkSession, folder: str, factor: float = 10, min_lin
     )
 
 
-def load_drift(spark: SparkSession, folder: str) -> DataFrame:
+def load_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How far each delivery's values stray from those of all earlier ones (total variation distance).
 
     Both sets of shares add up to 1, so half their absolute differences equals the positive differences
     alone, and those occur only among the day's own values.
     """
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
 
     def cells(feed: str, columns: tuple[str, ...]) -> DataFrame:
         values = [F.col(name).cast("string").alias(f"{feed}.{name}") for name in columns]

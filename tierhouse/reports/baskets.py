@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.baskets import basket_count, frequent_pairs, frequent_sets, memberships, neighbour_counts
 from tierhouse.operators.graphs import basket_pagerank
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Archive, Source, open_archive
 
 
 def order_baskets(archive: Archive) -> DataFrame:
     return memberships(archive.rows("pedido_item"), "id_pedido", "id_produto")
 
 
-def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
+def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share baskets repeatedly, with their confidence and lift."""
-    members = order_baskets(Archive(spark, folder))
+    members = order_baskets(open_archive(spark, source))
     confidence = F.col("baskets") / F.col("item_baskets")
     return frequent_pairs(members, min_baskets).select(
         F.col("item").alias("product_a"),
@@ -30,10 +30,10 @@ def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 3) -> Data
 
 
 def frequent_product_sets(
-    spark: SparkSession, folder: str, min_baskets: int = 5, at_least_one_in: int = 10_000, max_size: int = 4
+    spark: SparkSession, source: Source, min_baskets: int = 5, at_least_one_in: int = 10_000, max_size: int = 4
 ) -> DataFrame:
     """The sets of products that are ordered together often enough to be candidates for kits."""
-    members = order_baskets(Archive(spark, folder))
+    members = order_baskets(open_archive(spark, source))
     all_baskets = basket_count(members)
     threshold = max(min_baskets, -(-all_baskets // at_least_one_in))
     return frequent_sets(members, threshold, max_size).select(
@@ -44,8 +44,8 @@ def frequent_product_sets(
     )
 
 
-def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
+def product_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """How central each product is in the network of products ordered together, by weighted PageRank."""
-    members = order_baskets(Archive(spark, folder))
+    members = order_baskets(open_archive(spark, source))
     ranked = neighbour_counts(members).join(basket_pagerank(members), "item")
     return ranked.withColumnRenamed("item", "id_produto")

@@ -12,7 +12,7 @@ from tierhouse.functions.dates import month_number, utc_date
 from tierhouse.functions.parsing import parse_instant, parse_number
 from tierhouse.operators.graphs import connected_components
 from tierhouse.operators.joins import lookup
-from tierhouse.sources.archive import CLOSING_DATE, Archive
+from tierhouse.sources.archive import CLOSING_DATE, Archive, Source, open_archive
 
 
 def completed_orders(archive: Archive) -> DataFrame:
@@ -30,9 +30,9 @@ def _customers(archive: Archive, column: str) -> DataFrame:
     return customers.withColumnRenamed("id", "customer_id")
 
 
-def customer_summary(spark: SparkSession, folder: str, as_of: date = CLOSING_DATE) -> DataFrame:
+def customer_summary(spark: SparkSession, source: Source, as_of: date = CLOSING_DATE) -> DataFrame:
     """Every customer's number of completed orders, spend and days since the last order."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     purchases = (
         completed_orders(archive)
         .groupBy("customer_id")
@@ -55,9 +55,9 @@ def customer_summary(spark: SparkSession, folder: str, as_of: date = CLOSING_DAT
     )
 
 
-def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """What share of each month's new customers buys in each following month."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     signed_up = F.trunc(utc_date(parse_instant(F.col("created_at"))), "month")
     cohorts = _customers(archive, "created_at").select("customer_id", signed_up.alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
@@ -77,12 +77,12 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def customer_identity_groups(spark: SparkSession, folder: str, max_holders: int = 20) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, source: Source, max_holders: int = 20) -> DataFrame:
     """Group the ids of one person, through chains of shared e-mail addresses and phone numbers.
 
     A contact that more than `max_holders` ids have had is a placeholder, not a person's, and links none.
     """
-    customers = Archive(spark, folder).rows("api_customers").where("id IS NOT NULL")
+    customers = open_archive(spark, source).rows("api_customers").where("id IS NOT NULL")
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     phone = F.regexp_replace("phone", "[^0-9]", "")
     contact = ["kind", "value"]

@@ -10,7 +10,7 @@ from tierhouse.functions.columns import named
 from tierhouse.functions.dates import month_id
 from tierhouse.operators.normalize import stack
 from tierhouse.reports import facts
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE, RETAIL_FEEDS
 from tierhouse.tables import TableSpec, Warehouse
 
@@ -29,9 +29,9 @@ ORDER_SKETCHES = TableSpec(
 )
 
 
-def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct orders per brand and day, and over all days (null `load_dt`) from the stored daily sketches."""
-    archive, table = Archive(spark, folder), Warehouse.temporary(spark).table(ORDER_SKETCHES)
+    archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(ORDER_SKETCHES)
     lines = facts.with_product(archive.rows("pedido_item").where("id_pedido IS NOT NULL"), archive, "id_marca")
     table.replace(
         lines.groupBy("id_marca", LOAD_DATE).agg(
@@ -43,12 +43,12 @@ def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
     return stack([daily, overall]).withColumn("approx_orders", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile of order value per month and state."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("vlr_total", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        Archive(spark, folder)
+        open_archive(spark, source)
         .current("pedido")
         .where("id IS NOT NULL AND data IS NOT NULL AND vlr_total IS NOT NULL")
         .groupBy(month_id("data").alias("month_id"), "sgl_uf_entrega")
@@ -59,12 +59,12 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_heavy_products(spark: SparkSession, folder: str, min_share: float = 0.0045) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, source: Source, min_share: float = 0.0045) -> DataFrame:
     """The products that dominate each day's lines: by default all above 0.5%, and none below 0.4%."""
     most_reported = int(1 / min_share) + 1
     heaviest = F.call_function("approx_top_k", F.col("id_produto"), F.lit(2 * most_reported), F.lit(TRACKED_PRODUCTS))
     return (
-        Archive(spark, folder)
+        open_archive(spark, source)
         .rows("pedido_item")
         .where("id_produto IS NOT NULL")
         .groupBy(LOAD_DATE)
@@ -75,9 +75,9 @@ def approx_heavy_products(spark: SparkSession, folder: str, min_share: float = 0
     )
 
 
-def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, ranges, text lengths and distinct values of every column of every retail delivery."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
 
     def profile(feed: str) -> DataFrame:
         rows = archive.rows(feed)

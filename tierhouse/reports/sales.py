@@ -9,7 +9,7 @@ from tierhouse.functions.amounts import ratio, sum_or_zero
 from tierhouse.functions.dates import month_id, month_number
 from tierhouse.operators.ordered import scan_in_order, top_per_group
 from tierhouse.reports import facts
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 ROLLUP_DIMENSIONS = ("month_id", "sgl_uf_entrega", "categoria", "nome_marca")
 
@@ -17,13 +17,13 @@ ROLLUP_DIMENSIONS = ("month_id", "sgl_uf_entrega", "categoria", "nome_marca")
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by month, state, category and brand, with subtotals in which each order counts once.
 
     Lines are first rolled up within their order. After that an order is one row of each group it
     belongs to, so plain counts and sums do the work of distinct ones.
     """
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     lines = facts.with_order(facts.sold_lines(archive), archive, "data", "sgl_uf_entrega", "vlr_total")
     lines = facts.with_brand_name(facts.with_product(lines, archive, "id_marca", "categoria"), archive)
 
@@ -55,10 +55,10 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def daily_order_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, value and average ticket per state and day, with rolling 7-day and 28-day figures."""
     daily = (
-        Archive(spark, folder)
+        open_archive(spark, source)
         .current("pedido")
         .dropna(subset=["id", "data"])
         .groupBy("sgl_uf_entrega", "data")
@@ -81,10 +81,10 @@ def daily_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def brand_growth(spark: SparkSession, folder: str) -> DataFrame:
+def brand_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each brand's monthly revenue, share and rank, against the month before and the year before."""
     monthly = (
-        facts.brand_sales(Archive(spark, folder))
+        facts.brand_sales(open_archive(spark, source))
         .groupBy("id_marca", F.trunc("data", "month").alias("month_start"))
         .agg(F.sum(facts.line_cents()).alias("cents"))
     )
@@ -103,9 +103,9 @@ def brand_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_products(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The best-selling products of each month and category, by units."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     monthly = (
         facts.with_order_date(facts.sold_lines(archive), archive)
         .groupBy(month_id("data").alias("month_id"), "id_produto")
@@ -117,10 +117,10 @@ def top_products(spark: SparkSession, folder: str, count: int = 10) -> DataFrame
     return best.selectExpr("month_id", "categoria", "place", "id_produto", "nome AS nome_produto", "units", "orders")
 
 
-def product_abc(spark: SparkSession, folder: str) -> DataFrame:
+def product_abc(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all products by revenue and class them as A, B or C by their cumulative share."""
     revenues = (
-        facts.sold_lines(Archive(spark, folder))
+        facts.sold_lines(open_archive(spark, source))
         .dropna(subset=["id_pedido", "id_produto"])
         .groupBy("id_produto")
         .agg(F.sum(facts.line_cents()).alias("cents"))
@@ -140,9 +140,9 @@ def product_abc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+def cancellation_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The share and value of cancelled lines by category, by state, by both and overall."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     lines = facts.with_order(archive.current("pedido_item"), archive, "sgl_uf_entrega")
     finest = (
         facts.with_product(lines, archive, "categoria")

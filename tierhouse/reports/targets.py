@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import cents, ratio
 from tierhouse.operators.joins import lookup
 from tierhouse.reports import facts
-from tierhouse.sources.archive import Archive
+from tierhouse.sources.archive import Source, open_archive
 
 BRAND_MONTH = ["ano", "mes", "id_marca"]
 
 
-def target_attainment(spark: SparkSession, folder: str) -> DataFrame:
+def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
     """Each brand's monthly revenue as a share of its target, for every month that has either."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     sales = _with_month(facts.brand_sales(archive))
     revenues = sales.groupBy(BRAND_MONTH).agg(F.sum(facts.line_value()).alias("revenue"))
     both = archive.current("meta").dropna(subset=BRAND_MONTH).join(revenues, BRAND_MONTH, "full")
@@ -28,9 +28,9 @@ def target_attainment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def target_pacing(spark: SparkSession, folder: str) -> DataFrame:
+def target_pacing(spark: SparkSession, source: Source) -> DataFrame:
     """Each brand's month-to-date revenue, day by day, against the part of its target that is due."""
-    archive = Archive(spark, folder)
+    archive = open_archive(spark, source)
     daily = facts.brand_sales(archive).groupBy("id_marca", "data").agg(F.sum(facts.line_cents()).alias("day_cents"))
     so_far = F.sum("day_cents").over(Window.partitionBy(BRAND_MONTH).orderBy("data"))
     tracked = lookup(_with_month(daily), archive.current("meta"), BRAND_MONTH).select(

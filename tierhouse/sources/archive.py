@@ -49,6 +49,14 @@ class Archive:
         return latest.select(*(needed or columns))
 
 
+# What a job reads: an archive, or the folder that holds one.
+Source = str | Archive
+
+
+def open_archive(spark: SparkSession, source: Source) -> Archive:
+    return source if isinstance(source, Archive) else Archive(spark, source)
+
+
 def load_dates(rows: DataFrame) -> list[date]:
     """The distinct values of `load_dt`, oldest first."""
     return sorted(day for (day,) in rows.select(LOAD_DATE).distinct().collect())

@@ -100,7 +100,7 @@ def scan(spark: SparkSession, service: RestService, routes: Mapping[str, Route],
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in batch["id"].to_pylist():
-                for calls in _walk_lane(service, *lanes[index]):
+                for calls in walk_lane(service, *lanes[index]):
                     yield pa.RecordBatch.from_pylist(calls, arrow_schema)
 
     calls = spark.range(len(lanes), numPartitions=len(lanes)).mapInArrow(fetch, schema)
@@ -108,7 +108,7 @@ def scan(spark: SparkSession, service: RestService, routes: Mapping[str, Route],
     return materialize(calls.withColumn(LOAD_DATE, F.lit(run_date)).select(request_id, "*"))
 
 
-def _walk_lane(service: RestService, endpoint: str, route: Route, lane: int) -> Iterator[list[dict]]:
+def walk_lane(service: RestService, endpoint: str, route: Route, lane: int) -> Iterator[list[dict]]:
     """The calls made for each page of a lane."""
     previous_body = None
     for page in itertools.count(lane, service.lanes):

@@ -26,7 +26,7 @@ from tierhouse.quality.rules import Rule, count_failures, value_counts
 from tierhouse.sources.archive import load_dates
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE
 from tierhouse.streaming.batches import MicroBatch
-from tierhouse.tables import Table, TableSpec, Warehouse
+from tierhouse.tables import MANY_WRITERS, Table, TableSpec, Warehouse
 
 LIVE_LINES = replace(LINES.silver, name="live_lines", columns=LINES.silver.columns | {"deliveries": "bigint"})
 
@@ -36,7 +36,7 @@ LIVE_ORDERS = TableSpec(
     FEEDS["pedido"] | AUDIT_DATES,
     keys=("id",),
     partition_by=INSERTED_ON,
-    writers_per_partition=LINES.silver.writers_per_partition,
+    writers_per_partition=MANY_WRITERS,
 )
 
 DAILY_TOTALS = TableSpec(
@@ -63,7 +63,6 @@ VALUES_SEEN = TableSpec(
     {LOAD_DATE: "date", "rule": "string", "value": "string", "holders": "bigint"},
     keys=(LOAD_DATE, "rule", "value"),
     partition_by=LOAD_DATE,
-    writers_per_partition=LINES.silver.writers_per_partition,
 )
 
 

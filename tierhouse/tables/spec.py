@@ -12,6 +12,9 @@ from tierhouse.functions.columns import ColumnTypes, empty_frame, named, schema_
 
 LAYERS = ("bronze", "silver", "gold")
 
+# For tables partitioned by insert date, where the opening delivery's partition dwarfs all others.
+MANY_WRITERS = 32
+
 
 class SchemaConflict(ValueError):
     """The rows to be written don't fit the table's columns."""
@@ -28,8 +31,9 @@ class TableSpec:
         keys: the columns that identify a row in an upsert.
         partition_by: a date column, each of whose values gets a folder.
         cluster_by: the columns that files are sorted by, so that Parquet statistics can skip rows.
-        writers_per_partition: over how many shuffle keys one partition's rows are spread. It is worth
-            raising for a table with a few huge partitions; Spark splits larger ones further by size.
+        writers_per_partition: if set, a write first shuffles each partition's rows to this many tasks,
+            which Spark splits further by size. That keeps files few where rows of many dates come mixed.
+            Rows that are partitioned by their day of arrival need no such shuffle.
     """
 
     layer: str
@@ -38,7 +42,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
-    writers_per_partition: int = 1
+    writers_per_partition: int | None = None
 
     def __post_init__(self) -> None:
         if self.layer not in LAYERS:
@@ -46,6 +50,11 @@ class TableSpec:
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} is not a valid table name")
 
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """The columns that stored rows are ordered by."""
+        return (self.partition_by, *self.cluster_by) if self.partition_by else self.cluster_by
+
     def no_rows(self, spark: SparkSession) -> DataFrame:
         """An empty frame of the declared columns."""
         if self.columns is None:

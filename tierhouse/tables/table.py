@@ -13,10 +13,8 @@ reader keeps its rows. One application at a time may write to a table.
 
 from __future__ import annotations
 
-import json
 import threading
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from uuid import uuid4
@@ -28,12 +26,9 @@ from pyspark.sql.types import StructType
 from tierhouse.files import FileSystem
 from tierhouse.functions.columns import empty_frame, named, quoted, schema_of
 from tierhouse.tables.spec import SchemaConflict, TableSpec, fit_by_name
+from tierhouse.tables.version import NO_DATE, Marks, Partitions, Version, Writes
 
 WRITE_ID = "write_id"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-Partitions = Collection[date | None]
-Marks = Mapping[str, str | int]
 
 _PUBLISHING = threading.Lock()
 
@@ -42,14 +37,6 @@ class TableNotFound(LookupError):
     """No write to the table has ever finished."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    folders: list[str] = field(default_factory=list)
-    marks: Marks = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Table:
     """A handle on one stored table. It holds no state, so it always sees the latest finished write."""
@@ -67,16 +54,12 @@ class Table:
         version = self._latest()
         if not version.number:
             raise TableNotFound(f"{self.spec.layer} table {self.spec.name} doesn't exist at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        paths = [f"{self.path}/{pattern}" for pattern in version.folder_patterns(partitions)]
         if not paths:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(StructType([*schema]).add(WRITE_ID, "string"))
-        return reader.option("basePath", self.path).parquet(*paths).selectExpr(*map(quoted, schema.names))
+            return empty_frame(self.spark, version.schema)
+        reader = self.spark.read.schema(StructType([*version.schema]).add(WRITE_ID, "string"))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*map(quoted, version.schema.names))
 
     def read_or_empty(self, partitions: Partitions | None = None) -> DataFrame:
         """Like `read`, but before the first write it gives no rows, in the declared columns."""
@@ -91,7 +74,8 @@ class Table:
         return self.read().count() if self.exists() else 0
 
     def partitions(self) -> set[date | None]:
-        return {_partition_of(folder) for folder in self._latest().folders}
+        """The stored dates. None stands for rows without one, as are all of an unpartitioned table."""
+        return self._latest().partitions()
 
     def marks(self) -> Marks:
         """The progress marks that earlier writes recorded."""
@@ -103,7 +87,7 @@ class Table:
 
     def create(self) -> None:
         """Replace the table with an empty one of the declared columns."""
-        self._publish(self.spec.no_rows(self.spark).schema, [], replacing=None)
+        self._publish(self.spec.no_rows(self.spark).schema, {}, replacing=None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -121,15 +105,16 @@ class Table:
 
     def replace_day(self, rows: DataFrame, day: date, *, keep_other_days: bool = True) -> None:
         """Make `rows` the partition of `day`, without a shuffle. No rows leave the day empty."""
-        column = self._partition_column()
+        column, write = self.spec.partition_by, _new_write()
+        if column is None:
+            raise ValueError(f"table {self.spec.name} is not partitioned")
         rows = self._fitted(rows.withColumn(column, F.lit(day)), beside_stored=keep_other_days)
-        folder = f"{_new_write()}/{column}={day}"
-        _sorted(rows.drop(column), self.spec.cluster_by).write.parquet(f"{self.path}/{folder}")
-        self._publish(rows.schema, [folder], replacing={day} if keep_other_days else None)
+        _sorted(rows.drop(column), *self.spec.cluster_by).write.parquet(f"{self.path}/{write}/{column}={day}")
+        self._publish(rows.schema, {write: [str(day)]}, replacing={day} if keep_other_days else None)
 
     def delete_day(self, day: date) -> None:
         """Take one partition out of the table."""
-        self._publish(self.read(()).schema, [], replacing={day})
+        self._publish(self.read(()).schema, {}, replacing={day})
 
     def recluster(self, partitions: Partitions | None = None) -> None:
         """Rewrite partitions into few files that cover separate ranges of the cluster columns.
@@ -137,99 +122,78 @@ class Table:
         Each load sorts only its own files, so that many small loads leave many overlapping ones.
         """
         rows = self.read(partitions)
-        if not rows.inputFiles():
+        if not self._latest().folder_patterns(partitions):
             return
         # A row's place in its file splits a long run of equal values, and is the same on every retry.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        ranged = rows.withColumn("_place", place).repartitionByRange(*self._sort_columns(), "_place")
+        ranged = rows.withColumn("_place", place).repartitionByRange(*self.spec.layout, "_place")
         self._publish(rows.schema, self._write(ranged.drop("_place")), replacing=partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or failed writes, for a retention job to expire between runs."""
-        used = set(self._latest().folders)
-        partly_used = {folder.split("/")[0] for folder in used} - used
-        unused = []
+        version, unused = self._latest(), []
         for write in self._files.names_in(self.path):
-            if write in partly_used:
-                unused += [folder for folder in self._partition_folders(write) if folder not in used]
-            elif write.startswith(f"{WRITE_ID}=") and write not in used:
+            if write not in version.writes and write.startswith(f"{WRITE_ID}="):
                 unused.append(write)
+            elif write in version.writes and version.partition_by:
+                replaced = sorted(set(self._dates_in(write)) - set(version.writes[write]))
+                unused += [f"{write}/{version.partition_by}={day}" for day in replaced]
         return [f"{self.path}/{folder}" for folder in unused]
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _partition_column(self) -> str:
-        if self.spec.partition_by is None:
-            raise ValueError(f"table {self.spec.name} is not partitioned")
-        return self.spec.partition_by
-
-    def _sort_columns(self) -> list[str]:
-        return [column for column in (self.spec.partition_by, *self.spec.cluster_by) if column]
-
     def _fitted(self, rows: DataFrame, *, beside_stored: bool) -> DataFrame:
         """Fit rows to the declared columns or, failing those, to the stored rows that they will join."""
         if self.spec.columns is not None:
             return fit_by_name(rows, schema_of(self.spec.columns))
         if not beside_stored:
             return rows
-        stored = StructType.fromJson(self._latest().schema)
+        stored = self._latest().schema
         added = [column for column in rows.schema if column.name not in stored.names]
         return fit_by_name(rows, StructType([*stored, *added]))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark merges small partitions and splits large ones."""
         column, writers = self.spec.partition_by, self.spec.writers_per_partition
-        if column is None:
+        if column is None or writers is None:
             return rows
-        if dict(rows.dtypes).get(column) != "date":
-            raise SchemaConflict(f"table {self.spec.name} needs the date column {column}")
         if writers == 1:
             return rows.hint("rebalance", column)
         writer = F.pmod(F.xxhash64(*map(named, self.spec.keys or rows.columns)), F.lit(writers))
         return rows.withColumn("_writer", writer).hint("rebalance", column, "_writer").drop("_writer")
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = _new_write()
-        writer = _sorted(rows, self._sort_columns()).write
-        writer.parquet(f"{self.path}/{write}", partitionBy=self.spec.partition_by)
-        return self._partition_folders(write) if self.spec.partition_by else [write]
+    def _write(self, rows: DataFrame) -> Writes:
+        column, write = self.spec.partition_by, _new_write()
+        if column and dict(rows.dtypes).get(column) != "date":
+            raise SchemaConflict(f"table {self.spec.name} needs the date column {column}")
+        _sorted(rows, *self.spec.layout).write.parquet(f"{self.path}/{write}", partitionBy=column)
+        return {write: self._dates_in(write) if column else [NO_DATE]}
 
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._files.names_in(f"{self.path}/{write}") if "=" in name]
+    def _dates_in(self, write: str) -> list[str]:
+        return [name.partition("=")[2] for name in self._files.names_in(f"{self.path}/{write}") if "=" in name]
 
-    def _latest(self) -> _Version:
+    def _latest(self) -> Version:
         folder = f"{self.path}/_versions"
         names = [name for name in self._files.names_in(folder) if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))
+        return Version.from_json(self._files.read_text(f"{folder}/{names[-1]}")) if names else Version()
 
-    def _publish(self, schema: StructType, written: list[str], replacing: Partitions | None) -> None:
+    def _publish(self, schema: StructType, written: Writes, replacing: Partitions | None) -> None:
         """Make the `written` folders visible in place of some partitions, or of all if None."""
         with _PUBLISHING:
             last = self._latest()
-            kept = [
-                folder
-                for folder in last.folders
-                if replacing is not None and _partition_of(folder) not in replacing
-            ]
+            kept = {} if replacing is None else last.writes_outside(replacing)
+            if kept and last.partition_by != self.spec.partition_by:
+                raise SchemaConflict(f"table {self.spec.name} is partitioned by {last.partition_by}")
             marks = {**last.marks, **self.pending_marks}
-            version = _Version(last.number + 1, schema.jsonValue(), kept + written, marks)
-            path = f"{self.path}/_versions/{version.number:08}.json"
-            self._files.create_text(path, json.dumps(asdict(version)))
+            version = Version(last.number + 1, schema, self.spec.partition_by, kept | written, marks)
+            self._files.create_text(f"{self.path}/_versions/{version.number:08}.json", version.to_json())
 
 
 def _new_write() -> str:
     return f"{WRITE_ID}={uuid4().hex}"
 
 
-def _partition_of(folder: str) -> date | None:
-    """The date in `write_id=.../column=2024-03-05`; None for null dates and unpartitioned folders."""
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", NULL_PARTITION) else date.fromisoformat(value)
-
-
-def _sorted(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+def _sorted(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.sortWithinPartitions(*columns) if columns else rows

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.session import apply_defaults, scratch_folder
 from tierhouse.tables.spec import TableSpec
-from tierhouse.tables.table import Marks, Table
+from tierhouse.tables.table import Table
+from tierhouse.tables.version import Marks
 
 DEFAULT_PREFIX = "dev"
 
