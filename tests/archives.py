@@ -86,6 +86,7 @@ PRODUCTS = [
     (13, 77, "Rede", None, D3),
     (14, 1, "Meia \uffff", "vestuario", D1),
     (14, 1, "Meia 🙂", "vestuario", D1),
+    (15, 2, "Bota", "CALCADOS", D2),
     (None, 1, "Sem id", "calcados", D1),
     (None, None, None, None, D2),
 ]
@@ -120,6 +121,7 @@ ORDERS = [
     (107, date(2099, 12, 31), None, 1e7, D3),
     (108, None, "SP", 7.0, D1),
     (108, date(1970, 1, 1), "SP", 7.0, D2),
+    (109, date(2024, 2, 29), "sp ", 3.0, D3),
     (2**40, date(2024, 3, 12), "SP", 12.5, D4),
     (None, date(2024, 2, 2), "SP", 1.0, D1),
     (None, None, None, None, D2),
@@ -202,7 +204,14 @@ CALLS = [
     (D1, "customers", 3, 2, 200, '{"id":99}'),
     (D1, "customers", 9, 1, 304, '{"data":null}'),
     (D1, "orders", 0, 1, 200, '{"data":{"id":1,"customer_id":1,"total":10,"status":"completed","Data":1}}'),
-    (D1, "orders", 1, 2, 200, '{"next":2,"data":[{"id":2,"customer_id":1,"total":0.5,"order_date":"2024-03-10 02:30:00"}]}'),
+    (
+        D1,
+        "orders",
+        1,
+        2,
+        200,
+        '{"next":2,"data":[{"id":2,"customer_id":1,"total":0.5,"order_date":"2024-03-10 02:30:00"}]}',
+    ),
     (D2, "customers", 0, 1, 200, "[]"),
     (D2, "orders", 0, 1, 500, '{"error":"made up"}'),
     (D2, "orders", 0, 2, 200, '[{"id":1}] and more'),

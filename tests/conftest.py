@@ -10,25 +10,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.archives import odd_rows, write_archive
-from tierhouse.session import apply_defaults
+from tierhouse.session import start_session
 from tierhouse.tables import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # No result may depend on the session's zone. This one changes its clocks on the first load date.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            # No result may depend on the session's zone. This one changes its clocks on the first load date.
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
-    return apply_defaults(session)
+    return session
 
 
 @pytest.fixture

@@ -159,7 +159,7 @@ def test_the_command_line_runs_withdraws_and_refreshes(warehouse, landing, capsy
     tierhouse("recluster", "silver.lk_marca")
     assert_rows(prod.read(BRANDS.silver), [("1", "Alfa", D1, D1), ("2", "Beta, Ltda", D1, D1)])
     tierhouse("unused", "bronze", "marca")
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert capsys.readouterr().out.count("aud_write_id=") == 1
 
     tierhouse("run", "--run-date", D2, "--full-refresh", *brands_only)
     assert_rows(prod.read(BRANDS.silver), [("1", "Alfa Sport", D2, D2), ("3", "Gama", D2, D2)])

@@ -8,11 +8,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql
 from tierhouse.models.cancellation import cancellation_model
 from tierhouse.models.categories import category_from_name
-from tierhouse.models.forecast import brand_sales_forecast
+from tierhouse.models.forecast import brand_sales_forecast, forecast_units
 from tierhouse.models.recommendations import product_recommendations, recommend
 from tierhouse.models.segments import customer_segments
 from tierhouse.operators.baskets import memberships
@@ -66,6 +67,14 @@ def test_forecasts_beat_the_last_months_mean(spark, folder):
     assert (errors[0] ** 2).sum() <= (errors[1] ** 2).sum()
 
 
+def test_neither_a_wholesale_order_nor_the_future_moves_a_forecast(spark):
+    start = date(2024, 2, 1)
+    day = F.date_add(F.lit(start), F.col("id").cast("int")).alias("data")
+    units = F.when((F.col("id") == -3) | (F.col("id") >= 0), 10**6).otherwise(50).alias("units")
+    forecasts = forecast_units(spark.range(-200, 7).select(F.lit(1).alias("id_marca"), day, units), start, 7)
+    assert [row.forecast_units for row in forecasts.collect()] == pytest.approx([50] * 7)
+
+
 def test_categories_keep_up_with_the_first_word_baseline(spark, folder):
     sql = f"""
         WITH products AS (
@@ -96,7 +105,7 @@ def test_segments_are_settled_and_tighter_than_quadrants(spark, folder):
     if customers.empty:
         return
     features = np.log1p(customers[["orders", "mean_total"]])
-    features = (features - features.mean()) / features.std()
+    features = ((features - features.mean()) / features.std()).fillna(0)
     means = features.groupby(customers.segment).mean()
     nearest = means.index[((features.values[:, None] - means.values) ** 2).sum(axis=2).argmin(axis=1)]
 

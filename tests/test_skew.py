@@ -34,7 +34,7 @@ def facts(spark):
 
 @pytest.fixture
 def dimension(spark):
-    return latest_per_key(spark.range(-5, 50_000).selectExpr("id AS key", "-id AS label"), ["key"])
+    return latest_per_key(spark.range(100_000).selectExpr("id % 50000 - 5 AS key", "-id AS label"), ["key"])
 
 
 def executed_plan(frame, capsys) -> str:

@@ -7,21 +7,18 @@ import pytest
 from tests.archives import D4
 from tests.comparison import assert_same_table, run_sql
 from tierhouse import cli
-from tierhouse.plans import bronze, silver
-from tierhouse.plans.model import ENTITIES, PRODUCTS
+from tierhouse.plans import silver
+from tierhouse.plans.model import PRODUCTS
 from tierhouse.plans.stored_archive import StoredArchive
 from tierhouse.reports import audits, audits_sql, targets_sql
-from tierhouse.session import concurrently
-from tierhouse.sources.archive import Archive
 from tierhouse.tables import Warehouse
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, odd_archive):
     """All of the archive in bronze and silver, where a full refresh has left repeats among the products."""
-    archive, warehouse = Archive(spark, odd_archive), Warehouse.temporary(spark)
-    concurrently(spark, lambda entity: bronze.backfill(warehouse, entity, archive.rows(entity.feed)), ENTITIES)
-    concurrently(spark, lambda entity: silver.restate(warehouse, entity), ENTITIES)
+    warehouse = Warehouse.temporary(spark)
+    cli.main(["backfill", odd_archive, "--root", warehouse.root])
     silver.refresh(warehouse, PRODUCTS, D4)
     return warehouse
 

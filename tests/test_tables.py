@@ -108,8 +108,9 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, table):
 def test_a_deleted_day_is_listed_as_unused_but_not_removed(table):
     table.delete_day(D2)
     assert table.partitions() == {D1, None}
-    (unused,) = table.unused_folders()
-    assert unused.endswith(f"day={D2}") and Path(unused).exists()
+    unused = list(map(Path, table.unused_paths()))
+    assert [path.name for path in unused] == ["00000001.json", f"day={D2}"]
+    assert all(path.exists() for path in unused)
 
 
 def test_a_date_range_reads_only_its_partitions(table):

@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 
 from tierhouse.functions.dates import today_utc
 from tierhouse.plans import silver
-from tierhouse.plans.daily_run import DailyRun, entities_for
+from tierhouse.plans.daily_run import DailyRun, backfill, entities_for
 from tierhouse.plans.intake import run_intake
 from tierhouse.plans.model import RETAIL_TABLES
 from tierhouse.plans.service_config import ServiceConfig
 from tierhouse.plans.sql_job import run_sql_file
 from tierhouse.plans.stored_archive import StoredArchive
+from tierhouse.session import start_session
+from tierhouse.sources.archive import Archive
 from tierhouse.sources.csv_files import LandingZone
 from tierhouse.sources.feeds import RETAIL_FEEDS
 from tierhouse.tables import Warehouse
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
-    options.command(SparkSession.builder.appName("tierhouse").getOrCreate(), options)
+    options.command(start_session(dict(options.conf)), options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,6 +53,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         run.gold_layer()
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build all three layers from an archive of past deliveries."""
+    backfill(_warehouse(spark, options), Archive(spark, options.archive), options.run_date)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a table from a Spark SQL file."""
     warehouse = _warehouse(spark, options)
@@ -66,7 +73,7 @@ def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take one delivery out of bronze and repair silver."""
+    """Take one delivery out of bronze and repair silver. Gold follows with its next run."""
     (entity,) = entities_for([options.feed], allow_subset=True)
     silver.withdraw_delivery(_warehouse(spark, options), entity, options.day)
 
@@ -77,9 +84,9 @@ def _recluster(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that a table no longer uses."""
-    for folder in _warehouse(spark, options).find(options.layer, options.table).unused_folders():
-        print(folder)
+    """List the files and folders that a table no longer uses."""
+    for path in _warehouse(spark, options).find(options.layer, options.table).unused_paths():
+        print(path)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +112,9 @@ def _parser() -> argparse.ArgumentParser:
         if or_archive:
             source.add_argument("--archive", help="a folder of past deliveries, to read instead")
         subparser.add_argument("--prefix", default=DEFAULT_PREFIX, help="the environment (default: %(default)s)")
+        subparser.add_argument(
+            "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting"
+        )
         if dated:
             subparser.add_argument(
                 "--run-date", type=date.fromisoformat, default=today_utc(), help="default: today in UTC"
@@ -121,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
         "--single-line-records", action="store_true", help="no value holds a line break, so files can be split"
     )
 
+    add("backfill", _backfill, dated=True).add_argument("archive", help="a folder of past deliveries")
+
     sql = add("sql", _sql, dated=True)
     sql.add_argument("file")
     sql.add_argument("layer", choices=LAYERS)

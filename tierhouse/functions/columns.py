@@ -20,6 +20,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this is pushed down to the Parquet scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def schema_of(columns: ColumnTypes) -> StructType:
     return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
 

@@ -1,6 +1,6 @@
 """Jobs that replay an archive of deliveries through the loads.
 
-Each takes `(spark, source)`, where `source` is the archive's folder, works in a temporary warehouse and returns
-what it stored there. They serve to backfill and to try a change against real history. Beside each module,
-`*_sql.py` states its results in plain DuckDB SQL, which the tests compare them with.
+Each takes `(spark, source)`, where `source` is the archive's folder, and returns its result. What they store
+goes to a temporary warehouse, so they can try a change against real history without touching any environment.
+Beside each module, `*_sql.py` states its results in plain DuckDB SQL, which the tests compare them with.
 """

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.parsing import parse_number
-from tierhouse.operators.normalize import SOURCE_TABLE, column_fill, normalize, stack, stack_as, tag_source
+from tierhouse.operators.normalize import (
+    SOURCE_TABLE,
+    coerce_datetimes,
+    column_fill,
+    normalize,
+    stack,
+    stack_as,
+    tag_source,
+)
 from tierhouse.plans.intake import extract_and_load
 from tierhouse.plans.service_config import ServiceConfig
 from tierhouse.session import concurrently, materialize
@@ -93,6 +101,24 @@ def normalize_frame(spark: SparkSession, source: Source) -> DataFrame:
     return stack_as(spark, NORMALIZED_CUSTOMER_COLUMNS, [table.read()])
 
 
+def load_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows and columns of each day's extracts, as delivered and as normalising leaves them."""
+    archive = open_archive(spark, source)
+
+    def metrics(endpoint: str, feed: str) -> DataFrame:
+        records = archive.rows(feed)
+        delivered = (
+            column_fill(records, [LOAD_DATE])
+            .groupBy(LOAD_DATE, F.col("row_count").alias("rows_before"))
+            .agg(F.count("*").alias("columns_before"), F.count_if(F.col("filled") > 0).alias("columns_after"))
+        )
+        distinct = coerce_datetimes(records).distinct().groupBy(LOAD_DATE).agg(F.count("*").alias("rows_after"))
+        return tag_source(delivered.join(distinct, LOAD_DATE), endpoint)
+
+    stacked = stack(metrics(endpoint, feed) for endpoint, feed in RECORD_FEEDS.items())
+    return stacked.select(SOURCE_TABLE, LOAD_DATE, "rows_before", "rows_after", "columns_before", "columns_after")
+
+
 def union_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Stack service customers, service orders and file orders by column name, tagged by source."""
     archive = open_archive(spark, source)

@@ -25,15 +25,36 @@ DROP_NULL_COLUMNS = union_all(
     ]
 )
 
+_TIME_COLUMNS = {
+    "api_customers": ["birth_date", "last_login_time", "updated_by"],
+    "api_orders": ["order_date", "update_time"],
+}
+
+
+def _with_times_parsed(feed: str) -> str:
+    parsed = ", ".join(f"{instant(column)} AS {column}" for column in _TIME_COLUMNS[feed])
+    return f"(SELECT * REPLACE ({parsed}) FROM {feed})"
+
+
 NORMALIZE_FRAME = f"""
 SELECT * EXCLUDE (fax), 'customers' AS _source_table
-FROM (
-    SELECT DISTINCT id, name, email, phone, active, created_at, {instant("birth_date")} AS birth_date,
-           {instant("last_login_time")} AS last_login_time, {instant("updated_by")} AS updated_by, fax
-    FROM api_customers
-)
+FROM (SELECT DISTINCT * EXCLUDE (load_dt) FROM {_with_times_parsed("api_customers")})
 """
 
+LOAD_METRICS = union_all(
+    [
+        f"""
+        SELECT '{source}' AS _source_table, load_dt, count(*) AS rows_before,
+               (SELECT count(DISTINCT parsed) FROM {_with_times_parsed(feed)} parsed
+                WHERE parsed.load_dt = delivered.load_dt) AS rows_after,
+               {len(FEEDS[feed])}::BIGINT AS columns_before,
+               {" + ".join(f"least(count({column}), 1)" for column in FEEDS[feed])} AS columns_after
+        FROM {feed} delivered GROUP BY load_dt
+        """
+        for source, feed in RECORD_FEEDS.items()
+    ]
+)
+
 UNION_BY_NAME = """
 SELECT 'customers' AS _source_table, * FROM api_customers
 UNION ALL BY NAME

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.parsing import parse_instant, parse_number
-from tierhouse.jobs.layers import state_in_archive
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import matching, not_matching
 from tierhouse.operators.merge import (
@@ -62,8 +60,8 @@ def merge_upsert(spark: SparkSession, source: Source, run_date: date = CLOSING_D
     target = with_audit_dates(archive.delivery("produto", first_day), first_day)
     later = products.where(F.col(LOAD_DATE) > first_day)
     corrections = latest_per_key(matching(later, target, ["id"]), ["id"], [LOAD_DATE])
-    source = corrections.unionByName(not_matching(later, target, ["id"]))
-    return _store_and_merge(target, source, ["id"], run_date)
+    incoming = corrections.unionByName(not_matching(later, target, ["id"]))
+    return _store_and_merge(target, incoming, ["id"], run_date)
 
 
 def merge_guarded(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,34 +72,28 @@ def merge_guarded(spark: SparkSession, source: Source) -> DataFrame:
     is_today, has_id = F.col(LOAD_DATE) == run_date, F.col("id").isNotNull()
     earlier = latest_per_key(orders.where(has_id & ~is_today), ["id"], [LOAD_DATE])
     target = with_audit_dates(earlier, F.col(LOAD_DATE)).drop(LOAD_DATE)
-    source = latest_per_key(orders.where(has_id & is_today), ["id"]).union(orders.where(~(has_id & is_today)))
-    return _store_and_merge(target, source, ["id"], run_date, guard=is_today)
+    incoming = latest_per_key(orders.where(has_id & is_today), ["id"]).union(orders.where(~(has_id & is_today)))
+    return _store_and_merge(target, incoming, ["id"], run_date, guard=is_today)
 
 
 def merge_composite(
     spark: SparkSession, source: Source, stored_on: date = OPENING_DATE, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """Merge current wide rows into older ones on their three ids, which leaves stale and doubled rows."""
-    archive = open_archive(spark, source)
-
-    def wide_rows(as_of: date | None) -> DataFrame:
-        wide = gold.order_lines(partial(state_in_archive, archive, as_of=as_of))
-        ids = [F.col(key).cast("bigint") for key in GOLD_ORDERS.keys]
-        return wide.select(*ids, "vlr_unitario", "qtd_produto")
-
-    target = with_audit_dates(wide_rows(stored_on), stored_on)
-    return _store_and_merge(target, wide_rows(None), GOLD_ORDERS.keys, run_date)
+    archive, columns = open_archive(spark, source), [*GOLD_ORDERS.keys, "vlr_unitario", "qtd_produto"]
+    target = with_audit_dates(gold.from_archive(archive, as_of=stored_on).select(columns), stored_on)
+    return _store_and_merge(target, gold.from_archive(archive).select(columns), GOLD_ORDERS.keys, run_date)
 
 
 def _store_and_merge(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], run_date: date, guard: Column | None = None
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], run_date: date, guard: Column | None = None
 ) -> DataFrame:
     """The merged table, where `action` tells whether a row was kept, updated or inserted."""
     target = target.withColumn("action", F.lit("kept"))
     spec = TableSpec("silver", "merged", dict(target.dtypes), tuple(keys))
     table = Warehouse.temporary(target.sparkSession).table(spec)
     table.replace(target)
-    merge_into(table, materialize(source), run_date, guard=guard, action_column="action")
+    merge_into(table, materialize(incoming), run_date, guard=guard, action_column="action")
     return table.read()
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.normalize import stack
-from tierhouse.plans.model import ORDERS, PRODUCTS, SNAPSHOT_DATE, SOURCE
+from tierhouse.plans.model import LINES, ORDERS, PRODUCTS, SNAPSHOT_DATE, SOURCE
 from tierhouse.plans.store_files import StoreFiles
 from tierhouse.sources.archive import Source, open_archive
-from tierhouse.sources.csv_text import infer_columns
+from tierhouse.sources.csv_text import infer_columns, parse_lines
+from tierhouse.sources.feeds import FEEDS
 from tierhouse.tables import Warehouse
 
 
@@ -35,6 +36,26 @@ def csv_strict_load(spark: SparkSession, source: Source) -> DataFrame:
     return files.accepted.read().select(SOURCE, "line_no", *PRODUCTS.columns, SNAPSHOT_DATE)
 
 
+def store_file_health(spark: SparkSession, source: Source) -> DataFrame:
+    """For every store file with data lines: how many are unreadable, why, and where the first one is."""
+    lines = open_archive(spark, source).rows("csv_lines")
+    verdicts = [
+        parse_lines(lines.where(F.col("entity") == entity.feed), FEEDS[entity.feed]).drop(*FEEDS[entity.feed])
+        for entity in (ORDERS, LINES, PRODUCTS)
+    ]
+    reason = F.col("reject_reason")
+    return (
+        stack(verdicts)
+        .groupBy("file_name", "entity")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(reason == "shape").alias("misshapen_lines"),
+            F.count_if(reason == "type").alias("mistyped_lines"),
+            F.min(F.when(reason.isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+        )
+    )
+
+
 def csv_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Work out each store file's column names from its header and their types from all its values."""
     return infer_columns(open_archive(spark, source).rows("csv_lines"))

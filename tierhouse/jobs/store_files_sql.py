@@ -17,12 +17,14 @@ SPLIT_LINES = f"""(
 )"""
 
 
-def fields_fit(*parsed: tuple[int, str]) -> str:
+def _fields_fit(*parsed: tuple[int, str]) -> str:
     """Whether each field, given by its position and parsed value, is null or could be parsed."""
     return " AND ".join(f"(f[{place}] IS NULL OR {value} IS NOT NULL)" for place, value in parsed)
 
 
-_ORDER_FITS = fields_fit((1, integer("f[1]")), (2, calendar_date("f[2]")), (4, number("f[4]")))
+_ORDER_FITS = _fields_fit((1, integer("f[1]")), (2, calendar_date("f[2]")), (4, number("f[4]")))
+_PRODUCT_FITS = _fields_fit((1, integer("f[1]")), (2, integer("f[2]")))
+LINE_FITS = _fields_fit((1, integer("f[1]")), (2, integer("f[2]")), (3, number("f[3]")), (4, integer("f[4]")))
 
 CSV_SCAN = f"""
 WITH judged AS (
@@ -36,8 +38,6 @@ SELECT file_name, line_no, ({integer("good[1]")})::VARCHAR AS id, {calendar_date
 FROM judged
 """
 
-_PRODUCT_FITS = fields_fit((1, integer("f[1]")), (2, integer("f[2]")))
-
 CSV_STRICT_LOAD = f"""
 SELECT file_name AS aud_source, line_no, ({integer("f[1]")})::VARCHAR AS id,
        ({integer("f[2]")})::VARCHAR AS id_marca, f[3] AS nome, f[4] AS categoria, load_dt AS aud_partition_dt
@@ -45,6 +45,19 @@ FROM {SPLIT_LINES} WHERE entity = 'produto' AND line_no > 1
 QUALIFY bool_and(len(f) IS NOT DISTINCT FROM 4 AND {_PRODUCT_FITS}) OVER (PARTITION BY file_name)
 """
 
+STORE_FILE_HEALTH = f"""
+WITH judged AS (
+    SELECT *, len(f) IS DISTINCT FROM if(entity = 'pedido_item', 5, 4) AS misshapen,
+           NOT misshapen AND NOT CASE entity WHEN 'pedido' THEN {_ORDER_FITS}
+                                             WHEN 'produto' THEN {_PRODUCT_FITS}
+                                             ELSE {LINE_FITS} END AS mistyped
+    FROM {SPLIT_LINES} WHERE entity IN ('pedido', 'pedido_item', 'produto') AND line_no > 1
+)
+SELECT file_name, entity, count(*) AS lines, count(*) FILTER (misshapen) AS misshapen_lines,
+       count(*) FILTER (mistyped) AS mistyped_lines, min(line_no) FILTER (misshapen OR mistyped) AS first_bad_line
+FROM judged GROUP BY ALL
+"""
+
 CSV_INFER_SCHEMA = f"""
 WITH cells AS (
     SELECT file_name, line_no, len(f) AS width, generate_subscripts(f, 1)::INT AS column_no, unnest(f) AS text

@@ -1,14 +1,12 @@
 """The results of `streams` in DuckDB SQL."""
 
-from tierhouse.jobs.store_files_sql import SPLIT_LINES, fields_fit
+from tierhouse.jobs.store_files_sql import LINE_FITS, SPLIT_LINES
 from tierhouse.jobs.validation_sql import FAILURES_PER_CHECK
 from tierhouse.sql_parts import cents, current, instant, integer, number
 
-_LINE_FITS = fields_fit((1, integer("f[1]")), (2, integer("f[2]")), (3, number("f[3]")), (4, integer("f[4]")))
-
 STREAM_CSV_INGEST = f"""
 WITH judged AS (
-    SELECT *, len(f) IS NOT DISTINCT FROM 5 AND {_LINE_FITS} AS accepted, if(accepted, f, NULL) AS good
+    SELECT *, len(f) IS NOT DISTINCT FROM 5 AND {LINE_FITS} AS accepted, if(accepted, f, NULL) AS good
     FROM {SPLIT_LINES} WHERE entity = 'pedido_item' AND line_no > 1
 )
 SELECT file_name AS aud_source, line_no, accepted, ({integer("good[1]")})::VARCHAR AS id_pedido,

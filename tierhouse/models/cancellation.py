@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,7 +17,9 @@ from tierhouse.session import materialize, scratch_folder
 from tierhouse.sources.archive import Source, open_archive
 
 HASHED_FEATURES = 2**14
-PRICE_BANDS_PER_E = 4
+# Prices count by their logarithm relative to a typical one, in steps of this size.
+TYPICAL_PRICE = 100
+PRICE_STEP = 0.25
 LEAST_PROBABILITY = 1e-6
 
 
@@ -47,7 +50,8 @@ def train(lines: DataFrame) -> PipelineModel:
         .agg(F.count("*").alias("weight"))
     )
     # One featureless line of each outcome keeps the model defined when history has only one, or none.
-    prior = lines.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS weight", "0 AS price_band")
+    outcomes = lines.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr("id AS label", "1 AS weight", "0 AS price_band")
     examples = materialize(tallies.unionByName(prior, allowMissingColumns=True))
     regression = LogisticRegression(
         weightCol="weight",
@@ -68,13 +72,14 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """A null feature is simply absent. The price counts by its logarithm, relative to 100."""
-    price = F.col("vlr_unitario")
-    has_price = price.between(0.01, 1e9).eqNullSafe(True)
+    """The model's inputs; a null one is simply absent."""
+    price, quantity = F.col("vlr_unitario"), F.col("qtd_produto")
+    has_price = ((price > 0) & (price < math.inf)).eqNullSafe(True)
+    price_band = F.rint(F.ln(price / TYPICAL_PRICE) / PRICE_STEP) * PRICE_STEP
     return {
         "category": F.lower(F.trim("categoria")),
         "state": F.upper(F.trim("sgl_uf_entrega")),
-        "quantity": F.when(F.col("qtd_produto") > 4, "many").otherwise(F.col("qtd_produto").cast("string")),
+        "quantity": F.when(quantity > 4, "many").otherwise(quantity.cast("string")),
         "has_price": has_price,
-        "price_band": F.when(has_price, F.rint(F.ln(price / 100) * PRICE_BANDS_PER_E) / PRICE_BANDS_PER_E).otherwise(0.0),
+        "price_band": F.when(has_price, price_band).otherwise(0.0),
     }

@@ -1,20 +1,22 @@
-"""A product's category from the words of its name, by naive Bayes."""
+"""A product's category from the words of its name, by multinomial logistic regression."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.session import materialize
 from tierhouse.sources.archive import Source, open_archive
 
-VOCABULARY_SIZE = 2**16
-SMOOTHING = 0.05
-# A name begins with what the product is; model, colour and size follow and say far less.
-FIRST_WORD_WEIGHT = 5
+VOCABULARY_SIZE = 2**14
+# A name begins with what the product is; model, colour and size follow and say far less. Counting the
+# first word several times lets it take a large weight at a small penalty.
+FIRST_WORD_COUNT = 5
+# The L2 penalty, in examples: roughly how many it takes to convince the model of an ordinary word.
+PENALTY_EXAMPLES = 10
 # Every labelled product whose id is a multiple of this is held out, to measure the accuracy on.
 HOLD_OUT_EVERY = 5
 
@@ -30,18 +32,27 @@ def category_from_name(spark: SparkSession, source: Source) -> DataFrame:
 
 def predict_labels(examples: DataFrame, products: DataFrame) -> DataFrame:
     """Add to `products` the label of the `examples` that is `predicted` from `nome`; null without any."""
-    if examples.isEmpty():
+    example_count = examples.count()
+    if not example_count:
         return products.withColumn("predicted", F.lit(None).cast("string"))
     labels = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
-    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    model = Pipeline(stages=[words, NaiveBayes(labelCol="label_no", smoothing=SMOOTHING)]).fit(
-        labels.transform(examples).withColumn("words", _words())
-    )
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        LogisticRegression(
+            labelCol="label_no",
+            regParam=PENALTY_EXAMPLES / example_count,
+            standardization=False,
+            maxIter=40,
+            tol=1e-4,
+        ),
+    ]
+    model = Pipeline(stages=stages).fit(_with_words(labels.transform(examples)))
     predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]
-    return model.transform(products.withColumn("words", _words())).select(*products.columns, predicted.alias("predicted"))
+    return model.transform(_with_words(products)).select(*products.columns, predicted.alias("predicted"))
 
 
-def _words() -> Column:
+def _with_words(products: DataFrame) -> DataFrame:
     words = F.split(F.lower(F.trim("nome")), r"\s+")
     first_word = F.concat(F.lit("first "), words[0])
-    return F.concat(F.array_repeat(first_word, FIRST_WORD_WEIGHT), F.array_distinct(words))
+    counted = F.concat(F.array_repeat(first_word, FIRST_WORD_COUNT), F.array_distinct(words))
+    return products.withColumn("words", counted)

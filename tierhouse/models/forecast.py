@@ -1,4 +1,7 @@
-"""Daily unit forecasts per brand: the brand's recent level times the weekly rhythm of all brands."""
+"""Daily unit forecasts per brand: the brand's recent level times the weekly rhythm of all brands.
+
+Both parts are estimated so that a single wholesale order, however large, barely moves them.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import sum_or_zero
+from tierhouse.operators.joins import lookup
 from tierhouse.reports import facts
 from tierhouse.session import materialize
 from tierhouse.sources.archive import Source, open_archive
 
 # Both periods are whole weeks, so that every weekday counts equally.
-LEVEL_DAYS = 4 * 7
-RHYTHM_DAYS = 52 * 7
-# Each weekday is credited with this many units, which pulls a thin history towards an even week.
-RHYTHM_PRIOR_UNITS = 100
+RECENT_DAYS = 4 * 7
+HISTORY_DAYS = 52 * 7
+# No day counts for more than this quantile of its brand's days.
+BUSY_DAY_QUANTILE = 0.95
+# Evidence weighs against this many units, which pulls thin sales towards their long-run share and an even week.
+PRIOR_UNITS = 20
 
 
 def brand_sales_forecast(spark: SparkSession, source: Source, month: date = date(2024, 2, 1)) -> DataFrame:
     """Forecast each brand's units for every day of a month from the days before it, beside the actuals."""
     sales = facts.brand_sales(open_archive(spark, source))
     daily = materialize(sales.groupBy("id_marca", "data").agg(sum_or_zero("qtd_produto").alias("units")))
-    forecasts = forecast_units(daily, month.replace(day=1), calendar.monthrange(month.year, month.month)[1])
+    _, days_in_month = calendar.monthrange(month.year, month.month)
+    forecasts = forecast_units(daily, month.replace(day=1), days_in_month)
     return forecasts.join(daily, ["id_marca", "data"], "left").select(
         "id_marca", "data", F.zeroifnull("units").alias("actual_units"), "forecast_units"
     )
@@ -32,17 +39,33 @@ def brand_sales_forecast(spark: SparkSession, source: Source, month: date = date
 
 def forecast_units(daily: DataFrame, start: date, days: int) -> DataFrame:
     """`forecast_units` for `days` from `start`, for each brand that `daily` knows before then."""
-    history = daily.where(F.col("data") < start).withColumn("age", F.datediff(F.lit(start), "data"))
-    recent_units = sum_or_zero(F.when(F.col("age") <= LEVEL_DAYS, F.col("units")))
-    levels = history.groupBy("id_marca").agg((F.greatest(recent_units, F.lit(0)) / LEVEL_DAYS).alias("level"))
-    rhythm = F.lit(_weekday_factors(history.where(F.col("age") <= RHYTHM_DAYS)))
+    past = daily.where(F.col("data") < start)
+    history = past.where(F.col("data") >= start - timedelta(HISTORY_DAYS)).where("units > 0")
+    levels = past.select("id_marca").distinct().join(_levels(history, start), "id_marca", "left")
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
-    forecast = F.col("level") * rhythm[F.weekday("data")]
+    forecast = F.zeroifnull("level") * F.lit(_weekday_factors(history))[F.weekday("data")]
     return levels.withColumn("data", horizon).select("id_marca", "data", forecast.alias("forecast_units"))
 
 
+def _levels(history: DataFrame, start: date) -> DataFrame:
+    """Each brand's daily `level`: its long-run share of recent sales, corrected by its own recent sales."""
+    busy_days = history.groupBy("id_marca").agg(F.percentile_approx("units", BUSY_DAY_QUANTILE).alias("busy_day"))
+    units = F.least("units", "busy_day")
+    is_recent = F.col("data") >= start - timedelta(RECENT_DAYS)
+    brands = (
+        lookup(history, busy_days, ["id_marca"])
+        .groupBy("id_marca")
+        .agg(F.sum(units).alias("overall"), sum_or_zero(F.when(is_recent, units)).alias("recent"))
+    )
+    recent_share = brands.agg(F.sum("recent") / F.sum("overall")).first()[0] or 0.0
+    expected = F.col("overall") * recent_share
+    correction = (F.col("recent") + PRIOR_UNITS) / (expected + PRIOR_UNITS)
+    return brands.select("id_marca", (expected * correction / RECENT_DAYS).alias("level"))
+
+
 def _weekday_factors(history: DataFrame) -> list[float]:
-    """How each weekday, from Monday, compares with the average day."""
-    totals = dict(history.groupBy(F.weekday("data")).agg(F.sum("units")).collect())
-    units = [max(totals.get(weekday, 0), 0) + RHYTHM_PRIOR_UNITS for weekday in range(7)]
+    """How each weekday's median, from Monday, compares with their average."""
+    days = history.groupBy("data").agg(F.sum("units").alias("units"))
+    medians = dict(days.groupBy(F.weekday("data")).agg(F.median("units")).collect())
+    units = [medians.get(weekday, 0) + PRIOR_UNITS for weekday in range(7)]
     return [7 * weekday_units / sum(units) for weekday_units in units]

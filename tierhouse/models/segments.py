@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.reports.customers import completed_orders
 from tierhouse.session import materialize
 from tierhouse.sources.archive import Source, open_archive
 
-# The segments are settled when fewer than this share of customers would still move.
-SETTLED_BELOW = 0.01
+# The segments are settled when no more than this share of customers would still move.
+SETTLED_AT = 0.01
 
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,21 +31,29 @@ def four_segments(points: DataFrame, first: Column, second: Column) -> Column:
     repeatable, never worse than that simple split, and numbered alike from run to run.
     """
     x, y = _standardised(points, first, second)
-    segment = previous = (x > 0).cast("int") * 2 + (y > 0).cast("int")
+    previous, segment = F.lit(-1), (x > 0).cast("int") * 2 + (y > 0).cast("int")
     while True:
-        groups = (
+        centres = (
             points.groupBy(segment.alias("segment"))
-            .agg(F.avg(x).alias("x"), F.avg(y).alias("y"), F.count("*").alias("size"), F.count_if(segment != previous).alias("moved"))
+            .agg(
+                F.avg(x).alias("x"),
+                F.avg(y).alias("y"),
+                F.count("*").alias("points"),
+                F.count_if(segment != previous).alias("moved"),
+            )
             .collect()
         )
-        moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
-        if not groups or (segment is not previous and moved < SETTLED_BELOW * size):
+        if sum(centre.moved for centre in centres) <= SETTLED_AT * sum(centre.points for centre in centres):
             return previous
-        distances = [
-            F.struct(F.hypot(x - group.x, y - group.y).alias("distance"), F.lit(group.segment).alias("segment"))
-            for group in groups
-        ]
-        previous, segment = segment, F.array_min(F.array(distances))["segment"]
+        previous, segment = segment, _nearest(centres, x, y)
+
+
+def _nearest(centres: list[Row], x: Column, y: Column) -> Column:
+    distances = [
+        F.struct(F.hypot(x - centre.x, y - centre.y).alias("distance"), F.lit(centre.segment).alias("segment"))
+        for centre in centres
+    ]
+    return F.array_min(F.array(distances))["segment"]
 
 
 def _standardised(points: DataFrame, *features: Column) -> list[Column]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import all_present
 from tierhouse.operators.joins import lookup, matching, not_matching
 from tierhouse.operators.ordered import top_per_group
 from tierhouse.session import materialize
@@ -23,8 +24,9 @@ ANCHORS = ("first_anchor", "second_anchor")
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """The distinct non-null pairs of `basket` and `item`, each with its basket's `size`, stored."""
-    pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
-    return materialize(lookup(pairs, pairs.groupBy("basket").agg(F.count("*").alias("size")), ["basket"]))
+    pairs = rows.where(all_present(basket, item)).select(basket, item).toDF("basket", "item").distinct()
+    sizes = pairs.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(lookup(pairs, sizes, ["basket"]))
 
 
 def basket_count(members: DataFrame) -> int:
@@ -85,11 +87,8 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     kept in order of rising frequency, so that a search starts from a set's rarest item and a best seller
     has next to nothing to be extended with.
     """
-    by_frequency = F.array_sort(
-        F.array(*[F.struct(F.col(f"{c}_baskets").alias("n"), F.col(c).alias("id")) for c in ("item", "partner")])
-    )
-    level = materialize(frequent_pairs(members, min_baskets).select(by_frequency["id"].alias("items"), "baskets"))
-    found = level
+    rarer_first = "if(item_baskets <= partner_baskets, array(item, partner), array(partner, item)) AS items"
+    found = level = materialize(frequent_pairs(members, min_baskets).selectExpr(rarer_first, "baskets"))
     for size in range(3, max_size + 1):
         holders = _holders(members.where(F.col("size") >= size), materialize(_extensions(level, size)), size)
         counted = holders.groupBy("items").agg(F.count("*").alias("baskets"))
@@ -117,14 +116,9 @@ def _partners(members: DataFrame, anchors: DataFrame, wanted: Column, min_search
 
     `searched` is the number of shared baskets that aren't the item's anchors, `anchored` of those that are.
     """
-    slices = F.ceil(F.col("size") / SLICE_ITEMS)
-    is_anchor = F.col("basket").isin(*map(F.col, ANCHORS)).eqNullSafe(True)
-    searching_wide = lookup(_wide(members), anchors, ["item"]).where(~is_anchor).select(members.columns)
-    searching = members.where(F.col("size") <= SLICE_ITEMS).union(searching_wide)
-    seekers = searching.select("basket", "item", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    sliced = members.select("basket", F.col("item").alias("partner"), F.pmod(F.hash("item"), slices).alias("slice"))
     found = (
-        seekers.join(sliced, ["basket", "slice"])
+        _slices_to_search(members, anchors)
+        .select("item", F.explode("partners").alias("partner"))
         .where(wanted)
         .groupBy("item", "partner")
         .agg(F.count("*").alias("searched"), F.lit(0).alias("anchored"))
@@ -138,6 +132,26 @@ def _partners(members: DataFrame, anchors: DataFrame, wanted: Column, min_search
     return found.select("item", "partner", "searched", "anchored")
 
 
+def _slices_to_search(members: DataFrame, anchors: DataFrame) -> DataFrame:
+    """For each `item`, its baskets other than its anchors, as short lists of `partners`."""
+    narrow = members.where(F.col("size") <= SLICE_ITEMS).groupBy("basket").agg(F.collect_list("item").alias("partners"))
+    in_narrow = narrow.select(F.explode("partners").alias("item"), "partners")
+
+    slice_count = F.ceil(F.col("size") / SLICE_ITEMS)
+    slices = (
+        _wide(members)
+        .groupBy("basket", F.pmod(F.hash("item"), slice_count).alias("slice"))
+        .agg(F.collect_list("item").alias("partners"))
+    )
+    seekers = (
+        lookup(_wide(members), anchors, ["item"])
+        .where(~F.col("basket").isin(*map(F.col, ANCHORS)).eqNullSafe(True))
+        .repartition("basket", "item")
+        .select("basket", "item", F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice"))
+    )
+    return in_narrow.union(lookup(seekers, slices, ["basket", "slice"], "inner").select("item", "partners"))
+
+
 def _extensions(level: DataFrame, size: int) -> DataFrame:
     """The sets of `size` items all of whose subsets are in `level`, which holds sets one item smaller."""
     heads = level.select(F.col("items")[0].alias("head"), F.slice("items", 2, size - 2).alias("overlap"))

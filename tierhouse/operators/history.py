@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import all_present
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, matching
 from tierhouse.operators.merge import rewrite_keys
@@ -23,7 +24,7 @@ VERSION_COLUMNS = {"version_no": "int", "valid_from": "date", "valid_to": "date"
 
 def daily_states(deliveries: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Each non-null key's winning row of each day, with the one before it as the struct `previous`."""
-    states = latest_per_key(deliveries.dropna(subset=list(keys)), [*keys, day])
+    states = latest_per_key(deliveries.where(all_present(*keys)), [*keys, day])
     state = F.struct(*[name for name in states.columns if name not in keys])
     return states.withColumn("previous", F.lag(state).over(Window.partitionBy(*keys).orderBy(day)))
 
@@ -63,7 +64,7 @@ def record_versions(history: Table, delivery: DataFrame, day: date) -> None:
     Keys that merely came again cause no rewrite, so repeating the latest day changes nothing.
     """
     keys = history.spec.keys
-    states = latest_per_key(delivery.dropna(subset=list(keys)), keys)
+    states = latest_per_key(delivery.where(all_present(*keys)), keys)
     values = F.struct(*[name for name in states.columns if name not in keys])
     current = matching(history.read_or_empty().where("is_current"), states, keys).select(
         *keys, "version_no", values.alias("_stored")

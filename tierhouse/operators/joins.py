@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import quoted
+from tierhouse.functions.columns import all_present, quoted
 
 
 def lookup(
@@ -32,7 +32,7 @@ def lookup(
     aliases = {key: f"_other_key_{place}" for place, key in enumerate(keys)}
     other = other.withColumnsRenamed(aliases)
     if not nulls_match:
-        other = other.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases.values()))
+        other = other.where(all_present(*aliases.values()))
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     if where is not None:
         condition &= where

@@ -13,13 +13,18 @@ from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.tables import Warehouse
 
 
-def business_columns(entity: Entity) -> list[Column]:
-    """An entity's stored columns in terms of its delivered ones: ids become text, and months get a key."""
-    derived = {}
+def derived_columns(entity: Entity) -> dict[str, Column]:
+    """The stored columns that an entity's feed doesn't have under that name."""
     if entity is ORDERS:
-        derived = {"data_pedido_dt": F.col("data"), "month_id": month_id("data")}
-    elif entity is TARGETS:
-        derived = {"month_id": month_id_from_parts(F.col("ano"), F.col("mes"))}
+        return {"data_pedido_dt": F.col("data"), "month_id": month_id("data")}
+    if entity is TARGETS:
+        return {"month_id": month_id_from_parts(F.col("ano"), F.col("mes"))}
+    return {}
+
+
+def business_columns(entity: Entity) -> list[Column]:
+    """An entity's stored columns in terms of its delivered ones. Ids become text."""
+    derived = derived_columns(entity)
     return [derived.get(name, F.col(name)).cast(kind).alias(name) for name, kind in entity.columns.items()]
 
 

@@ -62,7 +62,7 @@ def current_state(entity: Entity, snapshots: DataFrame) -> DataFrame:
 
 
 def restate(warehouse: Warehouse, entity: Entity) -> None:
-    """Rebuild the table, with its true audit dates, from the whole bronze history."""
+    """Rebuild the table, with its true audit dates, from the whole bronze history. No rules are applied."""
     history = warehouse.table(entity.bronze)
     last_day = max(history.partitions(), default=date.min)
     table = warehouse.table(entity.silver).marking(merged_up_to=str(last_day), holds_repeats=False)
@@ -72,8 +72,8 @@ def restate(warehouse: Warehouse, entity: Entity) -> None:
 def withdraw_delivery(warehouse: Warehouse, entity: Entity, day: date) -> None:
     """Leave bronze and silver as if one day's delivery had never come.
 
-    Only the keys of that delivery are recomputed. Bronze is cleared last, because it tells which keys
-    those are, so a withdrawal that stopped midway can simply be run again.
+    Only the keys of that delivery are recomputed, as by `restate`. Bronze is cleared last, because it tells
+    which keys those are, so a withdrawal that stopped midway can simply be run again.
     """
     history = warehouse.table(entity.bronze)
     days = history.partitions()

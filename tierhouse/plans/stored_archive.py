@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ class StoredArchive(Archive):
         snapshots = self.warehouse.read(_entity(feed).bronze)
         return snapshots.select(*_delivered_columns(feed), F.col(SNAPSHOT_DATE).alias(LOAD_DATE))
 
-    def current(self, feed: str, *needed: str) -> DataFrame:
+    def current(self, feed: str, *needed: str, as_of: date | None = None) -> DataFrame:
         silver = self.warehouse.table(_entity(feed).silver)
-        if silver.marks().get("holds_repeats"):
-            return super().current(feed, *needed)
+        if as_of is not None or silver.marks().get("holds_repeats"):
+            return super().current(feed, *needed, as_of=as_of)
         return silver.read().select(_delivered_columns(feed)).select(*(needed or FEEDS[feed]))
 
 

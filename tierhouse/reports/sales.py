@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import ratio, sum_or_zero
+from tierhouse.functions.columns import all_present
 from tierhouse.functions.dates import month_id, month_number
 from tierhouse.operators.ordered import scan_in_order, top_per_group
 from tierhouse.reports import facts
@@ -60,7 +61,7 @@ def daily_order_metrics(spark: SparkSession, source: Source) -> DataFrame:
     daily = (
         open_archive(spark, source)
         .current("pedido")
-        .dropna(subset=["id", "data"])
+        .where(all_present("id", "data"))
         .groupBy("sgl_uf_entrega", "data")
         .agg(
             F.count("*").alias("orders"),
@@ -121,7 +122,7 @@ def product_abc(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all products by revenue and class them as A, B or C by their cumulative share."""
     revenues = (
         facts.sold_lines(open_archive(spark, source))
-        .dropna(subset=["id_pedido", "id_produto"])
+        .where(all_present("id_pedido", "id_produto"))
         .groupBy("id_produto")
         .agg(F.sum(facts.line_cents()).alias("cents"))
         .where("cents > 0")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import cents, ratio
+from tierhouse.functions.columns import all_present
 from tierhouse.operators.joins import lookup
 from tierhouse.reports import facts
 from tierhouse.sources.archive import Source, open_archive
@@ -18,7 +19,7 @@ def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
     archive = open_archive(spark, source)
     sales = _with_month(facts.brand_sales(archive))
     revenues = sales.groupBy(BRAND_MONTH).agg(F.sum(facts.line_value()).alias("revenue"))
-    both = archive.current("meta").dropna(subset=BRAND_MONTH).join(revenues, BRAND_MONTH, "full")
+    both = archive.current("meta").where(all_present(*BRAND_MONTH)).join(revenues, BRAND_MONTH, "full")
     return facts.with_brand_name(both, archive).select(
         *BRAND_MONTH,
         "nome_marca",

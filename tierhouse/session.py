@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,12 +19,31 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# Settings that only take effect when an application starts.
+LAUNCH_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # A run repeats the same few hundred plans for every day and table.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+_OVERRIDING = threading.Lock()
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The application's session, with `settings` on top of the library's own."""
+    builder = SparkSession.builder.appName("tierhouse").config(map={**LAUNCH_SETTINGS, **(settings or {})})
+    return apply_defaults(builder.getOrCreate())
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the SQL settings that the jobs are tuned for. Whatever the caller has set stays."""
     defaults = {
-        # Splitting a hot join key is worth an extra shuffle further on.
+        # Split a hot join key early, even if that takes an extra shuffle further on.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         # A small delivery still touches hundreds of dates, whose files should be written in parallel.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List a table's folders with one task per core rather than one per folder.
@@ -36,6 +57,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: object | None) -> Iterator[None]:
+    """Change a SQL setting, unless `value` is None, for a short block. The session's other threads see it too."""
+    with _OVERRIDING:
+        original = spark.conf.get(key)
+        spark.conf.set(key, str(original if value is None else value))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, original)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach."""
     shared = _shared_folder(spark)

@@ -39,14 +39,19 @@ class Archive:
         """The days on which any of the feeds was delivered, oldest first."""
         return load_dates(reduce(DataFrame.union, [self.rows(feed).select(LOAD_DATE) for feed in feeds]))
 
-    def current(self, feed: str, *needed: str) -> DataFrame:
-        """Each business key's latest row. Naming the `needed` columns keeps the rest out of the shuffle."""
+    def current(self, feed: str, *needed: str, as_of: date | None = None) -> DataFrame:
+        """Each business key's latest row, among the deliveries up to `as_of` if given.
+
+        Naming the `needed` columns keeps others out of the shuffle.
+        """
         keys, columns = BUSINESS_KEYS[feed], list(FEEDS[feed])
         if needed:
             # Ties are broken in column order, so only columns after the last needed one can't matter.
             columns = columns[: max(map(columns.index, (*keys, *needed))) + 1]
-        latest = latest_per_key(self.rows(feed).select(LOAD_DATE, *columns), keys)
-        return latest.select(*(needed or columns))
+        rows = self.rows(feed).select(LOAD_DATE, *columns)
+        if as_of is not None:
+            rows = rows.where(F.col(LOAD_DATE) <= as_of)
+        return latest_per_key(rows, keys).select(*(needed or columns))
 
 
 # What a job reads: an archive, or the folder that holds one.

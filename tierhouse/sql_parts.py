@@ -50,8 +50,8 @@ def calendar_date(text: str) -> str:
 def instant(text: str) -> str:
     written = r"\d\d\d\d-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?"
     minutes = f"60 * TRY_CAST({text}[20:22] AS INT) + TRY_CAST({text}[20] || {text}[24:25] AS INT)"
-    local_time = f"TRY_CAST({text}[:19] AS TIMESTAMP)"
-    return f"CASE WHEN regexp_full_match({text}, '{written}') THEN {local_time} - to_minutes(coalesce({minutes}, 0)) END"
+    in_utc = f"TRY_CAST({text}[:19] AS TIMESTAMP) - to_minutes(coalesce({minutes}, 0))"
+    return f"CASE WHEN regexp_full_match({text}, '{written}') THEN {in_utc} END"
 
 
 def union_all(queries: list[str]) -> str:

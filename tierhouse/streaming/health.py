@@ -12,6 +12,8 @@ from tierhouse.sources.pages import FIRST_ERROR_STATUS
 from tierhouse.tables import TableSpec
 
 PERIOD, SLIDE = "10 minutes", "5 minutes"
+# Tasks reduce their calls before the shuffle, so the state is a few rows per endpoint at any call volume.
+STATE_PARTITIONS = 4
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 
 SERVICE_HEALTH = TableSpec(

@@ -117,25 +117,18 @@ def append_new_records(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 
 def update_quality_report(warehouse: Warehouse, rules: Sequence[Rule], batch: MicroBatch) -> None:
-    """Add a batch's own failures to each day's report, and those that arise against earlier batches."""
-    seen = warehouse.table(VALUES_SEEN)
+    """Add a batch's own failures to each day's report, and those that arise against earlier batches.
+
+    The report is written first, while the stored values are still only those of earlier batches.
+    """
+    seen, arrived = warehouse.table(VALUES_SEEN), _values_to_remember(batch.rows, rules)
     rule_name = F.lit([rule.name for rule in rules])[F.col("rule_no")]
-    own = count_failures(batch.rows, rules, [LOAD_DATE]).withColumn("rule", rule_name).drop("rule_no")
-    arrived = VALUES_SEEN.no_rows(warehouse.spark)
-    for rule in rules:
-        if rule.compares_rows:
-            counts = value_counts(batch.rows, rule, [LOAD_DATE])
-            arrived = arrived.union(counts.select(LOAD_DATE, F.lit(rule.name), F.col("_value").cast("string"), "_holders"))
+    own_failures = count_failures(batch.rows, rules, [LOAD_DATE]).withColumn("rule", rule_name)
 
     def add_up(report: Table) -> None:
-        earlier = matching(seen.read_or_empty(load_dates(batch.rows)), arrived, VALUES_SEEN.keys)
-        earlier = earlier.groupBy(*VALUES_SEEN.keys).agg(F.sum("holders").alias("earlier_holders"))
-        # Where a value is on both sides, a side's only holder hasn't been counted as failing yet.
-        newly_failing = arrived.join(earlier, list(VALUES_SEEN.keys)).selectExpr(
-            *LIVE_QUALITY.keys, "int(holders = 1) + int(earlier_holders = 1) AS failed_rows"
-        )
+        across_batches = _newly_repeated(arrived, seen.read_or_empty(load_dates(batch.rows)))
         totals = (
-            stack([report.read_or_empty(), own, newly_failing])
+            stack([report.read_or_empty(), own_failures, across_batches])
             .groupBy(*LIVE_QUALITY.keys)
             .agg(F.sum("row_count").alias("row_count"), F.sum("failed_rows").alias("failed_rows"))
         )
@@ -143,3 +136,21 @@ def update_quality_report(warehouse: Warehouse, rules: Sequence[Rule], batch: Mi
 
     batch.apply_once(warehouse.table(LIVE_QUALITY), add_up)
     batch.apply_once(seen, lambda table: table.append(arrived))
+
+
+def _values_to_remember(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The values under each uniqueness rule, with their number of holders."""
+    values = VALUES_SEEN.no_rows(rows.sparkSession)
+    for rule in rules:
+        if rule.compares_rows:
+            counts = value_counts(rows, rule, [LOAD_DATE]).withColumn("rule", F.lit(rule.name))
+            values = values.union(counts.selectExpr(LOAD_DATE, "rule", "string(_value)", "_holders"))
+    return values
+
+
+def _newly_repeated(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows that passed as their value's only holder on one side, but have company on the other."""
+    keys = list(VALUES_SEEN.keys)
+    earlier = matching(seen, arrived, keys).groupBy(keys).agg(F.sum("holders").alias("earlier_holders"))
+    lone_holders = "int(holders = 1) + int(earlier_holders = 1) AS failed_rows"
+    return arrived.join(earlier, keys).selectExpr(*LIVE_QUALITY.keys, lone_holders)

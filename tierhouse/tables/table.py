@@ -4,7 +4,7 @@ Overwriting a Parquet folder deletes the old files first, so a failed job loses
 can't write to the path it reads. Here Spark writes every change to a new folder, and a small version
 file then names the folders that make up the table:
 
-    orders/write_id=3f9c.../data_pedido_dt=2024-03-05/part-....parquet
+    orders/aud_write_id=3f9c.../data_pedido_dt=2024-03-05/part-....parquet
     orders/_versions/00000002.json
 
 Folders that a change doesn't touch are carried over by name. Nothing is ever deleted, so a running
@@ -28,7 +28,8 @@ from tierhouse.functions.columns import empty_frame, named, quoted, schema_of
 from tierhouse.tables.spec import SchemaConflict, TableSpec, fit_by_name
 from tierhouse.tables.version import NO_DATE, Marks, Partitions, Version, Writes
 
-WRITE_ID = "write_id"
+WRITE_ID = "aud_write_id"
+VERSIONS = "_versions"
 
 _PUBLISHING = threading.Lock()
 
@@ -129,16 +130,16 @@ class Table:
         ranged = rows.withColumn("_place", place).repartitionByRange(*self.spec.layout, "_place")
         self._publish(rows.schema, self._write(ranged.drop("_place")), replacing=partitions)
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced or failed writes, for a retention job to expire between runs."""
-        version, unused = self._latest(), []
+    def unused_paths(self) -> list[str]:
+        """What replaced or failed writes have left behind, for a retention job to expire between runs."""
+        version, unused = self._latest(), self._version_files()[:-1]
         for write in self._files.names_in(self.path):
             if write not in version.writes and write.startswith(f"{WRITE_ID}="):
                 unused.append(write)
             elif write in version.writes and version.partition_by:
                 replaced = sorted(set(self._dates_in(write)) - set(version.writes[write]))
                 unused += [f"{write}/{version.partition_by}={day}" for day in replaced]
-        return [f"{self.path}/{folder}" for folder in unused]
+        return [f"{self.path}/{name}" for name in unused]
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -174,10 +175,13 @@ class Table:
     def _dates_in(self, write: str) -> list[str]:
         return [name.partition("=")[2] for name in self._files.names_in(f"{self.path}/{write}") if "=" in name]
 
+    def _version_files(self) -> list[str]:
+        names = self._files.names_in(f"{self.path}/{VERSIONS}")
+        return [f"{VERSIONS}/{name}" for name in names if name.endswith(".json")]
+
     def _latest(self) -> Version:
-        folder = f"{self.path}/_versions"
-        names = [name for name in self._files.names_in(folder) if name.endswith(".json")]
-        return Version.from_json(self._files.read_text(f"{folder}/{names[-1]}")) if names else Version()
+        files = self._version_files()
+        return Version.from_json(self._files.read_text(f"{self.path}/{files[-1]}")) if files else Version()
 
     def _publish(self, schema: StructType, written: Writes, replacing: Partitions | None) -> None:
         """Make the `written` folders visible in place of some partitions, or of all if None."""
@@ -188,7 +192,7 @@ class Table:
                 raise SchemaConflict(f"table {self.spec.name} is partitioned by {last.partition_by}")
             marks = {**last.marks, **self.pending_marks}
             version = Version(last.number + 1, schema, self.spec.partition_by, kept | written, marks)
-            self._files.create_text(f"{self.path}/_versions/{version.number:08}.json", version.to_json())
+            self._files.create_text(f"{self.path}/{VERSIONS}/{version.number:08}.json", version.to_json())
 
 
 def _new_write() -> str:
