@@ -216,7 +216,7 @@ CALLS = [
     (D2, "orders", 0, 1, 500, '{"error":"made up"}'),
     (D2, "orders", 0, 2, 200, '[{"id":1}] and more'),
     (D2, "orders", 0, 3, 200, '[{"id":1.5,"total":-1},{"total":"abc"},{},{"id":null,"note":null}]'),
-    (D3, "customers", 0, 1, 200, '[{"id":5,"name":null,"tags":[],"address":{},"a.b":1.0}]'),
+    (D3, "customers", 0, 1, 200, '[{"id":5,"name":null,"tags":[],"address":{},"a.b":1.0,"customer_id":8}]'),
     (D3, "orders", 0, 1, 200, '"text"'),
     (D3, "orders", 0, 2, 200, ""),
     (D3, "orders", 0, 3, 503, "<html>made up</html>"),

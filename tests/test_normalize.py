@@ -59,11 +59,10 @@ def test_stacked_extracts_report_their_own_shapes(spark):
     assert_rows(extract_shapes(stack(extracts)), [("a", 3, 2), ("b", 1, 3)])
 
 
-def test_a_mapping_may_swap_names_but_not_merge_them(spark):
+def test_a_mapping_may_swap_names_and_never_loses_a_column(spark):
     frame = spark.sql("SELECT 1 AS id, 2 AS order_id")
     assert map_columns(frame, {"order_id": "id", "id": "order_id", "x": "absent"}).columns == ["order_id", "id"]
-    with pytest.raises(ValueError, match="same name"):
-        map_columns(frame, {"order_id": "id"})
+    assert map_columns(frame, {"order_id": "id"}).first().asDict() == {"order_id": 1, "order_id_": 2}
 
 
 def test_filters_combine_and_drop_nulls(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,17 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def free_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """Each name with as many underscores added as set it apart, in any case, from reserved and earlier ones."""
+    free, taken = {}, {name.lower() for name in reserved}
+    for name in names:
+        free[name] = name
+        while free[name].lower() in taken:
+            free[name] += "_"
+        taken.add(free[name].lower())
+    return free
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed down to the Parquet scan."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

@@ -1,6 +1,6 @@
 """The results of `service` in DuckDB SQL."""
 
-from tierhouse.sql_parts import instant
+from tierhouse.sql_parts import instant, number
 
 _JSON_TYPES = {
     "BIGINT": "'BIGINT', 'UBIGINT'",
@@ -140,14 +140,16 @@ SELECT endpoint AS target_table, load_dt, {_field("customer_id", "BIGINT")} AS c
 FROM loaded WHERE endpoint = 'orders'
 """
 
+_ID, _TOTAL = "(record ->> '$.id')", "(record ->> '$.total')"
+
 API_INGEST_VALIDATED = f"""{_STAGES}, checked AS (
     SELECT endpoint, load_dt,
-           (record ->> '$.id') IS NULL AS no_id,
-           NOT no_id AND count(*) OVER (PARTITION BY endpoint, load_dt, record -> '$.id') > 1 AS repeated,
+           {_ID} IS NULL AS no_id,
+           NOT no_id AND count(*) OVER (PARTITION BY endpoint, load_dt, {_ID}) > 1 AS repeated,
            (record ->> if(endpoint = 'customers', '$.name', '$.customer_id')) IS NULL AS incomplete,
            if(endpoint = 'customers',
-              NOT no_id AND {_field("id", "DOUBLE")} IS NULL,
-              (record ->> '$.total') IS NOT NULL AND coalesce({_field("total", "DOUBLE")} < 0, true)) AS no_number
+              NOT no_id AND {number(_ID)} IS NULL,
+              {_TOTAL} IS NOT NULL AND coalesce({number(_TOTAL)} < 0, true)) AS no_number
     FROM distinct_records
 ), tallies AS (
     SELECT endpoint, load_dt, count(no_id) AS records,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.functions.columns import ColumnTypes, empty_frame, named, schema_of
+from tierhouse.functions.columns import ColumnTypes, empty_frame, free_names, named, schema_of
 from tierhouse.functions.parsing import parse_instant
 from tierhouse.functions.variants import as_variant
 from tierhouse.operators.dedup import distinct_rows
@@ -29,12 +29,13 @@ def tag_source(frame: DataFrame, name: str) -> DataFrame:
 
 
 def map_columns(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename by `{canonical name: source name}`. Unmapped columns stay; absent ones are ignored."""
+    """Rename by `{canonical name: source name}`, ignoring absent sources.
+
+    Unmapped columns stay. One that happens to have a canonical name gets an underscore added.
+    """
     canonical = {source: name for name, source in mapping.items()}
-    names = [canonical.get(name, name) for name in frame.columns]
-    if len(set(names)) < len(names):
-        raise ValueError(f"the mapping {dict(mapping)} gives two of {frame.columns} the same name")
-    return frame.toDF(*names)
+    names = canonical | free_names([name for name in frame.columns if name not in canonical], reserved=mapping)
+    return frame.toDF(*[names[name] for name in frame.columns])
 
 
 def column_fill(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -62,7 +62,8 @@ class Scan:
         for name, kind in field_types.items():
             if name not in types or types[name].simpleString() != kind:
                 types[name] = VariantType()
-        return decode_records(self.records, StructType([StructField(*field) for field in types.items()]))
+        wanted = StructType([StructField(name, kind) for name, kind in types.items()])
+        return decode_records(self.records, wanted, reserved=(LOAD_DATE, SOURCE_TABLE))
 
 
 def _with_types(frame: DataFrame, field_types: ColumnTypes) -> DataFrame:

@@ -49,11 +49,11 @@ class Rule:
         return self.check_type == "unique"
 
     def value_in(self, frame: DataFrame) -> Column:
-        """The checked column. One of mixed kinds counts by its JSON text, so that `"7"` is not `7`."""
+        """The checked column. One of mixed kinds is judged as text."""
         kind = dict(frame.dtypes).get(self.column)
         if kind is None:
             raise ValueError(f"rule {self.name} names none of the columns {frame.columns}")
-        return F.to_json(named(self.column)) if kind == "variant" else named(self.column)
+        return named(self.column).cast("string") if kind == "variant" else named(self.column)
 
     def is_broken_in(self, frame: DataFrame) -> Column:
         """The verdict on each row, never null, of a rule that doesn't compare rows."""

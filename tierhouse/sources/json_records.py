@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.functions.columns import named
+from tierhouse.functions.columns import free_names, named
 from tierhouse.functions.variants import elements_of, fields_of, kind_of
 
 ENVELOPE_PATH = "$.data"
@@ -101,24 +101,15 @@ def _storable(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.NullType) else kind
 
 
-def decode_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+def decode_records(records: DataFrame, schema: T.StructType, reserved: Sequence[str] = ()) -> DataFrame:
     """One column per field of `schema`; a missing field and a JSON null are both null.
 
     JSON keys are case-sensitive and column names aren't, so of `id` and `ID` the latter becomes `ID_`.
+    A field with a `reserved` name gives way likewise.
     """
     if not schema.fields:
         return records.select()
-    columns = records.select(F.inline(F.array(F.col("record").cast(schema)))).toDF(*_column_names(schema))
-    variants = [name for name, kind in columns.dtypes if kind == "variant"]
-    return columns.withColumns({name: F.when(~F.is_variant_null(named(name)), named(name)) for name in variants})
-
-
-def _column_names(schema: T.StructType) -> list[str]:
-    names, taken = {}, set()
-    for field in sorted(schema.names, reverse=True):
-        name = field
-        while name.lower() in taken:
-            name += "_"
-        names[field] = name
-        taken.add(name.lower())
-    return [names[field] for field in schema.names]
+    names = free_names(sorted(schema.names, key=lambda name: not name.islower()), reserved)
+    columns = records.select(F.inline(F.array(F.col("record").cast(schema)))).toDF(*map(names.get, schema.names))
+    variants = {name: named(name) for name, kind in columns.dtypes if kind == "variant"}
+    return columns.withColumns({name: F.when(~F.is_variant_null(value), value) for name, value in variants.items()})
