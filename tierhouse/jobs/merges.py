@@ -121,7 +121,7 @@ def order_lines_replace(spark: SparkSession, source: Source) -> DataFrame:
     archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(LINES_BY_ORDER)
     table.create()
     for day in archive.days(LINES.feed):
-        upsert(table, archive.delivery(LINES.feed, day).where(F.col("id_pedido").isNotNull()), day)
+        upsert(table, archive.delivery(LINES.feed, day).where("id_pedido IS NOT NULL"), day, whole_groups=True)
     return table.read()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, matching, not_matching
+from tierhouse.session import materialize
 from tierhouse.tables import Table
 
 INSERTED_ON = "aud_insert_dt"
@@ -41,40 +42,52 @@ def keeping_insert_dates(rows: DataFrame, stored: DataFrame, keys: Sequence[str]
 
 
 def rewrite_keys(
-    table: Table, affected: DataFrame, revise: Callable[[DataFrame], DataFrame], *, nulls_match: bool = True
+    table: Table,
+    affected: DataFrame,
+    revise: Callable[[DataFrame], DataFrame],
+    *,
+    nulls_match: bool = True,
+    located: DataFrame | None = None,
 ) -> None:
     """Swap the stored rows whose key is in `affected` for what `revise` makes of them.
 
     `revise` may return new keys too. Rows for a partition that holds no affected key are added beside
-    its files, and a row whose date changes leaves its old partition.
+    its files, and a row whose date changes leaves its old partition. A caller that has already `located`
+    the affected rows, with their partition column, spares the scan of the table's keys.
     """
     keys, partition_by = table.spec.keys, table.spec.partition_by
     if not keys:
         raise ValueError(f"table {table.spec.name} declares no keys")
-    if not table.partitions():
-        table.replace(revise(table.read_or_empty()))
-        return
 
     def revised(stored: DataFrame) -> DataFrame:
         kept = not_matching(stored, affected, keys, nulls_match=nulls_match)
         return kept.unionByName(revise(matching(stored, affected, keys, nulls_match=nulls_match)))
 
-    if partition_by is None:
+    if not table.partitions():
+        table.replace(revise(table.read_or_empty()))
+    elif partition_by is None:
         table.replace(revised(table.read()))
     else:
-        hits = matching(table.read(), affected, keys, nulls_match=nulls_match)
-        touched = {day for (day,) in hits.select(partition_by).distinct().collect()}
+        if located is None:
+            located = matching(table.read(), affected, keys, nulls_match=nulls_match)
+        touched = {day for (day,) in located.select(partition_by).distinct().collect()}
         table.replace_partitions(revised(table.read(touched)), touched)
 
 
-def upsert(table: Table, rows: DataFrame, run_date: date) -> None:
-    """Let `rows` replace all stored rows of their keys (nulls equal), keeping first-insert dates.
+def upsert(table: Table, rows: DataFrame, run_date: date, *, whole_groups: bool = False) -> None:
+    """Let `rows` replace the stored rows of their keys (nulls equal), keeping first-insert dates.
 
-    With one row per key this is a plain upsert. With a coarser key, such as the order of an order line,
-    it replaces whole groups, so that members which weren't sent again vanish.
+    There must be one row per key unless `whole_groups` is set. Then the key names a group, such as the
+    order of an order line, and members that weren't sent again vanish.
     """
-    stamped = with_audit_dates(rows, run_date)
-    rewrite_keys(table, rows, lambda stored: keeping_insert_dates(stamped, stored, table.spec.keys))
+    keys, stamped = table.spec.keys, with_audit_dates(rows, run_date)
+    if not table.partitions():
+        table.replace(stamped)
+        return
+    needed = (*keys, INSERTED_ON, table.spec.partition_by)
+    stored = table.read().select([name for name in table.spec.columns if name in needed])
+    known = materialize(matching(stored.distinct() if whole_groups else stored, rows, keys, nulls_match=True))
+    rewrite_keys(table, known, lambda _: keeping_insert_dates(stamped, known, keys), located=known)
 
 
 def upsert_if_newer(

@@ -10,6 +10,7 @@ from tierhouse.operators.joins import lookup
 from tierhouse.operators.normalize import stack
 from tierhouse.operators.ordered import scan_in_order
 from tierhouse.reports import facts
+from tierhouse.session import materialize
 from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 
@@ -28,7 +29,11 @@ WATCHED_FOR_DRIFT = {
 
 
 def line_flow_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """What became of each day's delivered lines: superseded, repeated, orphaned or in gold."""
+    """What became of each day's delivered lines: superseded, repeated, orphaned or in gold.
+
+    A key's rows are summed per day, so its copies are never ranked. Its last day is then split into the
+    winning row and the rest.
+    """
     archive, key = open_archive(spark, source), ["id_pedido", "id_produto"]
     per_day = (
         archive.rows("pedido_item")
@@ -156,7 +161,8 @@ def load_drift(spark: SparkSession, source: Source) -> DataFrame:
         return F.sum(count).over(days.rowsBetween(Window.unboundedPreceding, -1))
 
     day = ["column_name", LOAD_DATE]
-    counts = stack(cells(*watched) for watched in WATCHED_FOR_DRIFT.items()).groupBy(*day, "value").count()
+    all_cells = stack(cells(feed, columns) for feed, columns in WATCHED_FOR_DRIFT.items())
+    counts = materialize(all_cells.groupBy(*day, "value").count())
     totals = (
         counts.groupBy(day)
         .agg(F.sum("count").alias("row_count"))
@@ -165,8 +171,9 @@ def load_drift(spark: SparkSession, source: Source) -> DataFrame:
     )
     share = F.col("count") / F.col("row_count")
     excess = share - F.zeroifnull("earlier") / F.col("baseline_rows")
+    with_baseline = counts.withColumn("earlier", on_earlier_days("count", "column_name", "value"))
     return (
-        lookup(counts.withColumn("earlier", on_earlier_days("count", "column_name", "value")), totals, day, "inner")
+        lookup(with_baseline, totals, day, "inner")
         .groupBy(*day, "row_count", "baseline_rows")
         .agg(
             F.count_if(F.isnull("earlier")).alias("new_values"),
