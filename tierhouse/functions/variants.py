@@ -56,6 +56,11 @@ def as_variant(value: Column, kind: DataType) -> Column:
     return F.to_variant_object(value) if is_nested else value.cast("variant")
 
 
+def is_object(value: Column) -> Column:
+    """Far cheaper than `kind_of`, as it doesn't look at the fields."""
+    return value.try_cast("struct<_:variant>").isNotNull()
+
+
 def fields_of(value: Column) -> Column:
     """An object's fields as a map; null for any other value."""
     return value.try_cast("map<string,variant>")

@@ -20,7 +20,7 @@ from tierhouse.session import concurrently
 from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.sources.json_records import describe_fields, explode_records, shape_of, with_type_drift
-from tierhouse.sources.pages import SCAN, is_success, paging_coverage, resolve_pages
+from tierhouse.sources.pages import SCAN, paging_coverage, resolve_pages, with_documents
 from tierhouse.tables import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,19 +74,18 @@ EXTRACT_RUNS = TableSpec(
 def rest_scan_retry(spark: SparkSession, source: Source) -> DataFrame:
     """Store each page's first good answer within three attempts, with what it took to get it."""
     pages = Warehouse.temporary(spark).table(TableSpec("bronze", "service_pages", partition_by=LOAD_DATE))
-    pages.replace(resolve_pages(_calls(spark, source)))
+    pages.replace(resolve_pages(_calls(spark, source), "request_id", "body"))
     return pages.read()
 
 
 def rest_scan_paged(spark: SparkSession, source: Source) -> DataFrame:
     """Show where paging by offset skipped or repeated records."""
-    return paging_coverage(resolve_pages(_calls(spark, source)))
+    return paging_coverage(_calls(spark, source))
 
 
 def json_records(spark: SparkSession, source: Source) -> DataFrame:
     """One row per record of every good response, with its body's shape and some nested values."""
-    responses = _calls(spark, source).where(is_success())
-    shaped = responses.select("request_id", "endpoint", shape_of(F.col("body")).alias("shape"), "body")
+    shaped = with_documents(_calls(spark, source)).withColumn("shape", shape_of(F.col("document")))
 
     def at(path: str) -> Column:
         return F.try_variant_get("record", path, "variant")
@@ -105,7 +104,7 @@ def json_records(spark: SparkSession, source: Source) -> DataFrame:
 
 def json_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Each endpoint's fields and their types per day, flagging those that are new or have changed."""
-    records = explode_records(_calls(spark, source).where(is_success()).select(*SCAN, "body"))
+    records = explode_records(with_documents(_calls(spark, source)))
     return with_type_drift(describe_fields(records, SCAN), "endpoint", LOAD_DATE)
 
 

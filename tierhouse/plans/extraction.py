@@ -19,7 +19,7 @@ from tierhouse.operators.normalize import SOURCE_TABLE, coerce_datetimes, is_nam
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.sources.json_records import decode_records, record_schema, records_in
-from tierhouse.sources.pages import MAX_ATTEMPTS, SCAN, resolve_pages
+from tierhouse.sources.pages import MAX_ATTEMPTS, resolve_pages
 
 
 class ExtractionFailed(RuntimeError):
@@ -84,17 +84,14 @@ def with_stable_types(records: DataFrame, field_types: ColumnTypes) -> DataFrame
 def find_scans(calls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> list[Scan]:
     """The scans in a call log, by day and endpoint.
 
-    The bodies are parsed once and stored sorted by scan, so that each scan's readers can skip the others.
+    The bodies are parsed once and stored by scan, so that each scan's readers can skip the others.
     One aggregation then finds all schemas; only its row per scan leaves the cluster.
     """
-    pages = resolve_pages(calls, max_attempts)
-    records = materialize(
-        pages.select(*SCAN, "answered", F.explode_outer(records_in(F.col("body"))).alias("record"))
-        .sortWithinPartitions(*SCAN)
-    )
-    summaries = records.groupBy(LOAD_DATE, "endpoint").agg(
-        F.count_if(~F.col("answered")), F.schema_of_variant_agg("record")
-    )
+    pages = resolve_pages(calls, "document", max_attempts=max_attempts)
+    record = F.explode_outer(records_in(F.col("document"))).alias("record")
+    scan = [LOAD_DATE, "endpoint"]
+    records = materialize(pages.select(*scan, "answered", record).sortWithinPartitions(scan), partition_by=LOAD_DATE)
+    summaries = records.groupBy(scan).agg(F.count_if(~F.col("answered")), F.schema_of_variant_agg("record"))
 
     def records_of(endpoint: str, day: date) -> DataFrame:
         in_scan = (F.col("endpoint") == endpoint) & (F.col(LOAD_DATE) == day)

@@ -86,14 +86,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once into the shared folder and read it back.
 
     The result survives the loss of any executor, and Spark knows its true size when it plans a join.
+    A `partition_by` column lets readers skip the other values, and moves to the end.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -14,36 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierhouse.functions.columns import free_names, named
-from tierhouse.functions.variants import elements_of, fields_of, kind_of
+from tierhouse.functions.variants import elements_of, fields_of, is_object, kind_of
 
 ENVELOPE_PATH = "$.data"
 
 
-def records_in(body: Column) -> Column:
-    """The records of a valid body, as an array of variants."""
+def records_in(document: Column) -> Column:
+    """A parsed body's records, as an array of variants; a null document has none."""
+    payload = F.coalesce(_enveloped(document), document)
+    return F.filter(F.coalesce(elements_of(payload), F.array(payload)), is_object)
 
-    def unwrap(document: Column) -> Column:
-        payload = F.coalesce(F.try_variant_get(document, ENVELOPE_PATH, "variant"), document)
-        return F.filter(F.coalesce(elements_of(payload), F.array(payload)), _is_object)
 
-    return F.transform(F.array(F.try_parse_json(body)), unwrap)[0]
+def shape_of(document: Column) -> Column:
+    return F.when(_enveloped(document).isNotNull(), "envelope").when(is_object(document), "single").otherwise("array")
 
 
-def _is_object(value: Column) -> Column:
-    return value.try_cast("struct<_:variant>").isNotNull()
-
-
-def shape_of(body: Column) -> Column:
-    has_data = F.array_contains(F.json_object_keys(body), ENVELOPE_PATH.removeprefix("$."))
-    return F.when(body.rlike(r"\A\s*\["), "array").when(has_data, "envelope").otherwise("single")
+def _enveloped(document: Column) -> Column:
+    return F.try_variant_get(document, ENVELOPE_PATH, "variant")
 
 
 def explode_records(responses: DataFrame) -> DataFrame:
-    """Replace `body` by one row per `record`, with its position from 1 as `record_no`."""
-    # The outer form keeps the optimizer from adding a filter that would parse each body again.
-    exploded = responses.select("*", F.posexplode_outer(records_in(F.col("body"))).alias("_place", "record"))
-    records = exploded.where(F.col("_place").isNotNull())
-    return records.withColumn("record_no", F.col("_place") + 1).drop("body", "_place")
+    """Replace `document` by one row per `record`, with its position from 1 as `record_no`."""
+    records = responses.select("*", F.posexplode(records_in(F.col("document"))).alias("_place", "record"))
+    return records.withColumn("record_no", F.col("_place") + 1).drop("document", "_place")
 
 
 def describe_fields(records: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,42 +18,49 @@ SCAN = ["endpoint", LOAD_DATE]
 PAGE = [*SCAN, "page_offset"]
 
 
-def is_success() -> Column:
-    """Whether a call has no error status and a whole JSON array or object as its body."""
+def with_documents(calls: DataFrame) -> DataFrame:
+    """Add each call's parsed body as `document`, which is null unless the call succeeded.
+
+    It succeeded if it has no error status and its body is a whole JSON array or object.
+    """
     body = F.col("body")
     looks_right = (F.col("http_status") < FIRST_ERROR_STATUS) & body.rlike(r"\A\s*[\[{]")
-    return F.when(looks_right, parse_document(body).isNotNull()).otherwise(False)
+    return calls.withColumn("document", F.when(looks_right, parse_document(body)))
 
 
-def resolve_pages(calls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row per page: whether it was `answered`, by which request and body, and at what cost.
+def resolve_pages(calls: DataFrame, *wanted: Column | str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One row per page: whether it was `answered`, the `wanted` columns of the answer, and the cost.
 
     Attempts up to `max_attempts` are taken in order until one succeeds; all other calls are ignored.
-    The attempts are told apart by conditional aggregates, so each body is parsed and shuffled once.
+    `wanted` may use the answer's `document`. Each body is parsed once, and only what is wanted is shuffled.
     """
-    attempt, numbers = F.col("attempt"), range(1, max_attempts + 1)
-    success = F.when((attempt <= max_attempts) & is_success(), F.struct("attempt", "request_id", "body"))
-    costs = [
+    attempt = F.col("attempt")
+    rank = F.when((attempt <= max_attempts) & F.col("document").isNotNull(), F.struct("attempt", "request_id"))
+    cost_up_to = [
         F.struct(
             F.count_if(attempt <= number).alias("attempts_used"),
             F.sum(F.when(attempt <= number, F.col("elapsed_ms")).otherwise(0)).alias("elapsed_ms"),
         )
-        for number in numbers
+        for number in range(1, max_attempts + 1)
     ]
-    pages = (
-        calls.withColumn("success", success)
+    last_attempt = F.greatest(F.coalesce(F.min("rank.attempt"), F.lit(max_attempts)), F.lit(1))
+    return (
+        with_documents(calls)
+        .select(*PAGE, "attempt", "elapsed_ms", rank.alias("rank"), F.struct(*wanted).alias("answer"))
         .groupBy(*PAGE)
-        .agg(F.min("success").alias("answer"), F.array(costs).alias("cost_up_to"))
-    )
-    last_attempt = F.greatest(F.coalesce("answer.attempt", F.lit(max_attempts)), F.lit(1))
-    return pages.withColumn("cost", F.element_at("cost_up_to", last_attempt)).select(
-        *PAGE, F.col("answer").isNotNull().alias("answered"), "answer.request_id", "answer.body", "cost.*"
+        .agg(
+            (F.count("rank") > 0).alias("answered"),
+            F.min_by("answer", "rank").alias("answer"),
+            F.element_at(F.array(cost_up_to), last_attempt).alias("cost"),
+        )
+        .select(*PAGE, "answered", "answer.*", "cost.*")
     )
 
 
-def paging_coverage(pages: DataFrame) -> DataFrame:
+def paging_coverage(calls: DataFrame) -> DataFrame:
     """Per answered page, whether its records reach the next page exactly, leave a gap or overlap it."""
-    counted = pages.where("answered").select(*PAGE, F.size(records_in(F.col("body"))).alias("records"))
+    pages = resolve_pages(calls, F.size(records_in(F.col("document"))).alias("records"))
+    counted = pages.where("answered").select(*PAGE, "records")
     scanned = scan_in_order(materialize(counted), SCAN, ["page_offset"], ["records"], ["page_offset"])
     gap = F.col("next_page_offset") - F.col("page_offset") - F.col("records")
     coverage = F.when(gap == 0, "exact").when(gap > 0, "gap").when(gap < 0, "overlap").otherwise("last")

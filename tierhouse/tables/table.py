@@ -55,7 +55,7 @@ class Table:
         version = self._latest()
         if not version.number:
             raise TableNotFound(f"{self.spec.layer} table {self.spec.name} doesn't exist at {self.path}")
-        paths = [f"{self.path}/{pattern}" for pattern in version.folder_patterns(partitions)]
+        paths = [f"{self.path}/{folder}" for folder in version.folders(partitions)]
         if not paths:
             return empty_frame(self.spark, version.schema)
         reader = self.spark.read.schema(StructType([*version.schema]).add(WRITE_ID, "string"))
@@ -123,7 +123,7 @@ class Table:
         Each load sorts only its own files, so that many small loads leave many overlapping ones.
         """
         rows = self.read(partitions)
-        if not self._latest().folder_patterns(partitions):
+        if not self._latest().folders(partitions):
             return
         # A row's place in its file splits a long run of equal values, and is the same on every retry.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")

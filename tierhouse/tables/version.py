@@ -42,12 +42,12 @@ class Version:
     def writes_outside(self, partitions: Partitions) -> Writes:
         return self._writes_where(lambda day: day not in partitions)
 
-    def folder_patterns(self, partitions: Partitions | None) -> list[str]:
-        """Globs for the folders of some partitions, or all. Each costs one listing, not one per folder."""
+    def folders(self, partitions: Partitions | None) -> list[str]:
+        """The folders of some partitions, or of all, relative to the table."""
         writes = self._writes_where(lambda day: partitions is None or day in partitions)
         if self.partition_by is None:
             return list(writes)
-        return [f"{write}/{self.partition_by}={{{','.join(days)}}}" for write, days in writes.items()]
+        return [f"{write}/{self.partition_by}={day}" for write, days in writes.items() for day in days]
 
     def _writes_where(self, is_wanted: Callable[[date | None], bool]) -> Writes:
         wanted = {write: [d for d in days if is_wanted(_as_date(d))] for write, days in self.writes.items()}
