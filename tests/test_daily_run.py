@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.archives import D1, D2
+from tests.archives import D1, D2, D3
 from tests.comparison import assert_rows, rows_of
 from tierhouse import cli
 from tierhouse.functions.dates import today_utc
 from tierhouse.jobs.validation import ORDER_RULES
 from tierhouse.plans import bronze, silver
-from tierhouse.plans.daily_run import DailyRun, LayerFailed, RunStopped, entities_for
+from tierhouse.plans.daily_run import DailyRun, InputsMissing, LayerFailed, RunStopped, entities_for
 from tierhouse.plans.model import BRANDS, GOLD_ORDERS, LINES, ORDERS, PRODUCTS, RETAIL_TABLES, TARGETS
 from tierhouse.plans.sql_job import run_sql_file
 from tierhouse.quality.actions import quarantine_table
@@ -21,7 +21,7 @@ from tierhouse.quality.report import QUALITY_REPORT
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.csv_files import LandingZone
 from tierhouse.sources.feeds import FEEDS, RETAIL_FEEDS
-from tierhouse.tables import TableNotFound, Warehouse
+from tierhouse.tables import Warehouse
 
 FILES = {
     D1: {
@@ -88,6 +88,12 @@ def test_an_older_day_is_not_merged_over_a_newer_one(after_two_days):
         silver.merge_day(after_two_days, BRANDS, D1)
 
 
+@pytest.mark.parametrize("layer", [DailyRun.silver_layer, DailyRun.gold_layer])
+def test_a_layer_does_not_run_ahead_of_the_one_below(after_two_days, layer):
+    with pytest.raises(InputsMissing, match=str(D3)):
+        layer(DailyRun(after_two_days, D3))
+
+
 def test_a_stopped_run_resumes_from_what_is_stored(spark, warehouse, landing, after_two_days):
     DailyRun(warehouse, D1, run_id="first").all_layers(landing.delivery)
     with pytest.raises(RunStopped):
@@ -116,7 +122,7 @@ def test_a_failed_load_is_retried_once_while_the_others_go_on(warehouse, landing
     assert (list(failure.value.errors), attempts.count("meta")) == (["meta"], 2)
     stored = {spec.name for spec in RETAIL_TABLES if warehouse.table(spec).exists()}
     assert stored == {"marca", "produto", "pedido", "pedido_item"}
-    with pytest.raises(TableNotFound, match="meta"):
+    with pytest.raises(InputsMissing, match="bronze.meta"):
         DailyRun(warehouse, D1).silver_layer()
 
 
@@ -178,3 +184,13 @@ def test_a_sql_file_replaces_its_own_day_and_leaves_no_view(spark, after_two_day
         cli.main(["sql", str(sql_file), "gold", "new_brands", "--root", after_two_days.root, "--run-date", str(day)])
     assert_rows(after_two_days.find("gold", "new_brands").read(), [("1", D1), ("2", D1), ("3", D2)])
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("staging_")]
+
+
+def test_a_sql_file_can_be_merged(after_two_days, tmp_path):
+    sql_file = tmp_path / "brands.sql"
+    sql_file.write_text("SELECT id, upper(nome) AS name FROM {bronze.marca} WHERE aud_partition_dt = :run_date")
+    for day in FILES:
+        options = ["--root", after_two_days.root, "--run-date", str(day), "--merge-on", "id"]
+        cli.main(["sql", str(sql_file), "silver", "brands", *options])
+    expected = [("1", "ALFA SPORT", D1, D2), ("2", "BETA, LTDA", D1, D1), ("3", "GAMA", D2, D2)]
+    assert_rows(after_two_days.find("silver", "brands").read(), expected)

@@ -17,7 +17,7 @@ from tierhouse.plans.daily_run import DailyRun, backfill, entities_for
 from tierhouse.plans.intake import run_intake
 from tierhouse.plans.model import RETAIL_TABLES
 from tierhouse.plans.service_config import ServiceConfig
-from tierhouse.plans.sql_job import run_sql_file
+from tierhouse.plans.sql_job import merge_sql_file, run_sql_file
 from tierhouse.plans.stored_archive import StoredArchive
 from tierhouse.session import start_session
 from tierhouse.sources.archive import Archive
@@ -60,10 +60,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a table from a Spark SQL file."""
-    warehouse = _warehouse(spark, options)
-    run_sql_file(
-        warehouse, options.layer, options.file, options.table, options.run_date, keep_history=not options.replace
-    )
+    job = (_warehouse(spark, options), options.layer, options.file, options.table, options.run_date)
+    if options.merge_on:
+        merge_sql_file(*job, keys=options.merge_on)
+    else:
+        run_sql_file(*job, keep_history=not options.replace)
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("file")
     sql.add_argument("layer", choices=LAYERS)
     sql.add_argument("table")
-    sql.add_argument("--replace", action="store_true", help="keep no other run dates")
+    sink = sql.add_mutually_exclusive_group()
+    sink.add_argument("--replace", action="store_true", help="keep no other run dates")
+    sink.add_argument("--merge-on", nargs="+", metavar="KEY", help="merge the result instead of storing it by date")
 
     intake = add("intake", _intake, dated=True)
     intake.add_argument("config", type=Path, help="a TOML file like tierhouse/plans/service.toml")

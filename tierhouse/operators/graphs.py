@@ -6,6 +6,8 @@ No node's neighbours are ever gathered into a list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,34 +56,52 @@ def _are_stars(edges: DataFrame) -> bool:
 def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each linked item's `weight` and PageRank `score`, where every shared basket links two items once.
 
-    The links are never built. An item receives what its baskets' items send less what it sent itself, so
-    a pass is linear in the memberships however large a basket is. The passes end when the change proves
-    every score to be within `tolerance` of the exact one, relative to its size.
+    The passes end when their change proves every score to be within `tolerance` of the exact one,
+    relative to its size. If the graph mixes slowly, they switch to second-order Richardson iteration
+    (Golub and Varga, 1961), whose worst case is about a third as long.
     """
     members = members.where("size > 1")
     weights = materialize(members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight")))
     nodes, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
-    weight, score = F.col("weight"), F.col("score")
     if not nodes:
         return weights.withColumn("score", F.lit(0.0))
 
+    weight, previous, score, stepped = map(F.col, ("weight", "previous", "score", "stepped"))
     teleport = (1 - damping) / nodes
-    ranks = weights.withColumn("score", teleport + damping * weight / total_weight)
-    least_sent = 0.0
+    best_momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    rate_with_momentum = math.sqrt(best_momentum - 1)
+    ranks = weights.withColumn("score", teleport + damping * weight / total_weight).withColumn("previous", score)
+    momentum, last_error, least_sent = 1.0, math.inf, 0.0
     while True:
-        sending = lookup(members, ranks, ["item"], "inner")
-        pools = sending.groupBy("basket").agg(F.sum(score / weight).alias("pool"))
-        gathered = lookup(members, pools, ["basket"]).groupBy("item").agg(F.sum("pool"), F.count("*"))
-        received = F.col("pools") - F.col("baskets") * score / weight
-        ranks = materialize(
-            ranks.join(gathered.toDF("item", "pools", "baskets"), "item").select(
-                "item", "weight", (teleport + damping * received).alias("score"), score.alias("previous")
-            )
-        )
+        step = teleport + damping * F.col("received")
+        ranks = materialize(_with_received(ranks, members).select(*ranks.columns, step.alias("stepped")))
+
         # A change of e * teleport leaves an error of at most e * score, and a change of
         # e * (1 - damping) * weight one of at most e * weight. Each gets half of the tolerance.
         allowance = (teleport + (1 - damping) * least_sent * weight) / 2
-        error, least_now = ranks.agg(F.max(F.abs(score - F.col("previous")) / allowance), F.min(score / weight)).first()
-        if error * max(1.0, least_sent / least_now) < tolerance:
-            return ranks.drop("previous")
-        least_sent = least_now
+        error, least_now = ranks.agg(F.max(F.abs(stepped - score) / allowance), F.min(stepped / weight)).first()
+        if error * max(least_sent, least_now) < tolerance * least_now:
+            return ranks.select("item", "weight", stepped.alias("score"))
+
+        if error > rate_with_momentum * last_error:
+            momentum = best_momentum
+        last_error, least_sent = error, max(least_now, 0.0)
+        next_score = previous + momentum * (stepped - previous)
+        ranks = ranks.select("item", "weight", next_score.alias("score"), score.alias("previous"))
+
+
+def _with_received(ranks: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the score that each item has `received` over its links.
+
+    The links are never built. An item receives what its baskets' items send less what it sent itself, so
+    a pass is linear in the memberships however large a basket is.
+    """
+    sent = F.col("score") / F.col("weight")
+    sending = lookup(members, ranks.select("item", sent.alias("sent")), ["item"], "inner")
+    pools = sending.groupBy("basket").agg(F.sum("sent").alias("pool"))
+    gathered = (
+        lookup(members, pools, ["basket"])
+        .groupBy("item")
+        .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
+    )
+    return ranks.join(gathered, "item").withColumn("received", F.col("pools") - F.col("baskets") * sent)

@@ -17,7 +17,7 @@ from tierhouse.quality.actions import quarantine_table, split_by_rules
 from tierhouse.quality.report import check_table, store_report
 from tierhouse.quality.rules import Rule
 from tierhouse.sources.feeds import FEEDS
-from tierhouse.tables import Warehouse
+from tierhouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,8 @@ def merge_day(warehouse: Warehouse, entity: Entity, run_date: date, rules: Seque
     an older snapshot, use `restate`.
     """
     table = warehouse.table(entity.silver)
-    if str(run_date) < (merged_up_to := table.marks().get("merged_up_to", "")):
-        raise ValueError(f"{entity.silver.name} already holds {merged_up_to}, which is after {run_date}")
+    if run_date < merged_up_to(table):
+        raise ValueError(f"{entity.silver.name} already holds {merged_up_to(table)}, which is after {run_date}")
     delivered = warehouse.table(entity.bronze).read({run_date}).select(*entity.columns)
     if rules:
         store_report(warehouse, check_table(entity.feed, delivered, rules), run_date)
@@ -44,6 +44,11 @@ def merge_day(warehouse: Warehouse, entity: Entity, run_date: date, rules: Seque
     return repeats
 
 
+def merged_up_to(table: Table) -> date:
+    """The latest day that a silver table has taken in; the earliest possible date if none."""
+    return date.fromisoformat(table.marks().get("merged_up_to", str(date.min)))
+
+
 def refresh(warehouse: Warehouse, entity: Entity, run_date: date) -> None:
     """Replace the table with all of bronze, repeats included.
 
