@@ -43,11 +43,11 @@ def test_splitting_undoes_a_standard_writer(spark, records, quote_all):
     assert split.first()[0] == [[field or None for field in fields] for fields in records]
 
 
-@pytest.mark.parametrize("line_breaks_in_values", [True, False])
-def test_files_from_other_systems_are_read(spark, tmp_path, line_breaks_in_values):
+@pytest.mark.parametrize("splittable", [[], ["marca"]])
+def test_a_plain_file_from_another_system_is_read(spark, tmp_path, splittable):
     path = tmp_path / "marca.csv"
     path.write_bytes('\ufeffid,nome\r\n007,"Beta, ""Ltda"""\r\n2, Gama \r\n'.encode())
-    brands = read_csv(spark, str(path), FEEDS["marca"], line_breaks_in_values=line_breaks_in_values)
+    brands = LandingZone(spark, str(tmp_path), splittable).delivery("marca", D1)
     assert_rows(brands, [(7, 'Beta, "Ltda"'), (2, " Gama ")])
 
 

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.comparison import assert_same_table, run_sql
-from tierhouse import jobs, reports
+from tierhouse.catalog import all_jobs
 
 ARCHIVES = ("small_archive", "odd_archive", "empty_archive")
 
 
 def stated_jobs() -> dict:
-    """Each job `name` of a module, with the constant `NAME` of the `*_sql` module beside it."""
+    """Each job `name` that has a constant `NAME` in the `*_sql` module beside its own, with that SQL."""
     stated = {}
-    for package in (jobs, reports):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if module.name.endswith("_sql"):
-                functions = vars(importlib.import_module(module.name.removesuffix("_sql")))
-                constants = vars(importlib.import_module(module.name))
-                for name, job in functions.items():
-                    if name.upper() in constants and "source" in getattr(job, "__annotations__", ()):
-                        stated[name] = job, constants[name.upper()]
+    for name, job in all_jobs().items():
+        if find_spec(sql_module := f"{job.__module__}_sql"):
+            if sql := getattr(import_module(sql_module), name.upper(), None):
+                stated[name] = job, sql
     return stated
 
 
@@ -55,5 +51,7 @@ def test_result(request, results, job, archive):
     assert_same_table(results[job, archive].result(), expected)
 
 
-def test_the_jobs_are_found():
-    assert {"gold_orders", "stream_api_health", "basket_pairs"} <= JOBS.keys()
+def test_only_jobs_with_tests_of_their_own_lack_sql():
+    unstated = {name: job.__module__ for name, job in all_jobs().items() if name not in JOBS}
+    others = {name for name, module in unstated.items() if "models" not in module and "estimates" not in module}
+    assert others == {"dev_environment_sample", "product_copurchase_rank", "quality_report"}

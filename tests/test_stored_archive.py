@@ -30,5 +30,5 @@ def test_an_audit_reads_bronze(spark, loaded, odd_archive):
 
 def test_a_report_runs_from_the_command_line(spark, loaded, odd_archive, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["job", "reports.targets.target_attainment", output, "--root", loaded.root])
+    cli.main(["job", "target_attainment", output, "--root", loaded.root])
     assert_same_table(spark.read.parquet(output), run_sql(odd_archive, targets_sql.TARGET_ATTAINMENT))

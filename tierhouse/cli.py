@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tierhouse.catalog import all_jobs
 from tierhouse.functions.dates import today_utc
 from tierhouse.plans import silver
 from tierhouse.plans.daily_run import DailyRun, backfill, entities_for
@@ -29,7 +29,7 @@ from tierhouse.tables.warehouse import DEFAULT_PREFIX
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-TABLES = {f"{spec.layer}.{spec.name}": spec for spec in RETAIL_TABLES}
+TABLES = {spec.full_name: spec for spec in RETAIL_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,7 +46,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     entities = entities_for(options.only, allow_subset=True)
     run = DailyRun(_warehouse(spark, options), options.run_date, entities, options.full_refresh, options.run_id)
     if "bronze" in options.layers:
-        run.bronze_layer(LandingZone(spark, options.landing, not options.single_line_records).delivery)
+        run.bronze_layer(LandingZone(spark, options.landing, options.splittable).delivery)
     if "silver" in options.layers:
         run.silver_layer()
     if "gold" in options.layers:
@@ -91,10 +91,9 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a report, model or replay, such as reports.sales.sales_rollup, and store its result."""
-    module, _, name = options.name.rpartition(".")
-    job = getattr(importlib.import_module(f"tierhouse.{module}"), name)
-    job(spark, options.archive or StoredArchive(_warehouse(spark, options))).write.parquet(options.output)
+    """Run a report, model or replay, and store its result."""
+    source = options.archive or StoredArchive(_warehouse(spark, options))
+    all_jobs()[options.name](spark, source).write.parquet(options.output)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -129,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--full-refresh", action="store_true", help="replace every table with this delivery")
     run.add_argument("--run-id", help="skip the tables that a run with this id has already written")
     run.add_argument(
-        "--single-line-records", action="store_true", help="no value holds a line break, so files can be split"
+        "--splittable", nargs="+", choices=RETAIL_FEEDS, default=(), help="feeds without line breaks in their values"
     )
 
     add("backfill", _backfill, dated=True).add_argument("archive", help="a folder of past deliveries")
@@ -156,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     unused.add_argument("table")
 
     job = add("job", _job, or_archive=True)
-    job.add_argument("name")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = {name: function.__doc__.splitlines()[0] for name, function in all_jobs().items()}
+    job.epilog = "jobs:\n" + "\n".join(f"  {name:30}{summary}" for name, summary in summaries.items())
+    job.add_argument("name", choices=summaries, metavar="name", help="one of the jobs below")
     job.add_argument("output", help="a new folder for the result, as Parquet")
     return parser

@@ -19,6 +19,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder doesn't exist."""
         if not self.exists(folder):

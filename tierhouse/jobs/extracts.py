@@ -94,7 +94,11 @@ def drop_null_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def normalize_frame(spark: SparkSession, source: Source) -> DataFrame:
-    """Normalise all customer records as one extract: no empty columns, parsed times, no repeated rows."""
+    """Normalise all customer records as one extract: no empty columns, parsed times, no repeated rows.
+
+    Times are chosen by column name, which also turns `updated_by` into an empty timestamp and leaves
+    `created_at` as text.
+    """
     customers = open_archive(spark, source).rows("api_customers").drop(LOAD_DATE)
     table = Warehouse.temporary(spark).find("bronze", "customers")
     extract_and_load(lambda: tag_source(normalize(customers), "customers"), table)
@@ -120,7 +124,10 @@ def load_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, source: Source) -> DataFrame:
-    """Stack service customers, service orders and file orders by column name, tagged by source."""
+    """Stack service customers, service orders and file orders by column name, tagged by source.
+
+    `id` is a number in one source and text in the others, so it becomes text.
+    """
     archive = open_archive(spark, source)
     sources = {**RECORD_FEEDS, "pedido": "pedido"}
     stacked = stack(tag_source(archive.rows(feed), name) for name, feed in sources.items())

@@ -23,7 +23,11 @@ PRODUCT_HISTORY = TableSpec(
 
 
 def delivery_change_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each delivery of an order inserted it, changed it (and in what) or merely repeated it."""
+    """Whether each delivery of an order inserted it, changed it (and in what) or merely repeated it.
+
+    One row per order and day on which it came, compared with the last day it came before. An order that is
+    absent from a day isn't deleted.
+    """
     return change_feed(open_archive(spark, source).rows("pedido"), ["id"], LOAD_DATE).select(
         "id",
         LOAD_DATE,
@@ -38,7 +42,11 @@ def delivery_change_feed(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep every version of each product's brand, name and category, with the days it was valid."""
+    """Keep every version of each product's brand, name and category, with the days it was valid.
+
+    `valid_to` is the day the next version began, and null for the current one. Going back to earlier values
+    is a new version too.
+    """
     archive, history = open_archive(spark, source), Warehouse.temporary(spark).table(PRODUCT_HISTORY)
     history.create()
     for day in archive.days("produto"):
@@ -47,7 +55,11 @@ def product_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lines_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each delivered line the category and brand that were known on the day it arrived."""
+    """Give each delivered line the category and brand that were known on the day it arrived.
+
+    Unlike gold, this never changes once a line is in, so past reports can be reproduced. A product that came
+    after the line leaves it without attributes.
+    """
     archive = open_archive(spark, source)
     lines = archive.rows("pedido_item").select("id_pedido", "id_produto", "qtd_produto", LOAD_DATE)
     products = archive.rows("produto").withColumnsRenamed({"id": "id_produto", LOAD_DATE: "product_load_dt"})

@@ -53,7 +53,11 @@ SERVICE_ORDERS = TableSpec(
 
 
 def merge_upsert(spark: SparkSession, source: Source, run_date: date = CLOSING_DATE) -> DataFrame:
-    """Merge all later product rows into the first delivery: update matches, insert the rest."""
+    """Merge all later product rows into the first delivery: update matches, insert the rest.
+
+    A product that is already stored contributes only its latest row, as anything else would be a conflict.
+    New and null ids are inserted with all their repeats. `action` tells what happened to each row.
+    """
     archive = open_archive(spark, source)
     products = archive.rows("produto")
     first_day = min(archive.days("produto"), default=run_date)
@@ -65,7 +69,11 @@ def merge_upsert(spark: SparkSession, source: Source, run_date: date = CLOSING_D
 
 
 def merge_guarded(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge all order rows where only the last day's may match, which inserts older rows again."""
+    """Merge all order rows where only the last day's may match, which inserts older rows again.
+
+    This is what a date test inside a merge's match condition does once bronze keeps history, and why the
+    daily run selects the day's snapshot before it merges.
+    """
     archive = open_archive(spark, source)
     orders = archive.rows("pedido")
     run_date = max(archive.days("pedido"), default=CLOSING_DATE)
@@ -79,7 +87,11 @@ def merge_guarded(spark: SparkSession, source: Source) -> DataFrame:
 def merge_composite(
     spark: SparkSession, source: Source, stored_on: date = OPENING_DATE, run_date: date = CLOSING_DATE
 ) -> DataFrame:
-    """Merge current wide rows into older ones on their three ids, which leaves stale and doubled rows."""
+    """Merge current wide rows into older ones on their three ids, which leaves stale and doubled rows.
+
+    A row without a known product or brand never matches, and a changed brand makes a new key. `gold.update`
+    avoids both; `action` shows how many rows that concerns.
+    """
     archive, columns = open_archive(spark, source), [*GOLD_ORDERS.keys, "vlr_unitario", "qtd_produto"]
     target = with_audit_dates(gold.from_archive(archive, as_of=stored_on).select(columns), stored_on)
     return _store_and_merge(target, gold.from_archive(archive).select(columns), GOLD_ORDERS.keys, run_date)
@@ -98,7 +110,11 @@ def _store_and_merge(
 
 
 def merge_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """The days and keys on which a merge by each table's leading key, without deduplication, would fail."""
+    """The days and keys on which a merge by each table's leading key, without deduplication, would fail.
+
+    A key conflicts on a day that brings it more than once after an earlier day has brought it. For lines that
+    key is the order, and for targets the month.
+    """
     archive = open_archive(spark, source)
 
     def keys_delivered(entity: Entity) -> DataFrame:
@@ -117,7 +133,11 @@ def merge_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_lines_replace(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge lines by order, so that a re-sent order's dropped lines vanish and repeated products survive."""
+    """Merge lines by order, so that a re-sent order's dropped lines vanish and repeated products survive.
+
+    Lines have no number of their own, so the order is the only unit that can be replaced safely. Both audit
+    dates are the order's.
+    """
     archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(LINES_BY_ORDER)
     table.create()
     for day in archive.days(LINES.feed):
@@ -126,7 +146,11 @@ def order_lines_replace(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def api_orders_to_silver(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep service orders in a typed table where the newest update wins, whenever it was delivered."""
+    """Keep service orders in a typed table where the newest update wins, whenever it was delivered.
+
+    The service can send an old version after a newer one, so `update_time` decides and the delivery day only
+    breaks ties. Unreadable times and totals are null.
+    """
     archive, table = open_archive(spark, source), Warehouse.temporary(spark).table(SERVICE_ORDERS)
     endpoint = ServiceConfig.default().endpoints["orders"]
     table.create()

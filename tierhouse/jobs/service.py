@@ -72,19 +72,29 @@ EXTRACT_RUNS = TableSpec(
 
 
 def rest_scan_retry(spark: SparkSession, source: Source) -> DataFrame:
-    """Store each page's first good answer within three attempts, with what it took to get it."""
+    """Store each page's first good answer within three attempts, with what it took to get it.
+
+    One row per page, answered or not. Later work reads this table instead of calling the service again.
+    """
     pages = Warehouse.temporary(spark).table(TableSpec("bronze", "service_pages", partition_by=LOAD_DATE))
     pages.replace(resolve_pages(_calls(spark, source), "request_id", "body"))
     return pages.read()
 
 
 def rest_scan_paged(spark: SparkSession, source: Source) -> DataFrame:
-    """Show where paging by offset skipped or repeated records."""
+    """Show where paging by offset skipped or repeated records.
+
+    One row per answered page. `gap` is how many records lie between its last and the next page's first; it is
+    negative where they overlap.
+    """
     return paging_coverage(_calls(spark, source))
 
 
 def json_records(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per record of every good response, with its body's shape and some nested values."""
+    """One row per record of every good response, with its body's shape and some nested values.
+
+    Every successful call counts here, repeated attempts too. A value of the wrong JSON kind is null.
+    """
     shaped = with_documents(_calls(spark, source)).withColumn("shape", shape_of(F.col("document")))
 
     def at(path: str) -> Column:
@@ -103,13 +113,21 @@ def json_records(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def json_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
-    """Each endpoint's fields and their types per day, flagging those that are new or have changed."""
+    """Each endpoint's fields and their types per day, flagging those that are new or have changed.
+
+    A field's type is integer, number, string, boolean, array or object; mixed if its values disagree, and
+    null if it has none.
+    """
     records = explode_records(with_documents(_calls(spark, source)))
     return with_type_drift(describe_fields(records, SCAN), "endpoint", LOAD_DATE)
 
 
 def api_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """Each day's distinct records of all endpoints in one frame. A day with an unanswered page has none."""
+    """Each day's distinct records of all endpoints in one frame. A day with an unanswered page has none.
+
+    Records count as equal once their times are parsed, whatever the order of their fields and whether a null
+    is written or left out. All fields decide that, though only `EXTRACT_COLUMNS` are returned.
+    """
     endpoints = ServiceConfig.default().endpoints.values()
     field_types = {name: kind for endpoint in endpoints for name, kind in endpoint.field_types.items()}
     extracts = []
@@ -163,7 +181,11 @@ def api_route_to_tables(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def api_ingest_validated(spark: SparkSession, source: Source) -> DataFrame:
-    """Run the daily intake for each day, and sum up how each endpoint's stored records fared."""
+    """Run the daily intake for each day, and sum up how each endpoint's stored records fared.
+
+    One row per endpoint and day. The outcome is ERROR if a page stayed unanswered, FAIL if any check failed,
+    and otherwise PASS.
+    """
     warehouse, config = Warehouse.temporary(spark), ServiceConfig.default()
     calls = _calls(spark, source).where(F.col("endpoint").isin(*config.endpoints))
     summaries = []

@@ -30,7 +30,11 @@ def csv_scan(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def csv_strict_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Load the stores' product files, each all or nothing."""
+    """Load the stores' product files, each all or nothing.
+
+    Half a catalogue is worse than none, so one unreadable line keeps its whole file out. Such files are
+    listed in a table of their own.
+    """
     files = StoreFiles(Warehouse.temporary(spark), PRODUCTS)
     files.load_whole_files(open_archive(spark, source).rows("csv_lines"))
     return files.accepted.read().select(SOURCE, "line_no", *PRODUCTS.columns, SNAPSHOT_DATE)

@@ -30,7 +30,11 @@ ORDER_BATCHES = TableSpec(
 def layer_table_scan(
     spark: SparkSession, source: Source, first: date = date(2024, 2, 1), last: date = date(2024, 2, 29)
 ) -> DataFrame:
-    """Read a range of order dates from prod, with all deliveries, and from dev, with only the first."""
+    """Read a range of order dates from prod, with all deliveries, and from dev, with only the first.
+
+    Tables are found by environment, layer and name, and only the folders of the range, both ends included,
+    are opened.
+    """
     archive, warehouse = open_archive(spark, source), Warehouse.temporary(spark)
     first_day = min(archive.days(ORDERS.feed), default=OPENING_DATE)
     contents = {"prod": archive.rows(ORDERS.feed), "dev": archive.rows_of_day(ORDERS.feed, first_day)}
@@ -61,7 +65,10 @@ def append_and_recluster(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delivery_withdrawal(spark: SparkSession, source: Source, day: date = date(2024, 3, 11)) -> DataFrame:
-    """Withdraw one day's orders, and show for each order whether it was removed, restored or kept."""
+    """Withdraw one day's orders, and show for each order whether it was removed, restored or kept.
+
+    An order is removed if it came on no other day, and restored if that day's version had been its latest.
+    """
     warehouse = Warehouse.temporary(spark)
     bronze.backfill(warehouse, ORDERS, open_archive(spark, source).rows(ORDERS.feed))
     silver.restate(warehouse, ORDERS)
@@ -83,7 +90,11 @@ def delivery_withdrawal(spark: SparkSession, source: Source, day: date = date(20
 
 
 def dev_environment_sample(spark: SparkSession, source: Source, fraction: float = 0.05, seed: int = 0) -> DataFrame:
-    """Fill dev's bronze with a repeatable sample of orders, each with all its deliveries and lines."""
+    """Fill dev's bronze with a repeatable sample of orders, each with all its deliveries and lines.
+
+    Returns each chosen order with its stored order and line rows. Lines are sampled by the same hash before
+    they meet the orders, so only the sample is shuffled.
+    """
     archive, warehouse = open_archive(spark, source), Warehouse.temporary(spark).environment("dev")
     orders = archive.rows(ORDERS.feed).where(is_sampled(F.col("id"), fraction, seed))
     lines = archive.rows(LINES.feed).where(is_sampled(F.col("id_pedido"), fraction, seed))

@@ -31,7 +31,11 @@ GATE_VERDICTS = TableSpec(
 
 
 def quality_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Evaluate the configured rules on each day's customers and orders, and store the report by day."""
+    """Evaluate the configured rules on each day's customers and orders, and store the report by day.
+
+    One row per day, table and rule, with the number of rows that break it. The rules are in
+    `plans/service.toml`.
+    """
     archive, report = open_archive(spark, source), Warehouse.temporary(spark).table(QUALITY_REPORT)
 
     def check(endpoint: Endpoint) -> DataFrame:
@@ -44,7 +48,11 @@ def quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, source: Source, max_failures_allowed: int = 0) -> DataFrame:
-    """Publish each day's records only if they pass, and show which day the published table then holds."""
+    """Publish each day's records only if they pass, and show which day the published table then holds.
+
+    A day passes if no more than `max_failures_allowed` of its checks fail. Otherwise readers keep the last
+    day that did.
+    """
     archive, gate = open_archive(spark, source), QualityGate("fail", max_failures_allowed)
 
     def publish_days(endpoint: Endpoint) -> DataFrame:
@@ -69,7 +77,11 @@ def quality_gate(spark: SparkSession, source: Source, max_failures_allowed: int
 
 
 def quality_quarantine(spark: SparkSession, source: Source) -> DataFrame:
-    """Split service orders into a clean table and a quarantine table that lists the rules they broke."""
+    """Split service orders into a clean table and a quarantine table that lists the rules they broke.
+
+    Returns both tables, so every input row appears once, with its `destination`. Uniqueness is judged within
+    each day.
+    """
     warehouse, endpoint = Warehouse.temporary(spark), ServiceConfig.default().endpoints["orders"]
     orders = endpoint.canonical(open_archive(spark, source).rows("api_orders"))
     clean, rejected = split_by_rules(orders, endpoint.rules, [LOAD_DATE])
@@ -85,7 +97,11 @@ def quality_quarantine(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def validated_silver_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge only each day's clean orders into silver, and show each order's state and quarantined rows."""
+    """Merge only each day's clean orders into silver, and show each order's state and quarantined rows.
+
+    A row is kept out if it has no id, shares its id with another of that day or has a negative total. An
+    order that never had a clean row isn't `in_silver`.
+    """
     warehouse = Warehouse.temporary(spark)
     bronze.backfill(warehouse, ORDERS, open_archive(spark, source).rows(ORDERS.feed))
     for day in sorted(warehouse.table(ORDERS.bronze).partitions()) or [CLOSING_DATE]:

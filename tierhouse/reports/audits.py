@@ -69,7 +69,11 @@ def line_flow_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
-    """The ids that refer to nothing, or to something that was delivered only later."""
+    """The ids that refer to nothing, or to something that was delivered only later.
+
+    These are the rows that gold's joins lose or leave empty. One row per relation and id, with the delivered
+    rows it affects.
+    """
     archive = open_archive(spark, source)
 
     def problems(feed: str, column: str, parent: str) -> DataFrame:
@@ -95,7 +99,11 @@ def referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each order's stated total equals the sum of its lines, to the cent."""
+    """Whether each order's stated total equals the sum of its lines, to the cent.
+
+    Cancelled lines count, as they do in the total. The status is no_lines, incomplete (a figure is missing),
+    match or mismatch.
+    """
     archive = open_archive(spark, source)
     line_sums = (
         archive.current("pedido_item")
@@ -126,7 +134,11 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
 
 
 def price_outliers(spark: SparkSession, source: Source, factor: float = 10, min_lines: int = 5) -> DataFrame:
-    """The lines priced far above or below their product's exact median, as by a slipped decimal point."""
+    """The lines priced far above or below their product's exact median, as by a slipped decimal point.
+
+    Only positive prices count, and only products with `min_lines` of them. Of two middle prices the median is
+    the lower.
+    """
     lines = open_archive(spark, source).rows("pedido_item").where("id_produto IS NOT NULL AND vlr_unitario > 0")
     histogram = lines.groupBy("id_produto", "vlr_unitario").agg(F.count("*").alias("lines"))
     medians = (

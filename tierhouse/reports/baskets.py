@@ -15,7 +15,11 @@ def order_baskets(archive: Archive) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that share baskets repeatedly, with their confidence and lift."""
+    """The pairs of products that share baskets repeatedly, with their confidence and lift.
+
+    `confidence` is the share of the first product's baskets that hold the second, and `lift` how many times
+    more often they meet than by chance.
+    """
     members = order_baskets(open_archive(spark, source))
     confidence = F.col("baskets") / F.col("item_baskets")
     return frequent_pairs(members, min_baskets).select(
@@ -32,7 +36,11 @@ def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> D
 def frequent_product_sets(
     spark: SparkSession, source: Source, min_baskets: int = 5, at_least_one_in: int = 10_000, max_size: int = 4
 ) -> DataFrame:
-    """The sets of products that are ordered together often enough to be candidates for kits."""
+    """The sets of products that are ordered together often enough to be candidates for kits.
+
+    A set must be in `min_baskets` baskets and in one of every `at_least_one_in`. `support` is its share of
+    all baskets.
+    """
     members = order_baskets(open_archive(spark, source))
     all_baskets = basket_count(members)
     threshold = max(min_baskets, -(-all_baskets // at_least_one_in))
@@ -45,7 +53,11 @@ def frequent_product_sets(
 
 
 def product_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
-    """How central each product is in the network of products ordered together, by weighted PageRank."""
+    """How central each product is in the network of products ordered together, by weighted PageRank.
+
+    A link weighs as much as the baskets that two products share. Scores add up to 1; products that were only
+    ever ordered alone have none.
+    """
     members = order_baskets(open_archive(spark, source))
     ranked = neighbour_counts(members).join(basket_pagerank(members), "item")
     return ranked.withColumnRenamed("item", "id_produto")

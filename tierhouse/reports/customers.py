@@ -31,7 +31,11 @@ def _customers(archive: Archive, column: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, source: Source, as_of: date = CLOSING_DATE) -> DataFrame:
-    """Every customer's number of completed orders, spend and days since the last order."""
+    """Every customer's number of completed orders, spend and days since the last order.
+
+    Customers without orders are included. Unreadable totals add nothing, and unreadable dates don't count for
+    recency.
+    """
     archive = open_archive(spark, source)
     purchases = (
         completed_orders(archive)
@@ -56,7 +60,11 @@ def customer_summary(spark: SparkSession, source: Source, as_of: date = CLOSING_
 
 
 def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
-    """What share of each month's new customers buys in each following month."""
+    """What share of each month's new customers buys in each following month.
+
+    Months are in UTC, and `months_since` is 0 for the month of sign-up. Orders dated before that month are
+    ignored.
+    """
     archive = open_archive(spark, source)
     signed_up = F.trunc(utc_date(parse_instant(F.col("created_at"))), "month")
     cohorts = _customers(archive, "created_at").select("customer_id", signed_up.alias("cohort"))

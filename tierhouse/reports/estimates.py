@@ -76,7 +76,10 @@ def approx_heavy_products(spark: SparkSession, source: Source, min_share: float
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Nulls, ranges, text lengths and distinct values of every column of every retail delivery."""
+    """Nulls, ranges, text lengths and distinct values of every column of every retail delivery.
+
+    Only `approx_distinct` is an estimate. Measures that don't apply to a column's type are null.
+    """
     archive = open_archive(spark, source)
 
     def profile(feed: str) -> DataFrame:

@@ -57,7 +57,10 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_order_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders, value and average ticket per state and day, with rolling 7-day and 28-day figures."""
+    """Orders, value and average ticket per state and day, with rolling 7-day and 28-day figures.
+
+    The rolling figures span calendar days up to and including the row's, whether or not each had orders.
+    """
     daily = (
         open_archive(spark, source)
         .current("pedido")
@@ -83,7 +86,10 @@ def daily_order_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def brand_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each brand's monthly revenue, share and rank, against the month before and the year before."""
+    """Each brand's monthly revenue, share and rank, against the month before and the year before.
+
+    Revenue is in cents. A ratio is null where the month it compares with had no positive revenue.
+    """
     monthly = (
         facts.brand_sales(open_archive(spark, source))
         .groupBy("id_marca", F.trunc("data", "month").alias("month_start"))
@@ -105,7 +111,10 @@ def brand_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
-    """The best-selling products of each month and category, by units."""
+    """The best-selling products of each month and category, by units.
+
+    Ties go to the smaller product id. Products without a category are ranked among themselves.
+    """
     archive = open_archive(spark, source)
     monthly = (
         facts.with_order_date(facts.sold_lines(archive), archive)
@@ -119,7 +128,11 @@ def top_products(spark: SparkSession, source: Source, count: int = 10) -> DataFr
 
 
 def product_abc(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all products by revenue and class them as A, B or C by their cumulative share."""
+    """Rank all products by revenue and class them as A, B or C by their cumulative share.
+
+    Class A makes the first 80% of revenue and B the next 15%, which tells where stock matters most. Products
+    without positive revenue are left out.
+    """
     revenues = (
         facts.sold_lines(open_archive(spark, source))
         .where(all_present("id_pedido", "id_produto"))
@@ -142,7 +155,10 @@ def product_abc(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cancellation_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """The share and value of cancelled lines by category, by state, by both and overall."""
+    """The share and value of cancelled lines by category, by state, by both and overall.
+
+    `grain` tells a subtotal's null from that of an unknown category or state.
+    """
     archive = open_archive(spark, source)
     lines = facts.with_order(archive.current("pedido_item"), archive, "sgl_uf_entrega")
     finest = (

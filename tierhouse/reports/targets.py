@@ -15,7 +15,11 @@ BRAND_MONTH = ["ano", "mes", "id_marca"]
 
 
 def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
-    """Each brand's monthly revenue as a share of its target, for every month that has either."""
+    """Each brand's monthly revenue as a share of its target, for every month that has either.
+
+    A line counts for the month of its order and the current brand of its product. `attainment` is null
+    without a positive target.
+    """
     archive = open_archive(spark, source)
     sales = _with_month(facts.brand_sales(archive))
     revenues = sales.groupBy(BRAND_MONTH).agg(F.sum(facts.line_value()).alias("revenue"))
@@ -30,7 +34,10 @@ def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def target_pacing(spark: SparkSession, source: Source) -> DataFrame:
-    """Each brand's month-to-date revenue, day by day, against the part of its target that is due."""
+    """Each brand's month-to-date revenue, day by day, against the part of its target that is due.
+
+    The target falls due evenly over the month, so a `pace` of 1 is on track. Only days with sales have a row.
+    """
     archive = open_archive(spark, source)
     daily = facts.brand_sales(archive).groupBy("id_marca", "data").agg(F.sum(facts.line_cents()).alias("day_cents"))
     so_far = F.sum("day_cents").over(Window.partitionBy(BRAND_MONTH).orderBy("data"))

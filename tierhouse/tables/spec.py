@@ -50,6 +50,10 @@ class TableSpec:
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} is not a valid table name")
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.layer}.{self.name}"
+
     @property
     def layout(self) -> tuple[str, ...]:
         """The columns that stored rows are ordered by."""
