@@ -31,11 +31,16 @@ def tag_source(frame: DataFrame, name: str) -> DataFrame:
 def map_columns(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename by `{canonical name: source name}`, ignoring absent sources.
 
-    Unmapped columns stay. One that happens to have a canonical name gets an underscore added.
+    Unmapped columns stay. One whose name a renamed column takes gets an underscore added.
     """
-    canonical = {source: name for name, source in mapping.items()}
-    names = canonical | free_names([name for name in frame.columns if name not in canonical], reserved=mapping)
-    return frame.toDF(*[names[name] for name in frame.columns])
+    renamed = {source: name for name, source in mapping.items() if source in frame.columns}
+    others = free_names([name for name in frame.columns if name not in renamed], reserved=renamed.values())
+    return frame.toDF(*map((renamed | others).get, frame.columns))
+
+
+def with_absent_as_null(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of `names` that the frame lacks, as text columns without a value."""
+    return frame.withColumns({name: F.lit(None).cast("string") for name in names if name not in frame.columns})
 
 
 def column_fill(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.normalize import SOURCE_TABLE, extract_shapes, stack, tag_source
+from tierhouse.operators.normalize import SOURCE_TABLE, extract_shapes, stack, tag_source, with_absent_as_null
 from tierhouse.plans.extraction import ExtractionFailed, Scan, find_scans, with_stable_types
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.actions import QualityGate, QualityGateFailed, quarantine_table, split_by_rules
@@ -61,10 +61,11 @@ def ingest_and_validate(
         endpoint = config.endpoints[scan.endpoint]
         table = warehouse.find("bronze", endpoint.target_table)
         try:
-            table.replace(_checkable(endpoint, scan.normalized()))
+            records = with_absent_as_null(scan.normalized(), endpoint.column_mapping.values())
         except ExtractionFailed as failure:
             log.error("%s; table %s stays as it was", failure, endpoint.target_table)
             return None
+        table.replace(_checkable(endpoint, records))
         return table.read()
 
     loads = zip(scans, concurrently(warehouse.spark, load, scans))
@@ -124,9 +125,7 @@ def run_intake(warehouse: Warehouse, config: ServiceConfig, run_date: date) -> N
 
 def _checkable(endpoint: Endpoint, records: DataFrame) -> DataFrame:
     """Canonical rows, in which a checked column that was dropped as empty can still fail its rule."""
-    rows = endpoint.canonical(records)
-    absent = sorted({rule.column for rule in endpoint.rules} - set(rows.columns))
-    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return with_absent_as_null(endpoint.canonical(records), [rule.column for rule in endpoint.rules])
 
 
 def _daily_table(warehouse: Warehouse, name: str) -> Table:
