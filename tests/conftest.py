@@ -22,6 +22,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # No result may depend on the session's zone. This one changes its clocks on the first load date.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql
 from tierhouse.models.cancellation import cancellation_model
-from tierhouse.models.categories import category_from_name
+from tierhouse.models.categories import category_from_name, predict_labels
 from tierhouse.models.forecast import brand_sales_forecast, forecast_units
 from tierhouse.models.recommendations import product_recommendations, recommend
 from tierhouse.models.segments import customer_segments
@@ -94,6 +94,13 @@ def test_categories_keep_up_with_the_first_word_baseline(spark, folder):
         assert (ours.predicted == ours.label).mean() >= (theirs.predicted == theirs.label).mean() - 0.02
 
 
+@pytest.mark.parametrize(("examples", "expected"), [([], None), ([("Bola azul", "futebol")], "futebol")])
+def test_one_label_or_none_is_enough_to_predict(spark, examples, expected):
+    products = spark.createDataFrame([("",), ("Touca",)], "nome string")
+    predicted = predict_labels(spark.createDataFrame(examples, "nome string, label string"), products)
+    assert [row.predicted for row in predicted.collect()] == [expected] * 2
+
+
 def test_segments_are_settled_and_tighter_than_quadrants(spark, folder):
     sql = f"""
         SELECT customer_id, count(*) AS orders, avg(amount) AS mean_total

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.operators.normalize import SOURCE_TABLE, extract_shapes, stack, tag_source, with_absent_as_null
 from tierhouse.plans.extraction import ExtractionFailed, Scan, find_scans, with_stable_types
