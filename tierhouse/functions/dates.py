@@ -32,7 +32,3 @@ def month_number(day: Column | str) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
-
-
-def utc_midnight(day: Column | str) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
