@@ -37,20 +37,41 @@ class FileSystem:
         finally:
             stream.close()
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same outside Hadoop."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def create_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
 
-    def create_temporary_folder(self, parent: str, label: str) -> str:
-        """Create a uniquely named folder in `parent`, to be removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(FileSystem):
+    """A new, uniquely named folder in `parent`, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.create_folder(self.path)
+        self._fs.deleteOnExit(self._path(self.path))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._path(self.path))

@@ -1,7 +1,7 @@
 """Connected components and PageRank, as repeated aggregations and joins.
 
-Each pass is stored in the shared folder, so plans stay short and a lost executor costs at most one pass.
-No node's neighbours are ever gathered into a list.
+Each pass replaces the last in the shared folder, so plans stay short and a lost executor costs at most one
+pass. No node's neighbours are ever gathered into a list.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import lookup
-from tierhouse.session import materialize
+from tierhouse.session import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
     edges = materialize(links.select(ends).where("high > low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        last_pass, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(last_pass)
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
@@ -71,10 +72,12 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     best_momentum = 2 / (1 + math.sqrt(1 - damping**2))
     rate_with_momentum = math.sqrt(best_momentum - 1)
     ranks = weights.withColumn("score", teleport + damping * weight / total_weight).withColumn("previous", score)
-    momentum, last_error, least_sent = 1.0, math.inf, 0.0
+    momentum, last_error, least_sent, last_pass = 1.0, math.inf, 0.0, weights
     while True:
         step = teleport + damping * F.col("received")
         ranks = materialize(_with_received(ranks, members).select(*ranks.columns, step.alias("stepped")))
+        release(last_pass)
+        last_pass = ranks
 
         # A change of e * teleport leaves an error of at most e * score, and a change of
         # e * (1 - damping) * weight one of at most e * weight. Each gets half of the tolerance.

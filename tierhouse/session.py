@@ -7,12 +7,14 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.files import FileSystem
+from tierhouse.files import TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +31,8 @@ LAUNCH_SETTINGS = {
 }
 
 _OVERRIDING = threading.Lock()
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_TRANSIENT_STEPS: ContextVar[list[DataFrame] | None] = ContextVar("transient_steps", default=None)
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,8 +75,7 @@ def overriding(spark: SparkSession, key: str, value: object | None) -> Iterator[
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach."""
-    shared = _shared_folder(spark)
-    return FileSystem(spark, shared).create_temporary_folder(shared, f"tierhouse-{label}")
+    return TemporaryFolder(spark, _shared_folder(spark), f"tierhouse-{label}").path
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -80,7 +83,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierhouse-"))
     return context.getCheckpointDir()
@@ -92,10 +95,40 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     The result survives the loss of any executor, and Spark knows its true size when it plans a join.
     A `partition_by` column lets readers skip the other values, and moves to the end.
     """
+    return _write_step(frame, partition_by, _TRANSIENT_STEPS.get())
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind frames that `materialize` returned. Other frames are left alone."""
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            folder.remove()
+
+
+@contextmanager
+def transient_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release what this thread materializes in the block when it ends.
+
+    The function that the block is given materializes a result which is needed afterwards.
+    """
+    outer, steps = _TRANSIENT_STEPS.get(), []
+    token = _TRANSIENT_STEPS.set(steps)
+    try:
+        yield lambda result: _write_step(result, None, outer)
+    finally:
+        _TRANSIENT_STEPS.reset(token)
+        release(*steps)
+
+
+def _write_step(frame: DataFrame, partition_by: str | None, transient: list[DataFrame] | None) -> DataFrame:
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = TemporaryFolder(spark, _shared_folder(spark), "tierhouse-step")
+    frame.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    step = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _STEP_FOLDERS[step] = folder
+    if transient is not None:
+        transient.append(step)
+    return step
 
 
 def concurrently(
