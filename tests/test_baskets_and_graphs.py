@@ -64,6 +64,13 @@ def test_frequent_sets_are_exact(spark, contents):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_neighbours_in_many_huge_baskets_are_counted_without_their_pairs(spark):
+    huge = spark.range(100_000).selectExpr("id % 5 AS basket", "id div 5 AS item")
+    members = baskets.memberships(huge.union(spark.sql("VALUES (9, 0), (9, 1), (9, -1)")), "basket", "item")
+    counts = baskets.neighbour_counts(members).groupBy("neighbours").count()
+    assert_rows(counts, [(19_999, 19_998), (20_000, 2), (2, 1)])
+
+
 def test_two_huge_baskets_are_never_expanded(spark):
     """Their pairs alone would be ten billion rows."""
     huge = spark.range(100_000).selectExpr("stack(2, 1L, id, 2L, id + 50000) AS (basket, item)")

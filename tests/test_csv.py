@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.archives import D1, D2
+from tests.archives import D1, D2, write_archive
 from tests.comparison import assert_rows
+from tierhouse.jobs.store_files import store_file_health
 from tierhouse.plans.model import ORDERS, PRODUCTS
 from tierhouse.plans.store_files import StoreFiles
 from tierhouse.sources.archive import Archive
@@ -43,21 +44,53 @@ def test_splitting_undoes_a_standard_writer(spark, records, quote_all):
     assert split.first()[0] == [[field or None for field in fields] for fields in records]
 
 
-@pytest.mark.parametrize("splittable", [[], ["marca"]])
-def test_a_plain_file_from_another_system_is_read(spark, tmp_path, splittable):
+def test_a_plain_file_from_another_system_is_read(spark, tmp_path):
     path = tmp_path / "marca.csv"
     path.write_bytes('\ufeffid,nome\r\n007,"Beta, ""Ltda"""\r\n2, Gama \r\n'.encode())
-    brands = LandingZone(spark, str(tmp_path), splittable).delivery("marca", D1)
+    brands = LandingZone(spark, str(tmp_path)).delivery("marca", D1)
     assert_rows(brands, [(7, 'Beta, "Ltda"'), (2, " Gama ")])
 
 
-@pytest.mark.parametrize("text", ["id,nome\nx,Alfa\n", "id,nome\n1,Alfa,extra\n", "id,nome\n1\n", "nome,id\n1,2\n"])
-def test_a_wrong_type_shape_or_header_fails_the_read(spark, tmp_path, text):
+@pytest.mark.parametrize("text", ["id,nome\nx,Alfa\n", "id,nome\n1,Alfa,extra\n", "id,nome\n1\n", "id,nome,x\n1,a,b,c\n"])
+def test_a_wrong_type_or_shape_fails_the_read(spark, tmp_path, text):
     (path := tmp_path / "marca.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(path), FEEDS["marca"]).collect()
 
 
+@pytest.mark.parametrize("header", ["id,name", "id,nome,ID"])
+def test_a_missing_or_repeated_column_fails_the_read(spark, tmp_path, header):
+    (path := tmp_path / "marca.csv").write_text(f"{header}\n")
+    with pytest.raises(ValueError, match="lacks or repeats"):
+        read_csv(spark, str(path), FEEDS["marca"])
+
+
+def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,nome\n1,Alfa\n")
+    (tmp_path / "store [2] 50%.csv").write_text('"Nome",pais, ID\n2,BR,20\n')
+    (tmp_path / "broken lines.csv").write_text('nome,id,,\n"Gama\n""3""",3,,\n')
+    (tmp_path / "nothing.csv").write_text("")
+    assert_rows(read_csv(spark, str(tmp_path), FEEDS["marca"]), [(1, "Alfa"), (20, "2"), (3, 'Gama\n"3"')])
+
+
+@pytest.mark.parametrize(("last_name", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_one_large_file_is_split_unless_a_value_spans_lines(spark, settings, tmp_path, last_name, is_split):
+    settings({"spark.sql.files.maxPartitionBytes": 10_000})
+    rows = [*((number, f'Beta, "{number}"') for number in range(3000)), (-1, last_name)]
+    with (tmp_path / "marca.csv").open("w") as file:
+        csv.writer(file, lineterminator="\n").writerows([("id", "nome"), *rows])
+    brands = LandingZone(spark, str(tmp_path)).delivery("marca", D1)
+    assert (brands.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(brands, rows)
+
+
+def test_a_store_file_with_only_a_header_shows_in_the_health_report(spark, tmp_path):
+    header = ",".join(FEEDS["produto"])
+    lines = [("empty", 1, header), ("full", 1, header), ("full", 2, "1,2,Bola,x"), ("full", 3, "1,2")]
+    folder = write_archive(tmp_path, csv_lines=[(name, number, "produto", text, D1) for name, number, text in lines])
+    assert_rows(store_file_health(spark, folder).drop("entity"), [("empty", 0, 0, 0, None), ("full", 2, 1, 0, 3)])
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (path := tmp_path / "pedido.csv").write_text("id,data,sgl_uf_entrega,vlr_total\n1,2024-03-05,SP,3\n2,,,2.5\n")
     assert dict(read_csv(spark, str(path)).dtypes) == FEEDS["pedido"]

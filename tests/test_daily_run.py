@@ -20,7 +20,7 @@ from tierhouse.quality.actions import quarantine_table
 from tierhouse.quality.report import QUALITY_REPORT
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.csv_files import LandingZone
-from tierhouse.sources.feeds import FEEDS, RETAIL_FEEDS
+from tierhouse.sources.feeds import FEEDS, RETAIL_FEEDS, delivered_schema
 from tierhouse.tables import Warehouse
 
 FILES = {
@@ -173,6 +173,57 @@ def test_the_command_line_runs_withdraws_and_refreshes(warehouse, landing, capsy
     assert not warehouse.table(BRANDS.bronze).exists()
 
 
+def test_repairs_do_not_publish_quarantined_rows(spark, warehouse):
+    orders = [(1, D1, "SP", -5.0, D1), (2, D1, "SP", 7.0, D1), (1, D1, "SP", 5.0, D2), (2, D1, "SP", -7.0, D2)]
+    bronze.backfill(warehouse, ORDERS, spark.createDataFrame(orders, delivered_schema("pedido")))
+    for day in (D1, D2):
+        silver.merge_day(warehouse, ORDERS, day, ORDER_RULES)
+    cli.main(["restate", "pedido", "--root", warehouse.root])
+    assert_rows(warehouse.read(ORDERS.silver).select("id", "vlr_total"), [("1", 5.0), ("2", 7.0)])
+    cli.main(["withdraw", "pedido", str(D2), "--root", warehouse.root])
+    assert_rows(warehouse.read(ORDERS.silver).select("id", "vlr_total"), [("2", 7.0)])
+    assert quarantine_table(warehouse, "pedido").partitions() == {D1}
+
+
+def test_an_earlier_day_can_be_withdrawn_loaded_again_and_restated(warehouse, landing, after_two_days):
+    root, brands = ["--root", warehouse.root], ["--landing", landing.folder, "--only", "marca", "--layers", "bronze"]
+    for day in FILES:
+        cli.main(["run", *root, "--run-date", str(day), *brands, "silver"])
+    cli.main(["withdraw", "marca", str(D1), *root])
+    cli.main(["run", *root, "--run-date", str(D1), *brands])
+    cli.main(["restate", "marca", *root])
+    assert rows_of(warehouse.read(BRANDS.silver)) == rows_of(after_two_days.read(BRANDS.silver))
+
+
+def test_a_daily_run_after_a_full_refresh_reduces_its_repeats(warehouse, tmp_path):
+    options = ["--root", warehouse.root, "--landing", str(tmp_path), "--only", "marca", "--layers", "bronze", "silver"]
+    (tmp_path / "marca.csv").write_text("id,nome\n1,Alfa\n1,Beta\n1,Beta\n")
+    cli.main(["run", "--run-date", str(D1), "--full-refresh", *options])
+    (tmp_path / "marca.csv").write_text("id,nome\n2,Gama\n")
+    cli.main(["run", "--run-date", str(D2), *options])
+    assert_rows(warehouse.read(BRANDS.silver), [("1", "Beta", D1, D1), ("2", "Gama", D2, D2)])
+
+
+def test_a_job_takes_its_dates_from_the_command_line(spark, after_two_days, tmp_path):
+    root = ["--root", after_two_days.root]
+    cli.main(["job", "brand_sales_forecast", str(tmp_path / "forecast"), *root, "--run-date", "2031-07-09"])
+    days = spark.read.parquet(str(tmp_path / "forecast")).selectExpr("min(data)", "max(data)")
+    assert_rows(days, [(date(2031, 7, 1), date(2031, 7, 31))])
+    period = ["--set", "first", "2023-10-01", "--set", "last", "2023-12-31"]
+    cli.main(["job", "layer_table_scan", str(tmp_path / "scan"), *root, *period])
+    assert not spark.read.parquet(str(tmp_path / "scan")).isEmpty()
+    with pytest.raises(SystemExit, match="no parameter"):
+        cli.main(["job", "sales_rollup", str(tmp_path / "rollup"), *root, *period])
+
+
+def test_a_sql_file_loads_a_feed_that_the_package_does_not_know(warehouse, tmp_path):
+    (tmp_path / "loja.csv").write_text("cidade,id\nNatal,7\n")
+    (sql_file := tmp_path / "loja.sql").write_text("SELECT id + 1 AS id, cidade FROM {landing.loja}")
+    options = ["--root", warehouse.root, "--run-date", str(D1), "--landing", str(tmp_path)]
+    cli.main(["sql", str(sql_file), "bronze", "loja", *options])
+    assert_rows(warehouse.find("bronze", "loja").read(), [(8, "Natal", D1)])
+
+
 def test_a_sql_file_replaces_its_own_day_and_leaves_no_view(spark, after_two_days, tmp_path):
     sql_file = tmp_path / "new_brands.sql"
     with pytest.raises(FileNotFoundError):

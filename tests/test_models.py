@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -75,6 +75,15 @@ def test_neither_a_wholesale_order_nor_the_future_moves_a_forecast(spark):
     assert [row.forecast_units for row in forecasts.collect()] == pytest.approx([50] * 7)
 
 
+def test_a_forecast_follows_a_rise_that_lasts_and_counts_returns_and_old_days(spark):
+    start = date(2024, 2, 1)
+    rising = [(1, start - timedelta(age), 1000 if age <= 14 else 10) for age in range(1, 800)]
+    returned = [(2, start - timedelta(age), 10 if age % 2 else -10) for age in range(1, 800)]
+    daily = spark.createDataFrame([*rising, *returned, (3, date(2021, 1, 1), 5)], "id_marca int, data date, units int")
+    means = dict(forecast_units(daily, start, 28).groupBy("id_marca").avg("forecast_units").collect())
+    assert 700 < means[1] < 1000 and means[2] < 1 and 0 < means[3] < 0.01
+
+
 def test_categories_keep_up_with_the_first_word_baseline(spark, folder):
     sql = f"""
         WITH products AS (
@@ -94,6 +103,20 @@ def test_categories_keep_up_with_the_first_word_baseline(spark, folder):
         assert (ours.predicted == ours.label).mean() >= (theirs.predicted == theirs.label).mean() - 0.02
 
 
+def test_every_one_of_many_first_words_is_learned(spark):
+    name, label = "concat('w', id % 30000, ' size', id % 11) AS nome", "string(id % 30000 % 7) AS label"
+    products = spark.range(150_000).selectExpr("id", name, label)
+    predicted = predict_labels(products.where("id >= 30000"), products.where("id < 30000"))
+    assert predicted.where("predicted = label").count() == 30_000
+
+
+def test_other_words_decide_where_the_first_is_new(spark):
+    examples = [("Bola campo", "futebol"), ("Chuteira campo", "futebol"), ("Touca piscina", "natacao")]
+    products = spark.createDataFrame([("Boia piscina",), ("Bola piscina",), ("Novo",)], "nome string")
+    predicted = predict_labels(spark.createDataFrame(examples, "nome string, label string"), products)
+    assert dict(predicted.collect()) == {"Boia piscina": "natacao", "Bola piscina": "futebol", "Novo": "futebol"}
+
+
 @pytest.mark.parametrize(("examples", "expected"), [([], None), ([("Bola azul", "futebol")], "futebol")])
 def test_one_label_or_none_is_enough_to_predict(spark, examples, expected):
     products = spark.createDataFrame([("",), ("Touca",)], "nome string")

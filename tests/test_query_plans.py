@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from uuid import uuid4
+
 import pytest
 
-from tests.archives import D2
+from tests.archives import D1, D2
 from tierhouse.catalog import all_jobs
+from tierhouse.plans import bronze, gold, silver
+from tierhouse.plans.daily_run import DailyRun
+from tierhouse.plans.model import GOLD_SOURCES, LINES
 from tierhouse.sources.archive import Archive
+from tierhouse.sources.feeds import FEEDS
+from tierhouse.streaming import sinks
+from tierhouse.streaming.batches import MicroBatch
+from tierhouse.tables import Table
 
 # The jobs that are a single plan, and the shuffles each may take when no table is small enough to broadcast.
 MOST_SHUFFLES = {
@@ -47,3 +57,59 @@ def test_days_and_columns_reach_the_scan(spark, small_archive, settings, capsys)
     plan = plan_of(Archive(spark, small_archive).current("api_orders", "customer_id", as_of=D2), capsys)
     assert f"LessThanOrEqual(load_dt,{D2})" in plan
     assert "ReadSchema: struct<id:string,customer_id:string,load_dt:date>" in plan
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list:
+    """The frames that are written to tables, in order."""
+    frames, write = [], Table._write
+
+    def recording(table, rows):
+        frames.append(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    return frames
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows the stages of `action` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize(("key_limit", "shuffled"), [(1 << 20, range(1, 100)), (0, range(50_000, 250_000))])
+def test_a_merge_shuffles_kept_rows_only_if_its_keys_are_too_many(spark, warehouse, monkeypatch, key_limit, shuffled):
+    monkeypatch.setattr("tierhouse.operators.merge.MAX_BROADCAST_KEY_BYTES", key_limit)
+    for day, count in [(D1, 50_000), (D2, 5)]:
+        lines = spark.range(count).selectExpr("id", "7L", f"{count}D", "1L", "'N'").toDF(*FEEDS[LINES.feed])
+        bronze.load_day(warehouse, LINES, lines, day)
+    silver.merge_day(warehouse, LINES, D1)
+    assert shuffled_rows(spark, lambda: silver.merge_day(warehouse, LINES, D2)) in shuffled
+    assert dict(warehouse.read(LINES.silver).groupBy("vlr_unitario").count().collect()) == {5: 5, 50_000: 49_995}
+
+
+def test_merges_and_gold_do_not_aggregate_the_deliveries_again(spark, warehouse, odd_archive, settings, capsys, writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    for day in (D1, D2):
+        DailyRun(warehouse, day, GOLD_SOURCES).all_layers(Archive(spark, odd_archive).delivery)
+    assert not [file for rows in writes for file in rows.inputFiles() if "dev_bronze" in file or odd_archive in file]
+    assert plan_of(gold.from_silver(warehouse), capsys).count("Exchange ") <= 9
+    assert "SortAggregate" not in plan_of(writes[-1], capsys)
+
+
+def test_a_batch_of_records_reads_only_stored_digests(spark, warehouse, odd_archive, settings, capsys, writes):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    for number, day in enumerate((D1, D2)):
+        rows = Archive(spark, odd_archive).rows_of_day("api_orders", day)
+        sinks.append_new_records(warehouse, MicroBatch(rows, "test", number))
+    columns_read = re.findall(r"distinct_order_records.*ReadSchema: (\S+)", plan_of(writes[-1], capsys))
+    assert columns_read == ["struct<aud_digest:binary>"]

@@ -13,8 +13,9 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tests.archives import D1, D2
+from tests.archives import D1, D2, call, write_archive
 from tests.comparison import assert_rows
+from tierhouse.jobs.service import rest_live_scan
 from tierhouse.plans.extraction import ExtractionFailed, extract, find_scans
 from tierhouse.plans.intake import extract_and_load, run_intake
 from tierhouse.plans.service_config import ServiceConfig
@@ -27,14 +28,14 @@ TOKEN = "not-a-real-token"
 ORDERS_ROUTE = {"orders": Route("/v1/orders", params={"region": "sul"})}
 
 
-def service_with(records: dict[str, list[dict]], mishaps: dict[int, list] | None = None) -> RestService:
-    """Serves `records` by endpoint, five to a page. `mishaps` are the first answers at some offsets."""
+def service_with(records: dict[str, list[dict]], mishaps: dict[int, list] | None = None, most: int = 1000) -> RestService:
+    """Serves `records` by endpoint, `most` at a time. `mishaps` are the first answers at some offsets."""
     pending = {offset: list(answers) for offset, answers in (mishaps or {}).items()}
 
     def transport(request, timeout_seconds):
         url = urlsplit(request.full_url)
         query = dict(parse_qsl(url.query))
-        offset, limit = int(query.get("offset", 0)), int(query.get("limit", 1000))
+        offset, limit = int(query.get("offset", 0)), min(most, int(query.get("limit", 1000)))
         if request.get_header("Authorization") != f"Bearer {TOKEN}" or timeout_seconds != 30:
             return 401, "{}"
         if pending.get(offset):
@@ -61,6 +62,37 @@ def test_every_record_is_fetched_once_despite_two_failures(spark, count):
     assert TOKEN not in str(calls.collect())
 
 
+def test_a_service_that_shortens_its_pages_still_yields_every_record(spark):
+    service = replace(service_with(numbered(5000), most=130), page_size=1000)
+    (scan,) = find_scans(rest.scan(spark, service, ORDERS_ROUTE, D1))
+    assert_rows(scan.verbatim({"id": "bigint"}), [(number,) for number in range(5000)])
+
+
+def test_a_route_has_its_own_limit_and_first_offset(spark):
+    routes = {"orders": Route("/v1/orders", params={"limit": 8, "offset": 3})}
+    calls = rest.scan(spark, replace(service_with(numbered(19)), lanes=1), routes, D1)
+    assert_rows(calls.select("page_offset"), [(3,), (11,), (19,)])
+    assert_rows(extract(find_scans(calls)).select("id"), [(number,) for number in range(3, 19)])
+
+
+def test_a_replay_gets_the_recorded_answers_and_shows_unanswered_pages(spark, tmp_path):
+    recorded = [
+        (0, 1, 200, '[{"id":1},{"id":2}]'),
+        (0, 2, 200, '[{"id":"after the answer"}]'),
+        (2, 1, None, None),
+        (2, 2, 200, '{"data":['),
+        (2, 3, 200, '{"data":{"id":3}}'),
+        *((3, attempt, 503, "{}") for attempt in (1, 2, 3)),
+        (3, 4, 200, '[{"id":"too late"}]'),
+        (9, 2, 200, "[]"),
+    ]
+    calls = [call(number, D1, "orders", *values) for number, values in enumerate(recorded)]
+    expected = [(0, True, 1, 1, '{"id":1}'), (0, True, 1, 2, '{"id":2}'), (2, True, 3, 1, '{"id":3}')]
+    expected += [(3, False, 3, None, None), (9, True, 2, None, None)]
+    fetched = rest_live_scan(spark, write_archive(tmp_path, api_responses=calls))
+    assert_rows(fetched, [("orders", D1, *row) for row in expected])
+
+
 def test_three_failures_fail_the_extract_and_keep_the_table(spark, warehouse):
     table = warehouse.find("bronze", "orders")
     assert extract_and_load(lambda: spark.range(2), table) == 2
@@ -126,3 +158,22 @@ def test_the_intake_filters_quarantines_and_outlasts_a_failed_endpoint(warehouse
     rejected = quarantine_table(warehouse, "orders").read()
     assert_rows(rejected.select("order_id", "broken_rules"), [(2, "is_numeric:order_amount")])
     assert not warehouse.find("bronze", "customers").exists()
+
+
+@pytest.mark.parametrize("enabled", [True, False])
+def test_time_formats_and_the_report_table_are_configured(warehouse, enabled):
+    config = ServiceConfig.from_toml(f"""
+        service = {{ base_url = "" }}
+        report = {{ enabled = {json.dumps(enabled)}, output_table = "checks" }}
+        [endpoints.orders]
+        route = {{ path = "/v1/orders" }}
+        target_table = "orders"
+        rules = [{{ check_type = "not_null", column = "paid" }}]
+        times = {{ include = ["paid"], exclude = ["lifetime_value"], formats = ["dd/MM/yyyy"] }}
+    """)
+    orders = [{"order_date": "03/01/1970", "paid": "1970-01-01T00:01:00Z", "lifetime_value": 7}]
+    run_intake(warehouse, replace(config, service=service_with({"orders": orders})), D1)
+    stored = warehouse.find("bronze", "orders").read()
+    assert_rows(stored.selectExpr("bigint(order_date)", "bigint(paid)", "lifetime_value"), [(2 * 86_400, 60, 7)])
+    assert warehouse.find("bronze", "checks").exists() == enabled
+    assert not warehouse.find("bronze", "data_quality_report").exists()

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tierhouse.session import apply_defaults, materialize, overriding, scratch_folder
+from tierhouse.files import FileSystem
+from tierhouse.session import apply_defaults, materialize, overriding, release, scratch_folder, transient_steps
 
 SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 
@@ -29,7 +30,22 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_steps_are_removed_and_only_when_they_are_done_with(spark, tmp_path):
+    def exists(frame):
+        return FileSystem(spark, "/").exists(frame.inputFiles()[0])
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with transient_steps() as keep:
+        step = materialize(given)
+        result = keep(step)
+    assert (exists(step), result.count()) == (False, 3)
+    release(given, result)
+    assert (exists(given), exists(result)) == (True, False)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "step")

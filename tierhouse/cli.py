@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -31,6 +33,9 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 TABLES = {spec.full_name: spec for spec in RETAIL_TABLES}
 
+# What jobs call the date that they work up to or from.
+DATE_PARAMETERS = ("run_date", "as_of", "month", "cutoff")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -46,7 +51,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     entities = entities_for(options.only, allow_subset=True)
     run = DailyRun(_warehouse(spark, options), options.run_date, entities, options.full_refresh, options.run_id)
     if "bronze" in options.layers:
-        run.bronze_layer(LandingZone(spark, options.landing, options.splittable).delivery)
+        run.bronze_layer(LandingZone(spark, options.landing).delivery)
     if "silver" in options.layers:
         run.silver_layer()
     if "gold" in options.layers:
@@ -61,10 +66,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a table from a Spark SQL file."""
     job = (_warehouse(spark, options), options.layer, options.file, options.table, options.run_date)
+    landing = options.landing and LandingZone(spark, options.landing)
     if options.merge_on:
-        merge_sql_file(*job, keys=options.merge_on)
+        merge_sql_file(*job, keys=options.merge_on, landing=landing)
     else:
-        run_sql_file(*job, keep_history=not options.replace)
+        run_sql_file(*job, keep_history=not options.replace, landing=landing)
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,6 +85,12 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     silver.withdraw_delivery(_warehouse(spark, options), entity, options.day)
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild a feed's silver table from bronze, as after loading an earlier day again."""
+    (entity,) = entities_for([options.feed], allow_subset=True)
+    silver.restate(_warehouse(spark, options), entity)
+
+
 def _recluster(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a table into fewer, clustered files."""
     _warehouse(spark, options).table(TABLES[options.table]).recluster()
@@ -92,8 +104,15 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, model or replay, and store its result."""
-    source = options.archive or StoredArchive(_warehouse(spark, options))
-    all_jobs()[options.name](spark, source).write.parquet(options.output)
+    job, source = all_jobs()[options.name], options.archive or StoredArchive(_warehouse(spark, options))
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    arguments = {name: options.run_date for name in DATE_PARAMETERS if name in defaults}
+    for name, value in options.set:
+        if name not in defaults:
+            raise SystemExit(f"{options.name} has no parameter {name}; it has {list(defaults)}")
+        arguments[name] = date.fromisoformat(value) if isinstance(defaults[name], date) else json.loads(value)
+    job(spark, source, **arguments).write.parquet(options.output)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -127,9 +146,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--only", nargs="+", choices=RETAIL_FEEDS, default=RETAIL_FEEDS, help="default: all feeds")
     run.add_argument("--full-refresh", action="store_true", help="replace every table with this delivery")
     run.add_argument("--run-id", help="skip the tables that a run with this id has already written")
-    run.add_argument(
-        "--splittable", nargs="+", choices=RETAIL_FEEDS, default=(), help="feeds without line breaks in their values"
-    )
 
     add("backfill", _backfill, dated=True).add_argument("archive", help="a folder of past deliveries")
 
@@ -137,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("file")
     sql.add_argument("layer", choices=LAYERS)
     sql.add_argument("table")
+    sql.add_argument("--landing", help="the folder of the CSV deliveries that the file names as {landing.feed}")
     sink = sql.add_mutually_exclusive_group()
     sink.add_argument("--replace", action="store_true", help="keep no other run dates")
     sink.add_argument("--merge-on", nargs="+", metavar="KEY", help="merge the result instead of storing it by date")
@@ -148,16 +165,20 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("feed", choices=RETAIL_FEEDS)
     withdraw.add_argument("day", type=date.fromisoformat)
 
+    add("restate", _restate).add_argument("feed", choices=RETAIL_FEEDS)
     add("recluster", _recluster).add_argument("table", choices=TABLES)
 
     unused = add("unused", _unused)
     unused.add_argument("layer", choices=LAYERS)
     unused.add_argument("table")
 
-    job = add("job", _job, or_archive=True)
+    job = add("job", _job, dated=True, or_archive=True)
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     summaries = {name: function.__doc__.splitlines()[0] for name, function in all_jobs().items()}
     job.epilog = "jobs:\n" + "\n".join(f"  {name:30}{summary}" for name, summary in summaries.items())
     job.add_argument("name", choices=summaries, metavar="name", help="one of the jobs below")
     job.add_argument("output", help="a new folder for the result, as Parquet")
+    job.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter, as a date or JSON"
+    )
     return parser

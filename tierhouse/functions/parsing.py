@@ -6,7 +6,7 @@ reader here checks the written form first, and gives null for whatever doesn't f
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +55,12 @@ def parse_iso_instant(text: Column) -> Column:
     return parse_instant(with_seconds, ISO_INSTANT_TEXT)
 
 
+def parse_formatted_instant(text: Column, formats: Sequence[str]) -> Column:
+    """An ISO instant or, failing that, a UTC time in the first of Spark's datetime patterns that fits."""
+    zoned = F.concat(text, F.lit(" Z"))
+    return F.coalesce(parse_iso_instant(text), *(F.try_to_timestamp(zoned, F.lit(f"{form} X")) for form in formats))
+
+
 def _is_calendar_text(text: Column, written: str) -> Column:
     return matches_wholly(text, written) & ~text.startswith("0000")
 

@@ -33,8 +33,17 @@ def parse_document(text: Column) -> Column:
     return F.transform(F.array(framed), head_if_whole)[0]
 
 
+def with_short_numbers(text: Column) -> Column:
+    """JSON text whose numbers have no run of over 18 digits, for when only the kinds of its values matter."""
+    string_or_long_run = r'("(?:[^"\\]++|\\.)*+")|([0-9]{18})[0-9]+'
+    return F.when(text.rlike("[0-9]{19}"), F.regexp_replace(text, string_or_long_run, "$1$2")).otherwise(text)
+
+
 def kind_of(value: Column) -> Column:
-    """One of null, boolean, integer, number, string, array and object."""
+    """One of null, boolean, integer, number, string, array and object.
+
+    Beyond 64 bits a variant no longer shows how a number was written. Where that matters, see `with_short_numbers`.
+    """
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     beyond_64_bits = spark_type.rlike(r"DECIMAL\([0-9]+,0\)") & value.try_cast("bigint").isNull()
     return (

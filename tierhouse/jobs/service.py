@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.variants import elements_of, fields_of, value_as
+from tierhouse.functions.variants import elements_of, fields_of, value_as, with_short_numbers
 from tierhouse.operators.normalize import SOURCE_TABLE, stack_as
 from tierhouse.plans import intake
 from tierhouse.plans.extraction import ExtractionFailed, Scan, by_day, extract, find_scans
@@ -17,10 +17,11 @@ from tierhouse.plans.run_log import record_run
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.rules import BROKEN_RULES, flag_rows
 from tierhouse.session import concurrently
+from tierhouse.sources import rest
 from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
-from tierhouse.sources.json_records import describe_fields, explode_records, shape_of, with_type_drift
-from tierhouse.sources.pages import SCAN, paging_coverage, resolve_pages, with_documents
+from tierhouse.sources.json_records import describe_fields, explode_records, records_in, shape_of, with_type_drift
+from tierhouse.sources.pages import PAGE, SCAN, paging_coverage, resolve_pages, with_documents
 from tierhouse.tables import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,8 @@ INTAKE_COLUMNS = {
     "failed_checks": "bigint",
 }
 
+EXTRACTS = TableSpec("bronze", "daily_extracts", EXTRACT_COLUMNS, partition_by=LOAD_DATE)
+INTAKE_RUNS = TableSpec("bronze", "intake_runs", INTAKE_COLUMNS, partition_by=LOAD_DATE)
 EXTRACT_RUNS = TableSpec(
     "bronze",
     "extract_runs",
@@ -71,6 +74,17 @@ EXTRACT_RUNS = TableSpec(
 )
 
 
+def rest_live_scan(spark: SparkSession, source: Source) -> DataFrame:
+    """Fetch every recorded page again with the live scan's client, each attempt getting its recorded answer.
+
+    One row per record, as JSON. A page that is empty, or isn't `answered` in three attempts, has one row without.
+    """
+    config = ServiceConfig.default()
+    pages = resolve_pages(rest.replay(_calls(spark, source), config.service, config.routes), "document")
+    records = pages.select("*", F.posexplode_outer(records_in(F.col("document"))).alias("place", "record"))
+    return records.selectExpr(*PAGE, "answered", "attempts_used", "place + 1 AS record_no", "to_json(record) AS record")
+
+
 def rest_scan_retry(spark: SparkSession, source: Source) -> DataFrame:
     """Store each page's first good answer within three attempts, with what it took to get it.
 
@@ -118,7 +132,8 @@ def json_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     A field's type is integer, number, string, boolean, array or object; mixed if its values disagree, and
     null if it has none.
     """
-    records = explode_records(with_documents(_calls(spark, source)))
+    calls = _calls(spark, source).withColumn("body", with_short_numbers(F.col("body")))
+    records = explode_records(with_documents(calls))
     return with_type_drift(describe_fields(records, SCAN), "endpoint", LOAD_DATE)
 
 
@@ -130,13 +145,18 @@ def api_extract(spark: SparkSession, source: Source) -> DataFrame:
     """
     endpoints = ServiceConfig.default().endpoints.values()
     field_types = {name: kind for endpoint in endpoints for name, kind in endpoint.field_types.items()}
-    extracts = []
-    for day, scans in by_day(find_scans(_calls(spark, source))).items():
+    extracts = Warehouse.temporary(spark).table(EXTRACTS)
+    extracts.create()
+    runs = by_day(find_scans(_calls(spark, source)))
+
+    def store(day: date) -> None:
         try:
-            extracts.append(extract(scans, field_types).withColumn(LOAD_DATE, F.lit(day)))
+            extracts.replace_day(stack_as(spark, EXTRACT_COLUMNS, [extract(runs[day], field_types)]), day)
         except ExtractionFailed as failure:
             log.error("%s; the run yields no rows", failure)
-    return stack_as(spark, EXTRACT_COLUMNS, extracts)
+
+    concurrently(spark, store, runs)
+    return extracts.read()
 
 
 def api_extract_and_load(spark: SparkSession, source: Source) -> DataFrame:
@@ -188,16 +208,18 @@ def api_ingest_validated(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse, config = Warehouse.temporary(spark), ServiceConfig.default()
     calls = _calls(spark, source).where(F.col("endpoint").isin(*config.endpoints))
-    summaries = []
+    runs = warehouse.table(INTAKE_RUNS)
+    runs.create()
     for day, scans in by_day(find_scans(calls)).items():
         stored = intake.ingest_and_validate(warehouse, config, scans, day)
-        summaries += [
+        summaries = [
             _intake_summary(spark, config.endpoints[scan.endpoint], day, stored.get(scan.endpoint))
             for scan in scans
         ]
+        runs.replace_day(stack_as(spark, INTAKE_COLUMNS, summaries), day)
     failed = F.col("failed_checks")
     outcome = F.when(failed > 0, "FAIL").when(failed == 0, "PASS").otherwise("ERROR")
-    return stack_as(spark, INTAKE_COLUMNS, summaries).withColumn("outcome", outcome)
+    return runs.read().withColumn("outcome", outcome)
 
 
 def _intake_summary(spark: SparkSession, endpoint: Endpoint, day: date, stored: DataFrame | None) -> DataFrame:

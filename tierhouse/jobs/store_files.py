@@ -41,18 +41,16 @@ def csv_strict_load(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def store_file_health(spark: SparkSession, source: Source) -> DataFrame:
-    """For every store file with data lines: how many are unreadable, why, and where the first one is."""
-    lines = open_archive(spark, source).rows("csv_lines")
-    verdicts = [
-        parse_lines(lines.where(F.col("entity") == entity.feed), FEEDS[entity.feed]).drop(*FEEDS[entity.feed])
-        for entity in (ORDERS, LINES, PRODUCTS)
-    ]
+    """For every store file, empty ones too: its data lines, how many are unreadable, why, and where the first is."""
+    feeds = [entity.feed for entity in (ORDERS, LINES, PRODUCTS)]
+    lines = open_archive(spark, source).rows("csv_lines").where(F.col("entity").isin(feeds))
+    verdicts = [parse_lines(lines.where(F.col("entity") == feed), FEEDS[feed]).drop(*FEEDS[feed]) for feed in feeds]
     reason = F.col("reject_reason")
     return (
-        stack(verdicts)
+        stack([*verdicts, lines.where("line_no = 1")])
         .groupBy("file_name", "entity")
         .agg(
-            F.count("*").alias("lines"),
+            F.count_if(F.col("line_no") > 1).alias("lines"),
             F.count_if(reason == "shape").alias("misshapen_lines"),
             F.count_if(reason == "type").alias("mistyped_lines"),
             F.min(F.when(reason.isNotNull(), F.col("line_no"))).alias("first_bad_line"),

@@ -47,13 +47,13 @@ QUALIFY bool_and(len(f) IS NOT DISTINCT FROM 4 AND {_PRODUCT_FITS}) OVER (PARTIT
 
 STORE_FILE_HEALTH = f"""
 WITH judged AS (
-    SELECT *, len(f) IS DISTINCT FROM if(entity = 'pedido_item', 5, 4) AS misshapen,
-           NOT misshapen AND NOT CASE entity WHEN 'pedido' THEN {_ORDER_FITS}
-                                             WHEN 'produto' THEN {_PRODUCT_FITS}
-                                             ELSE {LINE_FITS} END AS mistyped
-    FROM {SPLIT_LINES} WHERE entity IN ('pedido', 'pedido_item', 'produto') AND line_no > 1
+    SELECT *, line_no > 1 AND len(f) IS DISTINCT FROM if(entity = 'pedido_item', 5, 4) AS misshapen,
+           line_no > 1 AND NOT misshapen AND NOT CASE entity WHEN 'pedido' THEN {_ORDER_FITS}
+                                                             WHEN 'produto' THEN {_PRODUCT_FITS}
+                                                             ELSE {LINE_FITS} END AS mistyped
+    FROM {SPLIT_LINES} WHERE entity IN ('pedido', 'pedido_item', 'produto') AND line_no >= 1
 )
-SELECT file_name, entity, count(*) AS lines, count(*) FILTER (misshapen) AS misshapen_lines,
+SELECT file_name, entity, count(*) FILTER (line_no > 1) AS lines, count(*) FILTER (misshapen) AS misshapen_lines,
        count(*) FILTER (mistyped) AS mistyped_lines, min(line_no) FILTER (misshapen OR mistyped) AS first_bad_line
 FROM judged GROUP BY ALL
 """

@@ -1,22 +1,24 @@
-"""A product's category from the words of its name, by multinomial logistic regression."""
+"""A product's category from the words of its name, by naive Bayes.
+
+The model is a table of counts by word and label, and names are scored by joining with it. So it has room for any
+vocabulary, and nothing of it is collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 from tierhouse.sources.archive import Source, open_archive
 
-VOCABULARY_SIZE = 2**14
-# A name begins with what the product is; model, colour and size follow and say far less. Counting the
-# first word several times lets it take a large weight at a small penalty.
-FIRST_WORD_COUNT = 5
-# The L2 penalty, in examples: roughly how many it takes to convince the model of an ordinary word.
-PENALTY_EXAMPLES = 10
+# A name begins with what the product is; model, colour and size follow and say far less. All of a name's words
+# together weigh this much against its first word alone.
+OTHER_WORDS_WEIGHT = 0.5
+# Roughly how many examples it takes to convince the model of a first word, and of any other.
+FIRST_WORD_DOUBT = 0.1
+OTHER_WORD_DOUBT = 10
 # Every labelled product whose id is a multiple of this is held out, to measure the accuracy on.
 HOLD_OUT_EVERY = 5
 
@@ -31,28 +33,33 @@ def category_from_name(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def predict_labels(examples: DataFrame, products: DataFrame) -> DataFrame:
-    """Add to `products` the label of the `examples` that is `predicted` from `nome`; null without any."""
-    example_count = examples.count()
-    if not example_count:
-        return products.withColumn("predicted", F.lit(None).cast("string"))
-    labels = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        LogisticRegression(
-            labelCol="label_no",
-            regParam=PENALTY_EXAMPLES / example_count,
-            standardization=False,
-            maxIter=40,
-            tol=1e-4,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(_with_words(labels.transform(examples)))
-    predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]
-    return model.transform(_with_words(products)).select(*products.columns, predicted.alias("predicted"))
-
-
-def _with_words(products: DataFrame) -> DataFrame:
-    words = F.split(F.lower(F.trim("nome")), r"\s+")
-    first_word = F.concat(F.lit("first "), words[0])
-    counted = F.concat(F.array_repeat(first_word, FIRST_WORD_COUNT), F.array_distinct(words))
-    return products.withColumn("words", counted)
+    """Add to `products` the label of the `examples` that is `predicted` from `nome`; null without any.
+
+    A name with no known word gets the commonest label. Ties go to the least label.
+    """
+    priors = materialize(examples.groupBy("label").agg((F.count("*") / examples.count()).alias("prior")))
+    commonest = priors.select(F.min_by("label", F.struct(-F.col("prior"), "label"))).first()[0]
+
+    doubt = F.when(F.col("is_first"), FIRST_WORD_DOUBT).otherwise(OTHER_WORD_DOUBT)
+    counts = lookup(_words(examples).groupBy("is_first", "word", "label").count(), priors, ["label"])
+    model = counts.withColumn("evidence", F.log1p(F.col("count") / (doubt * F.col("prior"))))
+
+    # Decimals add up alike in any order, so reruns break ties alike.
+    score = F.log("prior") + F.sum((F.col("weight") * F.col("evidence")).cast("decimal(15,9)"))
+    predictions = (
+        lookup(_words(products.select("nome").distinct()), model, ["is_first", "word"], "inner")
+        .groupBy("nome", "label", "prior")
+        .agg(score.alias("score"))
+        .groupBy("nome")
+        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"))
+    )
+    return lookup(products, predictions, ["nome"]).withColumn("predicted", F.coalesce("predicted", F.lit(commonest)))
+
+
+def _words(products: DataFrame) -> DataFrame:
+    """Each name's first `word`, and then each of its distinct words, with the `weight` of their evidence."""
+    split = products.withColumn("words", F.array_distinct(F.split(F.lower("nome"), " ")))
+    listed = split.select("*", F.posexplode(F.array_prepend("words", F.col("words")[0])).alias("place", "word"))
+    is_first = F.col("place") == 0
+    weight = F.when(is_first, 1.0).otherwise(OTHER_WORDS_WEIGHT / F.size("words"))
+    return listed.select(*products.columns, is_first.alias("is_first"), "word", weight.alias("weight"))

@@ -1,6 +1,7 @@
 """Daily unit forecasts per brand: the brand's recent level times the weekly rhythm of all brands.
 
-Both parts are estimated so that a single wholesale order, however large, barely moves them.
+All past days count, with weights that fade by age. The level follows a shift that lasts, but not a lone
+wholesale order.
 """
 
 from __future__ import annotations
@@ -8,20 +9,20 @@ from __future__ import annotations
 import calendar
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import sum_or_zero
-from tierhouse.operators.joins import lookup
 from tierhouse.reports import facts
 from tierhouse.session import materialize
 from tierhouse.sources.archive import Source, open_archive
 
-# Both periods are whole weeks, so that every weekday counts equally.
-RECENT_DAYS = 4 * 7
-HISTORY_DAYS = 52 * 7
-# No day counts for more than this quantile of its brand's days.
-BUSY_DAY_QUANTILE = 0.95
+# A day's weight halves after this many days: quickly for a brand's level, and slowly for its share of all sales.
+LEVEL_HALF_LIFE = 7
+SHARE_HALF_LIFE = 91
+# A day is a lone spike if it sold this many times more than any other within so many days of it.
+SPIKE_FACTOR = 3
+SPIKE_REACH = 14
 # Evidence weighs against this many units, which pulls thin sales towards their long-run share and an even week.
 PRIOR_UNITS = 20
 
@@ -39,33 +40,46 @@ def brand_sales_forecast(spark: SparkSession, source: Source, month: date = date
 
 def forecast_units(daily: DataFrame, start: date, days: int) -> DataFrame:
     """`forecast_units` for `days` from `start`, for each brand that `daily` knows before then."""
-    past = daily.where(F.col("data") < start)
-    history = past.where(F.col("data") >= start - timedelta(HISTORY_DAYS)).where("units > 0")
-    levels = past.select("id_marca").distinct().join(_levels(history, start), "id_marca", "left")
+    history = daily.where(F.col("data") < start)
+    factors = _weekday_factors(history)
+    levels = _levels(history, start, factors)
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
-    forecast = F.zeroifnull("level") * F.lit(_weekday_factors(history))[F.weekday("data")]
+    forecast = F.col("level") * F.lit(factors)[F.weekday("data")]
     return levels.withColumn("data", horizon).select("id_marca", "data", forecast.alias("forecast_units"))
 
 
-def _levels(history: DataFrame, start: date) -> DataFrame:
+def _levels(history: DataFrame, start: date, factors: list[float]) -> DataFrame:
     """Each brand's daily `level`: its long-run share of recent sales, corrected by its own recent sales."""
-    busy_days = history.groupBy("id_marca").agg(F.percentile_approx("units", BUSY_DAY_QUANTILE).alias("busy_day"))
-    units = F.least("units", "busy_day")
-    is_recent = F.col("data") >= start - timedelta(RECENT_DAYS)
+
+    def faded_units(half_life: int) -> Column:
+        return F.greatest(F.sum(F.col("units") * 0.5 ** (F.datediff(F.lit(start), "data") / half_life)), F.lit(0.0))
+
     brands = (
-        lookup(history, busy_days, ["id_marca"])
+        _without_lone_spikes(history)
         .groupBy("id_marca")
-        .agg(F.sum(units).alias("overall"), sum_or_zero(F.when(is_recent, units)).alias("recent"))
+        .agg(faded_units(SHARE_HALF_LIFE).alias("overall"), faded_units(LEVEL_HALF_LIFE).alias("recent"))
     )
-    recent_share = brands.agg(F.sum("recent") / F.sum("overall")).first()[0] or 0.0
+    recent_share = brands.agg(F.try_divide(F.sum("recent"), F.sum("overall"))).first()[0] or 0.0
     expected = F.col("overall") * recent_share
     correction = (F.col("recent") + PRIOR_UNITS) / (expected + PRIOR_UNITS)
-    return brands.select("id_marca", (expected * correction / RECENT_DAYS).alias("level"))
+
+    fade = 0.5 ** (1 / LEVEL_HALF_LIFE)
+    last_week = sum(fade**age * factors[(start - timedelta(age)).weekday()] for age in range(1, 8))
+    return brands.select("id_marca", (expected * correction * (1 - fade**7) / last_week).alias("level"))
+
+
+def _without_lone_spikes(history: DataFrame) -> DataFrame:
+    """Count a lone spike like the busiest day around it. A second such day nearby confirms both."""
+    by_day = Window.partitionBy("id_marca").orderBy(F.unix_date("data"))
+    sides = (by_day.rangeBetween(-SPIKE_REACH, -1), by_day.rangeBetween(1, SPIKE_REACH))
+    around = F.greatest(*(F.max("units").over(side) for side in sides))
+    is_spike = (around > 0) & (F.col("units") > SPIKE_FACTOR * around)
+    return history.withColumn("units", F.when(is_spike, around).otherwise(F.col("units")))
 
 
 def _weekday_factors(history: DataFrame) -> list[float]:
     """How each weekday's median, from Monday, compares with their average."""
     days = history.groupBy("data").agg(F.sum("units").alias("units"))
     medians = dict(days.groupBy(F.weekday("data")).agg(F.median("units")).collect())
-    units = [medians.get(weekday, 0) + PRIOR_UNITS for weekday in range(7)]
+    units = [max(medians.get(weekday, 0), 0) + PRIOR_UNITS for weekday in range(7)]
     return [7 * weekday_units / sum(units) for weekday_units in units]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import all_present
-from tierhouse.operators.joins import lookup, matching, not_matching
+from tierhouse.operators.joins import lookup, matching
 from tierhouse.operators.ordered import top_per_group
 from tierhouse.session import materialize
 
@@ -58,26 +58,24 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """With how many `neighbours` each item shares a basket. Those in its anchors are counted, not listed."""
-    anchors, wide = _anchors(members), _wide(members)
-    partners = _partners(members.where("size > 1"), anchors, F.col("item") != F.col("partner"))
-    elsewhere = partners.where("anchored = 0").groupBy("item").count()
-
-    in_second = lookup(
-        wide.selectExpr("basket AS second_anchor", "item"),
-        anchors.select(*ANCHORS).distinct(),
-        ["second_anchor"],
-        "inner",
-    )
-    only_in_second = (
-        not_matching(in_second, wide.selectExpr("basket AS first_anchor", "item"), ["first_anchor", "item"])
-        .groupBy(*ANCHORS)
-        .count()
-    )
-    in_anchors = lookup(anchors, only_in_second, ANCHORS).select(
-        "item", F.col("first_size") - 1 + F.zeroifnull("count")
-    )
-    return elsewhere.union(in_anchors).groupBy("item").agg(F.sum("count").alias("neighbours"))
+    """With how many `neighbours` each item shares a basket.
+
+    Items that are in the same wide baskets form a group, for which one of them stands. Wide baskets are expanded
+    into pairs of groups only, so their cost depends on how many ways they overlap and not on their size.
+    """
+    groups = _groups(_wide(members))
+    leaders = groups.where("item = group")
+    led = memberships(matching(_wide(members), leaders, ["item"]), "basket", "item")
+    meetings = materialize(_pairs(led).toDF("group", "partner_group"))
+    sizes = leaders.selectExpr("group AS partner_group", "group_size")
+    reach = lookup(meetings, sizes, ["partner_group"]).groupBy("group").agg((F.sum("group_size") - 1).alias("count"))
+    in_wide = lookup(groups, reach, ["group"]).select("item", "count")
+
+    pairs = _pairs(members.where(F.col("size").between(2, SLICE_ITEMS))).where("item != partner")
+    pairs = lookup(pairs, groups.select("item", "group"), ["item"])
+    pairs = lookup(pairs, groups.selectExpr("item AS partner", "group AS partner_group"), ["partner"])
+    elsewhere = lookup(pairs, meetings, meetings.columns, "left_anti").groupBy("item").count()
+    return elsewhere.union(in_wide).groupBy("item").agg(F.sum("count").alias("neighbours"))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -101,14 +99,28 @@ def _wide(members: DataFrame) -> DataFrame:
     return members.where(F.col("size") > SLICE_ITEMS)
 
 
+def _groups(members: DataFrame) -> DataFrame:
+    """Each `item` with its `group`, the least item that is in just the same baskets, and the `group_size`."""
+    # 128 bits stand for the set of baskets, which for a best seller is too long to gather.
+    digest = F.array([F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)])
+    items = members.groupBy("item").agg(digest.alias("baskets"))
+    groups = items.groupBy("baskets").agg(F.min("item").alias("group"), F.count("*").alias("group_size"))
+    return materialize(lookup(items, groups, ["baskets"]).drop("baskets"))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each `item` with every `partner` that shares a basket with it, itself included."""
+    return _slices_to_search(members, _wide(members)).select("item", F.explode("partners").alias("partner")).distinct()
+
+
 def _anchors(members: DataFrame) -> DataFrame:
-    """For each item of a wide basket: its anchors, the second possibly null, and the `first_size`."""
+    """For each item of a wide basket: its anchors, the second possibly null."""
     largest = top_per_group(_wide(members), ["item"], [F.desc("size"), F.asc("basket")], len(ANCHORS))
     anchors = [
         F.max(F.when(F.col("place") == place, F.col("basket"))).alias(name)
         for place, name in enumerate(ANCHORS, start=1)
     ]
-    return materialize(largest.groupBy("item").agg(*anchors, F.max("size").alias("first_size")))
+    return materialize(largest.groupBy("item").agg(*anchors))
 
 
 def _partners(members: DataFrame, anchors: DataFrame, wanted: Column, min_searched: int = 1) -> DataFrame:
@@ -116,8 +128,9 @@ def _partners(members: DataFrame, anchors: DataFrame, wanted: Column, min_search
 
     `searched` is the number of shared baskets that aren't the item's anchors, `anchored` of those that are.
     """
+    is_anchor = F.col("basket").isin(*map(F.col, ANCHORS)).eqNullSafe(True)
     found = (
-        _slices_to_search(members, anchors)
+        _slices_to_search(members, lookup(_wide(members), anchors, ["item"]).where(~is_anchor))
         .select("item", F.explode("partners").alias("partner"))
         .where(wanted)
         .groupBy("item", "partner")
@@ -132,8 +145,8 @@ def _partners(members: DataFrame, anchors: DataFrame, wanted: Column, min_search
     return found.select("item", "partner", "searched", "anchored")
 
 
-def _slices_to_search(members: DataFrame, anchors: DataFrame) -> DataFrame:
-    """For each `item`, its baskets other than its anchors, as short lists of `partners`."""
+def _slices_to_search(members: DataFrame, seeking: DataFrame) -> DataFrame:
+    """For each `item`, its narrow baskets and the wide ones it is `seeking` in, as short lists of `partners`."""
     narrow = members.where(F.col("size") <= SLICE_ITEMS).groupBy("basket").agg(F.collect_list("item").alias("partners"))
     in_narrow = narrow.select(F.explode("partners").alias("item"), "partners")
 
@@ -143,12 +156,8 @@ def _slices_to_search(members: DataFrame, anchors: DataFrame) -> DataFrame:
         .groupBy("basket", F.pmod(F.hash("item"), slice_count).alias("slice"))
         .agg(F.collect_list("item").alias("partners"))
     )
-    seekers = (
-        lookup(_wide(members), anchors, ["item"])
-        .where(~F.col("basket").isin(*map(F.col, ANCHORS)).eqNullSafe(True))
-        .repartition("basket", "item")
-        .select("basket", "item", F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice"))
-    )
+    every_slice = F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice")
+    seekers = seeking.repartition("basket", "item").select("basket", "item", every_slice)
     return in_narrow.union(lookup(seekers, slices, ["basket", "slice"], "inner").select("item", "partners"))
 
 

@@ -37,12 +37,6 @@ def latest_per_key(
     )
 
 
-def surplus_rows(frame: DataFrame, keys: Sequence[str]) -> int:
-    """How many rows `latest_per_key` drops. Only the key columns are read."""
-    copies = frame.groupBy(*map(named, keys)).agg(F.count("*").alias("_copies"))
-    return copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
-
-
 def distinct_rows(frame: DataFrame) -> DataFrame:
     """Collapse equal rows. Variants and maps, which Spark can't compare, count by their JSON text."""
     opaque = [field for field in frame.schema if not _is_comparable(field.dataType)]

@@ -2,7 +2,7 @@
 
 Parquet has no `MERGE`, so a change is a join and a write. All of them go through `rewrite_keys`, which
 rewrites only the partitions that hold an affected key. It uses semi and anti joins rather than one full
-outer join, because Spark can broadcast a small change into those and split their hot keys.
+outer join, because a small change can be broadcast into those, and Spark can split their hot keys.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import named
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, matching, not_matching
-from tierhouse.session import materialize
+from tierhouse.session import materialize, transient_steps
 from tierhouse.tables import Table
 
 INSERTED_ON = "aud_insert_dt"
@@ -23,6 +24,8 @@ UPDATED_ON = "aud_update_dt"
 AUDIT_DATES = {INSERTED_ON: "date", UPDATED_ON: "date"}
 
 CONFLICTS_SHOWN = 5
+# The stored keys that a change replaces are broadcast while they measure this much or less as JSON.
+MAX_BROADCAST_KEY_BYTES = 64 << 20
 
 
 class MergeConflict(ValueError):
@@ -54,24 +57,38 @@ def rewrite_keys(
     `revise` may return new keys too. Rows for a partition that holds no affected key are added beside
     its files, and a row whose date changes leaves its old partition. A caller that has already `located`
     the affected rows, with their partition column, spares the scan of the table's keys.
+
+    The other rows of a rewritten partition aren't shuffled, unless the replaced keys are too many to broadcast.
     """
     keys, partition_by = table.spec.keys, table.spec.partition_by
     if not keys:
         raise ValueError(f"table {table.spec.name} declares no keys")
-
-    def revised(stored: DataFrame) -> DataFrame:
-        kept = not_matching(stored, affected, keys, nulls_match=nulls_match)
-        return kept.unionByName(revise(matching(stored, affected, keys, nulls_match=nulls_match)))
-
     if not table.partitions():
         table.replace(revise(table.read_or_empty()))
-    elif partition_by is None:
-        table.replace(revised(table.read()))
-    else:
+        return
+
+    with transient_steps():
         if located is None:
-            located = matching(table.read(), affected, keys, nulls_match=nulls_match)
-        touched = {day for (day,) in located.select(partition_by).distinct().collect()}
-        table.replace_partitions(revised(table.read(touched)), touched)
+            located = _locate(table, affected, nulls_match=nulls_match)
+        key_bytes = F.sum(F.octet_length(F.to_json(F.struct(*map(named, keys)))))
+        touched = dict(located.groupBy(partition_by or F.lit(None).cast("date")).agg(key_bytes).collect())
+        is_small = sum(touched.values()) <= MAX_BROADCAST_KEY_BYTES
+        replaced = F.broadcast(located.select(*keys)) if is_small else located.select(*keys)
+
+        stored = table.read(touched)
+        kept = lookup(stored, replaced, keys, "left_anti", nulls_match=nulls_match)
+        revised = revise(lookup(stored, replaced, keys, "left_semi", nulls_match=nulls_match))
+        if is_small:
+            table.replace_partitions(revised, touched, kept)
+        else:
+            table.replace_partitions(revised.unionByName(kept), touched)
+
+
+def _locate(table: Table, affected: DataFrame, *columns: str, nulls_match: bool = True) -> DataFrame:
+    """Store the distinct keys, partitions and further `columns` of the stored rows whose key is in `affected`."""
+    stored, needed = table.read(), (*table.spec.keys, table.spec.partition_by, *columns)
+    narrow = stored.select([named(name) for name in stored.columns if name in needed])
+    return materialize(matching(narrow, affected, table.spec.keys, nulls_match=nulls_match).distinct())
 
 
 def upsert(table: Table, rows: DataFrame, run_date: date, *, whole_groups: bool = False) -> None:
@@ -84,27 +101,27 @@ def upsert(table: Table, rows: DataFrame, run_date: date, *, whole_groups: bool
     if not table.partitions():
         table.replace(stamped)
         return
-    needed = (*keys, INSERTED_ON, table.spec.partition_by)
-    stored = table.read().select([name for name in table.spec.columns if name in needed])
-    known = materialize(matching(stored.distinct() if whole_groups else stored, rows, keys, nulls_match=True))
-    rewrite_keys(table, known, lambda _: keeping_insert_dates(stamped, known, keys), located=known)
+    with transient_steps():
+        known = _locate(table, rows, INSERTED_ON)
+        rewrite_keys(table, known, lambda _: keeping_insert_dates(stamped, known, keys), located=known)
 
 
-def upsert_if_newer(
-    table: Table, rows: DataFrame, precedence: Sequence[Column | str], **summaries: Column
-) -> None:
-    """Let `rows` compete with the stored row of their key, so that a stale one never overwrites it.
+def newest_versions(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], **summaries: Column
+) -> DataFrame:
+    """`latest_per_key` for rows with audit dates, where a key's dates span those of all its rows.
 
-    The rows come with audit dates, and a key's stored ones span them all. `precedence` and `summaries`
-    are those of `latest_per_key`. As long as the summaries can be combined (min, max, sum), the table
-    doesn't depend on how its input was ordered or cut into batches.
+    As long as the summaries can be combined (min, max, sum), rows may be reduced in any order and any batches.
     """
-    summaries |= {INSERTED_ON: F.min(INSERTED_ON), UPDATED_ON: F.max(UPDATED_ON)}
+    audit_dates = {INSERTED_ON: F.min(INSERTED_ON), UPDATED_ON: F.max(UPDATED_ON)}
+    return latest_per_key(rows, keys, precedence, **summaries, **audit_dates)
 
-    def winners(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(rows), table.spec.keys, precedence, **summaries)
 
-    rewrite_keys(table, rows, winners)
+def upsert_if_newer(table: Table, rows: DataFrame, precedence: Sequence[Column | str]) -> None:
+    """Let `rows` compete with the stored row of their key, so that a stale one never overwrites it."""
+    with transient_steps():
+        rows = materialize(rows)
+        rewrite_keys(table, rows, lambda stored: newest_versions(stored.unionByName(rows), table.spec.keys, precedence))
 
 
 def conflicting_keys(

@@ -109,10 +109,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name, in first-seen column order, with null where a frame lacks a column.
 
     Where types conflict, numbers widen, anything joins a variant as a variant, and the rest become text.
+    Names that differ only in case are different columns; all but the lower-case one get underscores added.
     """
     frames = list(frames)
     if not frames:
         raise ValueError("there is no frame to stack")
+    spellings = dict.fromkeys(name for frame in frames for name in frame.columns)
+    names = free_names(sorted(spellings, key=lambda name: not name.islower()))
+    frames = [frame.toDF(*map(names.get, frame.columns)) for frame in frames]
     types_seen: dict[str, dict[str, T.DataType]] = {}
     for frame in frames:
         for field in frame.schema:

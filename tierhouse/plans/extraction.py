@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import NumericType, StructField, StructType, TimestampType, VariantType
 
 from tierhouse.functions.columns import ColumnTypes, named
-from tierhouse.functions.parsing import parse_iso_instant
+from tierhouse.functions.parsing import parse_formatted_instant
 from tierhouse.functions.variants import as_variant, value_as
 from tierhouse.operators.dedup import distinct_rows
-from tierhouse.operators.normalize import SOURCE_TABLE, coerce_datetimes, is_named_like_time, stack, tag_source
+from tierhouse.operators.normalize import SOURCE_TABLE, coerce_datetimes, stack, tag_source
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.sources.json_records import decode_records, record_schema, records_in
@@ -26,6 +27,19 @@ class ExtractionFailed(RuntimeError):
     """A page stayed unanswered, so the extract would be incomplete."""
 
 
+@dataclass(frozen=True)
+class TimeFields:
+    """Which fields hold times although not named so, which don't although they are, and their formats besides ISO."""
+
+    include: Sequence[str] = ()
+    exclude: Sequence[str] = ()
+    formats: Sequence[str] = ()
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        reader = partial(parse_formatted_instant, formats=self.formats)
+        return coerce_datetimes(records, self.include, self.exclude, reader)
+
+
 @dataclass(frozen=True)
 class Scan:
     """What one endpoint returned on one day.
@@ -41,11 +55,10 @@ class Scan:
     schema: StructType
     records: DataFrame
 
-    def normalized(self, field_types: ColumnTypes | None = None) -> DataFrame:
+    def normalized(self, field_types: ColumnTypes | None = None, times: TimeFields = TimeFields()) -> DataFrame:
         """The distinct records as tagged, typed columns, with times parsed and empty fields left out."""
         decoded = tag_source(self._decoded(self.schema, field_types or {}), self.endpoint)
-        distinct = distinct_rows(coerce_datetimes(decoded, parse=parse_iso_instant))
-        return _with_types(distinct, field_types or {})
+        return _with_types(distinct_rows(times.parse(decoded)), field_types or {})
 
     def verbatim(self, field_types: ColumnTypes) -> DataFrame:
         """Every record. Fields without a fixed type are variants, so any two days fit in one table."""
@@ -60,15 +73,21 @@ class Scan:
             )
         types = {field.name: field.dataType for field in schema}
         for name, kind in field_types.items():
-            if name not in types or types[name].simpleString() != kind:
-                types[name] = VariantType()
+            found = types.get(name, VariantType())
+            fits = isinstance(found, NumericType) if kind == "double" else found.simpleString() == kind
+            types[name] = found if fits else VariantType()
         wanted = StructType([StructField(name, kind) for name, kind in types.items()])
         return decode_records(self.records, wanted, reserved=(LOAD_DATE, SOURCE_TABLE))
 
 
 def _with_types(frame: DataFrame, field_types: ColumnTypes) -> DataFrame:
-    unsettled = [name for name, kind in frame.dtypes if kind == "variant" and name in field_types]
-    return frame.withColumns({name: value_as(named(name), field_types[name]) for name in unsettled})
+    """Give fields their fixed types. Only here are numbers rounded to doubles, once records have been compared."""
+    typed = {
+        name: value_as(named(name), field_types[name]) if kind == "variant" else named(name).cast(field_types[name])
+        for name, kind in frame.dtypes
+        if name in field_types and kind != "timestamp"
+    }
+    return frame.withColumns(typed)
 
 
 def with_stable_types(records: DataFrame, field_types: ColumnTypes) -> DataFrame:
@@ -76,7 +95,7 @@ def with_stable_types(records: DataFrame, field_types: ColumnTypes) -> DataFrame
     inferred = [
         field
         for field in records.schema
-        if field.name not in (*field_types, SOURCE_TABLE) and not is_named_like_time(field.name)
+        if field.name not in (*field_types, SOURCE_TABLE) and field.dataType != TimestampType()
     ]
     return records.withColumns({field.name: as_variant(named(field.name), field.dataType) for field in inferred})
 

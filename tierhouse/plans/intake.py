@@ -12,7 +12,7 @@ from tierhouse.operators.normalize import SOURCE_TABLE, extract_shapes, stack, t
 from tierhouse.plans.extraction import ExtractionFailed, Scan, find_scans, with_stable_types
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.actions import QualityGate, QualityGateFailed, quarantine_table, split_by_rules
-from tierhouse.quality.report import check_table, store_report
+from tierhouse.quality.report import ReportSettings, check_table, store_report
 from tierhouse.session import concurrently, materialize
 from tierhouse.sources import rest
 from tierhouse.sources.feeds import LOAD_DATE
@@ -60,7 +60,7 @@ def ingest_and_validate(
         endpoint = config.endpoints[scan.endpoint]
         table = warehouse.find("bronze", endpoint.target_table)
         try:
-            records = with_absent_as_null(scan.normalized(), endpoint.column_mapping.values())
+            records = with_absent_as_null(scan.normalized(times=endpoint.times), endpoint.column_mapping.values())
         except ExtractionFailed as failure:
             log.error("%s; table %s stays as it was", failure, endpoint.target_table)
             return None
@@ -72,12 +72,17 @@ def ingest_and_validate(
     checked = [config.endpoints[name] for name in stored if config.endpoints[name].rules]
     if checked:
         checks = [check_table(each.target_table, stored[each.name], each.rules) for each in checked]
-        QualityGate("log").enforce(store_report(warehouse, stack(checks), run_date))
+        QualityGate("log").enforce(store_report(warehouse, stack(checks), run_date, config.report))
     return stored
 
 
 def publish_checked(
-    warehouse: Warehouse, endpoint: Endpoint, records: DataFrame, run_date: date, gate: QualityGate
+    warehouse: Warehouse,
+    endpoint: Endpoint,
+    records: DataFrame,
+    run_date: date,
+    gate: QualityGate,
+    reporting: ReportSettings = ReportSettings(),
 ) -> bool:
     """Check `records` and store the report before writing the endpoint's table. Returns the verdict.
 
@@ -87,7 +92,7 @@ def publish_checked(
     rows, passed = _checkable(endpoint, records), True
     if endpoint.rules:
         report = check_table(endpoint.target_table, rows, endpoint.rules)
-        passed = gate.enforce(store_report(warehouse, report, run_date))
+        passed = gate.enforce(store_report(warehouse, report, run_date, reporting))
     if gate.action == "quarantine":
         rows, rejected = split_by_rules(rows, () if passed else endpoint.rules)
         quarantine_table(warehouse, endpoint.target_table).replace_day(rejected, run_date)
@@ -105,17 +110,16 @@ def run_intake(warehouse: Warehouse, config: ServiceConfig, run_date: date) -> N
     An endpoint that can't be extracted or doesn't pass the gate holds up no other; the failures are
     raised together at the end.
     """
-    routes = {name: endpoint.route for name, endpoint in config.endpoints.items()}
-    calls = rest.scan(warehouse.spark, config.service, routes, run_date)
+    calls = rest.scan(warehouse.spark, config.service, config.routes, run_date)
     _daily_table(warehouse, "service_calls").replace_day(calls, run_date)
     failures = []
     for scan in find_scans(calls, config.service.attempts):
         endpoint = config.endpoints[scan.endpoint]
         try:
-            records = endpoint.filtered(scan.normalized(endpoint.field_types))
+            records = endpoint.filtered(scan.normalized(endpoint.field_types, endpoint.times))
             if endpoint.append or config.gate.action == "quarantine":
                 records = with_stable_types(records, endpoint.field_types)
-            publish_checked(warehouse, endpoint, materialize(records), run_date, config.gate)
+            publish_checked(warehouse, endpoint, materialize(records), run_date, config.gate, config.report)
         except (ExtractionFailed, QualityGateFailed) as failure:
             failures.append(failure)
     if failures:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from tierhouse.functions.columns import ColumnTypes
 from tierhouse.operators.filters import apply_filters
 from tierhouse.operators.normalize import map_columns
+from tierhouse.plans.extraction import TimeFields
 from tierhouse.quality.actions import QualityGate
+from tierhouse.quality.report import ReportSettings
 from tierhouse.quality.rules import Rule
 from tierhouse.sources.rest import RestService, Route
 
@@ -31,6 +33,7 @@ class Endpoint:
         filters: which records a filtered load keeps; see `apply_filters`.
         rules: the quality rules, on canonical columns.
         append: keep each day's records in a partition of their own, rather than replace the table.
+        times: corrections to which fields are read as times, and how.
     """
 
     name: str
@@ -41,6 +44,7 @@ class Endpoint:
     filters: Mapping[str, object] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     append: bool = False
+    times: TimeFields = TimeFields()
 
     def canonical(self, records: DataFrame) -> DataFrame:
         return map_columns(records, self.column_mapping)
@@ -54,6 +58,11 @@ class ServiceConfig:
     service: RestService
     endpoints: Mapping[str, Endpoint]
     gate: QualityGate = field(default_factory=QualityGate)
+    report: ReportSettings = field(default_factory=ReportSettings)
+
+    @property
+    def routes(self) -> dict[str, Route]:
+        return {name: endpoint.route for name, endpoint in self.endpoints.items()}
 
     @classmethod
     def default(cls) -> ServiceConfig:
@@ -66,8 +75,10 @@ class ServiceConfig:
         token_variable = settings["service"].pop("token_variable", None)
         service = RestService(**settings["service"], token=token_variable and os.environ.get(token_variable))
         endpoints = {name: _endpoint(name, **values) for name, values in settings["endpoints"].items()}
-        return cls(service, endpoints, QualityGate(**settings.get("on_failure", {})))
+        gate = QualityGate(**settings.get("on_failure", {}))
+        return cls(service, endpoints, gate, ReportSettings(**settings.get("report", {})))
 
 
-def _endpoint(name: str, route: dict, rules: tuple[dict, ...] = (), **settings) -> Endpoint:
-    return Endpoint(name, Route(**route), rules=tuple(Rule(**rule) for rule in rules), **settings)
+def _endpoint(name: str, route: dict, rules: tuple[dict, ...] = (), times: dict | None = None, **settings) -> Endpoint:
+    checks = tuple(Rule(**rule) for rule in rules)
+    return Endpoint(name, Route(**route), rules=checks, times=TimeFields(**times or {}), **settings)

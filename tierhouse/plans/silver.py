@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.dedup import latest_per_key, surplus_rows
-from tierhouse.operators.joins import matching
-from tierhouse.operators.merge import INSERTED_ON, UPDATED_ON, rewrite_keys, upsert, with_audit_dates
+from tierhouse.operators.dedup import latest_per_key
+from tierhouse.operators.joins import matching, not_matching
+from tierhouse.operators.merge import INSERTED_ON, UPDATED_ON, newest_versions, rewrite_keys, upsert, with_audit_dates
 from tierhouse.plans.model import SNAPSHOT_DATE, Entity
 from tierhouse.quality.actions import quarantine_table, split_by_rules
 from tierhouse.quality.report import check_table, store_report
 from tierhouse.quality.rules import Rule
-from tierhouse.sources.feeds import FEEDS
+from tierhouse.session import materialize, transient_steps
+from tierhouse.sources.feeds import FEEDS, LOAD_DATE
 from tierhouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,19 +29,26 @@ def merge_day(warehouse: Warehouse, entity: Entity, run_date: date, rules: Seque
 
     With `rules`, the day's quality report is stored and rows that break a rule go to quarantine instead.
     Days must be merged oldest first, since an older one would overwrite newer values. After correcting
-    an older snapshot, use `restate`.
+    an older snapshot, use `restate`. The repeated keys that a full refresh has left are reduced first.
     """
-    table = warehouse.table(entity.silver)
-    if run_date < merged_up_to(table):
-        raise ValueError(f"{entity.silver.name} already holds {merged_up_to(table)}, which is after {run_date}")
+    table, keys = warehouse.table(entity.silver), entity.silver.keys
+    if run_date < (last_day := merged_up_to(table)):
+        raise ValueError(f"{table.spec.name} already holds {last_day}, which is after {run_date}; restate it instead")
+    if table.marks().get("holds_repeats"):
+        # Without the run's own marks, which would tell a resumed run that the day is merged.
+        reduced = replace(table, pending_marks={"holds_repeats": False})
+        reduced.replace(newest_versions(table.read(), keys, _tie_breakers(entity)))
     delivered = warehouse.table(entity.bronze).read({run_date}).select(*entity.columns)
-    if rules:
-        store_report(warehouse, check_table(entity.feed, delivered, rules), run_date)
-        delivered, rejected = split_by_rules(delivered, rules)
-        quarantine_table(warehouse, entity.feed).replace_day(rejected, run_date)
-    winners = latest_per_key(delivered, entity.silver.keys, _tie_breakers(entity))
-    upsert(table.marking(merged_up_to=str(run_date)), winners, run_date)
-    repeats = surplus_rows(delivered, entity.silver.keys)
+    with transient_steps():
+        if rules:
+            store_report(warehouse, check_table(entity.feed, delivered, rules), run_date)
+            delivered, rejected = split_by_rules(delivered, rules)
+            quarantine_table(warehouse, entity.feed).replace_day(rejected, run_date)
+        else:
+            _lift_quarantine(warehouse, entity, run_date)
+        winners = materialize(latest_per_key(delivered, keys, _tie_breakers(entity), repeats=F.count("*") - 1))
+        upsert(table.marking(merged_up_to=str(run_date)), winners.drop("repeats"), run_date)
+        repeats = winners.select(F.sum("repeats")).first()[0] or 0
     log.info("merged %s into %s, dropping %d repeated rows", run_date, entity.silver.name, repeats)
     return repeats
 
@@ -67,11 +76,11 @@ def current_state(entity: Entity, snapshots: DataFrame) -> DataFrame:
 
 
 def restate(warehouse: Warehouse, entity: Entity) -> None:
-    """Rebuild the table, with its true audit dates, from the whole bronze history. No rules are applied."""
+    """Rebuild the table, with its true audit dates, from all bronze rows that aren't in quarantine."""
     history = warehouse.table(entity.bronze)
     last_day = max(history.partitions(), default=date.min)
     table = warehouse.table(entity.silver).marking(merged_up_to=str(last_day), holds_repeats=False)
-    table.replace(current_state(entity, history.read()))
+    table.replace(current_state(entity, _outside_quarantine(warehouse, entity, history.read())))
 
 
 def withdraw_delivery(warehouse: Warehouse, entity: Entity, day: date) -> None:
@@ -86,10 +95,27 @@ def withdraw_delivery(warehouse: Warehouse, entity: Entity, day: date) -> None:
         return
     withdrawn = history.read({day})
     remaining = matching(history.read(days - {day}), withdrawn, entity.silver.keys, nulls_match=True)
-    rewrite_keys(warehouse.table(entity.silver), withdrawn, lambda _: current_state(entity, remaining))
+    restored = current_state(entity, _outside_quarantine(warehouse, entity, remaining))
+    rewrite_keys(warehouse.table(entity.silver), withdrawn, lambda _: restored)
+    _lift_quarantine(warehouse, entity, day)
     history.delete_day(day)
 
 
+def _outside_quarantine(warehouse: Warehouse, entity: Entity, snapshots: DataFrame) -> DataFrame:
+    """The bronze rows that passed whatever rules their day was merged with."""
+    quarantine = quarantine_table(warehouse, entity.feed)
+    if not quarantine.exists():
+        return snapshots
+    rejected = quarantine.read().withColumnRenamed(LOAD_DATE, SNAPSHOT_DATE)
+    return not_matching(snapshots, rejected, [SNAPSHOT_DATE, *entity.columns], nulls_match=True)
+
+
+def _lift_quarantine(warehouse: Warehouse, entity: Entity, day: date) -> None:
+    quarantine = quarantine_table(warehouse, entity.feed)
+    if day in quarantine.partitions():
+        quarantine.delete_day(day)
+
+
 def _tie_breakers(entity: Entity) -> list[Column]:
     """Ids outside the key, which are stored as text but rank as the numbers they were delivered as."""
     return [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,14 @@ QUALITY_REPORT = TableSpec(
 )
 
 
+@dataclass(frozen=True)
+class ReportSettings:
+    """Whether reports are stored, and in which bronze table. Checks run and count either way."""
+
+    enabled: bool = True
+    output_table: str = QUALITY_REPORT.name
+
+
 def status_of(failed_rows: Column) -> Column:
     return F.when(failed_rows > 0, "FAIL").otherwise("PASS")
 
@@ -55,13 +64,17 @@ def check_table(table: str, frame: DataFrame, rules: Sequence[Rule], within: Seq
     )
 
 
-def store_report(warehouse: Warehouse, report: DataFrame, run_date: date) -> DataFrame:
+def store_report(
+    warehouse: Warehouse, report: DataFrame, run_date: date, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Store a report in the run date's partition and return it, evaluated.
 
     It replaces that day's earlier report on the same tables; the day's rows on other tables stay.
     """
     report = rows = materialize(report)
-    table = warehouse.table(QUALITY_REPORT)
+    if not settings.enabled:
+        return report
+    table = warehouse.table(replace(QUALITY_REPORT, name=settings.output_table))
     if run_date in table.partitions():
         rows = report.unionByName(not_matching(table.read({run_date}).drop(LOAD_DATE), report, ["table"]))
     table.replace_day(rows, run_date)

@@ -54,6 +54,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         # A JSON object may repeat a key; the last value counts.
         "spark.sql.variant.allowDuplicateKeys": "true",
+        # Storing variants under an inferred schema would rewrite integers as decimals wherever a fraction is near.
+        "spark.sql.variant.inferShreddingSchema": "false",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

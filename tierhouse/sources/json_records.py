@@ -73,8 +73,8 @@ def with_type_drift(fields: DataFrame, source: str, day: str) -> DataFrame:
 def record_schema(found: str) -> T.StructType:
     """Column types for the text that `schema_of_variant_agg` gives for some records.
 
-    Fields that are always null are left out, fractions become doubles, and a field whose kind varies
-    stays a variant.
+    Fields that are always null are left out, and a field whose kind varies stays a variant. Fractions are
+    exact decimals, unless one of them has an exponent or they need over 38 digits.
     """
     # Quoted field names are matched first, so that only type names are replaced.
     as_struct = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", found)
@@ -89,8 +89,6 @@ def _storable(kind: T.DataType) -> T.DataType:
         return T.StructType(fields) if fields else T.VariantType()
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(_storable(kind.elementType))
-    if isinstance(kind, T.DecimalType):
-        return T.DoubleType()
     return T.VariantType() if isinstance(kind, T.NullType) else kind
 
 

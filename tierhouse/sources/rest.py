@@ -13,7 +13,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from http.client import HTTPException
 from urllib.parse import urlencode
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tierhouse.functions.columns import schema_of
 from tierhouse.session import materialize
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE
-from tierhouse.sources.pages import FIRST_ERROR_STATUS, MAX_ATTEMPTS
+from tierhouse.sources.pages import FIRST_ERROR_STATUS, MAX_ATTEMPTS, PAGE
 
 # Executors get this module with the task, so the package needn't be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,7 +47,10 @@ def send_over_http(request: urllib.request.Request, timeout_seconds: float) -> t
 
 @dataclass(frozen=True)
 class Route:
-    """How to call one endpoint. One that isn't `paged` is called once, with only its `params`."""
+    """How to call one endpoint. One that isn't `paged` is called once, with only its `params`.
+
+    On a paged route, `limit` among the `params` is its own page size, and `offset` the record it starts from.
+    """
 
     path: str
     method: str = "GET"
@@ -62,7 +65,7 @@ class RestService:
     Attributes:
         base_url: what each route's path is appended to.
         token: a bearer token. It reaches no table, log or query plan.
-        page_size: the `limit` of each request, which the service must honour.
+        page_size: the `limit` of each request, unless its route has one. The service may send fewer records.
         lanes: how many tasks call one endpoint at the same time.
         timeout_seconds: how long to wait for an answer.
         attempts: how often to try a page.
@@ -83,9 +86,10 @@ class RestService:
 def scan(spark: SparkSession, service: RestService, routes: Mapping[str, Route], run_date: date) -> DataFrame:
     """Fetch all pages of the named routes and return one row per call made.
 
-    The number of pages is unknown, so lane `i` of `n` takes pages `i, i + n, ...` until one is empty or
-    fails every attempt. The log is stored before it is returned, so no later action calls the service
-    again. A lost task repeats its lane's requests, which is why routes should be free of side effects.
+    The number of pages is unknown, so lane `i` of `n` takes pages `i, i + n, ...` until an answer is empty or
+    fails every attempt. If a page comes short, the lane asks for the rest of it. The log is stored before it is
+    returned, so no later action calls the service again. A lost task repeats its lane's requests, which is why
+    routes should be free of side effects.
     """
     lanes = [
         (name, route, lane)
@@ -94,36 +98,69 @@ def scan(spark: SparkSession, service: RestService, routes: Mapping[str, Route],
     ]
     if not lanes:
         raise ValueError("there is no endpoint to scan")
-    schema = schema_of({name: kind for name, kind in FEEDS["api_responses"].items() if name != "request_id"})
+
+    def walk(task: dict) -> Iterator[list[dict]]:
+        for calls in walk_lane(service, *lanes[task["id"]]):
+            yield [{**call, LOAD_DATE: run_date} for call in calls]
+
+    return materialize(_call_log(spark.range(len(lanes), numPartitions=len(lanes)), walk))
+
+
+def replay(recorded: DataFrame, service: RestService, routes: Mapping[str, Route]) -> DataFrame:
+    """The calls that the scan makes for the pages of a call log, when each attempt gets its recorded answer.
+
+    This shows what a retry policy would have achieved, without a connection or a pause. An attempt that the log
+    lacks stays unanswered, and of two with the same number the one with the least `request_id` counts.
+    """
+    answers = (
+        recorded.where(F.col("attempt").between(1, service.attempts))
+        .groupBy(*PAGE, "attempt")
+        .agg(F.min_by(F.struct("attempt", "http_status", "body"), "request_id").alias("answer"))
+    )
+
+    def fetch_again(page: dict) -> Iterator[list[dict]]:
+        given = {answer["attempt"]: (answer["http_status"], answer["body"]) for answer in page.pop("answers")}
+        attempts, route = itertools.count(1), routes.get(page["endpoint"], Route(""))
+        offline = replace(service, backoff_seconds=(0, 0), transport=lambda *_: given.get(next(attempts), (None, None)))
+        calls, _ = _fetch_page(offline, _request(service, route, page["page_offset"], service.page_size))
+        yield [{**call, **page} for call in calls]
+
+    return _call_log(answers.groupBy(*PAGE).agg(F.collect_list("answer").alias("answers")), fetch_again)
+
+
+def _call_log(tasks: DataFrame, make_calls: Callable[[dict], Iterator[list[dict]]]) -> DataFrame:
+    schema = schema_of({**FEEDS["api_responses"], LOAD_DATE: "date"})
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index in batch["id"].to_pylist():
-                for calls in walk_lane(service, *lanes[index]):
+            for task in batch.to_pylist():
+                for calls in make_calls(task):
                     yield pa.RecordBatch.from_pylist(calls, arrow_schema)
 
-    calls = spark.range(len(lanes), numPartitions=len(lanes)).mapInArrow(fetch, schema)
-    request_id = F.xxhash64("endpoint", LOAD_DATE, "page_offset", "attempt").alias("request_id")
-    return materialize(calls.withColumn(LOAD_DATE, F.lit(run_date)).select(request_id, "*"))
+    return tasks.mapInArrow(fetch, schema).withColumn("request_id", F.xxhash64(*PAGE, "attempt"))
 
 
 def walk_lane(service: RestService, endpoint: str, route: Route, lane: int) -> Iterator[list[dict]]:
-    """The calls made for each page of a lane."""
+    """The calls made for each request of a lane."""
+    page_size, first_offset = int(route.params.get("limit", service.page_size)), int(route.params.get("offset", 0))
+    if page_size < 1:
+        raise ValueError(f"endpoint {endpoint} needs a limit of at least 1")
     previous_body = None
     for page in itertools.count(lane, service.lanes):
-        offset = page * service.page_size
-        calls, has_records = _fetch_page(service, _request(service, route, offset))
-        if has_records and calls[-1]["body"] == previous_body:
-            raise ValueError(f"endpoint {endpoint} ignores the offset; configure it as not paged")
-        yield [{**call, "endpoint": endpoint, "page_offset": offset} for call in calls]
-        if not (has_records and route.paged):
-            return
-        previous_body = calls[-1]["body"]
-
-
-def _request(service: RestService, route: Route, offset: int) -> urllib.request.Request:
-    paging = {"limit": service.page_size, "offset": offset} if route.paged else {}
+        offset, end = first_offset + page * page_size, first_offset + (page + 1) * page_size
+        while offset < end:
+            calls, records = _fetch_page(service, _request(service, route, offset, end - offset))
+            if records and calls[-1]["body"] == previous_body:
+                raise ValueError(f"endpoint {endpoint} ignores the offset; configure it as not paged")
+            yield [{**call, "endpoint": endpoint, "page_offset": offset} for call in calls]
+            if not (records and route.paged):
+                return
+            previous_body, offset = calls[-1]["body"], offset + records
+
+
+def _request(service: RestService, route: Route, offset: int, limit: int) -> urllib.request.Request:
+    paging = {"limit": limit, "offset": offset} if route.paged else {}
     query = urlencode({**route.params, **paging}, doseq=True)
     url = service.base_url + route.path + (f"?{query}" if query else "")
     request = urllib.request.Request(url, headers={"Content-Type": "application/json"}, method=route.method)
@@ -133,8 +170,8 @@ def _request(service: RestService, route: Route, offset: int) -> urllib.request.
     return request
 
 
-def _fetch_page(service: RestService, request: urllib.request.Request) -> tuple[list[dict], bool]:
-    """The attempts at one page, and whether the last brought any records."""
+def _fetch_page(service: RestService, request: urllib.request.Request) -> tuple[list[dict], int]:
+    """The attempts at one page, and how many records the last brought."""
     calls = []
     pause, longest_pause = service.backoff_seconds
     for attempt in range(1, service.attempts + 1):
@@ -144,8 +181,9 @@ def _fetch_page(service: RestService, request: urllib.request.Request) -> tuple[
         calls.append({"attempt": attempt, **_call(service, request)})
         document = _document(calls[-1])
         if document is not None:
-            return calls, bool(document.get("data", document) if isinstance(document, dict) else document)
-    return calls, False
+            payload = document.get("data", document) if isinstance(document, dict) else document
+            return calls, len(payload) if isinstance(payload, list) else int(bool(payload))
+    return calls, 0
 
 
 def _call(service: RestService, request: urllib.request.Request) -> dict:

@@ -2,7 +2,9 @@
 
 These streams may never drop a row for lateness, so their memory has to cover every key ever seen. It is
 kept in Parquet tables rather than in Spark's state store: a batch is reduced per key before it is
-shuffled, and then meets only the stored rows of its own keys.
+shuffled, and then meets only the stored rows of its own keys. A batch appends its own rows to such a
+table and rewrites none. Where a key then has several versions, readers take the newest, and compacting
+the table is a separate step.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import cents
-from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import matching, not_matching
-from tierhouse.operators.merge import AUDIT_DATES, INSERTED_ON, UPDATED_ON, upsert_if_newer, with_audit_dates
+from tierhouse.operators.merge import AUDIT_DATES, INSERTED_ON, UPDATED_ON, newest_versions, with_audit_dates
 from tierhouse.operators.normalize import coerce_datetimes, stack
 from tierhouse.plans.bronze import business_columns
 from tierhouse.plans.model import LINES
 from tierhouse.plans.store_files import StoreFiles
 from tierhouse.quality.report import status_of
 from tierhouse.quality.rules import Rule, count_failures, value_counts
+from tierhouse.session import materialize
 from tierhouse.sources.archive import load_dates
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE
 from tierhouse.streaming.batches import MicroBatch
@@ -46,8 +48,12 @@ DAILY_TOTALS = TableSpec(
     keys=("data", "sgl_uf_entrega"),
 )
 
+RECORD_DIGEST = "aud_digest"
+
 DISTINCT_ORDER_RECORDS = TableSpec(
-    "bronze", "distinct_order_records", FEEDS["api_orders"] | {"order_date": "timestamp", "update_time": "timestamp"}
+    "bronze",
+    "distinct_order_records",
+    FEEDS["api_orders"] | {"order_date": "timestamp", "update_time": "timestamp", RECORD_DIGEST: "binary"},
 )
 
 LIVE_QUALITY = TableSpec(
@@ -74,13 +80,34 @@ def ingest_store_lines(files: StoreFiles, batch: MicroBatch) -> None:
 
 
 def upsert_lines(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Keep each order line's latest delivery, and count its `deliveries`."""
+    """Add the batch's latest version of each order line, with the number of `deliveries` that it stands for."""
     stamped = with_audit_dates(batch.rows, F.col(LOAD_DATE))
     lines = stamped.select(*business_columns(LINES), *AUDIT_DATES, F.lit(1).alias("deliveries"))
-    batch.apply_once(
-        warehouse.table(LIVE_LINES),
-        lambda table: upsert_if_newer(table, lines, [UPDATED_ON], deliveries=F.sum("deliveries")),
-    )
+    batch.apply_once(warehouse.table(LIVE_LINES), lambda table: table.append(_newest_lines(lines)))
+
+
+def current_lines(warehouse: Warehouse) -> DataFrame:
+    """One row for each order line that `upsert_lines` has seen, compacted or not."""
+    return _newest_lines(warehouse.table(LIVE_LINES).read_or_empty())
+
+
+def compact_lines(warehouse: Warehouse) -> None:
+    """Store only the current lines. The stream must not be running."""
+    warehouse.table(LIVE_LINES).replace(current_lines(warehouse))
+
+
+def compact_orders(warehouse: Warehouse) -> None:
+    """Store only the current versions of the orders behind the daily totals. The stream must not be running."""
+    orders = warehouse.table(LIVE_ORDERS)
+    orders.replace(_newest_orders(orders.read_or_empty()))
+
+
+def _newest_lines(lines: DataFrame) -> DataFrame:
+    return newest_versions(lines, LIVE_LINES.keys, [UPDATED_ON], deliveries=F.sum("deliveries"))
+
+
+def _newest_orders(orders: DataFrame) -> DataFrame:
+    return newest_versions(orders, LIVE_ORDERS.keys, [UPDATED_ON])
 
 
 def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
@@ -95,23 +122,28 @@ def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
         return rows.select(*DAILY_TOTALS.keys, F.lit(sign), sign * F.zeroifnull(cents(F.col("vlr_total"))))
 
     def adjust(totals: Table) -> None:
-        before = matching(orders.read_or_empty(), arrived, ["id"])
-        after = latest_per_key(before.unionByName(arrived), ["id"], [UPDATED_ON])
+        before = materialize(_newest_orders(matching(orders.read_or_empty(), arrived, ["id"])))
+        after = _newest_orders(before.unionByName(arrived))
         entries = totals.read_or_empty().union(contributions(before, -1)).union(contributions(after, 1))
         sums = [F.sum(name).alias(name) for name in ("orders", "total_cents")]
         totals.replace(entries.groupBy(*DAILY_TOTALS.keys).agg(*sums).where("orders > 0"))
 
     batch.apply_once(warehouse.table(DAILY_TOTALS), adjust)
-    batch.apply_once(orders, lambda table: upsert_if_newer(table, arrived, [UPDATED_ON]))
+    batch.apply_once(orders, lambda table: table.append(_newest_orders(arrived)))
 
 
 def append_new_records(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Append the service orders that, once their times are parsed, the table doesn't hold yet."""
+    """Append the service orders that, once their times are parsed, the table doesn't hold yet.
+
+    Records are told apart by their SHA-256, so that is the only stored column which a batch reads.
+    """
+    content = F.to_json(F.struct(*FEEDS["api_orders"]), {"timeZone": "UTC", "ignoreNullFields": "true"})
     records = coerce_datetimes(batch.rows.drop(LOAD_DATE)).distinct()
 
     def append(table: Table) -> None:
-        known = matching(table.read_or_empty(), records, records.columns, nulls_match=True)
-        table.append(not_matching(records, known, records.columns, nulls_match=True))
+        digested = materialize(records.withColumn(RECORD_DIGEST, F.unhex(F.sha2(content, 256))))
+        known = matching(table.read_or_empty(), digested, [RECORD_DIGEST])
+        table.append(not_matching(digested, known, [RECORD_DIGEST]))
 
     batch.apply_once(warehouse.table(DISTINCT_ORDER_RECORDS), append)
 

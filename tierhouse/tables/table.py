@@ -99,10 +99,15 @@ class Table:
         """Add `rows` by column name. A table without declared columns gains those it lacks."""
         self.replace_partitions(rows, ())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> None:
-        """Clear `partitions` and add `rows` in one step. The rows may belong to other partitions too."""
-        rows = self._fitted(rows, beside_stored=True)
-        self._publish(rows.schema, self._write(self._gathered(rows)), replacing=partitions)
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions, kept: DataFrame | None = None) -> None:
+        """Clear `partitions` and add `rows` in one step. The rows may belong to other partitions too.
+
+        Stored rows that are `kept` already lie by partition, so the tasks that scan them write them back.
+        """
+        rows = self._gathered(self._fitted(rows, beside_stored=True))
+        if kept is not None:
+            rows = rows.union(fit_by_name(kept, rows.schema))
+        self._publish(rows.schema, self._write(rows), replacing=partitions)
 
     def replace_day(self, rows: DataFrame, day: date, *, keep_other_days: bool = True) -> None:
         """Make `rows` the partition of `day`, without a shuffle. No rows leave the day empty."""
