@@ -57,8 +57,9 @@ def parse_iso_instant(text: Column) -> Column:
 
 def parse_formatted_instant(text: Column, formats: Sequence[str]) -> Column:
     """An ISO instant or, failing that, a UTC time in the first of Spark's datetime patterns that fits."""
-    zoned = F.concat(text, F.lit(" Z"))
-    return F.coalesce(parse_iso_instant(text), *(F.try_to_timestamp(zoned, F.lit(f"{form} X")) for form in formats))
+    attempts = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{form} X")) for form in formats]
+    calendar = [F.lit(end).cast("timestamp_ltz") for end in ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z")]
+    return F.coalesce(parse_iso_instant(text), *(F.when(time.between(*calendar), time) for time in attempts))
 
 
 def _is_calendar_text(text: Column, written: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
+from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.variants import elements_of, fields_of, value_as, with_short_numbers
 from tierhouse.operators.normalize import SOURCE_TABLE, stack_as
 from tierhouse.plans import intake
-from tierhouse.plans.extraction import ExtractionFailed, Scan, by_day, extract, find_scans
+from tierhouse.plans.extraction import ExtractionFailed, by_day, extract, find_scans
 from tierhouse.plans.run_log import record_run
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.rules import BROKEN_RULES, flag_rows
@@ -57,6 +59,16 @@ INTAKE_COLUMNS = {
     "failed_checks": "bigint",
 }
 
+CONFIGURED_COLUMNS = {
+    SOURCE_TABLE: "string",
+    LOAD_DATE: "date",
+    "id": "bigint",
+    "created_at": "timestamp",
+    "birth_date": "timestamp",
+    "order_date": "timestamp",
+    "Delivery_Time": "string",
+}
+
 EXTRACTS = TableSpec("bronze", "daily_extracts", EXTRACT_COLUMNS, partition_by=LOAD_DATE)
 INTAKE_RUNS = TableSpec("bronze", "intake_runs", INTAKE_COLUMNS, partition_by=LOAD_DATE)
 EXTRACT_RUNS = TableSpec(
@@ -185,14 +197,16 @@ def api_extract_and_load(spark: SparkSession, source: Source) -> DataFrame:
 def api_route_to_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Append each endpoint's records to its own table, under canonical names; a failed load adds nothing."""
     warehouse, endpoints = Warehouse.temporary(spark), ServiceConfig.default().endpoints
+    scans = find_scans(_calls(spark, source).where(F.col("endpoint").isin(*endpoints)))
 
-    def load(scan: Scan) -> None:
-        try:
-            intake.append_scan(warehouse, endpoints[scan.endpoint], scan)
-        except ExtractionFailed as failure:
-            log.error("%s; nothing is appended", failure)
+    def load(endpoint: Endpoint) -> None:
+        for scan in (scan for scan in scans if scan.endpoint == endpoint.name):
+            try:
+                intake.append_scan(warehouse, endpoint, scan)
+            except ExtractionFailed as failure:
+                log.error("%s; nothing is appended", failure)
 
-    concurrently(spark, load, find_scans(_calls(spark, source).where(F.col("endpoint").isin(*endpoints))))
+    concurrently(spark, load, endpoints.values())
     tables = [warehouse.find("bronze", endpoint.target_table) for endpoint in endpoints.values()]
     stored = [
         table.read().withColumn("target_table", F.lit(table.spec.name)) for table in tables if table.exists()
@@ -222,6 +236,24 @@ def api_ingest_validated(spark: SparkSession, source: Source) -> DataFrame:
     return runs.read().withColumn("outcome", outcome)
 
 
+def api_configured_intake(spark: SparkSession, source: Source, settings_file: str | None = None) -> DataFrame:
+    """Run the intake on a team's own settings, and return the times of the records that it stored.
+
+    The default settings, `own_intake.toml`, also read `created_at` as a time, leave `Delivery_Time` as text, accept
+    dates written day first and report to `intake_quality`. A load with an unanswered page adds nothing.
+    """
+    settings = Path(settings_file) if settings_file else resources.files(__package__) / "own_intake.toml"
+    warehouse, config = Warehouse.temporary(spark), ServiceConfig.from_toml(settings.read_text())
+    try:
+        intake.take_in_calls(warehouse, config, _calls(spark, source))
+    except* ExtractionFailed as failures:
+        for failure in failures.exceptions:
+            log.error("%s; nothing is appended", failure)
+    tables = [warehouse.find("bronze", endpoint.target_table) for endpoint in config.endpoints.values()]
+    stored = stack_as(spark, CONFIGURED_COLUMNS, [table.read() for table in tables if table.exists()])
+    return stored.withColumnsRenamed({SOURCE_TABLE: "endpoint", "Delivery_Time": "delivery_text"})
+
+
 def _intake_summary(spark: SparkSession, endpoint: Endpoint, day: date, stored: DataFrame | None) -> DataFrame:
     labels = [F.lit(endpoint.name).alias("endpoint"), F.lit(day).alias(LOAD_DATE)]
     if stored is None:

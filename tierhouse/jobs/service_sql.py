@@ -1,5 +1,7 @@
 """The results of `service` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from tierhouse.sql_parts import instant, number
 
 _JSON_TYPES = {
@@ -17,14 +19,26 @@ def _field(path: str, column_type: str) -> str:
 
 _IS_INTEGER = "json_type(value) IN ('BIGINT', 'UBIGINT')"
 
-# A record in the form that decides equality: its sorted, non-null fields, with times parsed.
-_COMPARABLE_VALUE = f"""
-    CASE WHEN regexp_matches(lower(field), 'date|time') THEN ({instant("(value ->> '$')")})::VARCHAR
-         WHEN json_type(value) = 'OBJECT'
-             THEN list_sort([key || ':' || (value -> key) FOR key IN json_keys(value)])::VARCHAR
-         WHEN json_type(value) = 'DOUBLE' THEN regexp_replace(value::VARCHAR, '[.]0$', '')
-         WHEN json_type(value) <> 'NULL' THEN value::VARCHAR END
-"""
+_NAMED_LIKE_TIME = "regexp_matches(lower(field), 'date|time')"
+
+
+def _distinct_records(is_time: str = _NAMED_LIKE_TIME, parse: Callable[[str], str] = instant) -> str:
+    """Records are equal if their sorted, non-null fields are, once times are parsed."""
+    comparable_value = f"""
+        CASE WHEN {is_time} THEN ({parse("(value ->> '$')")})::VARCHAR
+             WHEN json_type(value) = 'OBJECT'
+                 THEN list_sort([key || ':' || (value -> key) FOR key IN json_keys(value)])::VARCHAR
+             WHEN json_type(value) = 'DOUBLE' THEN regexp_replace(value::VARCHAR, '[.]0$', '')
+             WHEN json_type(value) <> 'NULL' THEN value::VARCHAR END
+    """
+    return f"""(
+        SELECT DISTINCT ON (endpoint, load_dt, comparable) endpoint, load_dt, record
+        FROM records LEFT JOIN (
+            SELECT request_id, record_no, string_agg(field || '=' || {comparable_value} ORDER BY field) AS comparable
+            FROM fields GROUP BY ALL
+        ) USING (request_id, record_no)
+    )"""
+
 
 _STAGES = f"""
 WITH parsed AS (
@@ -57,13 +71,7 @@ WITH parsed AS (
 ), fields AS (
     SELECT *, record -> ('$."' || field || '"') AS value
     FROM (SELECT *, unnest(list_distinct(json_keys(record))) AS field FROM all_records)
-), distinct_records AS (
-    SELECT DISTINCT ON (endpoint, load_dt, comparable) endpoint, load_dt, record
-    FROM records LEFT JOIN (
-        SELECT request_id, record_no, string_agg(field || '=' || {_COMPARABLE_VALUE} ORDER BY field) AS comparable
-        FROM fields GROUP BY ALL
-    ) USING (request_id, record_no)
-)
+), distinct_records AS {_distinct_records()}
 """
 
 REST_SCAN_RETRY = f"""{_STAGES}
@@ -164,3 +172,21 @@ SELECT endpoint, load_dt, tallies.records, bad_records, failed_checks,
 FROM scans LEFT JOIN tallies USING (endpoint, load_dt)
 WHERE endpoint IN ('customers', 'orders')
 """
+
+
+def _day_first_or_iso(text: str) -> str:
+    day_first = rf"if(regexp_full_match({text}, '\d\d/\d\d/\d\d\d\d'), try_strptime({text}, '%d/%m/%Y'), NULL)"
+    return f"coalesce({instant(text)}, {day_first})"
+
+
+_CONFIGURED_TIME = f"({_NAMED_LIKE_TIME} OR field = 'created_at') AND field <> 'Delivery_Time'"
+
+API_CONFIGURED_INTAKE = f"""{_STAGES}
+SELECT endpoint, load_dt, {_field("id", "BIGINT")} AS id,
+       {_day_first_or_iso(_field("created_at", "VARCHAR"))} AS created_at,
+       {_day_first_or_iso(_field("birth_date", "VARCHAR"))} AS birth_date,
+       {_day_first_or_iso(_field("order_date", "VARCHAR"))} AS order_date,
+       {_field("Delivery_Time", "VARCHAR")} AS delivery_text
+FROM {_distinct_records(_CONFIGURED_TIME, _day_first_or_iso)} JOIN scans USING (endpoint, load_dt)
+WHERE unanswered_pages = 0 AND endpoint IN ('customers', 'orders')
+"""

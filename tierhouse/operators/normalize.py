@@ -39,8 +39,10 @@ def map_columns(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def with_absent_as_null(frame: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add those of `names` that the frame lacks, as text columns without a value."""
-    return frame.withColumns({name: F.lit(None).cast("string") for name in names if name not in frame.columns})
+    """Add those of `names` that the frame lacks, as text without a value. Their spellings in another case give way."""
+    absent = [name for name in names if name not in frame.columns]
+    cleared = frame.toDF(*free_names(frame.columns, reserved=absent).values())
+    return cleared.withColumns({name: F.lit(None).cast("string") for name in absent})
 
 
 def column_fill(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -77,7 +77,7 @@ class Scan:
             fits = isinstance(found, NumericType) if kind == "double" else found.simpleString() == kind
             types[name] = found if fits else VariantType()
         wanted = StructType([StructField(name, kind) for name, kind in types.items()])
-        return decode_records(self.records, wanted, reserved=(LOAD_DATE, SOURCE_TABLE))
+        return decode_records(self.records, wanted, reserved=(LOAD_DATE, SOURCE_TABLE), declared=field_types)
 
 
 def _with_types(frame: DataFrame, field_types: ColumnTypes) -> DataFrame:

@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import free_names
 from tierhouse.operators.normalize import SOURCE_TABLE, extract_shapes, stack, tag_source, with_absent_as_null
 from tierhouse.plans.extraction import ExtractionFailed, Scan, find_scans, with_stable_types
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.actions import QualityGate, QualityGateFailed, quarantine_table, split_by_rules
 from tierhouse.quality.report import ReportSettings, check_table, store_report
-from tierhouse.session import concurrently, materialize
+from tierhouse.session import concurrently, materialize, transient_steps
 from tierhouse.sources import rest
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.tables import Table, TableSpec, Warehouse
@@ -43,8 +45,7 @@ def extract_and_load(extractor: Extractor, table: Table, *, append: bool = False
 
 def append_scan(warehouse: Warehouse, endpoint: Endpoint, scan: Scan) -> None:
     """Add all of a scan's records to the endpoint's own table. A rerun replaces its own day."""
-    rows = endpoint.canonical(scan.verbatim(endpoint.field_types))
-    _daily_table(warehouse, endpoint.target_table).replace_day(rows, scan.day)
+    _append_day(warehouse, endpoint.target_table, endpoint.canonical(scan.verbatim(endpoint.field_types)), scan.day)
 
 
 def ingest_and_validate(
@@ -98,28 +99,35 @@ def publish_checked(
         quarantine_table(warehouse, endpoint.target_table).replace_day(rejected, run_date)
     output = warehouse.marking(load_dt=str(run_date))
     if endpoint.append:
-        _daily_table(output, endpoint.target_table).replace_day(rows, run_date)
+        _append_day(output, endpoint.target_table, rows, run_date)
     else:
         output.find("bronze", endpoint.target_table).replace(rows)
     return passed
 
 
 def run_intake(warehouse: Warehouse, config: ServiceConfig, run_date: date) -> None:
-    """Call the live service, keep the call log, and publish each endpoint's filtered records.
+    """Call the live service, keep the call log, and take it in."""
+    calls = rest.scan(warehouse.spark, config.service, config.routes, run_date)
+    _append_day(warehouse, "service_calls", calls, run_date)
+    take_in_calls(warehouse, config, calls)
+
 
-    An endpoint that can't be extracted or doesn't pass the gate holds up no other; the failures are
-    raised together at the end.
+def take_in_calls(warehouse: Warehouse, config: ServiceConfig, calls: DataFrame) -> None:
+    """Publish the filtered records of each configured endpoint from a call log, oldest day first.
+
+    A load that can't be extracted or doesn't pass the gate holds up no other; the failures are raised together
+    at the end.
     """
-    calls = rest.scan(warehouse.spark, config.service, config.routes, run_date)
-    _daily_table(warehouse, "service_calls").replace_day(calls, run_date)
     failures = []
-    for scan in find_scans(calls, config.service.attempts):
+    for scan in find_scans(calls.where(F.col("endpoint").isin(*config.endpoints)), config.service.attempts):
         endpoint = config.endpoints[scan.endpoint]
         try:
             records = endpoint.filtered(scan.normalized(endpoint.field_types, endpoint.times))
             if endpoint.append or config.gate.action == "quarantine":
-                records = with_stable_types(records, endpoint.field_types)
-            publish_checked(warehouse, endpoint, materialize(records), run_date, config.gate, config.report)
+                checked = [endpoint.column_mapping.get(rule.column, rule.column) for rule in endpoint.rules]
+                records = with_stable_types(with_absent_as_null(records, checked), endpoint.field_types)
+            with transient_steps():
+                publish_checked(warehouse, endpoint, materialize(records), scan.day, config.gate, config.report)
         except (ExtractionFailed, QualityGateFailed) as failure:
             failures.append(failure)
     if failures:
@@ -131,5 +139,10 @@ def _checkable(endpoint: Endpoint, records: DataFrame) -> DataFrame:
     return with_absent_as_null(endpoint.canonical(records), [rule.column for rule in endpoint.rules])
 
 
-def _daily_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(TableSpec("bronze", name, partition_by=LOAD_DATE))
+def _append_day(warehouse: Warehouse, name: str, rows: DataFrame, day: date) -> None:
+    """A field that a stored column spells in another case gets underscores added, the same on every day."""
+    table = warehouse.table(TableSpec("bronze", name, partition_by=LOAD_DATE))
+    stored = table.read(()).columns if table.exists() else []
+    new = [column for column in rows.columns if column not in stored]
+    names = free_names(new, [column for column in stored if column in rows.columns or column.rstrip("_") not in new])
+    table.replace_day(rows.toDF(*map(names.get, rows.columns, rows.columns)), day)

@@ -70,15 +70,27 @@ class ServiceConfig:
 
     @classmethod
     def from_toml(cls, text: str) -> ServiceConfig:
-        """Read a configuration. It names the environment variable with the token, never the token."""
+        """Read a configuration, in which only the endpoints' names are required.
+
+        It names the environment variable with the token, never the token. An endpoint's route and table are by
+        default called like itself, and its `times` are those of the whole service.
+        """
         settings = tomllib.loads(text)
-        token_variable = settings["service"].pop("token_variable", None)
-        service = RestService(**settings["service"], token=token_variable and os.environ.get(token_variable))
-        endpoints = {name: _endpoint(name, **values) for name, values in settings["endpoints"].items()}
+        if unknown := settings.keys() - {"service", "endpoints", "times", "on_failure", "report"}:
+            raise ValueError(f"unknown settings {sorted(unknown)}")
+        connection = {"base_url": ""} | settings.get("service", {})
+        token_variable = connection.pop("token_variable", None)
+        service = RestService(**connection, token=token_variable and os.environ.get(token_variable))
+        times = settings.get("times", {})
+        endpoints = {name: _endpoint(name, values, times) for name, values in settings["endpoints"].items()}
         gate = QualityGate(**settings.get("on_failure", {}))
         return cls(service, endpoints, gate, ReportSettings(**settings.get("report", {})))
 
 
-def _endpoint(name: str, route: dict, rules: tuple[dict, ...] = (), times: dict | None = None, **settings) -> Endpoint:
-    checks = tuple(Rule(**rule) for rule in rules)
-    return Endpoint(name, Route(**route), rules=checks, times=TimeFields(**times or {}), **settings)
+def _endpoint(name: str, settings: dict, service_times: dict) -> Endpoint:
+    parsed = {
+        "route": Route(**{"path": f"/{name}"} | settings.get("route", {})),
+        "rules": tuple(Rule(**rule) for rule in settings.get("rules", ())),
+        "times": TimeFields(**service_times | settings.get("times", {})),
+    }
+    return Endpoint(name, **{"target_table": name} | settings | parsed)

@@ -7,7 +7,7 @@ A body has one of three shapes: an `array` of records, an `envelope` with the re
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,15 +92,17 @@ def _storable(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.NullType) else kind
 
 
-def decode_records(records: DataFrame, schema: T.StructType, reserved: Sequence[str] = ()) -> DataFrame:
+def decode_records(
+    records: DataFrame, schema: T.StructType, reserved: Sequence[str] = (), declared: Collection[str] = ()
+) -> DataFrame:
     """One column per field of `schema`; a missing field and a JSON null are both null.
 
-    JSON keys are case-sensitive and column names aren't, so of `id` and `ID` the latter becomes `ID_`.
-    A field with a `reserved` name gives way likewise.
+    JSON keys are case-sensitive and column names aren't, so of `id` and `ID` the latter becomes `ID_`, unless only
+    that one is `declared`. A field with a `reserved` name gives way likewise.
     """
     if not schema.fields:
         return records.select()
-    names = free_names(sorted(schema.names, key=lambda name: not name.islower()), reserved)
+    names = free_names(sorted(schema.names, key=lambda name: (name not in declared, not name.islower())), reserved)
     columns = records.select(F.inline(F.array(F.col("record").cast(schema)))).toDF(*map(names.get, schema.names))
     variants = {name: named(name) for name, kind in columns.dtypes if kind == "variant"}
     return columns.withColumns({name: F.when(~F.is_variant_null(value), value) for name, value in variants.items()})
