@@ -13,7 +13,7 @@ from tierhouse import cli
 from tierhouse.functions.dates import today_utc
 from tierhouse.jobs.validation import ORDER_RULES
 from tierhouse.plans import bronze, silver
-from tierhouse.plans.daily_run import DailyRun, InputsMissing, LayerFailed, RunStopped, entities_for
+from tierhouse.plans.daily_run import DailyRun, InputsMissing, LayerFailed, RunStopped, backfill_day, entities_for
 from tierhouse.plans.model import BRANDS, GOLD_ORDERS, LINES, ORDERS, PRODUCTS, RETAIL_TABLES, TARGETS
 from tierhouse.plans.sql_job import run_sql_file
 from tierhouse.quality.actions import quarantine_table
@@ -195,6 +195,36 @@ def test_an_earlier_day_can_be_withdrawn_loaded_again_and_restated(warehouse, la
     assert rows_of(warehouse.read(BRANDS.silver)) == rows_of(after_two_days.read(BRANDS.silver))
 
 
+def test_a_missed_day_is_backfilled_as_if_it_had_come_on_time(warehouse, landing, after_two_days):
+    DailyRun(warehouse, D2).all_layers(landing.delivery)
+    later_files = warehouse.read(ORDERS.bronze).inputFiles()
+    cli.main(["backfill-day", str(D1), "--root", warehouse.root, "--landing", landing.folder])
+    assert warehouse.table(ORDERS.bronze).read({D2}).inputFiles() == later_files
+    for spec in RETAIL_TABLES:
+        undated = ["aud_insert_dt"] if spec is GOLD_ORDERS else []
+        assert rows_of(warehouse.read(spec).drop(*undated)) == rows_of(after_two_days.read(spec).drop(*undated))
+
+
+def test_a_backfill_replaces_a_day_and_can_be_repeated_after_a_failure(spark, warehouse, landing, monkeypatch):
+    def corrected(feed, day):
+        return spark.createDataFrame([(1, "Zeta"), (4, "Delta")], "id bigint, nome string")
+
+    for day in FILES:
+        backfill_day(warehouse, landing.delivery, day, [BRANDS])
+    with pytest.raises(Exception, match="unreadable"):
+        backfill_day(warehouse, lambda *_: corrected(*_).where("isnull(raise_error('unreadable'))"), D1, [BRANDS])
+    assert_rows(warehouse.read(BRANDS.silver).select("id"), [("1",), ("2",), ("3",)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(silver, "upsert_if_newer", lambda *_: 1 / 0)
+        backfill_day(warehouse, corrected, D1, [BRANDS])
+
+    for _ in range(2):
+        backfill_day(warehouse, corrected, D1, [BRANDS])
+        expected = [("1", "Alfa Sport", D1, D2), ("3", "Gama", D2, D2), ("4", "Delta", D1, D1)]
+        assert_rows(warehouse.read(BRANDS.silver), expected)
+    assert silver.merged_up_to(warehouse.table(BRANDS.silver)) == D2
+
+
 def test_a_daily_run_after_a_full_refresh_reduces_its_repeats(warehouse, tmp_path):
     options = ["--root", warehouse.root, "--landing", str(tmp_path), "--only", "marca", "--layers", "bronze", "silver"]
     (tmp_path / "marca.csv").write_text("id,nome\n1,Alfa\n1,Beta\n1,Beta\n")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from tests.archives import D1, call, write_archive
+from tests.archives import D1, D2, D3, D4, call, write_archive
 from tests.comparison import assert_rows
+from tierhouse import cli
 from tierhouse.jobs import service
 
 
@@ -36,3 +37,26 @@ def test_long_numbers_are_typed_by_how_they_are_written(spark, tmp_path):
     folder = archive_of(tmp_path, orders=f'[{{"a":{10**20}.0,"b":-{long},"c\\"{long}":"{long}","d":{long}e1}}]')
     expected = [("a", "number"), ("b", "integer"), (f'c"{long}', "string"), ("d", "number")]
     assert_rows(service.json_infer_schema(spark, folder).select("field", "inferred_type"), expected)
+
+
+def test_a_team_s_settings_decide_what_is_a_time(spark, tmp_path):
+    customers = [
+        '{"id":1,"created_at":"02/01/1970","birth_date":"31/02/1970"}',
+        '{"id":1,"created_at":"1970-01-01T21:00:00-03:00","birth_date":"01/01/0000"}',
+        '{"id":"2","created_at":"2/1/1970"}',
+    ]
+    orders = ['{"id":3,"Delivery_Time":"02/01/1970","delivery_time":"1970-01-05"}', '{"id":4,"Delivery_Time":7}']
+    folder = archive_of(tmp_path, customers=f"[{','.join(customers)}]", orders=f"[{','.join(orders)}]", other="[{}]")
+    stored = service.api_configured_intake(spark, folder)
+    expected = [(1, 86_400, None, None), (None, None, None, None), (3, None, None, "02/01/1970"), (4, None, None, None)]
+    assert_rows(stored.selectExpr("id", "bigint(created_at)", "birth_date", "delivery_text"), expected)
+
+
+def test_recorded_days_are_appended_under_the_least_settings(warehouse, tmp_path):
+    bodies = {D1: '[{"kind":1}]', D2: '[{"Kind":"a"}]', D3: '[{"Kind":"b"}]', D4: '[{"kind":"c"}]'}
+    calls = [call(number, day, "notes", 0, 1, 200, bodies[day]) for number, day in enumerate(bodies)]
+    log = f"{write_archive(tmp_path, api_responses=calls)}/api_responses.parquet"
+    (settings := tmp_path / "own.toml").write_text("endpoints.notes.append = true")
+    cli.main(["intake", str(settings), "--root", warehouse.root, "--recorded", log])
+    stored = warehouse.find("bronze", "notes").read().selectExpr("load_dt", "string(kind)", "string(Kind_)")
+    assert_rows(stored, [(D1, "1", None), (D2, None, "a"), (D3, None, "b"), (D4, "c", None)])

@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from tierhouse.catalog import all_jobs
 from tierhouse.functions.dates import today_utc
 from tierhouse.plans import silver
-from tierhouse.plans.daily_run import DailyRun, backfill, entities_for
-from tierhouse.plans.intake import run_intake
+from tierhouse.plans.added_feeds import read_tasks
+from tierhouse.plans.daily_run import DailyRun, backfill, backfill_day, entities_for
+from tierhouse.plans.intake import run_intake, take_in_calls
 from tierhouse.plans.model import RETAIL_TABLES
 from tierhouse.plans.service_config import ServiceConfig
 from tierhouse.plans.sql_job import merge_sql_file, run_sql_file
@@ -48,13 +49,23 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take one day's CSV files through bronze, silver and gold."""
     if "bronze" in options.layers and not options.landing:
         raise SystemExit("the bronze layer needs --landing")
-    entities = entities_for(options.only, allow_subset=True)
-    run = DailyRun(_warehouse(spark, options), options.run_date, entities, options.full_refresh, options.run_id)
+    landing = LandingZone(spark, options.landing)
+    added = {feed.name: feed for feed in read_tasks(options.tasks, landing)} if options.tasks else {}
+    wanted = options.only or [*RETAIL_FEEDS, *added]
+    retail = [name for name in wanted if name not in added]
+    run = DailyRun(
+        _warehouse(spark, options),
+        options.run_date,
+        entities_for(retail, allow_subset=True) if retail else (),
+        options.full_refresh,
+        options.run_id,
+        added_feeds=[feed for name, feed in added.items() if name in wanted],
+    )
     if "bronze" in options.layers:
-        run.bronze_layer(LandingZone(spark, options.landing).delivery)
+        run.bronze_layer(landing.delivery)
     if "silver" in options.layers:
         run.silver_layer()
-    if "gold" in options.layers:
+    if "gold" in options.layers and retail:
         run.gold_layer()
 
 
@@ -63,20 +74,29 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill(_warehouse(spark, options), Archive(spark, options.archive), options.run_date)
 
 
+def _backfill_day(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a missed or corrected day through all layers, after later days have run."""
+    deliveries, entities = LandingZone(spark, options.landing).delivery, entities_for(options.only, allow_subset=True)
+    backfill_day(_warehouse(spark, options), deliveries, options.day, entities)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a table from a Spark SQL file."""
     job = (_warehouse(spark, options), options.layer, options.file, options.table, options.run_date)
-    landing = options.landing and LandingZone(spark, options.landing)
+    deliveries = options.landing and LandingZone(spark, options.landing).delivery
     if options.merge_on:
-        merge_sql_file(*job, keys=options.merge_on, landing=landing)
+        merge_sql_file(*job, keys=options.merge_on, deliveries=deliveries)
     else:
-        run_sql_file(*job, keep_history=not options.replace, landing=landing)
+        run_sql_file(*job, keep_history=not options.replace, deliveries=deliveries)
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract the REST service's endpoints into bronze, through the quality gate."""
-    config = ServiceConfig.from_toml(options.config.read_text())
-    run_intake(_warehouse(spark, options), config, options.run_date)
+    warehouse, config = _warehouse(spark, options), ServiceConfig.from_toml(options.config.read_text())
+    if options.recorded:
+        take_in_calls(warehouse, config, spark.read.parquet(options.recorded))
+    else:
+        run_intake(warehouse, config, options.run_date)
 
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,12 +163,18 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, dated=True)
     run.add_argument("--landing", help="the folder that the CSV files are delivered to")
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="default: all")
-    run.add_argument("--only", nargs="+", choices=RETAIL_FEEDS, default=RETAIL_FEEDS, help="default: all feeds")
+    run.add_argument("--tasks", type=Path, help="a TOML file of further feeds, like tierhouse/jobs/added_feeds.toml")
+    run.add_argument("--only", nargs="+", metavar="FEED", help="default: all feeds")
     run.add_argument("--full-refresh", action="store_true", help="replace every table with this delivery")
     run.add_argument("--run-id", help="skip the tables that a run with this id has already written")
 
     add("backfill", _backfill, dated=True).add_argument("archive", help="a folder of past deliveries")
 
+    late = add("backfill-day", _backfill_day)
+    late.add_argument("day", type=date.fromisoformat)
+    late.add_argument("--landing", required=True, help="the folder that the CSV files are delivered to")
+    late.add_argument("--only", nargs="+", choices=RETAIL_FEEDS, default=RETAIL_FEEDS, help="default: all feeds")
+
     sql = add("sql", _sql, dated=True)
     sql.add_argument("file")
     sql.add_argument("layer", choices=LAYERS)
@@ -160,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
     intake = add("intake", _intake, dated=True)
     intake.add_argument("config", type=Path, help="a TOML file like tierhouse/plans/service.toml")
+    intake.add_argument("--recorded", help="a Parquet log of calls, all of whose days stand in for the service")
 
     withdraw = add("withdraw", _withdraw)
     withdraw.add_argument("feed", choices=RETAIL_FEEDS)

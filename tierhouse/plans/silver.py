@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import matching, not_matching
-from tierhouse.operators.merge import INSERTED_ON, UPDATED_ON, newest_versions, rewrite_keys, upsert, with_audit_dates
+from tierhouse.operators.merge import (
+    INSERTED_ON,
+    UPDATED_ON,
+    newest_versions,
+    rewrite_keys,
+    upsert,
+    upsert_if_newer,
+    with_audit_dates,
+)
+from tierhouse.plans import bronze
 from tierhouse.plans.model import SNAPSHOT_DATE, Entity
 from tierhouse.quality.actions import quarantine_table, split_by_rules
 from tierhouse.quality.report import check_table, store_report
@@ -28,16 +37,13 @@ def merge_day(warehouse: Warehouse, entity: Entity, run_date: date, rules: Seque
     """Upsert the run date's bronze snapshot, and return how many of its rows were dropped as repeats.
 
     With `rules`, the day's quality report is stored and rows that break a rule go to quarantine instead.
-    Days must be merged oldest first, since an older one would overwrite newer values. After correcting
-    an older snapshot, use `restate`. The repeated keys that a full refresh has left are reduced first.
+    Days must be merged oldest first, since an older one would overwrite newer values; `load_late_delivery`
+    takes those. The repeated keys that a full refresh has left are reduced first.
     """
     table, keys = warehouse.table(entity.silver), entity.silver.keys
     if run_date < (last_day := merged_up_to(table)):
-        raise ValueError(f"{table.spec.name} already holds {last_day}, which is after {run_date}; restate it instead")
-    if table.marks().get("holds_repeats"):
-        # Without the run's own marks, which would tell a resumed run that the day is merged.
-        reduced = replace(table, pending_marks={"holds_repeats": False})
-        reduced.replace(newest_versions(table.read(), keys, _tie_breakers(entity)))
+        raise ValueError(f"{table.spec.name} already holds {last_day}, which is after {run_date}; backfill that day")
+    _reduce_repeats(table, entity)
     delivered = warehouse.table(entity.bronze).read({run_date}).select(*entity.columns)
     with transient_steps():
         if rules:
@@ -101,6 +107,30 @@ def withdraw_delivery(warehouse: Warehouse, entity: Entity, day: date) -> None:
     history.delete_day(day)
 
 
+def load_late_delivery(warehouse: Warehouse, entity: Entity, delivery: DataFrame, day: date) -> None:
+    """Leave bronze and silver as if `delivery` had come on `day`, in place of any that did.
+
+    The day's rows compete with silver's by their dates, so filling a missed day reads no other snapshot.
+    """
+    history, table = warehouse.table(entity.bronze), warehouse.table(entity.silver)
+    _reduce_repeats(table, entity)
+    with transient_steps():
+        if day in history.partitions():
+            # An unreadable delivery must fail before the one that it replaces is gone.
+            delivery = materialize(delivery)
+            withdraw_delivery(warehouse, entity, day)
+        bronze.load_day(warehouse, entity, delivery, day)
+    table = table.marking(merged_up_to=str(max(day, merged_up_to(table))))
+    upsert_if_newer(table, current_state(entity, history.read({day})), [UPDATED_ON, *_tie_breakers(entity)])
+
+
+def _reduce_repeats(table: Table, entity: Entity) -> None:
+    if table.marks().get("holds_repeats"):
+        # Without the run's own marks, which would tell a resumed run that the day is merged.
+        reduced = replace(table, pending_marks={"holds_repeats": False})
+        reduced.replace(newest_versions(table.read(), entity.silver.keys, _tie_breakers(entity)))
+
+
 def _outside_quarantine(warehouse: Warehouse, entity: Entity, snapshots: DataFrame) -> DataFrame:
     """The bronze rows that passed whatever rules their day was merged with."""
     quarantine = quarantine_table(warehouse, entity.feed)
