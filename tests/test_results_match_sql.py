@@ -54,4 +54,4 @@ def test_result(request, results, job, archive):
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     unstated = {name: job.__module__ for name, job in all_jobs().items() if name not in JOBS}
     others = {name for name, module in unstated.items() if "models" not in module and "estimates" not in module}
-    assert others == {"dev_environment_sample", "product_copurchase_rank", "quality_report"}
+    assert others == {"dev_environment_sample", "product_copurchase_rank", "quality_report", "rest_live_scan"}

@@ -73,6 +73,17 @@ JOIN (
 ) USING (id)
 """
 
+LATE_DELIVERY_BACKFILL = f"""
+SELECT id_pedido, data_pedido_dt, wide.vlr_total, vlr_unitario, qtd_produto, id_produto, nome_marca,
+       aud_insert_dt AS order_insert_dt, aud_update_dt AS order_update_dt,
+       CASE WHEN aud_insert_dt = late AND aud_update_dt = late THEN 'inserted'
+            WHEN aud_update_dt = late THEN 'updated'
+            WHEN aud_insert_dt = late THEN 'backdated'
+            ELSE 'kept' END AS order_outcome
+FROM {wide_rows()} wide JOIN {current("pedido")} ON id::VARCHAR IS NOT DISTINCT FROM id_pedido,
+     (SELECT DATE '2024-03-11' AS late)
+"""
+
 SQL_TABLE_JOB = f"""
 SELECT load_dt AS run_date, {month_id("data")} AS month_id, sgl_uf_entrega,
        count(*) AS order_rows, sum(vlr_total) AS vlr_total

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.normalize import stack
+from tierhouse.operators.normalize import stack, stack_as
+from tierhouse.plans.added_feeds import read_tasks
+from tierhouse.plans.daily_run import DailyRun
 from tierhouse.plans.model import LINES, ORDERS, PRODUCTS, SNAPSHOT_DATE, SOURCE
 from tierhouse.plans.store_files import StoreFiles
+from tierhouse.session import concurrently
 from tierhouse.sources.archive import Source, open_archive
+from tierhouse.sources.csv_files import LandingZone
 from tierhouse.sources.csv_text import infer_columns, parse_lines
 from tierhouse.sources.feeds import FEEDS
 from tierhouse.tables import Warehouse
 
+PRICE_COLUMNS = {
+    SOURCE: "string",
+    SNAPSHOT_DATE: "date",
+    "outcome": "string",
+    "id_produto": "string",
+    "vlr_unitario": "double",
+}
+
 
 def csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Load the stores' order files line by line, and give each line's values or why it was set aside."""
@@ -40,6 +54,24 @@ def csv_strict_load(spark: SparkSession, source: Source) -> DataFrame:
     return files.accepted.read().select(SOURCE, "line_no", *PRODUCTS.columns, SNAPSHOT_DATE)
 
 
+def csv_feed_onboarding(spark: SparkSession, source: Source) -> DataFrame:
+    """Load the prices in all store files as a new feed, which only a task entry and a SQL file describe.
+
+    One row for each line of a loaded file. Any other file has one row without values, whose `outcome` says why it
+    was refused. A file is delivered on the day of its latest line.
+    """
+    landing, warehouse = LandingZone.temporary(spark), Warehouse.temporary(spark)
+    with resources.as_file(resources.files(__package__)) as folder:
+        (feed,) = read_tasks(folder / "added_feeds.toml", landing)
+        days = landing.land_text(feed.name, open_archive(spark, source).rows("csv_lines"))
+        runs = [DailyRun(warehouse, day, entities=(), added_feeds=[feed]) for day in days]
+        concurrently(spark, lambda run: run.bronze_layer(landing.delivery), runs)
+    if not days:
+        return stack_as(spark, PRICE_COLUMNS, [])
+    loaded = warehouse.read(feed.table).withColumn("outcome", F.lit("loaded"))
+    return stack_as(spark, PRICE_COLUMNS, [loaded, warehouse.read(feed.file_report).where("outcome != 'loaded'")])
+
+
 def store_file_health(spark: SparkSession, source: Source) -> DataFrame:
     """For every store file, empty ones too: its data lines, how many are unreadable, why, and where the first is."""
     feeds = [entity.feed for entity in (ORDERS, LINES, PRODUCTS)]

@@ -45,6 +45,28 @@ FROM {SPLIT_LINES} WHERE entity = 'produto' AND line_no > 1
 QUALIFY bool_and(len(f) IS NOT DISTINCT FROM 4 AND {_PRODUCT_FITS}) OVER (PARTITION BY file_name)
 """
 
+CSV_FEED_ONBOARDING = f"""
+WITH headers AS (
+    SELECT file_name, [lower(name) FOR name IN f] AS names FROM {SPLIT_LINES}
+    WHERE line_no = 1 AND list_sort([lower(name) FOR name IN f IF lower(name) IN ('id_produto', 'vlr_unitario')])
+                          = ['id_produto', 'vlr_unitario']
+), lines AS (
+    SELECT file_name, f[list_position(names, 'id_produto')] AS id, f[list_position(names, 'vlr_unitario')] AS price,
+           ({integer("id")})::VARCHAR AS id_produto, {number("price")} AS vlr_unitario,
+           len(f) IS DISTINCT FROM len(names) OR (id IS NULL) <> (id_produto IS NULL)
+               OR (price IS NULL) <> (vlr_unitario IS NULL) AS is_bad
+    FROM {SPLIT_LINES} JOIN headers USING (file_name) WHERE line_no > 1
+), files AS (
+    SELECT file_name AS aud_source, max(load_dt) AS aud_partition_dt,
+           CASE WHEN file_name NOT IN (SELECT file_name FROM headers) THEN 'missing_column'
+                WHEN file_name NOT IN (SELECT file_name FROM lines) THEN 'empty'
+                WHEN file_name IN (SELECT file_name FROM lines WHERE is_bad) THEN 'bad_line'
+                ELSE 'loaded' END AS outcome
+    FROM csv_lines GROUP BY file_name
+)
+SELECT files.*, id_produto, vlr_unitario FROM files LEFT JOIN lines ON file_name = aud_source AND outcome = 'loaded'
+"""
+
 STORE_FILE_HEALTH = f"""
 WITH judged AS (
     SELECT *, line_no > 1 AND len(f) IS DISTINCT FROM if(entity = 'pedido_item', 5, 4) AS misshapen,
