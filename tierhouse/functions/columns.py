@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def all_present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where the value isn't computed or copied again for each mention, even in a loop over an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def schema_of(columns: ColumnTypes) -> StructType:
     return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from tierhouse.functions.columns import computed_once
+
 # The JSON kinds that each column type can hold.
 FITTING_KINDS = {
     "bigint": ("integer",),
@@ -29,8 +31,7 @@ def parse_document(text: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "bigint") == checksum
         return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # As a lambda's argument, the parsed value is computed once however often it is used.
-    return F.transform(F.array(framed), head_if_whole)[0]
+    return computed_once(framed, head_if_whole)
 
 
 def with_short_numbers(text: Column) -> Column:
