@@ -1,9 +1,11 @@
-"""Link counts and classes from a full matrix of links."""
+"""Link counts and classes from a full matrix of links, and a measure of the work that finding them takes."""
 
 from __future__ import annotations
 
 import numpy as np
 
+from tierhouse.llm import tiles
+
 
 def classes_of(ids: list[int | None], linked: np.ndarray) -> list[tuple]:
     """For each row: its id, how many others it links with, and the least id that it reaches."""
@@ -13,3 +15,15 @@ def classes_of(ids: list[int | None], linked: np.ndarray) -> list[tuple]:
         reach = further
     least = [min((ids[at] for at in np.flatnonzero(row) if ids[at] is not None), default=None) for row in reach]
     return list(zip(ids, linked.sum(axis=1).tolist(), least))
+
+
+def rows_sent_to_tiles(monkeypatch) -> list[int]:
+    """Gets the number of rows that each search for links sends to its tiles."""
+    counts, find_places = [], tiles._places_in_tiles
+
+    def counting(*arguments):
+        counts.append((places := find_places(*arguments)).count())
+        return places
+
+    monkeypatch.setattr(tiles, "_places_in_tiles", counting)
+    return counts

@@ -10,7 +10,7 @@ import regex
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame_of, prose, stored_rows
-from tests.llm.links import classes_of
+from tests.llm.links import classes_of, rows_sent_to_tiles
 from tierhouse.llm.jobs import ngram_jaccard_join
 from tierhouse.llm.minhash_join import Banding, _band_hashes, choose_banding, drop_near_duplicates, jaccard_join
 
@@ -64,6 +64,15 @@ def test_a_large_group_a_chain_and_the_threshold_itself(spark, block_rows):
     assert result.where("kept != (doc_id = class_id)").isEmpty()
 
 
+def test_a_huge_group_of_close_copies_is_counted_in_linear_work(spark, monkeypatch):
+    sent, base = rows_sent_to_tiles(monkeypatch), numbered_words(0, 104)
+    # The longer text reaches the threshold only with the base and with the copy that it continues.
+    texts = [base, f"{base} copy2 {numbered_words(200, 224)}", *(f"{base} copy{number}" for number in range(2, 5000))]
+    result = jaccard_join(frame_of(spark, "documents", enumerate(texts)), block_rows=16)
+    assert_rows(result.groupBy("class_id", "n_links").count(), [(0, 4999, 2), (0, 2, 1), (0, 4998, 4997)])
+    assert sent[0] < 10 * len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (prose(name, 100) for name in "abc")
     documents = [(1, first), (1, first), (1, f"{first} more"), (None, first), (2, first)]

@@ -7,9 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import frame_of, write_corpus
-from tests.llm.links import classes_of
+from tests.llm.links import classes_of, rows_sent_to_tiles
 from tierhouse.llm.jobs import embedding_near_dedup
 from tierhouse.llm.pivot_index import PivotIndex, link_near_vectors
 
@@ -40,15 +40,36 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, dimensions,
     assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
 
 
-def test_a_cluster_of_a_third_of_all_rows_is_linked_in_tiles(spark):
+@pytest.mark.parametrize("spread", [[0.998], [0.998, 0.99, 0.98, 0.96]])
+def test_a_cluster_of_a_third_of_all_rows_is_linked_in_tiles(spark, spread):
     rng = np.random.default_rng(1)
     others = unit(rng.normal(size=(400, 32)))
-    vectors = np.vstack([others, at_cosine(others[[7] * 170], 0.998, rng), others[[9] * 30]])
+    cluster = [at_cosine(others[[7] * (170 // len(spread))], cosine, rng) for cosine in spread]
+    vectors = np.vstack([others, *cluster, others[[9] * 30]])
     frame = frame_of(spark, "embeddings", enumerate(vectors.tolist()))
     result = link_near_vectors(frame, index=PivotIndex(block_rows=40)).select("vec_id", "n_links", "component_id")
     assert_rows(result, classes_of(list(range(len(vectors))), true_links(vectors)))
 
 
+def test_a_huge_tight_cluster_is_counted_in_linear_work(spark, monkeypatch):
+    sent, rng = rows_sent_to_tiles(monkeypatch), np.random.default_rng(2)
+    others = unit(rng.normal(size=(10, 32)))
+    vectors = np.vstack([others, at_cosine(others[[0] * 5000], 0.99, rng)])
+    frame = frame_of(spark, "embeddings", enumerate(vectors.tolist()))
+    result = link_near_vectors(frame, index=PivotIndex(block_rows=16))
+    assert_rows(result.groupBy("n_links").count(), [(5000, 5001), (0, 9)])
+    assert sent[0] < 10 * len(vectors)
+
+
+def test_dividing_the_lists_into_sections_changes_no_link(spark):
+    rng, divided = np.random.default_rng(3), PivotIndex(block_rows=10)
+    base = unit(rng.normal(size=(500, 48)))
+    vectors = frame_of(spark, "embeddings", enumerate(np.vstack([base, at_cosine(base, 0.951, rng)]).tolist()))
+    assert PivotIndex().sections(1000, 124) == 1 < divided.sections(1000, 124)
+    whole, in_sections = (link_near_vectors(vectors, index=index).drop("embedding") for index in (PivotIndex(), divided))
+    assert rows_of(whole) == rows_of(in_sections)
+
+
 def test_chains_copies_and_vectors_without_a_direction(spark, tmp_path):
     chain = [(10 - step, [math.cos(0.3 * step), math.sin(0.3 * step)]) for step in range(4)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]

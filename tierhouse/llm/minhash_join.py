@@ -3,6 +3,9 @@
 Only band hashes are shuffled to find candidates. Near copies meet in many buckets, so the buckets that have the
 same least member are taken together as one group, and a text travels once for each group rather than for each band.
 A pair is verified, on its full n-gram sets, by the group of the first band that it shares.
+
+Where many texts fall into one group, each is first compared with their consensus: the n-grams that most of them have.
+Those that differ from it by half of what the threshold allows, or less, all link with each other.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +24,14 @@ from pyspark.sql import functions as F
 from tierhouse.llm import arrays
 from tierhouse.llm.keys import attach, digest
 from tierhouse.llm.runtime import prepare_python_tasks, working_steps
-from tierhouse.llm.tiles import BLOCK_ROWS, Tile, compare_in_tiles, link_classes
+from tierhouse.llm.tiles import BLOCK_ROWS, Tile, find_links, link_classes
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 
 # Signatures are computed for about this many n-grams at a time, which keeps them in the processor's cache.
 _NGRAMS_AT_ONCE = 1 << 16
+_MATRIX_CELLS = 1 << 22
+_TEXTS_FOR_CONSENSUS = 16
 
 
 class Banding(NamedTuple):
@@ -82,9 +88,9 @@ def jaccard_join(
             )
         )
         candidates = materialize(items.drop("bands").join(_groups_by_band(items, banding), "key"))
-        seats = candidates.select("key", "bytes", F.explode(F.array_except("groups", F.array(F.lit(0)))).alias("group"))
-        contents = texts.groupBy("key").agg(F.first("text").alias("text")).join(candidates, "key")
-        links = compare_in_tiles(seats, contents, partial(_verify, ngram=ngram, threshold=threshold), block_rows)
+        candidates = texts.groupBy("key").agg(F.first("text").alias("text")).join(candidates, "key")
+        verify = partial(_verify, ngram=ngram, threshold=threshold)
+        links = find_links(_with_cores(candidates, ngram, threshold), verify, block_rows)
         classes = keep(link_classes(items, links).withColumnRenamed("leads", "kept"))
     return attach(docs, digest("text"), classes).withColumns(
         {
@@ -105,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8
 
 
 def _groups_by_band(items: DataFrame, banding: Banding) -> DataFrame:
-    """For each key that shares a bucket, its `groups`: an odd number for each band, or 0 where it is alone."""
+    """For each key that shares a bucket, its `groups`, which are odd numbers, and those `by_band`, 0 if none."""
     postings = items.select("key", F.posexplode("bands").alias("band", "bucket"))
     buckets = postings.groupBy("bucket").agg(F.min(F.xxhash64("key")).bitwiseOR(1).alias("group"), F.count("*"))
     shared = buckets.toDF("bucket", "group", "members").where("members > 1").drop("members")
@@ -115,10 +121,19 @@ def _groups_by_band(items: DataFrame, banding: Banding) -> DataFrame:
         lookup(postings, shared, ["bucket"], "inner")
         .groupBy("key")
         .agg(by_band.alias("by_band"))
-        .select("key", F.transform(groups, lambda group: F.coalesce(group, F.lit(0))).alias("groups"))
+        .select("key", F.transform(groups, lambda group: F.coalesce(group, F.lit(0))).alias("by_band"))
+        .withColumn("groups", F.array_except("by_band", F.array(F.lit(0))))
     )
 
 
+def _with_cores(candidates: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """Texts are gathered by their least group. A huge one is split, and its parts find the same consensus."""
+    gathered = candidates.withColumn("family", F.array_min("groups")).hint("rebalance", "family")
+    schema = gathered.withColumn("core", F.lit(None).cast("binary")).schema
+    find = partial(_find_cores, ngram=ngram, threshold=threshold)
+    return materialize(gathered.sortWithinPartitions("family").mapInArrow(find, schema).drop("family"))
+
+
 def _ngram_columns(values: np.ndarray, offsets: np.ndarray, ngram: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The first, second, ... value of every n-gram, and how many n-grams each text has. Zeros fill a short text."""
     words = np.diff(offsets)
@@ -129,14 +144,34 @@ def _ngram_columns(values: np.ndarray, offsets: np.ndarray, ngram: int) -> tuple
     return [values[place:][starts] for place in range(ngram)], counts
 
 
+def _ngram_hashes(words: arrays.Words, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every n-gram, and how many each text has."""
+    columns, counts = _ngram_columns(arrays.hash_strings(words.vocabulary)[words.codes], words.offsets, ngram)
+    hashes = columns.pop()
+    while columns:
+        hashes = hashes * arrays.MULTIPLIER + columns.pop()
+    return arrays.scramble(hashes), counts
+
+
+def _ngram_numbers(words: arrays.Words, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_ngram_hashes`, but the n-grams are numbered by their words, so none can be mistaken for another."""
+    columns, counts = _ngram_columns(words.codes + 1, words.offsets, ngram)
+    spelled = np.column_stack(columns).view(np.uint8)
+    numbered = arrays.binary_array(spelled.ravel(), np.arange(len(spelled) + 1) * spelled.shape[1]).dictionary_encode()
+    return numbered.indices.to_numpy(), counts
+
+
+def _postings(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a numbered n-gram."""
+    postings = np.sort(arrays.owners_of(counts) << 32 | ngrams)
+    postings = postings[np.diff(postings, prepend=-1) != 0]
+    return postings >> 32, postings & 0xFFFFFFFF
+
+
 def _sign(batches: Iterator[pa.RecordBatch], ngram: int, banding: Banding, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = arrays.split_words(batch["text"], digits=True)
-        columns, counts = _ngram_columns(arrays.hash_strings(words.vocabulary)[words.codes], words.offsets, ngram)
-        hashes = columns.pop()
-        while columns:
-            hashes = hashes * arrays.MULTIPLIER + columns.pop()
-        bands = _band_hashes(arrays.scramble(hashes).astype(np.uint32), counts[counts > 0], banding, seed)
+        hashes, counts = _ngram_hashes(arrays.split_words(batch["text"], digits=True), ngram)
+        bands = _band_hashes(hashes.astype(np.uint32), counts[counts > 0], banding, seed)
         yield pa.record_batch(
             {
                 "key": batch["key"],
@@ -164,26 +199,52 @@ def _band_hashes(ngrams: np.ndarray, counts: np.ndarray, banding: Banding, seed:
     return bands.T
 
 
+def _find_cores(batches: Iterator[pa.RecordBatch], ngram: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        families, cores = batch["family"].to_numpy(), np.full(batch.num_rows, None)
+        for start, end in pairwise(np.flatnonzero(np.diff(families, prepend=0, append=0))):
+            if end - start >= _TEXTS_FOR_CONSENSUS:
+                consensus, is_close = _compare_with_consensus(batch["text"][start:end], ngram, threshold)
+                cores[start:end] = [families[start].tobytes() + consensus if close else None for close in is_close]
+        yield batch.append_column("core", pa.array(cores, pa.binary()))
+
+
+def _compare_with_consensus(texts: pa.Array, ngram: int, threshold: float) -> tuple[bytes, np.ndarray]:
+    """A hash of the consensus, and which texts would still reach the threshold if they differed twice as much."""
+    words = arrays.split_words(texts, digits=True)
+    numbers, counts = _ngram_numbers(words, ngram)
+    owners, ngrams = _postings(numbers, counts)
+    is_agreed = 2 * np.bincount(ngrams) > len(texts)
+    hashes = np.empty(len(is_agreed), np.uint64)
+    hashes[numbers] = _ngram_hashes(words, ngram)[0]
+    size, held = is_agreed.sum(), np.bincount(owners, is_agreed[ngrams])
+    missing, extra = size - held, np.bincount(owners) - held
+    return hashes[is_agreed].sum().tobytes(), (size - 2 * missing) / (size + 2 * extra) >= threshold
+
+
 def _verify(tile: Tile, ngram: int, threshold: float) -> np.ndarray:
-    groups = arrays.matrix_of(tile.members["groups"])
+    groups = arrays.matrix_of(tile.members["by_band"])
     left, right = groups[tile.left], groups[tile.right]
     shared_bands = (left[:, None] == right) & (right != 0)
     first_group = np.take_along_axis(left, shared_bands.argmax(axis=2), axis=1)
-    candidates = shared_bands.any(axis=2) & (first_group == tile.group) & (tile.left[:, None] != tile.right)
+    candidates = tile.undecided & shared_bands.any(axis=2) & (first_group == tile.group)
     if not candidates.any():
         return candidates
 
-    owners, ngrams = _ngram_sets(tile.members["text"], ngram)
-    sizes, common = np.bincount(owners), tile.overlaps(owners, ngrams)
+    owners, ngrams = _postings(*_ngram_numbers(arrays.split_words(tile.members["text"], digits=True), ngram))
+    sizes, common = np.bincount(owners), _overlaps(tile, owners, ngrams)
     return candidates & (common / (sizes[tile.left, None] + sizes[tile.right] - common) >= threshold)
 
 
-def _ngram_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, n-gram) pairs. N-grams are numbered by their words, so none can be mistaken for another."""
-    words = arrays.split_words(texts, digits=True)
-    columns, counts = _ngram_columns(words.codes + 1, words.offsets, ngram)
-    spelled = np.column_stack(columns).view(np.uint8)
-    numbered = arrays.binary_array(spelled.ravel(), np.arange(len(spelled) + 1) * spelled.shape[1]).dictionary_encode()
-    postings = np.sort(arrays.owners_of(counts) << 32 | numbered.indices.to_numpy())
-    postings = postings[np.diff(postings, prepend=-1) != 0]
-    return postings >> 32, postings & 0xFFFFFFFF
+def _overlaps(tile: Tile, owners: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+    """How many n-grams each left member shares with each right one."""
+    counts = np.zeros(tile.undecided.shape)
+    shared = np.bincount(ngrams) > 1
+    owners, columns = owners[shared[ngrams]], np.cumsum(shared)[ngrams[shared[ngrams]]] - 1
+    total, width = int(shared.sum()), max(1, _MATRIX_CELLS // tile.members.num_rows)
+    for start in range(0, total, width):
+        here = (columns >= start) & (columns < start + width)
+        holds = np.zeros((tile.members.num_rows, min(width, total - start)), np.float32)
+        holds[owners[here], columns[here] - start] = 1
+        counts += holds[tile.left] @ holds[tile.right].T
+    return counts

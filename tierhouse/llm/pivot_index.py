@@ -1,9 +1,13 @@
 """Near-duplicate embeddings, found by a pivot-permutation index (Amato and Savino, 2008; Tellez et al., 2011).
 
 Vectors that lie close together see the same reference points, or *pivots*, as their nearest. Each vector is described
-by its nearest pivots in order, and is posted in the inverted lists of the first few. Two vectors that meet in a list
+by its nearest pivots in order, and is posted in the inverted lists of the first few. Two vectors that meet in two lists
 are candidates if their descriptions share enough pivots, and candidates are verified by their exact cosine.
 
+Since candidates also meet in a second list, long lists are divided into sections by that second pivot. This finds the
+same pairs, and keeps the work for each vector from growing with the lists. Vectors within half the threshold's angle
+of one pivot all link with each other, and aren't compared.
+
 Only the pivots come from a sample. Every vector is indexed and searched for, and no list is cut short.
 """
 
@@ -23,13 +27,16 @@ from pyspark.sql import functions as F
 from tierhouse.llm.arrays import list_array, matrix_of
 from tierhouse.llm.keys import attach, digest
 from tierhouse.llm.runtime import prepare_python_tasks, working_steps
-from tierhouse.llm.tiles import BLOCK_ROWS, Tile, compare_in_tiles, link_classes
+from tierhouse.llm.tiles import BLOCK_ROWS, Tile, find_links, link_classes
 from tierhouse.session import materialize, release
 
 # The pivots are collected and broadcast. However long the vectors are, they hold at most this many numbers.
 MAX_PIVOT_VALUES = 1 << 24
 
 _ROWS_AT_ONCE = 256
+_PIVOT_BITS = 20
+# Covers the rounding of directions to single precision.
+_COSINE_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -40,11 +47,20 @@ class PivotIndex:
     """
 
     described: int = 16
-    posted: int = 5
+    posted: int = 8
     shared: int = 4
     max_pivots: int = 32_768
     block_rows: int = BLOCK_ROWS
 
+    def __post_init__(self) -> None:
+        if not (2 <= self.posted <= self.described and self.max_pivots <= 1 << _PIVOT_BITS):
+            raise ValueError(f"at least 2 of the described pivots must be posted, out of {1 << _PIVOT_BITS} at most")
+
+    def sections(self, vectors: int, pivots: int) -> int:
+        """Into how many sections each list is divided. For a list of a few blocks, that would send more rows."""
+        blocks = vectors * self.posted / pivots / self.block_rows
+        return 1 if blocks <= self.posted / 2 else min(pivots, math.ceil(blocks * self.posted))
+
 
 def link_near_vectors(vectors: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Link rows whose `embedding` the index finds to have a cosine of `threshold` or more, in double precision.
@@ -54,6 +70,8 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.95, index: PivotI
     digest is kept. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of different lengths. Repeated rows link with each other and get the same result.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("threshold must be a cosine")
     spark = vectors.sparkSession
     prepare_python_tasks(spark)
     keyed = vectors.select(_vector_key().alias("key"), "vec_id", "embedding").where("key IS NOT NULL")
@@ -63,16 +81,15 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.95, index: PivotI
                 F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
             )
         )
-        pivots = spark.sparkContext.broadcast(_choose_pivots(distinct, threshold, index))
-        schema = distinct.withColumn("nearest", F.lit(None).cast("array<int>")).schema
-        items = materialize(distinct.mapInArrow(partial(_describe, pivots=pivots, index=index), schema))
+        count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        chosen = _choose_pivots(distinct, count, longest, threshold, index) if count else np.eye(2)
+        pivots = spark.sparkContext.broadcast(chosen)
+        settings = {"threshold": threshold, "index": index, "sections": index.sections(count, len(chosen))}
+        schema = f"{distinct.schema.toDDL()}, nearest array<int>, groups array<long>, core long, bytes long"
+        items = materialize(distinct.mapInArrow(partial(_describe, pivots=pivots, **settings), schema))
         release(distinct)
         pivots.unpersist()
-
-        length = F.size("embedding").cast("long").alias("length")
-        postings = items.select("key", length, F.explode(F.slice("nearest", 1, index.posted)).alias("pivot"))
-        seats = postings.selectExpr("key", "8 * length AS bytes", "shiftleft(length, 32) + pivot AS group")
-        links = compare_in_tiles(seats, items, partial(_verify, threshold=threshold, index=index), index.block_rows)
+        links = find_links(items, partial(_verify, **settings), index.block_rows)
         classes = keep(link_classes(items, links).withColumnsRenamed({"class_id": "component_id", "leads": "kept"}))
     return attach(vectors, _vector_key(), classes).withColumns(
         {
@@ -90,22 +107,19 @@ def _vector_key() -> Column:
     return F.when(finite & F.exists("embedding", lambda value: value != 0), digest(F.concat_ws(",", *hashes)))
 
 
-def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
-        return np.ones((1, 1), np.float32)
+def _choose_pivots(distinct: DataFrame, count: int, longest: int, threshold: float, index: PivotIndex) -> np.ndarray:
+    """At least two directions, as long as the `longest` of the `count` vectors."""
     wanted = max(1, min(4 * math.isqrt(count), index.max_pivots, MAX_PIVOT_VALUES // longest))
     drawn = distinct.where(F.pmod(F.xxhash64("key"), F.lit(count)) < 2 * wanted + 64)
     sample = drawn.orderBy("key").limit(wanted).select("embedding").toArrow()["embedding"].to_numpy()
     pivots = _directions(np.array([np.resize(vector, longest) for vector in sample]))
 
-    # Among pivots that nearly coincide, noise would decide which are nearest. So one of each cluster stays.
-    too_close = math.cos(min(1.5 * math.acos(min(threshold, 0.99)), math.pi))
-    alone = [
-        ~np.tril(pivots[start : start + _ROWS_AT_ONCE] @ pivots.T >= too_close, start - 1).any(axis=1)
-        for start in range(0, len(pivots), _ROWS_AT_ONCE)
-    ]
-    return pivots[np.concatenate(alone)]
+    # Among pivots that nearly coincide, noise would decide which are nearest. So their mean stands for them.
+    too_close, means = math.cos(min(1.5 * math.acos(min(threshold, 0.99)), math.pi)), []
+    for start in range(0, len(pivots), _ROWS_AT_ONCE):
+        coincide = pivots[start : start + _ROWS_AT_ONCE] @ pivots.T >= too_close
+        means.extend(coincide[~np.tril(coincide, start - 1).any(axis=1)] @ pivots)
+    return _directions(np.array(means if len(means) > 1 else [means[0], -means[0]]))
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -120,31 +134,71 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.where(norms > 0, norms, 1)).astype(np.float32)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], pivots: Broadcast, index: PivotIndex) -> Iterator[pa.RecordBatch]:
-    described = min(index.described, len(pivots.value))
+def _section_of(length: np.ndarray | int, pivot: np.ndarray, section: np.ndarray | int) -> np.ndarray:
+    """The number of a section of a pivot's list. Vectors of each length have lists of their own."""
+    return (np.int64(length) << _PIVOT_BITS | pivot) << _PIVOT_BITS | section
+
+
+def _describe(
+    batches: Iterator[pa.RecordBatch], pivots: Broadcast, threshold: float, index: PivotIndex, sections: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
-        nearest = np.empty((batch.num_rows, described), np.int32)
-        for length in np.unique(lengths):
-            points, alike = _directions(pivots.value[:, :length]), np.flatnonzero(lengths == length)
-            for rows in np.split(alike, range(_ROWS_AT_ONCE, len(alike), _ROWS_AT_ONCE)):
-                distances = -_directions(matrix_of(batch["embedding"].take(rows))) @ points.T
-                best = np.argpartition(distances, described - 1)[:, :described]
-                nearest[rows] = np.take_along_axis(best, np.take_along_axis(distances, best, 1).argsort(), 1)
-        yield batch.append_column("nearest", list_array(nearest.ravel(), np.full(batch.num_rows, described)))
-
-
-def _verify(tile: Tile, threshold: float, index: PivotIndex) -> np.ndarray:
-    nearest = matrix_of(tile.members["nearest"])
-    owners, ranks = np.indices(nearest.shape)
-    candidates = tile.overlaps(owners.ravel(), nearest.ravel()) >= min(index.shared, nearest.shape[1])
-    # A pair that meets in several lists is left to that of the lowest pivot.
-    lower = (ranks < index.posted) & (nearest < tile.group & 0xFFFFFFFF)
-    candidates &= tile.overlaps(owners[lower], nearest[lower]) == 0
-
-    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    vectors = _scaled(matrix_of(tile.members["embedding"]))
+        nearest, closeness = _nearest_pivots(batch["embedding"], pivots.value, min(index.described, len(pivots.value)))
+        posted = np.sort(nearest[:, : index.posted])
+        lower, higher = np.triu_indices(posted.shape[1], 1)
+        groups = np.sort(_section_of(lengths[:, None], posted[:, lower], posted[:, higher] % sections))
+        is_new = np.diff(groups, prepend=-1) != 0
+        is_far = closeness < math.cos(math.acos(threshold) / 2) + _COSINE_MARGIN
+        described = {
+            "nearest": list_array(nearest.ravel(), np.full(batch.num_rows, nearest.shape[1])),
+            "groups": list_array(groups[is_new], is_new.sum(axis=1)),
+            "core": pa.array(_section_of(lengths, nearest[:, 0], 0), mask=is_far),
+            "bytes": 8 * lengths.astype(np.int64),
+        }
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | described)
+
+
+def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest pivots in order, and its cosine with the first."""
+    lengths = vectors.value_lengths().to_numpy()
+    nearest, closeness = np.empty((len(vectors), count), np.int32), np.empty(len(vectors))
+    for length in np.unique(lengths):
+        points = pivots if length == pivots.shape[1] else _directions(pivots[:, :length])
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.split(alike, range(_ROWS_AT_ONCE, len(alike), _ROWS_AT_ONCE)):
+            directions = _directions(matrix_of(vectors.take(rows)))
+            distances = -directions @ points.T
+            best = np.argpartition(distances, count - 1)[:, :count]
+            nearest[rows] = np.take_along_axis(best, np.take_along_axis(distances, best, 1).argsort(), 1)
+            closeness[rows] = (directions.astype(np.float64) * points[nearest[rows, 0]]).sum(axis=1)
+    return nearest, closeness
+
+
+def _shared_pivot_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right description, the pivots in both: the right ones are inverted, and the left probe them."""
+    pivots, numbers = np.unique(np.concatenate([left, right]).ravel(), return_inverse=True)
+    probes, postings = np.split(numbers.reshape(-1, left.shape[1]), [len(left)])
+    lists = np.zeros((len(pivots), len(right)), np.int16)
+    lists[postings, np.arange(len(right))[:, None]] = 1
+    return sum(lists[pivot] for pivot in probes.T)
+
+
+def _verify(tile: Tile, threshold: float, index: PivotIndex, sections: int) -> np.ndarray:
+    nearest, vectors = matrix_of(tile.members["nearest"]), _scaled(matrix_of(tile.members["embedding"]))
+    shared = _shared_pivot_counts(nearest[tile.left], nearest[tile.right])
+    rows, columns = np.nonzero(tile.undecided & (shared >= min(index.shared, nearest.shape[1])))
+
+    # A pair that meets in several sections is left to that of the two lowest pivots that both are posted under.
+    left, right = (np.sort(nearest[side, : index.posted]) for side in (tile.left, tile.right))
+    meetings = (left[rows, :, None] == right[columns, None, :]).any(axis=2).cumsum(axis=1)
+    first, second = (left[rows, (meetings == number).argmax(axis=1)] for number in (1, 2))
+    is_own = (meetings[:, -1] >= 2) & (_section_of(vectors.shape[1], first, second % sections) == tile.group)
+    linked = np.zeros_like(tile.undecided)
+    linked[rows[is_own], columns[is_own]] = True
+
+    rows, columns = np.unique(rows[is_own]), np.unique(columns[is_own])
     left, right = vectors[tile.left[rows]], vectors[tile.right[columns]]
     cosines = left @ right.T / np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
-    candidates[np.ix_(rows, columns)] &= cosines >= threshold
-    return candidates
+    linked[np.ix_(rows, columns)] &= cosines >= threshold
+    return linked

@@ -3,6 +3,9 @@
 A group is cut into blocks of bounded size, and each two blocks form a *tile* that any task can take. So a group
 with a third of all rows is spread over the cluster. A tile returns one row for each member that has links: how
 many, and one member it is connected to. That is all that link counts and classes need.
+
+Items that lie so close to one centre that any two of them must link form a *core*. Their links with each other are
+counted rather than compared, so a huge group of close copies takes linear work.
 """
 
 from __future__ import annotations
@@ -19,57 +22,44 @@ from pyspark.sql import functions as F
 from tierhouse.llm.arrays import whole_groups
 from tierhouse.operators.graphs import connected_components
 from tierhouse.operators.joins import lookup
+from tierhouse.operators.normalize import stack
 from tierhouse.session import materialize
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
 
 _TILE = ("group", "low", "high")
-_MATRIX_CELLS = 1 << 22
 
 
 class Tile(NamedTuple):
-    """Some `members` of a group, and which of them lie on the `left` and on the `right`."""
+    """Some `members` of a group, those on the `left` and on the `right`, and which of their pairs are `undecided`."""
 
     group: int
     members: pa.RecordBatch
     left: np.ndarray
     right: np.ndarray
+    undecided: np.ndarray
+
 
-    def overlaps(self, owners: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """How many items each left member shares with each right one, given distinct (owner, item) postings."""
-        counts = np.zeros((len(self.left), len(self.right)))
-        shared = np.bincount(items) > 1
-        owners, columns = owners[shared[items]], np.cumsum(shared)[items[shared[items]]] - 1
-        total, width = int(shared.sum()), max(1, _MATRIX_CELLS // self.members.num_rows)
-        for start in range(0, total, width):
-            here = (columns >= start) & (columns < start + width)
-            holds = np.zeros((self.members.num_rows, min(width, total - start)), np.float32)
-            holds[owners[here], columns[here] - start] = 1
-            counts += holds[self.left] @ holds[self.right].T
-        return counts
-
-
-# Says for each left and right member whether they link. A pair may be reported by one group only.
+# Says which of a tile's undecided pairs link. A pair may be reported by one group only.
 Comparison = Callable[[Tile], np.ndarray]
 
 
-def compare_in_tiles(seats: DataFrame, contents: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
+def find_links(items: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
     """Rows of a `key`, some of its `links` and a `root` that it is connected to.
 
-    `seats` puts a `key` of so many `bytes` in a `group`. `contents` has one row for each key, with its number of
-    `copies` and whatever `compare` reads.
+    `items` is stored, and has one row for each key: its `copies`, its size in `bytes`, the distinct `groups` that it
+    is in, its `core` or null, and whatever `compare` reads.
     """
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum(F.least("bytes", F.lit(BLOCK_BYTES))) / BLOCK_BYTES))
-    groups = seats.groupBy("group").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 1")
-    places = (
-        lookup(seats, groups, ["group"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("group", "key"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .selectExpr("key", "group", "block", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
-    tiles = places.join(contents, "key").repartition(*_TILE).sortWithinPartitions(*_TILE, "key")
-    return materialize(tiles.mapInArrow(partial(_summarise, compare=compare), "key binary, root binary, links long"))
+    members = _places_in_tiles(items, block_rows).join(items.drop("groups", "bytes"), "key")
+    # By range, since hashing would often deal several large tiles to one task.
+    tiles = members.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "key")
+    compared = tiles.mapInArrow(partial(_summarise, compare=compare), "key binary, root binary, links long")
+
+    in_cores = items.where("core IS NOT NULL").select("key", "core", "copies")
+    cores = in_cores.groupBy("core").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
+    counted = lookup(in_cores, cores, ["core"], "inner").selectExpr("key", "root", "total - copies AS links")
+    return materialize(compared.union(counted.where("links > 0")))
 
 
 def link_classes(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -79,10 +69,14 @@ def link_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     and led by the key that has it. Ties go to the least key.
     """
     components = connected_components(links.select("key", "root")).withColumnRenamed("node", "key")
-    counts = links.groupBy("key").agg(F.sum("links").alias("links")).join(components, "key")
     members = materialize(
-        items.join(counts, "key", "left")
-        .selectExpr("key", "first_id", "nvl(component, key) AS component", "nvl(links, 0) + copies - 1 AS n_links")
+        stack([items.selectExpr("key", "first_id", "copies - 1 AS links"), links.drop("root"), components])
+        .groupBy("key")
+        .agg(
+            F.min("first_id").alias("first_id"),
+            F.sum("links").alias("n_links"),
+            F.coalesce(F.min("component"), "key").alias("component"),
+        )
         .where("n_links > 0")
     )
     leaders = members.groupBy("component").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("top"))
@@ -91,16 +85,51 @@ def link_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _places_in_tiles(items: DataFrame, block_rows: int) -> DataFrame:
+    """Each `key` once for every tile that its `block` is part of.
+
+    If a group's largest core fills half a block, it gets blocks of its own, which meet only the `loose` others.
+    They needn't be larger than those, which keeps their tiles small.
+    """
+    weight = F.least(F.greatest("bytes", F.lit(BLOCK_BYTES // block_rows)), F.lit(BLOCK_BYTES))
+    seats = items.select("key", "core", weight.alias("weight"), F.explode("groups").alias("group"))
+    is_large_core = F.col("core").isNotNull() & (F.col("weight") > BLOCK_BYTES // 2)
+    loose_weight = F.col("weight") - F.zeroifnull("main.weight")
+    core_block = F.least(F.greatest(loose_weight, F.lit(BLOCK_BYTES // 8)), F.lit(BLOCK_BYTES))
+    groups = (
+        seats.groupBy("group", "core")
+        .agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+        .groupBy("group")
+        .agg(
+            F.sum("members").alias("members"),
+            F.max(F.when(is_large_core, F.struct("weight", "core"))).alias("main"),
+            F.sum("weight").alias("weight"),
+        )
+        .where("members > 1")
+        .select(
+            "group",
+            F.col("main.core").alias("main"),
+            F.ceil(loose_weight / BLOCK_BYTES).alias("loose"),
+            F.ceil(F.zeroifnull("main.weight") / core_block).alias("tight"),
+        )
+    )
+    in_main, draw = F.col("core") == F.col("main"), F.xxhash64("group", "key")
+    loose, tight = F.col("loose"), F.col("tight")
+    return (
+        lookup(seats.drop("weight"), groups.where("loose > 0"), ["group"], "inner")
+        .withColumn("block", F.when(in_main, loose + F.pmod(draw, tight)).otherwise(F.pmod(draw, loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, loose).otherwise(loose + tight) - 1)))
+        .selectExpr("key", "group", "block", "least(block, other) AS low", "greatest(block, other) AS high")
+    )
+
+
 def _summarise(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
     for members in whole_groups(batches, _TILE):
-        group, low, high = (members[name][0].as_py() for name in _TILE)
-        blocks, copies = members["block"].to_numpy(), members["copies"].to_numpy()
-        tile = Tile(group, members, np.flatnonzero(blocks == low), np.flatnonzero(blocks == high))
-        if not (len(tile.left) and len(tile.right) and members.num_rows > 1):
+        tile = _tile_of(members)
+        if not tile.undecided.any():
             continue
-        linked = compare(tile)
-        left, right = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        left, right = tile.left[left], tile.right[right]
+        left, right = np.nonzero(compare(tile))
+        left, right, copies = tile.left[left], tile.right[right], members["copies"].to_numpy()
         links = np.bincount(left, copies[right], len(copies)) + np.bincount(right, copies[left], len(copies))
         if len(rows := np.flatnonzero(links)):
             keys, roots = members["key"], _roots(len(copies), left, right)
@@ -109,6 +138,15 @@ def _summarise(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Iterat
             )
 
 
+def _tile_of(members: pa.RecordBatch) -> Tile:
+    group, low, high = (members[name][0].as_py() for name in _TILE)
+    blocks = members["block"].to_numpy()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    cores = members["core"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    undecided = (cores[left, None] != cores[right]) | (cores[right] < 0)
+    return Tile(group, members, left, right, np.triu(undecided, 1) if low == high else undecided)
+
+
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each member, the first one that it is connected to within the tile."""
     roots = np.arange(size)
