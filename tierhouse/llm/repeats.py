@@ -7,28 +7,29 @@ text whose windows share an anchor.
 
 1. Texts are cut into pieces, and only their anchors are counted. An anchor that occurs once can't be in a repeat.
 2. The other pieces are cut out, and equal ones are folded into one with a count.
-3. Pieces are dealt by anchor into small blocks. Each block is suffix-sorted, and neighbours whose common prefix
-   fills a window are repeats.
-4. An anchor with too many different pieces, such as the edge of a common passage, isn't given to one task. Its
+3. An anchor with too many different pieces, such as the edge of a common passage, isn't given to one task. Its
    pieces go through these steps again as texts, with longer anchors. The last length is the window's own, at
    which only equal windows meet.
+4. Pieces are dealt by anchor into small blocks. Each block is suffix-sorted, and neighbours whose common prefix
+   fills a window are repeats.
 
 Anchors only decide where bytes go. Repeats are decided on the bytes themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.llm.arrays import MULTIPLIER, flat_bytes, owners_of, scramble, spread, whole_groups
 from tierhouse.llm.keys import attach, digest, merge_spans
-from tierhouse.llm.runtime import prepare_python_tasks, working_steps
+from tierhouse.llm.runtime import broadcast_if_small, prepare_python_tasks, working_steps
 from tierhouse.llm.suffix_array import common_prefixes, sort_suffixes
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize, release
@@ -53,61 +54,77 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = PIECES_PER_B
     prepare_python_tasks(docs.sparkSession)
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(digest(data).alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = sorted({max(1, length // 3), max(1, length * 5 // 6), length})
-    spans = _repeated_spans(texts.where(F.length("data") >= length), length, anchor_lengths, crowd)
+    with working_steps(docs.sparkSession) as keep:
+        spans = keep(_repeated_spans(texts.where(F.length("data") >= length), length, crowd))
     return (
         attach(docs, digest(data), spans)
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("kept_bytes", F.arrow_udf(_without_spans, "binary")(data, "spans"))
+        .withColumn("kept_bytes", F.when(F.isnull("spans"), data).otherwise(_without_spans(data, F.col("spans"))))
         .withColumn("kept_text", F.arrow_udf(_whole_characters, "string")("kept_bytes"))
+        .withColumn("spans", F.coalesce("spans", F.array()))
     )
 
 
-def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """The `spans` of each `key` that has any, where a row stands for so many `copies` of its `data`."""
-    anchor_length, *longer = anchor_lengths
-    with working_steps(texts.sparkSession) as keep:
-        places = _pieces_with_shared_anchors(texts, length, anchor_length)
-        pieces = materialize(
-            places.groupBy("anchor", F.col("piece").alias("key")).agg(
-                F.first("data").alias("data"), F.sum("copies").alias("copies")
-            )
-        )
-        crowded = materialize(pieces.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
-        if longer and not crowded.isEmpty():
-            split = _repeated_spans(lookup(pieces, crowded, ["anchor"], "left_semi"), length, longer, crowd)
-            found = _sort_in_blocks(lookup(pieces, crowded, ["anchor"], "left_anti"), length)
-            found = found.union(split.select("key", F.inline("spans")))
-        else:
-            found = _sort_in_blocks(pieces, length)
-        placed = lookup(places.select("key", "piece", "offset"), found, ["piece"], "inner")
-        return keep(merge_spans(placed.selectExpr("key", "offset + start AS start", "offset + end AS end")))
-
-
-def _pieces_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    distinct = _folded(texts.withColumns({"document": F.col("key"), "offset": F.lit(0)}))
+    places, pieces, sortable = [], [], []
+    for anchor_length in sorted({max(1, length // 3), max(1, length * 5 // 6), length}):
+        places.append(_cut_out(distinct, _cuts_with_shared_anchors(texts, length, anchor_length)))
+        pieces.append(materialize(_folded(places[-1], "anchor")))
+        crowded = _crowded_anchors(pieces[-1], crowd) if anchor_length < length else None
+        if crowded is None:
+            sortable.append(pieces[-1])
+            break
+        sortable.append(lookup(pieces[-1], crowded, ["anchor"], "left_anti"))
+        texts = distinct = materialize(lookup(pieces[-1], crowded, ["anchor"], "left_semi").drop("anchor"))
+    places, pieces, sortable = (reduce(DataFrame.union, frames) for frames in (places, pieces, sortable))
+
+    blocks = sortable.drop("key").repartition("anchor").sortWithinPartitions("anchor")
+    found = blocks.mapInArrow(partial(_find_repeats, length=length), "key binary, start int, end int")
+    # A folded piece is sorted in one of its places. In the others it is a repeat of that one.
+    copied = lookup(places, pieces.where("copies > 1").select("key"), ["key"], "left_semi")
+    return merge_spans(found.union(copied.selectExpr("document", "offset", "offset + size")))
+
+
+def _folded(places: DataFrame, *alike: str) -> DataFrame:
+    """One row for each `key`, with all its `copies` and the `document` and `offset` of any one."""
+    one = F.first(F.struct("document", "offset", "data")).alias("one")
+    folded = places.groupBy("key", *alike).agg(F.sum("copies").alias("copies"), one)
+    return folded.select("key", *alike, "copies", "one.*")
+
+
+def _cuts_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     cuts = materialize(
-        texts.mapInArrow(
+        texts.select("key", "data", "copies").mapInArrow(
             partial(_find_cuts, length=length, anchor_length=anchor_length),
-            "key binary, offset int, size int, anchor long, occurrences long",
+            "key binary, start int, size int, anchor long, occurrences long",
         )
     )
     shared = cuts.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1").select("anchor")
-    wanted = materialize(
-        lookup(cuts, shared, ["anchor"], "left_semi")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts"))
-    )
+    wanted = materialize(lookup(cuts.drop("occurrences"), shared, ["anchor"], "left_semi"))
     release(cuts)
-    distinct = texts.groupBy("key").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
-    pieces = distinct.join(wanted, "key").mapInArrow(
-        _cut_out, "key binary, offset int, anchor long, copies long, data binary"
+    return wanted
+
+
+def _cut_out(distinct: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each cut's `data` with its digest as `key`, and the `document` and `offset` that it lies at."""
+
+    def pieces_of(data: Column) -> Column:
+        return F.transform("cuts", lambda cut: F.struct(cut, data.substr(cut["start"] + 1, cut["size"])))
+
+    by_text = cuts.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("cuts"))
+    pieces = F.inline(computed_once(F.col("data"), pieces_of)).alias("cut", "piece")
+    return materialize(
+        distinct.join(by_text, "key")
+        .select("document", "offset", "copies", pieces)
+        .selectExpr("document", "offset + cut.start AS offset", "cut.size", "cut.anchor", "copies", "piece AS data")
+        .withColumn("key", digest("data"))
     )
-    return materialize(pieces.withColumn("piece", digest("data")))
 
 
-def _sort_in_blocks(pieces: DataFrame, length: int) -> DataFrame:
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(partial(_find_repeats, length=length), "piece binary, start int, end int")
+def _crowded_anchors(pieces: DataFrame, crowd: int) -> DataFrame | None:
+    crowded = broadcast_if_small(pieces.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
+    return None if crowded.isEmpty() else crowded
 
 
 def _find_cuts(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
@@ -130,7 +147,7 @@ def _find_cuts(batches: Iterator[pa.RecordBatch], length: int, anchor_length: in
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows[firsts]),
-                "offset": starts[firsts].astype(np.int32),
+                "start": starts[firsts].astype(np.int32),
                 "size": (ends[lasts] - starts[firsts] + length - 1).astype(np.int32),
                 "anchor": anchors[firsts].view(np.int64),
                 "occurrences": (lasts - firsts + 1) * batch["copies"].to_numpy()[rows[firsts]],
@@ -172,22 +189,6 @@ def _chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return chained
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, rows = batch["data"].to_pylist(), batch["cuts"].value_parent_indices()
-        offsets, sizes, anchors = batch["cuts"].flatten().flatten()
-        places = zip(*(column.to_numpy().tolist() for column in (rows, offsets, sizes)))
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(rows),
-                "offset": offsets,
-                "anchor": anchors,
-                "copies": batch["copies"].take(rows),
-                "data": pa.array([texts[row][offset : offset + size] for row, offset, size in places], pa.binary()),
-            }
-        )
-
-
 def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for block in whole_groups(batches, ["anchor"], PIECES_PER_BLOCK):
         data, offsets = flat_bytes(block["data"])
@@ -204,21 +205,24 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         firsts = np.flatnonzero(repeated & np.append(True, ~goes_on))
         lasts = np.flatnonzero(repeated & np.append(~goes_on, True))
         rows = pieces[firsts]
+        shifts = block["offset"].to_numpy()[rows] - offsets[rows]
         yield pa.record_batch(
             {
-                "piece": block["key"].take(rows),
-                "start": (firsts - offsets[rows]).astype(np.int32),
-                "end": (lasts + length - offsets[rows]).astype(np.int32),
+                "key": block["document"].take(rows),
+                "start": (firsts + shifts).astype(np.int32),
+                "end": (lasts + length + shifts).astype(np.int32),
             }
         )
 
 
-def _without_spans(data: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = []
-    for text, removed in zip(data.to_pylist(), spans.to_pylist()):
-        starts, ends = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(text)]
-        kept.append(b"".join(text[start:end] for start, end in zip(starts, ends)))
-    return pa.array(kept, pa.binary())
+def _without_spans(data: Column, spans: Column) -> Column:
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+
+    def gaps_of(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.hex(whole.substr(start + 1, end - start)))
+
+    # Spark joins arrays of text only, and a gap needn't be valid text.
+    return F.unhex(F.array_join(computed_once(data, gaps_of), ""))
 
 
 def _whole_characters(data: pa.Array) -> pa.Array:
