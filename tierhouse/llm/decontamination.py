@@ -15,6 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.llm.keys import attach, covered_length, digest, merge_spans
 from tierhouse.llm.runtime import broadcast_if_small, working_steps
 from tierhouse.operators.joins import lookup
@@ -57,23 +58,23 @@ def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: in
     if slop < 0:
         raise ValueError("slop must not be negative")
     with working_steps(docs.sparkSession) as keep:
-        starts = _possible_starts(index, phrases, slop)
-        starts = starts.groupBy("text_hash", "phrase_id").agg(F.collect_set("start").alias("starts"))
-        candidates = keep(
-            lookup(starts, phrases, ["phrase_id"], "inner")
-            .groupBy("text_hash")
-            .agg(F.collect_list(F.struct("phrase_id", "words", "starts")).alias("candidates"))
-        )
+        starts = lookup(_possible_starts(index, phrases, slop), phrases, ["phrase_id"], "inner")
+        listed = F.collect_list(F.struct("phrase_id", "words", "start")).alias("candidates")
+        candidates = keep(starts.groupBy("text_hash").agg(listed))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    stretch = F.slice("text_words", F.col("start") + 1, F.size("words") + slop)
+
+    def matches_in(words: Column) -> Column:
+        def confirmed(candidate: Column) -> Column:
+            start, phrase = candidate["start"], candidate["words"]
+            end = start + _match_length(F.slice(words, start + 1, F.size(phrase) + slop), phrase)
+            return F.struct(candidate["phrase_id"].alias("phrase_id"), start.alias("start"), end.alias("end"))
+
+        return F.transform("candidates", confirmed)
+
     return (
         lookup(texts, candidates, ["text_hash"], "inner")
-        .select("doc_id", digest("text").alias("key"), words_of("text").alias("text_words"), "candidates")
-        .select("doc_id", "key", "text_words", F.inline("candidates"))
-        .withColumn("start", F.explode("starts"))
-        .withColumn("end", F.col("start") + _match_length(stretch, F.col("words")))
-        .where("end IS NOT NULL")
-        .select("doc_id", "key", "phrase_id", "start", "end")
+        .select("doc_id", digest("text").alias("key"), computed_once(words_of("text"), matches_in).alias("matches"))
+        .select("doc_id", "key", F.inline(F.filter("matches", lambda match: match["end"].isNotNull())))
     )
 
 
@@ -139,12 +140,13 @@ def _possible_starts(index: DataFrame, phrases: DataFrame, slop: int) -> DataFra
         return ranked.select("phrase_id", probe["term"].alias("term"), offsets.alias("offset"))
 
     starts = lookup(index, broadcast_if_small(probes(1)), ["term"], "inner")
-    starts = starts.selectExpr("phrase_id", "text_hash", "position - offset AS start").where("start >= 0")
+    starts = starts.selectExpr("phrase_id", "text_hash", "position - offset AS start").where("start >= 0").distinct()
     for rank in range(2, PROBED_TERMS + 1):
-        expected = lookup(starts.distinct() if slop else starts, broadcast_if_small(probes(rank)), ["phrase_id"])
+        expected = lookup(starts, broadcast_if_small(probes(rank)), ["phrase_id"])
         expected = expected.withColumn("position", F.col("start") + F.col("offset"))
-        found = lookup(expected, _of_terms(index, probes(rank)), ["text_hash", "position", "term"], "left_semi")
-        starts = found.select(*starts.columns)
+        # All copies of a text have the same postings. Spark can split those in an inner join, but not in a semi join.
+        found = lookup(expected, _of_terms(index, probes(rank)), ["text_hash", "position", "term"], "inner")
+        starts = found.select(*starts.columns).distinct()
     return starts
 
 
