@@ -66,8 +66,8 @@ def test_dividing_the_lists_into_sections_changes_no_link(spark):
     base = unit(rng.normal(size=(500, 48)))
     vectors = frame_of(spark, "embeddings", enumerate(np.vstack([base, at_cosine(base, 0.951, rng)]).tolist()))
     assert PivotIndex().sections(1000, 124) == 1 < divided.sections(1000, 124)
-    whole, in_sections = (link_near_vectors(vectors, index=index).drop("embedding") for index in (PivotIndex(), divided))
-    assert rows_of(whole) == rows_of(in_sections)
+    whole, in_sections = (link_near_vectors(vectors, index=index) for index in (PivotIndex(), divided))
+    assert rows_of(whole.drop("embedding")) == rows_of(in_sections.drop("embedding"))
 
 
 def test_chains_copies_and_vectors_without_a_direction(spark, tmp_path):

@@ -29,6 +29,8 @@ LONGEST_GRAM = 5
 _WHOLE_WORDS = 0
 # A language that lacks a feature is scored as if the best-attested language had seen it this many times.
 _UNSEEN_COUNT = 0.1
+# Shorter n-grams help to choose a language, but any string in the right script has some that are known.
+_TELLING_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,13 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """The `lang_pred` and `score` of each text."""
         words = split_words(texts, digits=False)
-        gains, known = self._score_words(words.vocabulary)
+        gains, recognised = self._score_words(words.vocabulary)
         lengths = np.diff(words.offsets)
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             rows, starts = np.flatnonzero(lengths), words.offsets[:-1][lengths > 0]
             sums = np.array([np.add.reduceat(of_language[words.codes], starts) for of_language in gains])
-            coverage = np.add.reduceat(known[words.codes], starts, dtype=np.int64) / lengths[rows]
+            coverage = np.add.reduceat(recognised[words.codes], starts, dtype=np.int64) / lengths[rows]
             best[rows], scores[rows] = sums.argmax(axis=0), coverage / np.exp(sums - sums.max(axis=0)).sum(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         labels = pc.if_else(has_letter, pa.array([*self.languages, UNDETERMINED]).take(best), UNDETERMINED)
@@ -85,11 +87,14 @@ class LanguageModel:
     def _score_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         gains = np.zeros((len(self.languages), len(vocabulary)))
         known = self.tables[_WHOLE_WORDS].add_mean_gains(gains, vocabulary, np.arange(len(vocabulary)))
+        recognised = known.copy()
+        character_bytes = np.divide(pc.binary_length(vocabulary), pc.utf8_length(vocabulary.cast(pa.large_string())))
         for length in range(len(self.tables) - 1, 0, -1):
             unseen = np.flatnonzero(~known)
             grams, words = _grams(vocabulary.take(unseen), length)
             known |= self.tables[length].add_mean_gains(gains, grams, unseen[words])
-        return gains, known
+            recognised |= known & (length * character_bytes >= _TELLING_BYTES)
+        return gains, recognised
 
 
 def train_language_model(
@@ -117,8 +122,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the `lang_pred` of each whole `text`, and a `score` from 0 to 1. No other column is read.
 
     The score is the language's probability among the learned ones, times the share of words that the model knows
-    anything of; so it is 0 for an unknown script. Ties go to the first language by code point. Text that is null or
-    has no letter is `und` with score 0, and so is every text if the model has learned nothing.
+    whole or by an n-gram of about four bytes or more; so it is low for gibberish and 0 for an unknown script. Ties go
+    to the first language by code point. Text that is null or has no letter is `und` with score 0, and so is every
+    text if the model has learned nothing.
     """
     prepare_python_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
