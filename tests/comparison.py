@@ -10,15 +10,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierhouse.sources.feeds import FEEDS
-
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
-    """Run SQL over an archive, whose feeds are views."""
+    """Run SQL over a folder, whose tables are views."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
-            if (path := Path(folder) / f"{feed}.parquet").exists():
-                connection.read_parquet(str(path)).create_view(feed)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

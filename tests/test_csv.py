@@ -51,7 +51,7 @@ def test_a_plain_file_from_another_system_is_read(spark, tmp_path):
     assert_rows(brands, [(7, 'Beta, "Ltda"'), (2, " Gama ")])
 
 
-@pytest.mark.parametrize("text", ["id,nome\nx,Alfa\n", "id,nome\n1,Alfa,extra\n", "id,nome\n1\n", "id,nome,x\n1,a,b,c\n"])
+@pytest.mark.parametrize("text", ["id,nome\nx,Alfa\n", "id,nome\n1,Alfa,x\n", "id,nome\n1\n", "id,nome,x\n1,a,b,c\n"])
 def test_a_wrong_type_or_shape_fails_the_read(spark, tmp_path, text):
     (path := tmp_path / "marca.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

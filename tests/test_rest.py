@@ -28,7 +28,7 @@ TOKEN = "not-a-real-token"
 ORDERS_ROUTE = {"orders": Route("/v1/orders", params={"region": "sul"})}
 
 
-def service_with(records: dict[str, list[dict]], mishaps: dict[int, list] | None = None, most: int = 1000) -> RestService:
+def service_with(records: dict[str, list], mishaps: dict[int, list] | None = None, most: int = 1000) -> RestService:
     """Serves `records` by endpoint, `most` at a time. `mishaps` are the first answers at some offsets."""
     pending = {offset: list(answers) for offset, answers in (mishaps or {}).items()}
 
