@@ -21,7 +21,7 @@ from tierhouse.llm.encoding import Encoder
 from tierhouse.llm.jobs import TOKENIZER, token_file_round_trip
 from tierhouse.llm.token_files import Planes, TokenFile, read_token_files, write_token_files
 
-FRAGMENTS = [*"   \n\t\r\x00\x1c\x85\xa0  　<'é—1.😀", "'s", "the", "ing", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"   \n\t\r\x00\x1c\x85\xa0  　<'é—1.,)😀", "'s", "the", "ing", "<|endoftext|>", "<|end"]
 
 
 def tokenizer_file(name: str = TOKENIZER) -> str:

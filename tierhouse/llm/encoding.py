@@ -1,28 +1,32 @@
 """Token ids for batches of texts, from a tokenizer of the `tokenizers` library.
 
-A byte-level BPE never merges across the space before a word. For such a tokenizer the texts are cut at those spaces,
-and each distinct fragment is encoded once and remembered. The ids are exactly those of encoding the whole texts,
-at a fraction of the cost. Any other tokenizer is given the whole texts.
+A byte-level BPE never merges across the white space before a word, nor between a word and the punctuation after it.
+For such a tokenizer the texts are cut there, and each distinct fragment is encoded once and remembered. The ids are
+exactly those of encoding the whole texts, at a fraction of the cost. Any other tokenizer is given the whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tierhouse.llm.arrays import binary_array, flat_bytes, offsets_of, spread
+from tierhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 
 REMEMBERED_BYTES = 16 << 20
 
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_SPACES = " \n"
+_CLOSING_MARKS = ".,;:!?)"
 _FRAGMENTS_PER_CALL = 128
 
 
@@ -41,14 +45,15 @@ class Encoder:
         self.largest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._is_space, self._is_letter, self._is_mark = map(_byte_set, (_SPACES, string.ascii_letters, _CLOSING_MARKS))
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[_WIDE_SPACE_LEADS] = False
         for token in settings["added_tokens"]:
             content = token["content"].encode()
-            self._token_bytes[token["id"]], self._starts_word[content[0]] = len(content), False
+            self._token_bytes[token["id"]] = len(content)
+            self._starts_word[content[0]] = self._is_mark[list(content)] = False
 
-        self._fragments = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._fragments, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each one's. Null is empty."""
@@ -58,34 +63,40 @@ class Encoder:
         cuts = self._safe_cuts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        codes = self._remember(binary_array(data, cuts))
-        lengths = np.diff(self._offsets)[codes]
-        return self._ids[spread(self._offsets[codes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        fragments = binary_array(data, cuts).dictionary_encode()
+        ids = self._ids_of(fragments.dictionary).take(fragments.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each position and the end, whether a space before a word lies there."""
+        """For each position and the end, whether a space before a word, or a mark after one, lies there."""
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        cuts[:-2] = self._is_space[data[:-1]] & self._starts_word[data[1:]]
+        cuts[1:-1] |= self._is_letter[data[:-1]] & self._is_mark[data[1:]]
         return cuts
 
-    def _remember(self, fragments: pa.Array) -> np.ndarray:
-        """The number of each fragment among the remembered ones, after learning those that are new."""
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct fragments. Those that are new are encoded and remembered."""
         if self._fragments.total_values_length > self._remembered_bytes:
             # Common fragments turn up early, so the older half is the one worth keeping.
             half = len(self._fragments) // 2
-            self._fragments, self._offsets = self._fragments[:half], self._offsets[: half + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        known = len(self._fragments)
-        numbered = pa.concat_arrays([self._fragments, fragments]).dictionary_encode()
-
-        data, offsets = flat_bytes(numbered.dictionary[known:])
+            self._fragments, self._ids = self._fragments[:half], self._ids[:half]
+        # The remembered fragments are looked up among the batch's, which need the smaller hash table.
+        found = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_fragments(new)])
+        return self._ids.take(places)
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """Fragments are strung together wherever that makes a safe cut, and their ids parted again by byte length."""
+        data, offsets = flat_bytes(fragments)
         can_follow = self._safe_cuts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         can_follow[::_FRAGMENTS_PER_CALL] = False
         ids, _ = self._encode_whole(data, offsets[np.append(~can_follow, True)])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._fragments, self._offsets = numbered.dictionary, np.append(self._offsets, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
-        return numbered.indices[known:].to_numpy()
+        return list_array(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
 
     def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids = [
@@ -102,6 +113,10 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _byte_set(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
 def _respects_spaces(settings: dict) -> bool:
     """Whether the tokens spell out a text's bytes, and what follows a safe cut can't change those before it."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -114,7 +129,7 @@ def _respects_spaces(settings: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & set(_SPACES) or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in settings["added_tokens"]
         )
     )
