@@ -4,10 +4,12 @@ SUFFIX_ARRAY_DEDUP = """
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, encode(coalesce(text, '')) AS data FROM documents
 ), bytes AS (
-    SELECT row_no, place, data[place:place] AS byte, data[place:place + 199] AS ahead
-    FROM (SELECT *, unnest(generate_series(1, octet_length(data))) AS place FROM texts)
+    SELECT row_no, unnest(generate_series(1, octet_length(data))) AS place,
+           unnest([data[i:i + 199] FOR i IN generate_series(1, octet_length(data))]) AS ahead
+    FROM texts
 ), starts AS (
-    SELECT row_no, place, byte, octet_length(ahead) = 200 AND count(*) OVER (PARTITION BY ahead) > 1 AS repeats
+    SELECT row_no, place, ahead[1:1] AS byte,
+           octet_length(ahead) = 200 AND count(*) OVER (PARTITION BY ahead) > 1 AS repeats
     FROM bytes
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 199 PRECEDING) AS removed FROM starts
@@ -43,17 +45,18 @@ WITH texts AS MATERIALIZED (
 ), windows AS (
     SELECT item_id, unnest([words[i:i + 9] FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
     FROM (SELECT item_id, {_WORDS} AS words FROM benchmark) WHERE len(words) > 0
+), placed AS (
+    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+           AS ahead
+    FROM (SELECT row_no, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts)
 ), stretches AS (
-    SELECT row_no, place, words[place:place + size - 1] AS phrase
-    FROM (
-        SELECT *, unnest(generate_series(1, len(words) - size + 1)) AS place
-        FROM texts, (SELECT DISTINCT len(phrase) AS size FROM windows)
-    )
+    SELECT row_no, place, ahead[:size] AS phrase FROM placed, (SELECT DISTINCT len(phrase) AS size FROM windows)
 ), hits AS (
     SELECT row_no, item_id::VARCHAR AS item, unnest(range(place, place + len(phrase))) AS word
     FROM stretches JOIN windows USING (phrase)
 )
-SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
-FROM texts LEFT JOIN hits USING (row_no) GROUP BY row_no, doc_id, n_words
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, doc_id, n_words
 """
