@@ -16,6 +16,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     bucket. Any other suffix follows its successor in the order, so one scan of the buckets induces its place.
     """
     smaller = _smaller_than_successor(data)
+    follows_greater = np.append(False, ~smaller)
     sizes = np.bincount(data, minlength=256)
     ends = np.cumsum(sizes)
     heads = ends - sizes
@@ -25,11 +26,11 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     order[spread(ends - tail_sizes, tail_sizes)] = _sort_directly(data, np.flatnonzero(smaller), depth)
 
     def induce_from(placed: np.ndarray) -> None:
-        before = placed[placed > 0] - 1
-        before = before[~smaller[before]]
-        added = np.bincount(data[before], minlength=256)
-        order[spread(heads, added)] = before[np.argsort(data[before], kind="stable")]
-        heads[:] += added
+        before = placed[follows_greater[placed]] - 1
+        if len(before):
+            added = np.bincount(first_bytes := data[before], minlength=256)
+            order[spread(heads, added)] = before[np.argsort(first_bytes, kind="stable")]
+            heads[:] += added
 
     induce_from(np.array([len(data)]))
     for byte in np.flatnonzero(sizes):
@@ -58,8 +59,15 @@ def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    prefixes = binary_array(_prefixes(data, starts, depth).ravel(), np.arange(len(starts) + 1) * depth)
-    return starts[pc.array_sort_indices(prefixes).to_numpy()]
+    """Most suffixes differ within eight bytes, which sort as one number. Only the others are compared in full."""
+    heads = _prefixes(data, starts, 8).view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(heads)
+    starts, heads, tied = starts[order], heads[order], np.zeros(len(starts), bool)
+    tied[1:] = heads[1:] == heads[:-1]
+    tied[:-1] |= tied[1:]
+    prefixes = binary_array(_prefixes(data, starts[tied], depth).ravel(), np.arange(tied.sum() + 1) * depth)
+    starts[tied] = starts[tied][pc.array_sort_indices(prefixes).to_numpy()]
+    return starts
 
 
 def _prefixes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
