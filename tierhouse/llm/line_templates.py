@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.llm.arrays import binary_array, flat_bytes, list_array, owners_of, spread
 from tierhouse.llm.keys import attach, digest
 from tierhouse.llm.runtime import prepare_python_tasks, working_steps
@@ -73,8 +74,8 @@ def drop_recurring_lines(
         dropped = keep(dropped.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("dropped_lines")))
     return (
         attach(docs, _document_key(), dropped)
+        .withColumn("kept_text", _without_lines(F.col("text"), F.col("dropped_lines")))
         .withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
-        .withColumn("kept_text", F.arrow_udf(_without_lines, "string")(F.make_valid_utf8("text"), "dropped_lines"))
     )
 
 
@@ -172,9 +173,10 @@ def _split_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Itera
         )
 
 
-def _without_lines(texts: pa.Array, dropped_lines: pa.Array) -> pa.Array:
-    kept = texts.to_pylist()
-    for row, dropped in enumerate(map(set, dropped_lines.to_pylist())):
-        if dropped:
-            kept[row] = "\n".join(line for place, line in enumerate(kept[row].split("\n")) if place not in dropped)
-    return pa.array(kept, pa.string())
+def _without_lines(text: Column, dropped: Column) -> Column:
+    def runs_between(lines: Column) -> Column:
+        above, below = F.array_prepend(dropped, -1), F.array_append(dropped, F.size(lines))
+        return F.flatten(F.zip_with(above, below, lambda top, bottom: F.slice(lines, top + 2, bottom - top - 1)))
+
+    kept = F.array_join(computed_once(F.split(text, "\n"), runs_between), "\n")
+    return F.when(dropped.isNull(), text).otherwise(kept)
