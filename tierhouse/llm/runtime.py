@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from tierhouse.session import apply_defaults, materialize, scratch_folder, trans
 MAX_BROADCAST_BYTES = 16 << 20
 
 _PACKAGE_ARCHIVE = "tierhouse-tasks.zip"
+_SHIPPING = threading.Lock()
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -30,6 +32,12 @@ def prepare_python_tasks(spark: SparkSession) -> None:
     """Let executors import this package, and bound the text that a task holds at once unless the caller has."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
+    with _SHIPPING:
+        _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Only once, since Spark refuses a second file of the same name."""
     context, package = spark.sparkContext, Path(tierhouse.__file__).parent
     if not package.is_dir() or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
         return
