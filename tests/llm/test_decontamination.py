@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame_of, prose, stored_rows, write_corpus
+from tierhouse.llm import decontamination
 from tierhouse.llm.decontamination import build_index, drop_contaminated, find_phrases
 from tierhouse.llm.jobs import benchmark_decontamination
 
@@ -38,6 +39,13 @@ def by_scanning(documents: list[tuple], items: list[tuple]) -> list[tuple]:
     return rows
 
 
+def test_only_ascii_separates_words_or_changes_case(spark):
+    characters = map(chr, [*range(0x180), 0x2003, 0x2028, 0x212A, 0x3000, 0xFEFF, 0x1F600, 0x10FFFF])
+    texts = [f"A{character}b {character}" for character in characters]
+    rows = frame_of(spark, "documents", enumerate(texts)).select("text", decontamination.words_of("text")).collect()
+    assert {text: tuple(words) for text, words in rows} == {text: words_of(text) for text in texts}
+
+
 def test_the_job_matches_brute_force(spark, corpus, tmp_path):
     question = prose("question", 14).split()
     items = stored_rows(corpus, "benchmark") + [

@@ -21,8 +21,9 @@ from tierhouse.llm.runtime import broadcast_if_small, working_steps
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 
-# A word is a run of ASCII letters and digits and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of anything beyond ASCII. Java matches this several times faster
+# than the same class written as the negation of its separators.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 PROBED_TERMS = 3
 
 
