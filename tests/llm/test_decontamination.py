@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame_of, prose, stored_rows, write_corpus
@@ -100,6 +101,13 @@ def test_phrases_and_proximity_match_a_scan(spark, slop):
     assert_rows(find_phrases(docs, index, wanted, slop).drop("key"), expected)
 
 
+def test_terms_that_share_a_hash_are_not_mistaken_for_each_other(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_hashed", lambda terms: terms.withColumn("term_hash", F.length("term")))
+    docs = frame_of(spark, "documents", [(1, "one two six"), (2, "ten one two ten"), (3, "two one ten")])
+    wanted = spark.createDataFrame([(0, ["one", "two", "ten"])], "phrase_id int, words array<string>")
+    assert_rows(find_phrases(docs, build_index(docs), wanted).drop("key"), [(2, 0, 1, 4)])
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, settings, monkeypatch):
     monkeypatch.setattr("tierhouse.llm.runtime.MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})

@@ -3,7 +3,8 @@
 The index is a stored table of postings: a term, a text and a position. A phrase is looked up from its rarest term,
 whose postings, less the term's offset in the phrase, are the places where it could start. The postings of the next
 rarest terms are intersected with those. The few starts that remain are confirmed on the words of their document,
-which spares shuffling the long lists of common words.
+which spares shuffling the long lists of common words. So terms and texts can be stored as 64-bit hashes: a collision
+can add a start, but never a match.
 
 Everything here is DataFrame functions; no Python runs on the executors.
 """
@@ -36,17 +37,16 @@ def words_of(text: Column | str) -> Column:
 
 
 def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """Store a posting (`term`, `text_hash`, `position` from 0) for each word of each `text`.
+    """Store a posting (`term_hash`, `text_hash`, `position` from 0) for each word of each `text`.
 
-    An index for one search needs only that search's `terms`.
+    An index for one search needs only that search's `terms`, given as a column `term` of words.
     """
-    postings = docs.select(F.xxhash64("text").alias("text_hash"), "text").select(
+    words = docs.select(F.xxhash64("text").alias("text_hash"), "text").select(
         "text_hash", F.posexplode(words_of("text")).alias("position", "term")
     )
+    postings = _hashed(words).select("term_hash", "text_hash", "position")
     with working_steps(docs.sparkSession) as keep:
-        if terms is not None:
-            postings = _of_terms(postings, terms)
-        return keep(postings.select("term", "text_hash", "position"))
+        return keep(postings if terms is None else _of_terms(postings, _hashed(terms)))
 
 
 def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -123,30 +123,35 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _hashed(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("term_hash", F.xxhash64("term")).drop("term")
+
+
 def _of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    return lookup(postings, broadcast_if_small(terms.select("term").distinct()), ["term"], "left_semi")
+    """Plain equality of one number gets Spark's fastest hash table. The terms are stored, so a hot one can be split."""
+    return postings.join(broadcast_if_small(terms.select("term_hash").distinct()), "term_hash", "left_semi")
 
 
 def _possible_starts(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
     """The places where each of a phrase's rarest terms lies at its offset, or up to `slop` words later."""
-    terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
-    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "offset", "term")))
-    ranked = lookup(terms, index.groupBy("term").count(), ["term"]).groupBy("phrase_id").agg(by_rarity.alias("terms"))
-    ranked = materialize(ranked.withColumn("terms", F.slice("terms", 1, PROBED_TERMS)))
+    terms = _hashed(phrases.select("phrase_id", F.posexplode("words").alias("offset", "term")))
+    counted = lookup(terms, index.groupBy("term_hash").count(), ["term_hash"])
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "offset", "term_hash")))
+    ranked = materialize(counted.groupBy("phrase_id").agg(F.slice(by_rarity, 1, PROBED_TERMS).alias("terms")))
 
     def probes(rank: int) -> DataFrame:
         """Each phrase's term of that rank, or its commonest if it is shorter, at every offset it may have."""
         probe = F.element_at("terms", F.least(F.lit(rank), F.size("terms")))
         offsets = F.explode(F.sequence(probe["offset"], probe["offset"] + slop))
-        return ranked.select("phrase_id", probe["term"].alias("term"), offsets.alias("offset"))
+        return ranked.select("phrase_id", probe["term_hash"].alias("term_hash"), offsets.alias("offset"))
 
-    starts = lookup(index, broadcast_if_small(probes(1)), ["term"], "inner")
+    starts = index.join(broadcast_if_small(probes(1)), "term_hash")
     starts = starts.selectExpr("phrase_id", "text_hash", "position - offset AS start").where("start >= 0").distinct()
     for rank in range(2, PROBED_TERMS + 1):
         expected = lookup(starts, broadcast_if_small(probes(rank)), ["phrase_id"])
         expected = expected.withColumn("position", F.col("start") + F.col("offset"))
         # All copies of a text have the same postings. Spark can split those in an inner join, but not in a semi join.
-        found = lookup(expected, _of_terms(index, probes(rank)), ["text_hash", "position", "term"], "inner")
+        found = lookup(expected, _of_terms(index, probes(rank)), ["text_hash", "position", "term_hash"], "inner")
         starts = found.select(*starts.columns).distinct()
     return starts
 
