@@ -15,6 +15,7 @@ from tests.llm.corpora import frame_of, prose, stored_rows, write_corpus
 from tierhouse.llm import decontamination
 from tierhouse.llm.decontamination import build_index, drop_contaminated, find_phrases
 from tierhouse.llm.jobs import benchmark_decontamination
+from tierhouse.llm.runtime import prefiltered
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -108,6 +109,12 @@ def test_terms_that_share_a_hash_are_not_mistaken_for_each_other(spark, monkeypa
     assert_rows(find_phrases(docs, build_index(docs), wanted).drop("key"), [(2, 0, 1, 4)])
 
 
+@pytest.mark.parametrize(("limit", "left"), [(1000, [0, 3, 6]), (10, range(8))])
+def test_rows_are_dropped_before_a_join_only_by_keys_that_can_be_broadcast(spark, monkeypatch, limit, left):
+    monkeypatch.setattr("tierhouse.llm.runtime.MAX_BROADCAST_BYTES", limit)
+    assert_rows(prefiltered(spark.range(8), spark.range(0, 12, 3), "id"), [(key,) for key in left])
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, settings, monkeypatch):
     monkeypatch.setattr("tierhouse.llm.runtime.MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})

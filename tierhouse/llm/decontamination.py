@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import computed_once
 from tierhouse.llm.keys import attach, covered_length, digest, merge_spans
-from tierhouse.llm.runtime import broadcast_if_small, working_steps
+from tierhouse.llm.runtime import broadcast_if_small, prefiltered, working_steps
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 
@@ -62,7 +62,7 @@ def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: in
         starts = lookup(_possible_starts(index, phrases, slop), phrases, ["phrase_id"], "inner")
         listed = F.collect_list(F.struct("phrase_id", "words", "start")).alias("candidates")
         candidates = keep(starts.groupBy("text_hash").agg(listed))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = prefiltered(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), candidates, "text_hash")
 
     def matches_in(words: Column) -> Column:
         def confirmed(candidate: Column) -> Column:
@@ -148,10 +148,15 @@ def _possible_starts(index: DataFrame, phrases: DataFrame, slop: int) -> DataFra
     starts = index.join(broadcast_if_small(probes(1)), "term_hash")
     starts = starts.selectExpr("phrase_id", "text_hash", "position - offset AS start").where("start >= 0").distinct()
     for rank in range(2, PROBED_TERMS + 1):
+        postings = _of_terms(index, probes(rank))
+        # Most texts hold some phrase's rarest term, but few hold two at the right distance.
+        if rank > 2:
+            starts = materialize(starts)
+            postings = prefiltered(postings, starts, "text_hash")
         expected = lookup(starts, broadcast_if_small(probes(rank)), ["phrase_id"])
         expected = expected.withColumn("position", F.col("start") + F.col("offset"))
         # All copies of a text have the same postings. Spark can split those in an inner join, but not in a semi join.
-        found = lookup(expected, _of_terms(index, probes(rank)), ["text_hash", "position", "term_hash"], "inner")
+        found = lookup(expected, postings, ["text_hash", "position", "term_hash"], "inner")
         starts = found.select(*starts.columns).distinct()
     return starts
 

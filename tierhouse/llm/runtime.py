@@ -69,5 +69,19 @@ def working_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Store `frame`, marked for broadcast if it measures `MAX_BROADCAST_BYTES` or less as JSON."""
     stored = materialize(frame)
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def prefiltered(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Spare a coming inner join with `other` the shuffle of `rows` whose `key` it lacks.
+
+    They are dropped where they are read, if the keys of `other` are small enough to broadcast. If not, all rows are
+    returned, and the join drops them.
+    """
+    keys = materialize(other.select(key).distinct())
+    return rows.join(F.broadcast(keys), key, "left_semi") if _is_small(keys) else rows
+
+
+def _is_small(stored: DataFrame) -> bool:
     size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return size <= MAX_BROADCAST_BYTES
