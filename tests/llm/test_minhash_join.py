@@ -73,6 +73,22 @@ def test_a_huge_group_of_close_copies_is_counted_in_linear_work(spark, monkeypat
     assert sent[0] < 10 * len(texts)
 
 
+def test_edited_copies_are_dropped_without_comparing_them_with_each_other(spark, monkeypatch):
+    sent, rng = rows_sent_to_tiles(monkeypatch), random.Random(2)
+
+    def edited(edits: int) -> str:
+        places = rng.sample(range(154), edits)
+        return " ".join(f"x{rng.getrandbits(40)}" if place in places else f"w{place}" for place in range(154))
+
+    # Two edits keep a copy linked with the original but with few other copies. Most with five link with nothing.
+    far = [edited(5) for _ in range(6)]
+    documents = list(enumerate([*(edited(2) for _ in range(600)), edited(0), *far, f"{far[0]} more"]))
+    expected = {(class_id,) for *_, class_id in by_all_pairs(documents)}
+    kept = drop_near_duplicates(frame_of(spark, "documents", documents), block_rows=16)
+    assert_rows(kept.select("doc_id"), list(expected))
+    assert len(expected) > 3 and sent[0] < choose_banding(0.8, 0.9999).bands * len(documents)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (prose(name, 100) for name in "abc")
     documents = [(1, first), (1, first), (1, f"{first} more"), (None, first), (2, first)]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm import arrays
 from tierhouse.llm.keys import attach, digest
 from tierhouse.llm.runtime import prepare_python_tasks, working_steps
-from tierhouse.llm.tiles import BLOCK_ROWS, Tile, find_links, link_classes
+from tierhouse.llm.tiles import BLOCK_ROWS, Search, Tile, find_connections, find_links, link_classes
 from tierhouse.operators.joins import lookup
 from tierhouse.session import materialize
 
@@ -70,6 +70,31 @@ def jaccard_join(
     one n-gram, a text of none links only with equal texts, and null links with nothing. Repeated rows link with
     each other and get the same result.
     """
+    return _classify(docs, find_links, ngram, threshold, recall, seed, block_rows)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    ngram: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.9999,
+    seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Exactly one row of each class of `jaccard_join`, with its columns unchanged.
+
+    Links aren't counted, so in a huge group the texts that are known to be connected aren't compared any further.
+    """
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    kept = _classify(packed, find_connections, ngram, threshold, recall, seed, block_rows).where("kept")
+    # Only a row with links can be there twice, so the others are spared a second shuffle.
+    linked = kept.where("n_links > 0").groupBy(digest("row.text")).agg(F.first("row").alias("row"))
+    return kept.where("n_links = 0").select("row.*").union(linked.select("row.*"))
+
+
+def _classify(
+    docs: DataFrame, search: Search, ngram: int, threshold: float, recall: float, seed: int, block_rows: int
+) -> DataFrame:
     banding = choose_banding(threshold, recall)
     prepare_python_tasks(docs.sparkSession)
     texts = docs.where("text IS NOT NULL").select(
@@ -90,7 +115,7 @@ def jaccard_join(
         candidates = materialize(items.drop("bands").join(_groups_by_band(items, banding), "key"))
         candidates = texts.groupBy("key").agg(F.first("text").alias("text")).join(candidates, "key")
         verify = partial(_verify, ngram=ngram, threshold=threshold)
-        links = find_links(_with_cores(candidates, ngram, threshold), verify, block_rows)
+        links = search(_with_cores(candidates, ngram, threshold), verify, block_rows)
         classes = keep(link_classes(items, links).withColumnRenamed("leads", "kept"))
     return attach(docs, digest("text"), classes).withColumns(
         {
@@ -101,27 +126,21 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Exactly one row of each class of `jaccard_join`, with its columns unchanged."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = jaccard_join(packed, ngram, threshold).where("kept")
-    # Only a row with links can be there twice, so the others are spared a second shuffle.
-    linked = kept.where("n_links > 0").groupBy(digest("row.text")).agg(F.first("row").alias("row"))
-    return kept.where("n_links = 0").select("row.*").union(linked.select("row.*"))
-
-
 def _groups_by_band(items: DataFrame, banding: Banding) -> DataFrame:
-    """For each key that shares a bucket, its `groups`, which are odd numbers, and those `by_band`, 0 if none."""
+    """For each key that shares a bucket, its `groups`, which are odd numbers, and those `by_band`, 0 if none.
+
+    Its `centrality` adds up the sizes of its buckets, and so is greatest for the original of many edited copies.
+    """
     postings = items.select("key", F.posexplode("bands").alias("band", "bucket"))
     buckets = postings.groupBy("bucket").agg(F.min(F.xxhash64("key")).bitwiseOR(1).alias("group"), F.count("*"))
-    shared = buckets.toDF("bucket", "group", "members").where("members > 1").drop("members")
+    shared = buckets.toDF("bucket", "group", "members").where("members > 1")
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "group")))
     groups = F.transform(F.sequence(F.lit(0), F.lit(banding.bands - 1)), lambda band: F.col("by_band")[band])
     return (
         lookup(postings, shared, ["bucket"], "inner")
         .groupBy("key")
-        .agg(by_band.alias("by_band"))
-        .select("key", F.transform(groups, lambda group: F.coalesce(group, F.lit(0))).alias("by_band"))
+        .agg(by_band.alias("by_band"), F.sum("members").alias("centrality"))
+        .withColumn("by_band", F.transform(groups, lambda group: F.coalesce(group, F.lit(0))))
         .withColumn("groups", F.array_except("by_band", F.array(F.lit(0))))
     )
 

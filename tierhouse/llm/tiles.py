@@ -29,6 +29,8 @@ BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
 
 _TILE = ("group", "low", "high")
+# Up to this many loose blocks, comparing all of a group's tiles costs less than trying to avoid them.
+_CROWDED_BLOCKS = 8
 
 
 class Tile(NamedTuple):
@@ -43,6 +45,8 @@ class Tile(NamedTuple):
 
 # Says which of a tile's undecided pairs link. A pair may be reported by one group only.
 Comparison = Callable[[Tile], np.ndarray]
+# Either `find_links` or `find_connections`.
+Search = Callable[[DataFrame, Comparison, int], DataFrame]
 
 
 def find_links(items: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
@@ -51,15 +55,22 @@ def find_links(items: DataFrame, compare: Comparison, block_rows: int) -> DataFr
     `items` is stored, and has one row for each key: its `copies`, its size in `bytes`, the distinct `groups` that it
     is in, its `core` or null, and whatever `compare` reads.
     """
-    members = _places_in_tiles(items, block_rows).join(items.drop("groups", "bytes"), "key")
-    # By range, since hashing would often deal several large tiles to one task.
-    tiles = members.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "key")
-    compared = tiles.mapInArrow(partial(_summarise, compare=compare), "key binary, root binary, links long")
+    return _links_at(_places_in_tiles(items, block_rows), items, compare)
 
-    in_cores = items.where("core IS NOT NULL").select("key", "core", "copies")
-    cores = in_cores.groupBy("core").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
-    counted = lookup(in_cores, cores, ["core"], "inner").selectExpr("key", "root", "total - copies AS links")
-    return materialize(compared.union(counted.where("links > 0")))
+
+def find_connections(items: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
+    """Like `find_links` where only classes matter: the same keys are connected, but `links` aren't true counts.
+
+    Each block of a crowded group is first compared with itself and the group's *hub*, its item of the greatest
+    `centrality`. That takes linear work and connects most near copies. What is connected then serves as a core, so
+    only the rest meets all other members.
+    """
+    crowded = materialize(_blocks_by_group(_seats(items, block_rows)).where(F.col("loose") > _CROWDED_BLOCKS))
+    if not crowded.isEmpty():
+        links = _links_at(_places_beside_hubs(items, crowded), items, compare)
+        cores = connected_components(links.select("key", "root")).toDF("key", "core")
+        items = materialize(lookup(items.drop("core"), cores, ["key"]))
+    return find_links(items, compare, block_rows)
 
 
 def link_classes(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,18 +96,35 @@ def link_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _places_in_tiles(items: DataFrame, block_rows: int) -> DataFrame:
-    """Each `key` once for every tile that its `block` is part of.
+def _links_at(places: DataFrame, items: DataFrame, compare: Comparison) -> DataFrame:
+    """The links within the tiles that `places` deals the items to, and those within cores."""
+    members = places.join(items.drop("groups", "bytes"), "key")
+    # By range, since hashing would often deal several large tiles to one task.
+    tiles = members.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "key")
+    compared = tiles.mapInArrow(partial(_summarise, compare=compare), "key binary, root binary, links long")
 
-    If a group's largest core fills half a block, it gets blocks of its own, which meet only the `loose` others.
-    They needn't be larger than those, which keeps their tiles small.
-    """
+    in_cores = items.where("core IS NOT NULL").select("key", "core", "copies")
+    cores = in_cores.groupBy("core").agg(F.min("key").alias("root"), F.sum("copies").alias("total"))
+    counted = lookup(in_cores, cores, ["core"], "inner").selectExpr("key", "root", "total - copies AS links")
+    return materialize(compared.union(counted.where("links > 0")))
+
+
+def _seats(items: DataFrame, block_rows: int) -> DataFrame:
+    """Each `key` once for every `group` that it is in, with the `weight` that it adds to a block."""
     weight = F.least(F.greatest("bytes", F.lit(BLOCK_BYTES // block_rows)), F.lit(BLOCK_BYTES))
-    seats = items.select("key", "core", weight.alias("weight"), F.explode("groups").alias("group"))
+    return items.select("key", "core", weight.alias("weight"), F.explode("groups").alias("group"))
+
+
+def _blocks_by_group(seats: DataFrame) -> DataFrame:
+    """How many blocks each `group` of several members is cut into.
+
+    If its largest core fills half a block, that `main` one gets `tight` blocks of its own, which meet only the
+    `loose` others. They needn't be larger than those, which keeps their tiles small.
+    """
     is_large_core = F.col("core").isNotNull() & (F.col("weight") > BLOCK_BYTES // 2)
     loose_weight = F.col("weight") - F.zeroifnull("main.weight")
     core_block = F.least(F.greatest(loose_weight, F.lit(BLOCK_BYTES // 8)), F.lit(BLOCK_BYTES))
-    groups = (
+    return (
         seats.groupBy("group", "core")
         .agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
         .groupBy("group")
@@ -113,16 +141,34 @@ def _places_in_tiles(items: DataFrame, block_rows: int) -> DataFrame:
             F.ceil(F.zeroifnull("main.weight") / core_block).alias("tight"),
         )
     )
+
+
+def _places_in_tiles(items: DataFrame, block_rows: int) -> DataFrame:
+    """Each `key` once for every tile that its `block` is part of."""
+    seats = _seats(items, block_rows)
     in_main, draw = F.col("core") == F.col("main"), F.xxhash64("group", "key")
     loose, tight = F.col("loose"), F.col("tight")
     return (
-        lookup(seats.drop("weight"), groups.where("loose > 0"), ["group"], "inner")
+        lookup(seats.drop("weight"), _blocks_by_group(seats).where("loose > 0"), ["group"], "inner")
         .withColumn("block", F.when(in_main, loose + F.pmod(draw, tight)).otherwise(F.pmod(draw, loose)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, loose).otherwise(loose + tight) - 1)))
         .selectExpr("key", "group", "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
 
 
+def _places_beside_hubs(items: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member of the `groups` in one block, and the hub in all of them. A block meets only itself."""
+    seats = items.select("key", "centrality", F.explode("groups").alias("group"))
+    seats = lookup(seats, groups.selectExpr("group", "loose + tight AS blocks"), ["group"], "inner")
+    hubs = seats.groupBy("group").agg(F.max(F.struct("centrality", "key"))["key"].alias("hub"))
+    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("group", "key"), "blocks"))
+    return (
+        lookup(seats, hubs, ["group"], "inner")
+        .withColumn("block", F.explode(F.when(F.col("key") == F.col("hub"), every).otherwise(own)))
+        .selectExpr("key", "group", "block", "block AS low", "block AS high")
+    )
+
+
 def _summarise(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
     for members in whole_groups(batches, _TILE):
         tile = _tile_of(members)
