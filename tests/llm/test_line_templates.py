@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
+import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame_of, prose, stored_rows
 from tierhouse.llm.jobs import line_template_dedup
@@ -31,33 +33,36 @@ def by_comparing(documents: list[tuple]) -> list[tuple]:
         masked = tuple("<*>" if re.search("[0-9@]|://", token) else token for token in tokens)
         return masked if any(map(str.isalpha, "".join(masked))) else tuple(tokens)
 
-    def zones_of(tokens):
-        tail = tokens[2:]
-        return [(len(tokens), tokens[:2], z, tail[len(tail) * z // 4 : len(tail) * (z + 1) // 4]) for z in range(4)]
-
-    def rank(tokens):
-        return hashlib.sha256(" ".join(tokens).encode()).digest()
-
-    def template_of(tokens):
-        leaders = [min(zones[zone], key=rank) for zone in zones_of(tokens)]
-        return min((one for one in leaders if sum(map(str.__eq__, one, tokens)) / len(tokens) >= 0.7), key=rank)
+    def is_similar(one, other):
+        return sum(map(str.__eq__, one, other)) / len(one) >= 0.7
 
     lines = {document: list(filter(tokens_of, (document[1] or "").split("\n"))) for document in documents}
-    zones, holders = defaultdict(set), defaultdict(set)
+    leaves, templates, holders = defaultdict(set), {}, defaultdict(set)
     for tokens in {tokens_of(line) for some in lines.values() for line in some}:
-        for zone in zones_of(tokens):
-            zones[zone].add(tokens)
+        leaves[len(tokens), tokens[:2]].add(tokens)
+    for others in leaves.values():
+        while others:
+            reached = [others.pop()]
+            for tokens in reached:
+                templates[tokens] = reached[0]
+                similar = {other for other in others if is_similar(tokens, other)}
+                others -= similar
+                reached += similar
     for document, some in lines.items():
         for line in some:
-            holders[template_of(tokens_of(line))].add(document)
+            holders[templates[tokens_of(line)]].add(document)
 
     def stays(line):
-        count = len(holders[template_of(tokens)]) if (tokens := tokens_of(line)) else 0
+        count = len(holders[templates[tokens]]) if (tokens := tokens_of(line)) else 0
         return count < 2 or count * len(tokens) < 30
 
     return [(doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in documents]
 
 
+def edited(line: str, places, word: str) -> str:
+    return " ".join(word if place in places else token for place, token in enumerate(line.split()))
+
+
 def test_the_job_matches_brute_force(spark, corpus):
     documents = [row[:2] for row in stored_rows(corpus, "documents")]
     expected = by_comparing(documents)
@@ -84,3 +89,21 @@ def test_templates_go_while_prose_figures_and_chance_matches_stay(spark):
 def test_the_first_holder_can_keep_its_lines(spark):
     result = drop_recurring_lines(frame_of(spark, "documents", PAGES), keep_first=True)
     assert_rows(result.where("kept_text = text").select("doc_id"), [(0,)])
+
+
+@pytest.mark.parametrize("neighbours", [0, 600])
+def test_names_spread_over_a_notice_do_not_hide_it(spark, neighbours):
+    notice, places = f"Please note {prose('notice', 58)}", (5, 20, 35, 50)
+    others = [f"Please note {prose(number, 58)}" for number in range(neighbours)]
+    docs = frame_of(spark, "documents", enumerate([edited(notice, places, name) for name in NAMES] + others))
+    assert_rows(drop_recurring_lines(docs).select("kept_text"), [(text,) for text in [""] * len(NAMES) + others])
+    assert_rows(mine_templates(docs), [(edited(notice, places, "<*>"), len(NAMES))])
+
+
+def test_a_busy_leaf_loses_no_pair_just_at_the_similarity(spark):
+    rng, lines = random.Random(0), []
+    for number in range(300):
+        line, rare_word = f"Please note {prose(number, 28)}", prose(number, 3).replace(" ", "-")
+        lines += [line, edited(line, rng.sample(range(2, 30), 9 + number % 2), rare_word)]
+    result = drop_recurring_lines(frame_of(spark, "documents", enumerate(lines)))
+    assert_rows(result.where("kept_text = ''").select("doc_id"), [(number,) for number in range(600) if number % 4 < 2])

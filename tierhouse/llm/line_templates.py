@@ -4,10 +4,10 @@ Lines are parsed like log messages, by a tree of fixed depth (after He et al., 2
 an address are variable from the start. A line's token count and leading tokens then select its leaf, where it
 joins a line that agrees with it in enough positions. The positions in which they differ become variable too.
 
-The usual parser scans a leaf line by line, which depends on their order and puts a busy leaf in one task. Here the
-tokens after the leading ones are cut into equal *zones*. Of a leaf's lines that agree in a whole zone, the one with
-the least digest leads, and each line joins the least of its leaders that is similar enough. That takes only
-aggregations and joins, and gives the same templates however the rows are partitioned.
+The usual parser scans a leaf line by line, which depends on their order and puts a busy leaf in one task. Here a
+leaf's distinct lines are compared in tiles, which gives the same templates however the rows are partitioned. In a
+small leaf each meets all others. In a busy one, those meet that share one of their rarest *fields*, a field being a
+token in its position. Each line offers one field more than it may differ in, so no similar pair is missed.
 """
 
 from __future__ import annotations
@@ -23,23 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import computed_once
-from tierhouse.llm.arrays import binary_array, flat_bytes, list_array, owners_of, spread
+from tierhouse.llm.arrays import owners_of, spread
 from tierhouse.llm.keys import attach, digest
-from tierhouse.llm.runtime import prepare_python_tasks, working_steps
+from tierhouse.llm.runtime import prefiltered, prepare_python_tasks, working_steps
+from tierhouse.llm.tiles import BLOCK_ROWS, Tile, find_connections
 from tierhouse.operators.joins import lookup, matching
 from tierhouse.session import materialize
 
 WILDCARD = "<*>"
 VARIABLE_TOKEN = r"\S*(?:\d|@|://)\S*"
 
+_FIELDS_AT_ONCE = 1 << 22
+
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """How lines are parsed. A template is learned if at least one of its `zones` has no varying word."""
+    """How lines are parsed. Two of a leaf are similar if a share of `similarity` or more of their positions agree."""
 
     leading_tokens: int = 2
     similarity: float = 0.7
-    zones: int = 4
 
 
 def drop_recurring_lines(
@@ -85,9 +87,9 @@ def mine_templates(docs: DataFrame, min_documents: int = 2, tree: TemplateTree =
         lines = _parse(docs, tree)
         followers = _followers(lines, tree)
         counts = _with_templates(lines, followers).groupBy("template").agg(F.count_distinct("key").alias("documents"))
-        varying = followers.select("template", F.explode("varying").alias("place"))
-        varying = varying.groupBy("template").agg(F.collect_set("place").alias("varying"))
         wording = lines.groupBy(F.col("pattern").alias("template")).agg(F.first("wording").alias("wording"))
+        wording = materialize(wording)
+        varying = _varying_places(followers, wording)
         tokens = F.transform(
             F.split("wording", " "),
             lambda token, place: F.when(F.array_contains("varying", place), WILDCARD).otherwise(token),
@@ -105,35 +107,94 @@ def _document_key() -> Column:
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's masked `wording`, the digest of that as its `pattern`, and a hash for each zone in its leaf."""
+    """Each line's masked `wording`, the digest of that as its `pattern`, and a hash of its `leaf`."""
     prepare_python_tasks(docs.sparkSession)
     texts = docs.select(_document_key().alias("key"), "doc_id", F.make_valid_utf8("text").alias("text"))
     lines = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        partial(_split_lines, tree=tree), "key binary, doc_id long, line int, tokens int, parts array<string>"
+        _split_lines, "key binary, doc_id long, line int, tokens int, wording string"
     )
-    parts = F.col("parts")
-    zones = [F.xxhash64("tokens", parts[0], F.lit(zone), parts[zone]) for zone in range(1, tree.zones + 1)]
-    lines = lines.withColumns({"wording": F.rtrim(F.concat_ws("", parts)), "zones": F.array(zones)})
-    return materialize(lines.withColumn("pattern", digest("wording")).drop("parts"))
+    leaf = F.xxhash64("tokens", F.substring_index("wording", " ", tree.leading_tokens))
+    return materialize(lines.withColumns({"pattern": digest("wording"), "leaf": leaf}))
 
 
 def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each `pattern` that joins another, with that one as its `template` and the `varying` token places."""
-    zones = lines.select("pattern", F.explode("zones").alias("zone"))
-    leaders = zones.groupBy("zone").agg(F.min("pattern").alias("template"), F.max("pattern").alias("last"))
-    led = lookup(zones, leaders.where("template < last"), ["zone"], "inner").where("template < pattern")
-    pairs = materialize(led.select("pattern", "template").distinct())
-
-    compared = matching(lines, pairs.select(F.explode(F.array("pattern", "template")).alias("pattern")), ["pattern"])
-    wordings = materialize(compared.select("pattern", "wording").distinct()).select("pattern", F.split("wording", " "))
-    pairs = lookup(pairs, wordings.toDF("pattern", "own"), ["pattern"], "inner")
-    pairs = lookup(pairs, wordings.toDF("template", "leading"), ["template"], "inner")
-    differing = F.transform("own", lambda token, place: F.when(token != F.col("leading")[place], place))
-    similar = pairs.withColumn("varying", F.array_compact(differing)).where(
-        (F.size("own") - F.size("varying")) / F.size("own") >= tree.similarity
+    """Each `pattern` that is similar to another, with the least one that it is connected to as its `template`."""
+    links = find_connections(_candidates(lines, tree), partial(_verify, tree=tree), BLOCK_ROWS)
+    return links.groupBy("key").agg(F.min("root")).toDF("pattern", "template")
+
+
+def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The patterns that may be similar to another, as items for tiles. Any two similar ones share a group."""
+    mark = F.xxhash64("pattern")
+    leaves = lines.groupBy("leaf").agg(
+        (F.min(mark) < F.max(mark)).alias("mixed"), (F.count("*") > BLOCK_ROWS).alias("busy")
+    )
+    leaves = materialize(leaves.where("mixed").drop("mixed"))
+    patterns = prefiltered(lines.selectExpr("pattern AS key", "leaf", "tokens", "wording"), leaves, "leaf")
+    patterns = materialize(lookup(patterns.distinct(), leaves, ["leaf"], "inner"))
+    items = lookup(patterns, _groups_by_rare_fields(patterns.where("busy"), tree), ["key"]).select(
+        "key",
+        "wording",
+        "centrality",
+        F.when(F.col("busy"), F.col("groups")).otherwise(F.array("leaf")).alias("groups"),
+        F.octet_length("wording").alias("bytes"),
+        F.lit(1).alias("copies"),
+        F.lit(None).cast("binary").alias("core"),
+    )
+    return materialize(items.where("groups IS NOT NULL"))
+
+
+def _groups_by_rare_fields(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each `key` that shares one of its rarest fields, its `groups`, and how usual its fields are: `centrality`.
+
+    If two lines agree in `needed` fields, the rarest of those is not among the `needed - 1` commonest of either.
+    Fields that have the same least holder form one group, so that near copies don't meet once for each.
+    """
+    # Rounding must not lift a whole product to the next number.
+    needed = F.ceil(F.col("tokens") * tree.similarity - 1e-6).cast("int").alias("needed")
+    fields = patterns.select("key", "leaf", needed, F.posexplode(F.split("wording", " ")).alias("place", "token"))
+    fields = fields.select("key", "needed", F.xxhash64("leaf", "place", "token").alias("field"))
+    shared = fields.groupBy("field").agg(F.count("*").alias("holders")).where("holders > 1")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "field")))["field"]
+    offered = materialize(
+        lookup(fields, shared, ["field"], "inner")
+        .groupBy("key", "needed")
+        .agg(by_rarity.alias("fields"), F.sum("holders").alias("centrality"))
+        .where("size(fields) >= needed")
+        .selectExpr("key", "centrality", "explode(slice(fields, 1, size(fields) - needed + 1)) AS field")
+    )
+    groups = offered.groupBy("field").agg(F.min(F.xxhash64("key")).alias("group"), F.count("*").alias("holders"))
+    return (
+        lookup(offered, groups.where("holders > 1"), ["field"], "inner")
+        .groupBy("key", "centrality")
+        .agg(F.collect_set("group").alias("groups"))
     )
-    best = similar.groupBy("pattern").agg(F.min(F.struct("template", "varying")).alias("best"))
-    return materialize(best.select("pattern", "best.*"))
+
+
+def _verify(tile: Tile, tree: TemplateTree) -> np.ndarray:
+    """Which pairs are similar. Their leaves are compared too, since only hashes brought them together."""
+    tokens = pc.split_pattern(tile.members["wording"], " ")
+    sizes = np.diff(tokens.offsets.to_numpy())
+    codes = np.full((len(sizes), sizes.max()), -1, np.int32)
+    codes[np.arange(codes.shape[1]) < sizes[:, None]] = tokens.values.dictionary_encode().indices.to_numpy()
+    right, size, similar = codes[tile.right], sizes[tile.right], []
+    step = max(1, _FIELDS_AT_ONCE // right.size)
+    for start in range(0, len(tile.left), step):
+        left = tile.left[start : start + step, None]
+        differs = codes[left] != right
+        same_leaf = (sizes[left] == size) & ~differs[:, :, : tree.leading_tokens].any(axis=2)
+        similar.append(same_leaf & ((size - differs.sum(axis=2)) / size >= tree.similarity))
+    return tile.undecided & np.concatenate(similar)
+
+
+def _varying_places(followers: DataFrame, wording: DataFrame) -> DataFrame:
+    """For each `template`, the `varying` token places, in which some follower differs from it."""
+    tokens = wording.select("template", F.split("wording", " "))
+    pairs = lookup(followers, tokens.toDF("pattern", "own"), ["pattern"], "inner")
+    pairs = lookup(pairs, tokens.toDF("template", "leading"), ["template"], "inner")
+    differing = F.transform("own", lambda token, place: F.when(token != F.col("leading")[place], place))
+    places = pairs.select("template", F.explode(F.array_compact(differing)).alias("place"))
+    return places.groupBy("template").agg(F.collect_set("place").alias("varying"))
 
 
 def _with_templates(lines: DataFrame, followers: DataFrame) -> DataFrame:
@@ -141,8 +202,8 @@ def _with_templates(lines: DataFrame, followers: DataFrame) -> DataFrame:
     return joined.withColumn("template", F.coalesce("template", "pattern"))
 
 
-def _split_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
-    """Each line that isn't blank, cut into `parts`: its leading tokens and its zones. A space ends each token."""
+def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `wording` of each line that isn't blank: its masked tokens, with one space between them."""
     for batch in batches:
         split = pc.split_pattern(batch["text"].fill_null(""), "\n")
         line_counts = split.value_lengths().to_numpy()
@@ -153,22 +214,14 @@ def _split_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Itera
         # Lines of nothing but figures are data, not a template, and only equal themselves.
         wordings = pc.if_else(pc.match_substring_regex(masked, r"\pL"), masked, plain)
 
-        data, offsets = flat_bytes(pc.binary_join_element_wise(wordings, "", " "))
-        token_starts = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-        first_tokens = np.searchsorted(token_starts, offsets)
-        tokens = np.diff(first_tokens)[:, None]
-        leading = np.minimum(tokens, tree.leading_tokens)
-        part_ends = first_tokens[:-1, None] + leading + (tokens - leading) * np.arange(tree.zones + 1) // tree.zones
-        parts = binary_array(data, np.append(0, token_starts[part_ends])).cast(pa.string())
-
         rows = owners_of(line_counts)[filled]
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
                 "doc_id": batch["doc_id"].take(rows),
                 "line": spread(0, line_counts)[filled].astype(np.int32),
-                "tokens": tokens.ravel().astype(np.int32),
-                "parts": list_array(parts, np.full(len(rows), tree.zones + 1)),
+                "tokens": pc.add(pc.count_substring(wordings, " "), 1).cast(pa.int32()),
+                "wording": wordings,
             }
         )
 
