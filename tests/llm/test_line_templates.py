@@ -107,3 +107,23 @@ def test_a_busy_leaf_loses_no_pair_just_at_the_similarity(spark):
         lines += [line, edited(line, rng.sample(range(2, 30), 9 + number % 2), rare_word)]
     result = drop_recurring_lines(frame_of(spark, "documents", enumerate(lines)))
     assert_rows(result.where("kept_text = ''").select("doc_id"), [(number,) for number in range(600) if number % 4 < 2])
+
+
+def test_a_frequent_template_does_not_hide_a_rare_one_with_the_same_ending(spark):
+    def variants(seed, names):
+        line = f"Please note {prose(seed, 15)} and all rights are reserved"
+        return [edited(line, (3, 8, 13), name) for name in names]
+
+    names = [prose(number, 4).replace(" ", "-") for number in range(5000)]
+    docs = frame_of(spark, "documents", enumerate(variants("frequent", names) + variants("rare", NAMES)))
+    expected = [(*variants("frequent", ["<*>"]), len(names)), (*variants("rare", ["<*>"]), len(NAMES))]
+    assert_rows(mine_templates(docs), expected)
+
+
+def test_a_chain_of_similar_lines_is_one_template(spark):
+    lines = [f"Please note {prose('chain', 18)}"]
+    for number in range(20):
+        lines.append(edited(lines[-1], range(2 + number % 3 * 6, 8 + number % 3 * 6), "X" * (number + 1)))
+    others = [f"Please note {prose(number, 18)}" for number in range(600)]
+    result = drop_recurring_lines(frame_of(spark, "documents", enumerate(lines + others)), keep_first=True)
+    assert_rows(result.where("kept_text = ''").select("doc_id"), [(number,) for number in range(1, len(lines))])

@@ -8,6 +8,7 @@ The usual parser scans a leaf line by line, which depends on their order and put
 leaf's distinct lines are compared in tiles, which gives the same templates however the rows are partitioned. In a
 small leaf each meets all others. In a busy one, those meet that share one of their rarest *fields*, a field being a
 token in its position. Each line offers one field more than it may differ in, so no similar pair is missed.
+All lines that a chain of similar pairs connects have one template.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tierhouse.llm.arrays import owners_of, spread
 from tierhouse.llm.keys import attach, digest
 from tierhouse.llm.runtime import prefiltered, prepare_python_tasks, working_steps
 from tierhouse.llm.tiles import BLOCK_ROWS, Tile, find_connections
+from tierhouse.operators.graphs import connected_components
 from tierhouse.operators.joins import lookup, matching
 from tierhouse.session import materialize
 
@@ -120,7 +122,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each `pattern` that is similar to another, with the least one that it is connected to as its `template`."""
     links = find_connections(_candidates(lines, tree), partial(_verify, tree=tree), BLOCK_ROWS)
-    return links.groupBy("key").agg(F.min("root")).toDF("pattern", "template")
+    return connected_components(links.select("key", "root")).toDF("pattern", "template")
 
 
 def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
