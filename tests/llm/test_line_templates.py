@@ -54,7 +54,7 @@ def by_comparing(documents: list[tuple]) -> list[tuple]:
 
     def stays(line):
         count = len(holders[templates[tokens]]) if (tokens := tokens_of(line)) else 0
-        return count < 2 or count * len(tokens) < 30
+        return count < 2 or (len(tokens) < 8 and count * len(tokens) < 30)
 
     return [(doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in documents]
 
@@ -127,3 +127,10 @@ def test_a_chain_of_similar_lines_is_one_template(spark):
     others = [f"Please note {prose(number, 18)}" for number in range(600)]
     result = drop_recurring_lines(frame_of(spark, "documents", enumerate(lines + others)), keep_first=True)
     assert_rows(result.where("kept_text = ''").select("doc_id"), [(number,) for number in range(1, len(lines))])
+
+
+def test_only_short_lines_are_spared_as_chance_matches(spark):
+    spared = [prose("short", 7)] * 4 + [prose("single", 14)]
+    dropped = [prose("eight", 8)] * 2 + [prose("fourteen", 14)] * 2 + [prose("frequent", 7)] * 5
+    result = drop_recurring_lines(frame_of(spark, "documents", enumerate(spared + dropped)))
+    assert_rows(result.select("doc_id", "kept_text"), list(enumerate(spared + [""] * len(dropped))))

@@ -52,23 +52,25 @@ def drop_recurring_lines(
     min_tokens: int = 30,
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
+    long_line_tokens: int = 8,
 ) -> DataFrame:
     """Add `kept_text`, which is `text` without lines of recurring templates, and the `dropped_lines`, from 0.
 
-    A template recurs if `min_documents` have it and one line from each adds up to `min_tokens`, since short lines
-    also coincide by chance. With `keep_first`, it stays in the document with the least `doc_id` (null first).
-    Lines end at line feeds, blank ones stay, and null text stays null. Rows that agree in `doc_id` and `text` are
-    one document.
+    A template recurs if `min_documents` have it. Lines of fewer than `long_line_tokens` also coincide by chance, so
+    one from each of their documents must add up to `min_tokens` as well. With `keep_first`, a template stays in the
+    document with the least `doc_id` (null first). Lines end at line feeds, blank ones stay, and null text stays null.
+    Rows that agree in `doc_id` and `text` are one document.
     """
     with working_steps(docs.sparkSession) as keep:
         lines = _parse(docs, tree)
         lines = _with_templates(lines, _followers(lines, tree)).select("key", "doc_id", "line", "tokens", "template")
+        beyond_chance = (F.min("tokens") >= long_line_tokens) | (F.sum("tokens") >= min_tokens)
         recurring = (
             lines.drop("line")
             .distinct()
             .groupBy("template")
             .agg(
-                ((F.count("*") >= min_documents) & (F.sum("tokens") >= min_tokens)).alias("recurs"),
+                ((F.count("*") >= min_documents) & beyond_chance).alias("recurs"),
                 F.min(F.struct("doc_id", "key"))["key"].alias("first"),
             )
             .where("recurs")
