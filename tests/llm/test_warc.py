@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -86,6 +87,17 @@ def test_files_are_valid_ordered_rolled_and_the_same_for_any_partitioning(spark,
         assert (response["WARC-Type"], response["WARC-Payload-Digest"]) == ("response", fields["WARC-Payload-Digest"])
 
 
+def test_files_roll_by_compressed_size_by_default(spark, tmp_path):
+    def file_sizes(name, html_of):
+        pages = frame_of(spark, "pages", [(number, None, html_of(number)) for number in range(100)])
+        return [entry.bytes for entry in sorted(write_warc(pages, str(tmp_path / name)).collect())]
+
+    *full, last = file_sizes("noise", lambda number: random.Random(number).randbytes(50_000).hex())
+    assert len(full) == 2 and all(2_000_000 < size <= 2 << 20 for size in full) and last <= 2 << 20
+    assert_rows(read_warc(spark, str(tmp_path / "noise")).select("page_id"), [(number,) for number in range(100)])
+    assert len(file_sizes("repetitive", lambda number: f"{number:05d}" * 20_000)) == 1
+
+
 def test_small_payloads_are_stored_again_and_damage_is_noticed(spark, tmp_path):
     pages = [(1, "https://example.com/a", "é"), (2, None, "é")]
     (entry,) = write_warc(frame_of(spark, "pages", pages), str(tmp_path), min_revisit_bytes=3).collect()

@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierhouse.llm.file_sets import FILE_COLUMNS, RANGE_BYTES, FileSet, deal_into_ranges, one_task_each, place_of
+from tierhouse.llm.file_sets import (
+    FILE_COLUMNS,
+    MAX_RANGES,
+    RANGE_BYTES,
+    FileSet,
+    deal_into_ranges,
+    one_task_each,
+    place_of,
+)
 from tierhouse.llm.keys import digest
 from tierhouse.llm.runtime import prepare_python_tasks, working_steps
 from tierhouse.operators.joins import lookup
@@ -53,6 +61,8 @@ RECORDS = pa.schema(
 
 _HEADER_BYTES = 512
 _BATCH_BYTES = 8 << 20
+_MAX_FILE_BYTES = 1_000_000_000
+_FILES_PER_UNCOMPRESSED_RANGE = 8
 
 
 def write_warc(
@@ -60,7 +70,7 @@ def write_warc(
     folder: str,
     captured_at: datetime = datetime.fromtimestamp(0, UTC),
     min_revisit_bytes: int = 0,
-    file_bytes: int = 1_000_000_000,
+    file_bytes: int | None = None,
     range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Write a record for each row of `page_id`, `url` and `html` in id order, null last, and return the manifest.
@@ -68,7 +78,8 @@ def write_warc(
     Of records with equal payloads of `min_revisit_bytes` or more, the first is a response and the others revisit it;
     so does a repeated row. Null html is empty, a null url is written as `UNKNOWN_URI`, and characters that no URI
     may hold are percent-encoded. A file ends before the record that would take it over `file_bytes`, compressed,
-    but holds at least one.
+    but holds at least one. Each range of about `range_bytes`, uncompressed, has files of its own, so its last may be
+    short. By default `file_bytes` is an eighth of a range, and grows with the ranges of a large corpus up to 1 GB.
     """
     spark = pages.sparkSession
     prepare_python_tasks(spark)
@@ -86,6 +97,8 @@ def write_warc(
         sizes = listing.withColumn("size", F.col("size") + _HEADER_BYTES)
         ordered = deal_into_ranges(merged, sizes, range_bytes).sortWithinPartitions("place", F.isnull("original"))
         date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        if file_bytes is None:
+            file_bytes = _default_file_bytes(sizes, range_bytes)
         write = partial(_write_files, files=files, date=date, file_bytes=file_bytes)
         files.commit(ordered.mapInArrow(write, MANIFEST_COLUMNS))
     return files.manifest(spark, MANIFEST_COLUMNS)
@@ -102,6 +115,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return entries.mapInArrow(partial(_read_files, files=files), from_arrow_schema(RECORDS))
 
 
+def _default_file_bytes(sizes: DataFrame, range_bytes: int) -> int:
+    """A limit that a range still reaches once it is compressed."""
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    return min(max(range_bytes, total // MAX_RANGES) // _FILES_PER_UNCOMPRESSED_RANGE, _MAX_FILE_BYTES)
+
+
 def _revisit_notes(listing: DataFrame) -> DataFrame:
     """For each `place` whose payload occurs more than once, the `original` page that stores it."""
     first = F.min(F.struct("place", "page_id", "url")).alias("original")
