@@ -93,6 +93,14 @@ def test_a_replay_gets_the_recorded_answers_and_shows_unanswered_pages(spark, tm
     assert_rows(fetched, [("orders", D1, *row) for row in expected])
 
 
+def test_every_recorded_page_is_read_without_python_tasks(spark, tmp_path, capsys):
+    calls = [call(0, D1, "orders", 0, 1, 200, '[{"id":1}]'), call(1, D1, "orders", 1, 4, 200, '[{"id":"too late"}]')]
+    fetched = rest_live_scan(spark, write_archive(tmp_path, api_responses=calls))
+    assert_rows(fetched, [("orders", D1, 0, True, 1, 1, '{"id":1}'), ("orders", D1, 1, False, 3, None, None)])
+    fetched.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
 def test_three_failures_fail_the_extract_and_keep_the_table(spark, warehouse):
     table = warehouse.find("bronze", "orders")
     assert extract_and_load(lambda: spark.range(2), table) == 2

@@ -19,7 +19,6 @@ from tierhouse.plans.run_log import record_run
 from tierhouse.plans.service_config import Endpoint, ServiceConfig
 from tierhouse.quality.rules import BROKEN_RULES, flag_rows
 from tierhouse.session import concurrently
-from tierhouse.sources import rest
 from tierhouse.sources.archive import Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.sources.json_records import describe_fields, explode_records, records_in, shape_of, with_type_drift
@@ -87,12 +86,14 @@ EXTRACT_RUNS = TableSpec(
 
 
 def rest_live_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """Fetch every recorded page again with the live scan's client, each attempt getting its recorded answer.
+    """Read every recorded page, taking its first good answer within the attempts that the service is allowed.
 
     One row per record, as JSON. A page that is empty, or isn't `answered` in three attempts, has one row without.
+    An attempt that the log lacks counts as used and unanswered.
     """
-    config = ServiceConfig.default()
-    pages = resolve_pages(rest.replay(_calls(spark, source), config.service, config.routes), "document")
+    attempts = ServiceConfig.default().service.attempts
+    pages = resolve_pages(_calls(spark, source), "document", "attempt", max_attempts=attempts)
+    pages = pages.withColumn("attempts_used", F.coalesce("attempt", F.lit(attempts)).cast("long"))
     records = pages.select("*", F.posexplode_outer(records_in(F.col("document"))).alias("place", "record"))
     return records.selectExpr(*PAGE, "answered", "attempts_used", "place + 1 AS record_no", "to_json(record) AS record")
 
