@@ -16,6 +16,7 @@ from tierhouse.plans.daily_run import DailyRun, backfill_day
 from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, PRODUCTS
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.feeds import delivered_schema
+from tierhouse.tables import TableSpec
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,9 @@ def test_gold_joins_only_what_a_late_day_changed_and_still_follows_a_withdrawal(
     silver.withdraw_delivery(warehouse, PRODUCTS, D2)
     DailyRun(warehouse, D3, GOLD_SOURCES).gold_layer()
     assert_gold_is_current()
+
+
+def test_sorted_text_ids_take_less_than_a_byte_each(spark, warehouse):
+    table = warehouse.table(TableSpec("silver", "ids"))
+    table.replace(spark.range(50_000, numPartitions=1).selectExpr("string(3000000000 + id) AS id"))
+    assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 50_000
