@@ -9,6 +9,7 @@ import pytest
 from tests.archives import D1, D2, D3
 from tests.comparison import assert_rows, rows_of
 from tests.test_query_plans import shuffled_rows
+from tierhouse import session
 from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.merge import AUDIT_DATES
 from tierhouse.plans import gold, silver
@@ -16,7 +17,7 @@ from tierhouse.plans.daily_run import DailyRun, backfill_day
 from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, PRODUCTS
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.feeds import delivered_schema
-from tierhouse.tables import TableSpec
+from tierhouse.tables import TableSpec, Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +74,20 @@ def test_sorted_text_ids_take_less_than_a_byte_each(spark, warehouse):
     table = warehouse.table(TableSpec("silver", "ids"))
     table.replace(spark.range(50_000, numPartitions=1).selectExpr("string(3000000000 + id) AS id"))
     assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 50_000
+
+
+def test_shuffles_get_partitions_in_proportion_to_what_is_read(spark, warehouse, shop, monkeypatch):
+    def partitions_after(read, given=None) -> int:
+        fresh = spark.newSession()
+        if given:
+            fresh.conf.set(session.INITIAL_PARTITIONS, given)
+        read(fresh)
+        return session.shuffle_partitions(fresh)
+
+    for name, count in [("few", 5_000), ("many", 50_000)]:
+        warehouse.find("silver", name).replace(spark.range(count, numPartitions=1).selectExpr("xxhash64(id) AS id"))
+    monkeypatch.setattr(session, "PARQUET_BYTES_PER_PARTITION", 1000)
+    assert 35 < partitions_after(lambda fresh: Warehouse(fresh, warehouse.root).find("silver", "few").read()) < 50
+    assert 350 < partitions_after(lambda fresh: Warehouse(fresh, warehouse.root).find("silver", "many").read()) < 500
+    assert partitions_after(lambda fresh: Archive(fresh, shop.folder).rows("pedido_item")) > 20
+    assert partitions_after(lambda fresh: Archive(fresh, shop.folder).rows("pedido_item"), given="3") == 3
