@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tests.archives import D1, D2, D3
 from tests.comparison import assert_rows, rows_of
-from tests.test_query_plans import shuffled_rows
+from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
 from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.merge import AUDIT_DATES
@@ -91,3 +92,16 @@ def test_shuffles_get_partitions_in_proportion_to_what_is_read(spark, warehouse,
     assert 350 < partitions_after(lambda fresh: Warehouse(fresh, warehouse.root).find("silver", "many").read()) < 500
     assert partitions_after(lambda fresh: Archive(fresh, shop.folder).rows("pedido_item")) > 20
     assert partitions_after(lambda fresh: Archive(fresh, shop.folder).rows("pedido_item"), given="3") == 3
+
+
+def test_gold_joins_ids_as_numbers_and_still_tells_all_texts_apart(spark, capsys):
+    ids = ["7", "007", " 7", "-1", "0", "", "x", "9" * 30]
+
+    def state_of(entity):
+        values = ["key" if kind == "string" else f"cast(null AS {kind})" for kind in entity.columns.values()]
+        keys = spark.createDataFrame([(key,) for key in [*ids, None]], "key string")
+        return keys.selectExpr(values).toDF(*entity.columns)
+
+    wide = gold.order_lines(state_of).select("id_pedido", "id_produto", "id_marca")
+    assert re.search(r"hashpartitioning\(coalesce\(id_pedido#\d+L", plan_of(wide, capsys))
+    assert_rows(wide, [(key, key, key) for key in [*ids, None]])
