@@ -9,8 +9,10 @@ import pytest
 
 from tests.archives import D1, D2, D3
 from tests.comparison import assert_rows, rows_of
+from tests.test_baskets_and_graphs import exact_pagerank, members_of
 from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
+from tierhouse.operators import graphs
 from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.merge import AUDIT_DATES
 from tierhouse.plans import gold, silver
@@ -105,3 +107,12 @@ def test_gold_joins_ids_as_numbers_and_still_tells_all_texts_apart(spark, capsys
     wide = gold.order_lines(state_of).select("id_pedido", "id_produto", "id_marca")
     assert re.search(r"hashpartitioning\(coalesce\(id_pedido#\d+L", plan_of(wide, capsys))
     assert_rows(wide, [(key, key, key) for key in [*ids, None]])
+
+
+def test_pagerank_shuffles_the_memberships_twice_however_many_passes_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LANE_BASKETS", 50, raising=False)
+    contents = [list(range(basket % 7 * 20, basket % 7 * 20 + 150)) for basket in range(200)]
+    members, found = members_of(spark, contents), []
+    assert shuffled_rows(spark, lambda: found.extend(graphs.basket_pagerank(members).collect())) < 3 * 30_000
+    expected = {item: score for item, (_, _, score) in exact_pagerank(contents).items()}
+    assert {row.item: row.score for row in found} == pytest.approx(expected, rel=1e-3)

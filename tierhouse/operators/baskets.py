@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import all_present
 from tierhouse.operators.joins import lookup, matching
+from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.ordered import top_per_group
 from tierhouse.session import materialize
 
@@ -67,14 +68,26 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     leaders = groups.where("item = group")
     led = memberships(matching(_wide(members), leaders, ["item"]), "basket", "item")
     meetings = materialize(_pairs(led).toDF("group", "partner_group"))
-    sizes = leaders.selectExpr("group AS partner_group", "group_size")
-    reach = lookup(meetings, sizes, ["partner_group"]).groupBy("group").agg((F.sum("group_size") - 1).alias("count"))
+    # Every meeting brings one neighbour; only groups of several items need looking up for the rest.
+    sizes = leaders.where("group_size > 1").selectExpr("group AS partner_group", "group_size - 1 AS count")
+    with_several = KeyFilter.of(sizes.select("partner_group")).candidates(meetings, ["partner_group"])
+    further = lookup(with_several, sizes, ["partner_group"], "inner").select("group", "count")
+    reached = further.union(meetings.select("group", F.lit(1)))
+    reach = reached.groupBy("group").agg((F.sum("count") - 1).alias("count"))
     in_wide = lookup(groups, reach, ["group"]).select("item", "count")
 
-    pairs = _pairs(members.where(F.col("size").between(2, SLICE_ITEMS))).where("item != partner")
-    pairs = lookup(pairs, groups.select("item", "group"), ["item"])
+    # Each pair is handled once for both its items, and can have met in a wide basket only if both are in one.
+    pairs = materialize(_pairs(members.where(F.col("size").between(2, SLICE_ITEMS))).where("item < partner"))
+    grouped = KeyFilter.of(groups.select("item"))
+    half_grouped = grouped.candidates(pairs, ["item"])
+    apart = grouped.others(pairs, ["item"]).union(grouped.others(half_grouped, ["partner"]))
+    pairs = lookup(grouped.candidates(half_grouped, ["partner"]), groups.select("item", "group"), ["item"])
     pairs = lookup(pairs, groups.selectExpr("item AS partner", "group AS partner_group"), ["partner"])
-    elsewhere = lookup(pairs, meetings, meetings.columns, "left_anti").groupBy("item").count()
+    ends = F.array_sort(F.array(*meetings.columns))
+    pairs = pairs.withColumns({"group": ends[0], "partner_group": ends[1]})
+    unmet = lookup(pairs, meetings.where("group <= partner_group"), meetings.columns, "left_anti")
+    both_items = F.explode(F.array("item", "partner")).alias("item")
+    elsewhere = apart.select(both_items).union(unmet.select(both_items)).groupBy("item").count()
     return elsewhere.union(in_wide).groupBy("item").agg(F.sum("count").alias("neighbours"))
 
 

@@ -7,12 +7,18 @@ pass. No node's neighbours are ever gathered into a list.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import lookup
-from tierhouse.session import materialize, release
+from tierhouse.session import materialize, release, shuffle_partitions
+
+# An item's baskets are dealt into lanes of about this many, so that a best seller's don't meet in one task.
+LANE_BASKETS = 20_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,11 +68,41 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     (Golub and Varga, 1961), whose worst case is about a third as long.
     """
     members = members.where("size > 1")
-    weights = materialize(members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight")))
+    totals = [F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets")]
+    weights = materialize(members.groupBy("item").agg(*totals))
+    if weights.isEmpty():
+        return weights.select("item", "weight", F.lit(0.0).alias("score"))
+
+    # There is at most one of these for every LANE_BASKETS memberships.
+    busy = F.broadcast(weights.select("item", _lane_count().alias("lanes")).where("lanes > 1"))
+    lane = F.pmod(F.xxhash64("basket"), F.coalesce("lanes", F.lit(1))).alias("lane")
+    with (
+        _held_by(members.join(busy, "item", "left").select("item", lane, "basket"), "item", "lane") as by_item,
+        _held_by(members.select("basket", "item"), "basket") as by_basket,
+    ):
+        return _converged(weights, by_item, by_basket, damping, tolerance)
+
+
+def _lane_count() -> Column:
+    return F.ceil(F.col("baskets") / LANE_BASKETS)
+
+
+@contextmanager
+def _held_by(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Keep rows partitioned and sorted on the executors' disks, so that joins on `keys` move only their other side."""
+    partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    held = partitioned.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _converged(
+    weights: DataFrame, by_item: DataFrame, by_basket: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     nodes, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
-    if not nodes:
-        return weights.withColumn("score", F.lit(0.0))
-
     weight, previous, score, stepped = map(F.col, ("weight", "previous", "score", "stepped"))
     teleport = (1 - damping) / nodes
     best_momentum = 2 / (1 + math.sqrt(1 - damping**2))
@@ -75,7 +111,7 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     momentum, last_error, least_sent, last_pass = 1.0, math.inf, 0.0, weights
     while True:
         step = teleport + damping * F.col("received")
-        ranks = materialize(_with_received(ranks, members).select(*ranks.columns, step.alias("stepped")))
+        ranks = materialize(_with_received(ranks, by_item, by_basket).select(*ranks.columns, step.alias("stepped")))
         release(last_pass)
         last_pass = ranks
 
@@ -90,21 +126,18 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
             momentum = best_momentum
         last_error, least_sent = error, max(least_now, 0.0)
         next_score = previous + momentum * (stepped - previous)
-        ranks = ranks.select("item", "weight", next_score.alias("score"), score.alias("previous"))
+        ranks = ranks.select("item", "weight", "baskets", next_score.alias("score"), score.alias("previous"))
 
 
-def _with_received(ranks: DataFrame, members: DataFrame) -> DataFrame:
+def _with_received(ranks: DataFrame, by_item: DataFrame, by_basket: DataFrame) -> DataFrame:
     """Add the score that each item has `received` over its links.
 
     The links are never built. An item receives what its baskets' items send less what it sent itself, so
     a pass is linear in the memberships however large a basket is.
     """
     sent = F.col("score") / F.col("weight")
-    sending = lookup(members, ranks.select("item", sent.alias("sent")), ["item"], "inner")
+    every_lane = F.explode(F.sequence(F.lit(0), _lane_count() - 1)).alias("lane")
+    sending = by_item.join(ranks.select("item", every_lane, sent.alias("sent")), ["item", "lane"])
     pools = sending.groupBy("basket").agg(F.sum("sent").alias("pool"))
-    gathered = (
-        lookup(members, pools, ["basket"])
-        .groupBy("item")
-        .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
-    )
+    gathered = by_basket.join(pools, "basket").groupBy("item").agg(F.sum("pool").alias("pools"))
     return ranks.join(gathered, "item").withColumn("received", F.col("pools") - F.col("baskets") * sent)
