@@ -18,6 +18,7 @@ from tierhouse.operators.merge import AUDIT_DATES
 from tierhouse.plans import gold, silver
 from tierhouse.plans.daily_run import DailyRun, backfill_day
 from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, PRODUCTS
+from tierhouse.reports.sales import sales_rollup
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.feeds import delivered_schema
 from tierhouse.tables import TableSpec, Warehouse
@@ -116,3 +117,9 @@ def test_pagerank_shuffles_the_memberships_twice_however_many_passes_it_takes(sp
     assert shuffled_rows(spark, lambda: found.extend(graphs.basket_pagerank(members).collect())) < 3 * 30_000
     expected = {item: score for item, (_, _, score) in exact_pagerank(contents).items()}
     assert {row.item: row.score for row in found} == pytest.approx(expected, rel=1e-3)
+
+
+def test_the_rollup_does_not_shuffle_a_line_once_per_level(spark, shop):
+    rows = []
+    assert shuffled_rows(spark, lambda: rows.extend(sales_rollup(spark, shop).collect())) < 70_000
+    assert [(row.lines, row.orders, row.order_total) for row in rows if row.depth == 0] == [(20_000, 2000, 39_989)]

@@ -1,4 +1,4 @@
-"""Sales dashboards. Every window here runs on aggregates that the calendar or the brands bound."""
+"""Sales dashboards. Every window here runs on one order's products, or on aggregates by calendar and brand."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import ratio, sum_or_zero
 from tierhouse.functions.columns import all_present
 from tierhouse.functions.dates import month_id, month_number
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.ordered import scan_in_order, top_per_group
 from tierhouse.reports import facts
 from tierhouse.sources.archive import Source, open_archive
@@ -21,37 +22,48 @@ ABC_LIMITS = {"A": 80, "B": 95}
 def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by month, state, category and brand, with subtotals in which each order counts once.
 
-    Lines are first rolled up within their order. After that an order is one row of each group it
-    belongs to, so plain counts and sums do the work of distinct ones.
+    An order's lines are sorted by category and brand, and its first line in each group stands for it there.
+    Plain sums then do the work of distinct ones, and the subtotals come from the finest groups, not the lines.
     """
     archive = open_archive(spark, source)
-    lines = facts.with_order(facts.sold_lines(archive), archive, "data", "sgl_uf_entrega", "vlr_total")
-    lines = facts.with_brand_name(facts.with_product(lines, archive, "id_marca", "categoria"), archive)
-
-    order = ["id_pedido", "vlr_total"]
-    in_order = [[*order, *ROLLUP_DIMENSIONS[:depth]] for depth in (2, 3, 4)]
-    per_order = (
+    products = facts.with_brand_name(archive.current("produto", "id", "id_marca", "categoria"), archive)
+    catalogue = products.selectExpr("id AS id_produto", "categoria", "nome_marca")
+    lines = lookup(facts.sold_lines(archive).where(all_present("id_pedido")), catalogue, ["id_produto"])
+    lines = lines.select("id_pedido", "categoria", "nome_marca", "qtd_produto", facts.line_value().alias("revenue"))
+
+    # An order has one current line per product at most. The join reuses the window's shuffle.
+    in_order = Window.partitionBy("id_pedido").orderBy("categoria", "nome_marca")
+    lines = lines.withColumn("before", F.lag(F.struct("categoria", "nome_marca")).over(in_order))
+    lines = lines.join(archive.current("pedido").withColumnRenamed("id", "id_pedido"), "id_pedido")
+    opens = {2: F.col("before").isNull()}
+    opens[3] = opens[2] | ~F.col("before.categoria").eqNullSafe(F.col("categoria"))
+    opens[4] = opens[3] | ~F.col("before.nome_marca").eqNullSafe(F.col("nome_marca"))
+    finest = (
         lines.withColumn("month_id", month_id("data"))
-        .groupingSets(in_order, *order, *ROLLUP_DIMENSIONS)
+        .groupBy(*ROLLUP_DIMENSIONS)
         .agg(
-            (4 - F.grouping("categoria") - F.grouping("nome_marca")).cast("int").alias("depth"),
             F.count("*").alias("lines"),
             F.sum("qtd_produto").alias("units"),
-            F.sum(facts.line_value()).alias("revenue"),
+            *[F.count_if(is_first).alias(f"orders_{depth}") for depth, is_first in opens.items()],
+            F.sum("revenue").alias("revenue"),
+            *[F.sum(F.when(is_first, F.col("vlr_total"))).alias(f"total_{depth}") for depth, is_first in opens.items()],
         )
     )
-    # Month and state belong to the order, so its own row also serves the coarser levels.
-    depths = F.when(F.col("depth") == 2, F.lit([0, 1, 2])).otherwise(F.array("depth"))
+
+    def at_depth(figure: str) -> Column:
+        # Month and state belong to the order, so its very first line also serves the coarser levels.
+        return F.expr(f"CASE depth WHEN 4 THEN {figure}_4 WHEN 3 THEN {figure}_3 ELSE {figure}_2 END")
+
     groups = [F.when(F.col("depth") > at, F.col(name)).alias(name) for at, name in enumerate(ROLLUP_DIMENSIONS)]
     return (
-        per_order.withColumn("depth", F.explode(depths))
+        finest.withColumn("depth", F.explode(F.lit([0, 1, 2, 3, 4])))
         .groupBy("depth", *groups)
         .agg(
             F.sum("lines").alias("lines"),
-            F.count("*").alias("orders"),
+            F.sum(at_depth("orders")).alias("orders"),
             sum_or_zero("units").alias("units"),
             sum_or_zero("revenue").alias("revenue"),
-            sum_or_zero("vlr_total").alias("order_total"),
+            sum_or_zero(at_depth("total")).alias("order_total"),
         )
     )
 
