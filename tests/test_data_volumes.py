@@ -14,7 +14,7 @@ from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
 from tierhouse.operators import graphs
 from tierhouse.operators.key_filter import KeyFilter
-from tierhouse.operators.merge import AUDIT_DATES
+from tierhouse.operators.merge import AUDIT_DATES, merge_into, with_audit_dates
 from tierhouse.plans import gold, silver
 from tierhouse.plans.daily_run import DailyRun, backfill_day
 from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, PRODUCTS
@@ -123,3 +123,13 @@ def test_the_rollup_does_not_shuffle_a_line_once_per_level(spark, shop):
     rows = []
     assert shuffled_rows(spark, lambda: rows.extend(sales_rollup(spark, shop).collect())) < 70_000
     assert [(row.lines, row.orders, row.order_total) for row in rows if row.depth == 0] == [(20_000, 2000, 39_989)]
+
+
+def test_merging_a_whole_table_joins_it_once(spark, warehouse):
+    stored = with_audit_dates(spark.range(10_000).selectExpr("nullif(id, 500) AS id", "1 AS value"), D1)
+    table = warehouse.table(TableSpec("silver", "whole", dict(stored.dtypes), ("id",)))
+    table.replace(stored)
+    source = spark.range(100, 10_200).selectExpr("nullif(id, 500) AS id", "int(null) AS value")
+    assert shuffled_rows(spark, lambda: merge_into(table, source, D2)) < 31_000
+    expected = [(1, D1, D1, 101), (None, D1, D2, 9899), (None, D2, D2, 201)]
+    assert_rows(table.read().groupBy("value", *AUDIT_DATES).count(), expected)

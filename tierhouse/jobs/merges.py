@@ -105,7 +105,7 @@ def _store_and_merge(
     spec = TableSpec("silver", "merged", dict(target.dtypes), tuple(keys))
     table = Warehouse.temporary(target.sparkSession).table(spec)
     table.replace(target)
-    merge_into(table, materialize(incoming), run_date, guard=guard, action_column="action")
+    merge_into(table, materialize(incoming, compact=True), run_date, guard=guard, action_column="action")
     return table.read()
 
 

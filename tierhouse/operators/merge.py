@@ -1,8 +1,9 @@
 """Keyed changes to stored tables.
 
-Parquet has no `MERGE`, so a change is a join and a write. All of them go through `rewrite_keys`, which
+Parquet has no `MERGE`, so a change is a join and a write. Most go through `rewrite_keys`, which
 rewrites only the partitions that hold an affected key. It uses semi and anti joins rather than one full
-outer join, because a small change can be broadcast into those, and Spark can split their hot keys.
+outer join, because a small change can be broadcast into those, and Spark can split their hot keys. Only a
+merge that brings about a whole table, without repeated keys, takes the outer join and its single shuffle.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import named
+from tierhouse.functions.columns import all_present, named, quoted
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, matching, not_matching
 from tierhouse.session import materialize, transient_steps
 from tierhouse.tables import Table
+from tierhouse.tables.spec import fit_by_name
 
 INSERTED_ON = "aud_insert_dt"
 UPDATED_ON = "aud_update_dt"
@@ -163,6 +165,10 @@ def merge_into(
     passes = F.lit(True) if guard is None else guard.eqNullSafe(True)
     eligible, barred = source.where(passes).select(values), source.where(~passes).select(values)
 
+    if guard is None and not nulls_match and _brings_whole_table(table, eligible):
+        table.replace(_merged_whole(table.read(), eligible, keys, run_date, action_column))
+        return
+
     if table.exists():
         conflicts = conflicting_keys(table.read(), eligible, keys, nulls_match=nulls_match)
         if examples := conflicts.take(CONFLICTS_SHOWN):
@@ -180,3 +186,34 @@ def merge_into(
         return labelled(updated, "updated").unionByName(labelled(inserted, "inserted"))
 
     rewrite_keys(table, eligible, changes, nulls_match=nulls_match)
+
+
+def _brings_whole_table(table: Table, source: DataFrame) -> bool:
+    """Whether the source is at least half as large as an unpartitioned table, and repeats no complete key."""
+    if table.spec.partition_by or not 0 < table.row_count() <= 2 * source.count():
+        return False
+    keys = table.spec.keys
+    counts = source.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("source_rows"))
+    return counts.where("source_rows > 1").isEmpty()
+
+
+def _merged_whole(
+    stored: DataFrame, source: DataFrame, keys: Sequence[str], run_date: date, action_column: str | None
+) -> DataFrame:
+    """The table after `merge_into`. Rows with a null in their key can't match, and so pass by the join."""
+    has_key = all_present(*keys)
+    incoming = with_audit_dates(source, run_date)
+    if action_column:
+        incoming = incoming.withColumn(action_column, F.lit("inserted"))
+    incoming = fit_by_name(incoming, stored.schema)
+    old, new = (rows.where(has_key).withColumn("_present", F.lit(True)) for rows in (stored, incoming))
+    same_key = [F.expr(f"old.{quoted(key)} = new.{quoted(key)}") for key in keys]
+    joined = old.alias("old").join(new.alias("new"), same_key, "full")
+
+    def merged(name: str) -> Column:
+        before, after = F.col(f"old.{quoted(name)}"), F.col(f"new.{quoted(name)}")
+        matched = {INSERTED_ON: before, action_column: F.lit("updated")}.get(name, after)
+        return F.when(F.isnull("new._present"), before).when(F.isnull("old._present"), after).otherwise(matched)
+
+    rows = joined.select([merged(name).alias(name) for name in stored.columns])
+    return rows.union(stored.where(~has_key)).union(incoming.where(~has_key))
