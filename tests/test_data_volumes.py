@@ -14,10 +14,10 @@ from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
 from tierhouse.operators import graphs
 from tierhouse.operators.key_filter import KeyFilter
-from tierhouse.operators.merge import AUDIT_DATES, merge_into, with_audit_dates
-from tierhouse.plans import gold, silver
+from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, with_audit_dates
+from tierhouse.plans import bronze, gold, silver
 from tierhouse.plans.daily_run import DailyRun, backfill_day
-from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, PRODUCTS
+from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, LINES, PRODUCTS
 from tierhouse.reports.sales import sales_rollup
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.feeds import delivered_schema
@@ -133,3 +133,20 @@ def test_merging_a_whole_table_joins_it_once(spark, warehouse):
     assert shuffled_rows(spark, lambda: merge_into(table, source, D2)) < 31_000
     expected = [(1, D1, D1, 101), (None, D1, D2, 9899), (None, D2, D2, 201)]
     assert_rows(table.read().groupBy("value", *AUDIT_DATES).count(), expected)
+
+
+def test_a_merge_shuffles_its_delivery_once_and_the_stored_rows_not_at_all(spark, warehouse, shop):
+    bronze.backfill(warehouse, LINES, shop.rows(LINES.feed))
+    assert shuffled_rows(spark, lambda: silver.merge_day(warehouse, LINES, D1)) < 21_000
+    assert shuffled_rows(spark, lambda: silver.merge_day(warehouse, LINES, D2)) < 100
+    assert_rows(warehouse.read(LINES.silver).groupBy(*AUDIT_DATES).count(), [(D1, D1, 19_999), (D1, D2, 1)])
+
+
+def test_a_merge_is_exact_when_its_keys_overflow_the_filter(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tierhouse.operators.merge.MAX_BROADCAST_KEY_BYTES", 64)
+    rows = spark.createDataFrame([(key, [None, D1, D2][key % 3]) for key in range(900)], "id bigint, day date")
+    table = warehouse.table(TableSpec("silver", "dated", dict(rows.dtypes) | AUDIT_DATES, ("id",), "day"))
+    for day, delivered in [(D1, "true"), (D2, "id % 6 = 0"), (D3, "id % 6 = 1")]:
+        upsert(table, rows.where(delivered), day)
+    expected = [(None, D1, 150), (None, D2, 150), (D1, D1, 150), (D1, D3, 150), (D2, D1, 300)]
+    assert_rows(table.read().groupBy("day", "aud_update_dt").count(), expected)

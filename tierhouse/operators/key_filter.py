@@ -18,6 +18,7 @@ from tierhouse.session import materialize
 
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 4
+MIN_WORDS = 1 << 12
 MAX_WORDS = 1 << 20
 # What one word takes in a broadcast hash table.
 WORD_BYTES = 64
@@ -33,7 +34,7 @@ class KeyFilter:
     @classmethod
     def of(cls, keys: DataFrame, max_words: int = MAX_WORDS) -> KeyFilter:
         """The filter of a frame that holds only key columns. Its words are a materialized step."""
-        word_count = max(1, min(keys.count() // KEYS_PER_WORD, max_words))
+        word_count = min(max(keys.count() // KEYS_PER_WORD, MIN_WORDS), max_words)
         word, bits = _place(keys.columns, word_count)
         return cls(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))), word_count)
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import all_present, named, quoted
+from tierhouse.functions.columns import all_present, named, quoted, schema_of
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, matching, not_matching
+from tierhouse.operators.key_filter import WORD_BYTES, KeyFilter
 from tierhouse.session import materialize, transient_steps
 from tierhouse.tables import Table
 from tierhouse.tables.spec import fit_by_name
@@ -26,7 +28,7 @@ UPDATED_ON = "aud_update_dt"
 AUDIT_DATES = {INSERTED_ON: "date", UPDATED_ON: "date"}
 
 CONFLICTS_SHOWN = 5
-# The stored keys that a change replaces are broadcast while they measure this much or less as JSON.
+# The most that is broadcast to tell a change's keys from all others, however many they are. 0 broadcasts nothing.
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 
 
@@ -52,15 +54,13 @@ def rewrite_keys(
     revise: Callable[[DataFrame], DataFrame],
     *,
     nulls_match: bool = True,
-    located: DataFrame | None = None,
 ) -> None:
     """Swap the stored rows whose key is in `affected` for what `revise` makes of them.
 
     `revise` may return new keys too. Rows for a partition that holds no affected key are added beside
-    its files, and a row whose date changes leaves its old partition. A caller that has already `located`
-    the affected rows, with their partition column, spares the scan of the table's keys.
+    its files, and a row whose date changes leaves its old partition.
 
-    The other rows of a rewritten partition aren't shuffled, unless the replaced keys are too many to broadcast.
+    Only the rows that pass a `KeyFilter` of the affected keys are shuffled, and compared with them exactly.
     """
     keys, partition_by = table.spec.keys, table.spec.partition_by
     if not keys:
@@ -70,27 +70,32 @@ def rewrite_keys(
         return
 
     with transient_steps():
-        if located is None:
-            located = _locate(table, affected, nulls_match=nulls_match)
-        key_bytes = F.sum(F.octet_length(F.to_json(F.struct(*map(named, keys)))))
-        touched = dict(located.groupBy(partition_by or F.lit(None).cast("date")).agg(key_bytes).collect())
-        is_small = sum(touched.values()) <= MAX_BROADCAST_KEY_BYTES
-        replaced = F.broadcast(located.select(*keys)) if is_small else located.select(*keys)
-
-        stored = table.read(touched)
-        kept = lookup(stored, replaced, keys, "left_anti", nulls_match=nulls_match)
-        revised = revise(lookup(stored, replaced, keys, "left_semi", nulls_match=nulls_match))
-        if is_small:
-            table.replace_partitions(revised, touched, kept)
-        else:
-            table.replace_partitions(revised.unionByName(kept), touched)
-
-
-def _locate(table: Table, affected: DataFrame, *columns: str, nulls_match: bool = True) -> DataFrame:
-    """Store the distinct keys, partitions and further `columns` of the stored rows whose key is in `affected`."""
-    stored, needed = table.read(), (*table.spec.keys, table.spec.partition_by, *columns)
-    narrow = stored.select([named(name) for name in stored.columns if name in needed])
-    return materialize(matching(narrow, affected, table.spec.keys, nulls_match=nulls_match).distinct())
+        affected = affected.select(*map(named, keys))
+        candidates, others = _sifting(table, affected)
+        near = materialize(candidates(table.read()), compact=True)
+        replaced = matching(near, affected, keys, nulls_match=nulls_match)
+        partition = named(partition_by) if partition_by else F.lit(None).cast("date")
+        touched = {day for (day,) in replaced.select(partition).distinct().collect()}
+
+        is_touched = F.coalesce(partition.isin(touched - {None}), F.lit(False))
+        is_touched |= partition.isNull() & F.lit(None in touched)
+        spared = not_matching(near.where(is_touched), affected, keys, nulls_match=nulls_match)
+        revised = revise(replaced)
+        if table.spec.columns is not None:
+            revised = fit_by_name(revised, schema_of(table.spec.columns))
+        rows = revised.unionByName(spared, allowMissingColumns=True)
+        table.replace_partitions(rows, touched, others(table.read(touched)))
+
+
+def _sifting(table: Table, affected: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], ...]:
+    """Two selections of stored rows: those that may have an affected key, and all others."""
+    keys, stored_types = table.spec.keys, dict(table.read(()).dtypes)
+    max_words = MAX_BROADCAST_KEY_BYTES // WORD_BYTES
+    # Equal values of different types hash differently.
+    if not max_words or any(stored_types.get(name) != kind for name, kind in affected.dtypes):
+        return (lambda rows: rows), (lambda rows: rows.limit(0))
+    wanted = KeyFilter.of(affected, max_words)
+    return partial(wanted.candidates, keys=keys), partial(wanted.others, keys=keys)
 
 
 def upsert(table: Table, rows: DataFrame, run_date: date, *, whole_groups: bool = False) -> None:
@@ -101,11 +106,9 @@ def upsert(table: Table, rows: DataFrame, run_date: date, *, whole_groups: bool
     """
     keys, stamped = table.spec.keys, with_audit_dates(rows, run_date)
     if not table.partitions():
-        table.replace(stamped)
+        table.replace(stamped, few_dates=table.spec.partition_by in AUDIT_DATES)
         return
-    with transient_steps():
-        known = _locate(table, rows, INSERTED_ON)
-        rewrite_keys(table, known, lambda _: keeping_insert_dates(stamped, known, keys), located=known)
+    rewrite_keys(table, rows, lambda known: keeping_insert_dates(stamped, known, keys))
 
 
 def newest_versions(
@@ -122,7 +125,7 @@ def newest_versions(
 def upsert_if_newer(table: Table, rows: DataFrame, precedence: Sequence[Column | str]) -> None:
     """Let `rows` compete with the stored row of their key, so that a stale one never overwrites it."""
     with transient_steps():
-        rows = materialize(rows)
+        rows = materialize(rows, compact=True)
         rewrite_keys(table, rows, lambda stored: newest_versions(stored.unionByName(rows), table.spec.keys, precedence))
 
 

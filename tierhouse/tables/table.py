@@ -97,10 +97,10 @@ class Table:
         """Replace the table with an empty one of the declared columns."""
         self._publish(self.spec.no_rows(self.spark).schema, {}, replacing=None)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+    def replace(self, rows: DataFrame, *, few_dates: bool = False) -> None:
+        """Make `rows` the whole table. Rows of `few_dates` give few files as they lie, and aren't shuffled."""
         rows = self._fitted(rows, beside_stored=False)
-        self._publish(rows.schema, self._write(self._gathered(rows)), replacing=None)
+        self._publish(rows.schema, self._write(rows if few_dates else self._gathered(rows)), replacing=None)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` by column name. A table without declared columns gains those it lacks."""
