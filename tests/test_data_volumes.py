@@ -150,3 +150,9 @@ def test_a_merge_is_exact_when_its_keys_overflow_the_filter(spark, warehouse, mo
         upsert(table, rows.where(delivered), day)
     expected = [(None, D1, 150), (None, D2, 150), (D1, D1, 150), (D1, D3, 150), (D2, D1, 300)]
     assert_rows(table.read().groupBy("day", "aud_update_dt").count(), expected)
+
+
+def test_a_full_refresh_copies_the_lines_to_silver_without_a_shuffle(spark, warehouse, shop):
+    bronze.backfill(warehouse, LINES, shop.rows(LINES.feed))
+    assert shuffled_rows(spark, lambda: silver.refresh(warehouse, LINES, D3)) == 0
+    assert warehouse.table(LINES.silver).row_count() == 20_002
