@@ -12,6 +12,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.test_baskets_and_graphs import exact_pagerank, members_of
 from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
+from tierhouse.jobs.layers import gold_orders
 from tierhouse.operators import graphs
 from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, with_audit_dates
@@ -156,3 +157,8 @@ def test_a_full_refresh_copies_the_lines_to_silver_without_a_shuffle(spark, ware
     bronze.backfill(warehouse, LINES, shop.rows(LINES.feed))
     assert shuffled_rows(spark, lambda: silver.refresh(warehouse, LINES, D3)) == 0
     assert warehouse.table(LINES.silver).row_count() == 20_002
+
+
+def test_current_lines_are_stored_by_the_tasks_that_chose_them(spark, shop, monkeypatch):
+    monkeypatch.setattr(gold, "refresh", lambda warehouse, *_: warehouse.table(GOLD_ORDERS).create())
+    assert 20_000 < shuffled_rows(spark, lambda: gold_orders(spark, shop)) < 30_000
