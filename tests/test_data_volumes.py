@@ -162,3 +162,12 @@ def test_a_full_refresh_copies_the_lines_to_silver_without_a_shuffle(spark, ware
 def test_current_lines_are_stored_by_the_tasks_that_chose_them(spark, shop, monkeypatch):
     monkeypatch.setattr(gold, "refresh", lambda warehouse, *_: warehouse.table(GOLD_ORDERS).create())
     assert 20_000 < shuffled_rows(spark, lambda: gold_orders(spark, shop)) < 30_000
+
+
+def test_a_scan_task_does_not_grow_with_the_archive(spark, tmp_path):
+    lines = spark.range(2_000_000, numPartitions=8).selectExpr("xxhash64(id) AS id_pedido", "xxhash64(-id) id_produto")
+    lines.write.parquet(str(tmp_path / "pedido_item.parquet"))
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.files.minPartitionNum", "1")
+    tasks = Archive(one_core, str(tmp_path)).rows("pedido_item").selectExpr("spark_partition_id() AS task")
+    assert max(count for _, count in tasks.groupBy("task").count().collect()) <= 500_000

@@ -65,6 +65,21 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Storing variants under an inferred schema would rewrite integers as decimals wherever a fraction is near.
         "spark.sql.variant.inferShreddingSchema": "false",
     }
+    return _fill_in(spark, defaults)
+
+
+def apply_table_defaults(spark: SparkSession) -> SparkSession:
+    """`apply_defaults`, and tasks sized for narrow rows, of which Spark's own sizes would put millions in one."""
+    defaults = {
+        # A scan task sorts or aggregates what it reads, and an order line takes only 7 bytes of Parquet.
+        "spark.sql.files.maxPartitionBytes": "8m",
+        # Small files still share a task.
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return _fill_in(apply_defaults(spark), defaults)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

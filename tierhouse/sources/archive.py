@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.files import FileSystem
 from tierhouse.operators.dedup import latest_per_key
-from tierhouse.session import apply_defaults, size_shuffles
+from tierhouse.session import apply_table_defaults, size_shuffles
 from tierhouse.sources.feeds import BUSINESS_KEYS, FEEDS, LOAD_DATE, delivered_schema
 
 # The default run dates of jobs that take the opening delivery, or the whole archive, at once.
@@ -22,7 +22,7 @@ class Archive:
     """A folder with one Parquet table per feed, `<feed>.parquet`, that holds every delivered row."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = apply_table_defaults(spark)
         self.folder = folder
 
     def rows(self, feed: str) -> DataFrame:

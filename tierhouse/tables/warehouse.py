@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.session import apply_defaults, scratch_folder
+from tierhouse.session import apply_table_defaults, scratch_folder
 from tierhouse.tables.spec import TableSpec
 from tierhouse.tables.table import Table
 from tierhouse.tables.version import Marks
@@ -26,7 +26,7 @@ class Warehouse:
     def __post_init__(self) -> None:
         if not self.prefix.isidentifier():
             raise ValueError(f"{self.prefix!r} is not a valid environment prefix")
-        apply_defaults(self.spark)
+        apply_table_defaults(self.spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
