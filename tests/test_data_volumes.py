@@ -19,6 +19,7 @@ from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, with_audi
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.plans.daily_run import DailyRun, backfill_day
 from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, LINES, PRODUCTS
+from tierhouse.reports.audits import price_outliers
 from tierhouse.reports.sales import sales_rollup
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.feeds import delivered_schema
@@ -171,3 +172,9 @@ def test_a_scan_task_does_not_grow_with_the_archive(spark, tmp_path):
     one_core.conf.set("spark.sql.files.minPartitionNum", "1")
     tasks = Archive(one_core, str(tmp_path)).rows("pedido_item").selectExpr("spark_partition_id() AS task")
     assert max(count for _, count in tasks.groupBy("task").count().collect()) <= 500_000
+
+
+def test_lines_at_ordinary_prices_are_not_shuffled(spark, shop):
+    rows = []
+    assert shuffled_rows(spark, lambda: rows.extend(price_outliers(spark, shop).collect())) < 20_000
+    assert rows == [(1, 10, D2, 200.0, 2.0, 21, "high")]

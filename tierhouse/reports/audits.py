@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import cents, sum_or_zero
 from tierhouse.operators.joins import lookup
+from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.normalize import stack
 from tierhouse.operators.ordered import scan_in_order
 from tierhouse.reports import facts
@@ -140,7 +141,8 @@ def price_outliers(spark: SparkSession, source: Source, factor: float = 10, min_
     the lower.
     """
     lines = open_archive(spark, source).rows("pedido_item").where("id_produto IS NOT NULL AND vlr_unitario > 0")
-    histogram = lines.groupBy("id_produto", "vlr_unitario").agg(F.count("*").alias("lines"))
+    priced = ["id_produto", "vlr_unitario"]
+    histogram = materialize(lines.groupBy(priced).agg(F.count("*").alias("lines")))
     medians = (
         scan_in_order(histogram, ["id_produto"], ["vlr_unitario"], ["lines"])
         .where("2 * (running_lines - lines) < total_lines AND total_lines <= 2 * running_lines")
@@ -149,10 +151,12 @@ def price_outliers(spark: SparkSession, source: Source, factor: float = 10, min_
     )
     price, median = F.col("vlr_unitario"), F.col("median_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
-    return (
-        lookup(lines, medians, ["id_produto"], "inner")
-        .select("id_pedido", "id_produto", LOAD_DATE, price, median, "priced_lines", direction.alias("direction"))
-        .where("direction IS NOT NULL")
+    # Prices are judged in the histogram, so that a best seller's ordinary lines are never shuffled or sorted.
+    judged = lookup(histogram, medians, ["id_produto"], "inner").withColumn("direction", direction)
+    outlying = materialize(judged.where("direction IS NOT NULL"))
+    suspects = KeyFilter.of(outlying.select(priced)).candidates(lines, priced)
+    return lookup(suspects, outlying, priced, "inner").select(
+        "id_pedido", "id_produto", LOAD_DATE, price, median, "priced_lines", "direction"
     )
 
 
