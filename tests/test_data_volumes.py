@@ -14,6 +14,7 @@ from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
 from tierhouse.jobs.layers import gold_orders
 from tierhouse.operators import graphs
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, with_audit_dates
 from tierhouse.plans import bronze, gold, silver
@@ -23,6 +24,8 @@ from tierhouse.reports.audits import price_outliers
 from tierhouse.reports.sales import sales_rollup
 from tierhouse.sources.archive import Archive
 from tierhouse.sources.feeds import delivered_schema
+from tierhouse.streaming.batches import drain
+from tierhouse.streaming.inbox import Inbox
 from tierhouse.tables import TableSpec, Warehouse
 
 
@@ -178,3 +181,18 @@ def test_lines_at_ordinary_prices_are_not_shuffled(spark, shop):
     rows = []
     assert shuffled_rows(spark, lambda: rows.extend(price_outliers(spark, shop).collect())) < 20_000
     assert rows == [(1, 10, D2, 200.0, 2.0, 21, "high")]
+
+
+def test_a_batch_splits_the_lines_of_a_best_seller(spark, tmp_path):
+    fresh, sizes = Warehouse(spark.newSession(), str(tmp_path)).spark, []
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inbox = Inbox(fresh, str(tmp_path / "inbox"), "pedido_item")
+    inbox.deliver(fresh.range(3_000_000, numPartitions=8).selectExpr("xxhash64(id) AS id_pedido", "1L AS id_produto"))
+    catalogue = fresh.range(100).selectExpr("id AS id_produto", "string(id) AS categoria")
+
+    def handle(batch):
+        joined = lookup(batch.rows, catalogue, ["id_produto"]).selectExpr("*", "spark_partition_id() AS task")
+        sizes.extend(count for _, count in session.materialize(joined).groupBy("task").count().collect())
+
+    drain(inbox.stream(), str(tmp_path / "checkpoint"), handle)
+    assert max(sizes) <= sum(sizes) / 2 == 1_500_000
