@@ -196,3 +196,16 @@ def test_a_batch_splits_the_lines_of_a_best_seller(spark, tmp_path):
 
     drain(inbox.stream(), str(tmp_path / "checkpoint"), handle)
     assert max(sizes) <= sum(sizes) / 2 == 1_500_000
+
+
+def test_the_tasks_that_sort_bronze_and_silver_do_not_grow_with_the_archive(spark, tmp_path):
+    lines = spark.range(2_000_000, numPartitions=8).selectExpr("xxhash64(id) AS id_pedido", f"date'{D1}' AS load_dt")
+    lines.write.parquet(str(tmp_path / "pedido_item.parquet"))
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.files.minPartitionNum", "1")
+    warehouse = Warehouse(one_core, str(tmp_path / "warehouse"))
+    bronze.backfill(warehouse, LINES, Archive(one_core, str(tmp_path)).rows(LINES.feed))
+    DailyRun(warehouse, D1, [LINES], full_refresh=True).silver_layer()
+    for spec in (LINES.bronze, LINES.silver):
+        files = warehouse.read(spec).selectExpr("input_file_name() AS file").groupBy("file").count()
+        assert max(count for _, count in files.collect()) <= 1_000_000
