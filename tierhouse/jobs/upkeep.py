@@ -13,7 +13,7 @@ from tierhouse.operators.merge import AUDIT_DATES, UPDATED_ON, with_audit_dates
 from tierhouse.operators.normalize import stack
 from tierhouse.plans import bronze, silver
 from tierhouse.plans.model import LINES, ORDERS, SNAPSHOT_DATE
-from tierhouse.session import concurrently
+from tierhouse.session import concurrently, materialize, transient_steps
 from tierhouse.sources.archive import OPENING_DATE, Source, open_archive
 from tierhouse.sources.feeds import LOAD_DATE
 from tierhouse.tables import TableSpec, Warehouse
@@ -99,7 +99,9 @@ def dev_environment_sample(spark: SparkSession, source: Source, fraction: float
     orders = archive.rows(ORDERS.feed).where(is_sampled(F.col("id"), fraction, seed))
     lines = archive.rows(LINES.feed).where(is_sampled(F.col("id_pedido"), fraction, seed))
     bronze.backfill(warehouse, ORDERS, orders)
-    bronze.backfill(warehouse, LINES, matching(lines, orders.selectExpr("id AS id_pedido"), ["id_pedido"]))
+    with transient_steps():
+        lines = materialize(matching(lines, orders.selectExpr("id AS id_pedido"), ["id_pedido"]))
+        bronze.backfill(warehouse, LINES, lines)
 
     def rows_per_order(table: TableSpec, key: str, name: str) -> DataFrame:
         return warehouse.read(table).groupBy(F.col(key).cast("bigint").alias("id")).agg(F.count("*").alias(name))
