@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,7 +14,7 @@ from tests.test_baskets_and_graphs import exact_pagerank, members_of
 from tests.test_query_plans import plan_of, shuffled_rows
 from tierhouse import session
 from tierhouse.jobs.layers import gold_orders
-from tierhouse.operators import graphs
+from tierhouse.operators import graphs, merge
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.key_filter import KeyFilter
 from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, with_audit_dates
@@ -140,6 +141,25 @@ def test_merging_a_whole_table_joins_it_once(spark, warehouse):
     assert_rows(table.read().groupBy("value", *AUDIT_DATES).count(), expected)
 
 
+def test_merging_a_whole_table_takes_no_shuffle_to_look_for_conflicts(spark, warehouse):
+    source = spark.range(50_000).selectExpr("id div 10 AS id", "id % 10 AS part", "id AS value")
+    table = warehouse.table(TableSpec("silver", "whole", dict(source.dtypes) | AUDIT_DATES, ("id", "part")))
+    table.replace(with_audit_dates(source, D1))
+    assert shuffled_rows(spark, lambda: merge_into(table, source, D2)) < 100_100
+    assert_rows(table.read().groupBy(*AUDIT_DATES).count(), [(D1, D2, 50_000)])
+
+
+@pytest.mark.parametrize(("frequent_key", "outer_joins"), [("-1", 0), ("null", 1)])
+def test_a_hot_key_is_kept_out_of_the_outer_join(spark, warehouse, monkeypatch, frequent_key, outer_joins):
+    source = spark.range(20_000).selectExpr(f"if(id % 5 = 0, {frequent_key}, id) AS id", "id AS value")
+    table = warehouse.table(TableSpec("silver", "whole", dict(source.dtypes) | AUDIT_DATES, ("id",)))
+    table.replace(with_audit_dates(source.where("id > 0"), D1))
+    monkeypatch.setattr(merge, "_merged_whole", outer_join := Mock(wraps=merge._merged_whole))
+    merge_into(table, source, D2)
+    assert outer_join.call_count == outer_joins
+    assert_rows(table.read().groupBy(*AUDIT_DATES).count(), [(D1, D2, 16_000), (D2, D2, 4000)])
+
+
 def test_a_merge_shuffles_its_delivery_once_and_the_stored_rows_not_at_all(spark, warehouse, shop):
     bronze.backfill(warehouse, LINES, shop.rows(LINES.feed))
     assert shuffled_rows(spark, lambda: silver.merge_day(warehouse, LINES, D1)) < 21_000

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import pytest
@@ -65,6 +66,27 @@ def test_a_conflict_leaves_the_target_alone_but_repeated_new_keys_are_inserted(s
     assert_rows(table.read(), [(1, "a", D1, D1), (1, "b", D1, D1)])
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_source_as_large_as_the_table_may_hold_nulls_and_repeat_new_keys(spark, warehouse, key_type):
+    table = warehouse.table(replace(NAMES, columns=NAMES.columns | {"action": "string"}))
+    stored = with_audit_dates(names(spark, (1, "a"), (1, "b"), (2, None), (None, "c")), D1)
+    table.replace(stored.withColumn("action", F.lit("kept")))
+    source = names(spark, (1, None), (3, ""), (3, ""), (3, "d"), (None, "e"), (None, "e"))
+    for rows in (source.withColumn("id", F.col("id").cast(key_type)), names(spark)):
+        merge_into(table, rows, D2, action_column="action")
+    kept = [(2, None, D1, D1, "kept"), (None, "c", D1, D1, "kept")]
+    inserted = [(*row, D2, D2, "inserted") for row in source.collect() if row.id != 1]
+    assert_rows(table.read(), [*[(1, None, D1, D2, "updated")] * 2, *kept, *inserted])
+
+
+def test_one_conflict_among_many_keys_is_refused(spark, warehouse):
+    table, rows = warehouse.table(NAMES), spark.range(20_000).selectExpr("id", "'a' AS name")
+    merge_into(table, rows, D1)
+    with pytest.raises(MergeConflict, match="id=777, source_rows=2"):
+        merge_into(table, rows.union(names(spark, (777, "b"))), D2)
+    assert_rows(table.read().groupBy("name", *AUDIT_DATES).count(), [("a", D1, D1, 20_000)])
+
+
 @pytest.mark.parametrize(
     ("nulls_match", "expected"),
     [(False, [(None, "a", D1, D1), (None, None, D2, D2)]), (True, [(None, None, D1, D2)])],

@@ -3,7 +3,7 @@
 Parquet has no `MERGE`, so a change is a join and a write. Most go through `rewrite_keys`, which
 rewrites only the partitions that hold an affected key. It uses semi and anti joins rather than one full
 outer join, because a small change can be broadcast into those, and Spark can split their hot keys. Only a
-merge that brings about a whole table, without repeated keys, takes the outer join and its single shuffle.
+merge that brings about a whole table, without a hot key, takes the outer join and its single shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import all_present, named, quoted, schema_of
@@ -30,6 +31,8 @@ AUDIT_DATES = {INSERTED_ON: "date", UPDATED_ON: "date"}
 CONFLICTS_SHOWN = 5
 # The most that is broadcast to tell a change's keys from all others, however many they are. 0 broadcasts nothing.
 MAX_BROADCAST_KEY_BYTES = 64 << 20
+# A source with more rows of one key stays out of the outer join, which would give them all to one task.
+HOT_KEY_ROWS = 1000
 
 
 class MergeConflict(ValueError):
@@ -168,14 +171,21 @@ def merge_into(
     passes = F.lit(True) if guard is None else guard.eqNullSafe(True)
     eligible, barred = source.where(passes).select(values), source.where(~passes).select(values)
 
+    def refuse_conflicts() -> None:
+        conflicts = conflicting_keys(table.read(), eligible, keys, nulls_match=nulls_match)
+        if examples := conflicts.take(CONFLICTS_SHOWN):
+            raise MergeConflict(f"several source rows match one row of {table.spec.name}, as in {examples}")
+
     if guard is None and not nulls_match and _brings_whole_table(table, eligible):
-        table.replace(_merged_whole(table.read(), eligible, keys, run_date, action_column))
+        try:
+            table.replace(_merged_whole(table.read(), eligible, keys, run_date, action_column))
+        except SparkRuntimeException:
+            refuse_conflicts()
+            raise
         return
 
     if table.exists():
-        conflicts = conflicting_keys(table.read(), eligible, keys, nulls_match=nulls_match)
-        if examples := conflicts.take(CONFLICTS_SHOWN):
-            raise MergeConflict(f"several source rows match one row of {table.spec.name}, as in {examples}")
+        refuse_conflicts()
 
     def labelled(rows: DataFrame, action: str) -> DataFrame:
         return rows.withColumn(action_column, F.lit(action)) if action_column else rows
@@ -192,31 +202,43 @@ def merge_into(
 
 
 def _brings_whole_table(table: Table, source: DataFrame) -> bool:
-    """Whether the source is at least half as large as an unpartitioned table, and repeats no complete key."""
-    if table.spec.partition_by or not 0 < table.row_count() <= 2 * source.count():
+    """Whether the source has the types of an unpartitioned table, at least half as many rows, and no hot key.
+
+    Hot keys are found by a sketch of fixed size, which decides nothing but how the rows are joined.
+    """
+    if table.spec.partition_by or not table.exists() or set(source.dtypes) - set(table.read(()).dtypes):
         return False
     keys = table.spec.keys
-    counts = source.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("source_rows"))
-    return counts.where("source_rows > 1").isEmpty()
+    digests = source.select(F.when(all_present(*keys), F.xxhash64(*map(named, keys))).alias("key"))
+    source_rows, most_frequent = digests.selectExpr("count(*)", "approx_top_k(key, 2, 1000)").first()
+    has_hot_key = any(key is not None and count > HOT_KEY_ROWS for key, count in most_frequent)
+    return not has_hot_key and 0 < table.row_count() <= 2 * source_rows
 
 
 def _merged_whole(
     stored: DataFrame, source: DataFrame, keys: Sequence[str], run_date: date, action_column: str | None
 ) -> DataFrame:
-    """The table after `merge_into`. Rows with a null in their key can't match, and so pass by the join."""
+    """The table after `merge_into`. Rows with a null in their key can't match, and so pass by the join.
+
+    Computing it fails if several source rows match a stored one. They are counted within the join's own shuffle
+    and sort. What is the same for all source rows, their dates and action, is only added after the join.
+    """
     has_key = all_present(*keys)
-    incoming = with_audit_dates(source, run_date)
+    incoming, stamps = with_audit_dates(source, run_date), dict.fromkeys(AUDIT_DATES, F.lit(run_date))
     if action_column:
-        incoming = incoming.withColumn(action_column, F.lit("inserted"))
+        stamps[action_column] = F.lit("inserted")
+        incoming = incoming.withColumn(action_column, stamps[action_column])
     incoming = fit_by_name(incoming, stored.schema)
-    old, new = (rows.where(has_key).withColumn("_present", F.lit(True)) for rows in (stored, incoming))
+    new = incoming.where(has_key).withColumn("_copies", F.count("*").over(Window.partitionBy(*map(named, keys))))
     same_key = [F.expr(f"old.{quoted(key)} = new.{quoted(key)}") for key in keys]
-    joined = old.alias("old").join(new.alias("new"), same_key, "full")
+    joined = stored.where(has_key).alias("old").join(new.alias("new"), same_key, "full")
+    is_kept, is_inserted = F.isnull("new._copies"), F.isnull(f"old.{quoted(keys[0])}")
+    conflict = F.when(F.col("new._copies") > 1, F.raise_error("several source rows match one stored row"))
+    on_match = {INSERTED_ON: conflict.otherwise(F.col(f"old.{INSERTED_ON}")), action_column: F.lit("updated")}
 
     def merged(name: str) -> Column:
-        before, after = F.col(f"old.{quoted(name)}"), F.col(f"new.{quoted(name)}")
-        matched = {INSERTED_ON: before, action_column: F.lit("updated")}.get(name, after)
-        return F.when(F.isnull("new._present"), before).when(F.isnull("old._present"), after).otherwise(matched)
+        before, after = F.col(f"old.{quoted(name)}"), stamps.get(name, F.col(f"new.{quoted(name)}"))
+        return F.when(is_kept, before).when(is_inserted, after).otherwise(on_match.get(name, after))
 
     rows = joined.select([merged(name).alias(name) for name in stored.columns])
     return rows.union(stored.where(~has_key)).union(incoming.where(~has_key))
