stream_silver_upsert: shuffle a line once per step

Symptom: stream_silver_upsert wrote 600 MB of shuffle for 0.04 GB of input.
Evidence: batches and the compaction each shuffled their lines by key (143 and 150 MB) and then again by date to write them (154 and 152 MB), with ids as text.
Fix: lines of up to eight dates take one shuffle, on numeric ids, and are written by the tasks that reduce them; compaction tasks follow the table's size, and more dates are still gathered into few files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 991 -> 1011 s, shuffle 6.04 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 4603 -> 4640 s, shuffle 38.57 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 14.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 252 MB; with hot keys, at 1 GB of input CPU 960 -> 928 s, shuffle 5.27 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 2.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import cents
+from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import matching, not_matching
 from tierhouse.operators.merge import AUDIT_DATES, INSERTED_ON, UPDATED_ON, newest_versions, with_audit_dates
 from tierhouse.operators.normalize import coerce_datetimes, stack
@@ -24,11 +25,11 @@ from tierhouse.plans.model import LINES
 from tierhouse.plans.store_files import StoreFiles
 from tierhouse.quality.report import status_of
 from tierhouse.quality.rules import Rule, count_failures, value_counts
-from tierhouse.session import materialize
+from tierhouse.session import PARQUET_BYTES_PER_PARTITION, materialize
 from tierhouse.sources.archive import load_dates
 from tierhouse.sources.feeds import FEEDS, LOAD_DATE
 from tierhouse.streaming.batches import MicroBatch
-from tierhouse.tables import MANY_WRITERS, Table, TableSpec, Warehouse
+from tierhouse.tables import FEW_DATES, MANY_WRITERS, Table, TableSpec, Warehouse
 
 LIVE_LINES = replace(LINES.silver, name="live_lines", columns=LINES.silver.columns | {"deliveries": "bigint"})
 
@@ -80,20 +81,38 @@ def ingest_store_lines(files: StoreFiles, batch: MicroBatch) -> None:
 
 
 def upsert_lines(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Add the batch's latest version of each order line, with the number of `deliveries` that it stands for."""
-    stamped = with_audit_dates(batch.rows, F.col(LOAD_DATE))
-    lines = stamped.select(*business_columns(LINES), *AUDIT_DATES, F.lit(1).alias("deliveries"))
-    batch.apply_once(warehouse.table(LIVE_LINES), lambda table: table.append(_newest_lines(lines)))
+    """Add the batch's latest version of each order line, with the number of `deliveries` that it stands for.
+
+    A batch of few days is reduced day by day. That leaves each task's lines in the order of their partitions, so it
+    writes them with no further shuffle or sort. Lines of many days are gathered by date, to keep their files few.
+    """
+    spec, rows = LIVE_LINES, batch.rows.select(*LINES.columns, LOAD_DATE)
+    if len(rows.select(LOAD_DATE).distinct().collect()) <= FEW_DATES:
+        lines = _as_stored(latest_per_key(rows, [LOAD_DATE, *spec.keys], deliveries=F.count("*")))
+        spec = replace(spec, writers_per_partition=None)
+    else:
+        lines = _newest_lines(_as_stored(rows.withColumn("deliveries", F.lit(1))))
+    batch.apply_once(warehouse.table(spec), lambda table: table.append(lines))
 
 
 def current_lines(warehouse: Warehouse) -> DataFrame:
-    """One row for each order line that `upsert_lines` has seen, compacted or not."""
-    return _newest_lines(warehouse.table(LIVE_LINES).read_or_empty())
+    """One row for each order line that `upsert_lines` has seen, compacted or not.
+
+    A line has at most one version per batch and day, so no key is hot and the versions are shuffled as they are
+    read. Their ids travel as the numbers they were delivered as, which take less room than text.
+    """
+    table, keys = warehouse.table(LIVE_LINES), LIVE_LINES.keys
+    # A task gets a third of the usual share, which leaves a compaction room to sort the wider results by date.
+    tasks = max(3 * table.size() // PARQUET_BYTES_PER_PARTITION, warehouse.spark.sparkContext.defaultParallelism)
+    versions = table.read_or_empty().withColumns({key: F.col(key).cast("bigint") for key in keys})
+    newest = _newest_lines(versions.repartition(tasks, *keys))
+    return newest.select(*business_columns(LINES), *AUDIT_DATES, "deliveries")
 
 
 def compact_lines(warehouse: Warehouse) -> None:
     """Store only the current lines. The stream must not be running."""
-    warehouse.table(LIVE_LINES).replace(current_lines(warehouse))
+    table = warehouse.table(LIVE_LINES)
+    table.replace(current_lines(warehouse), few_dates=len(table.partitions()) <= FEW_DATES)
 
 
 def compact_orders(warehouse: Warehouse) -> None:
@@ -102,6 +121,11 @@ def compact_orders(warehouse: Warehouse) -> None:
     orders.replace(_newest_orders(orders.read_or_empty()))
 
 
+def _as_stored(lines: DataFrame) -> DataFrame:
+    stamped = with_audit_dates(lines, F.col(LOAD_DATE))
+    return stamped.select(*business_columns(LINES), *AUDIT_DATES, "deliveries")
+
+
 def _newest_lines(lines: DataFrame) -> DataFrame:
     return newest_versions(lines, LIVE_LINES.keys, [UPDATED_ON], deliveries=F.sum("deliveries"))
 

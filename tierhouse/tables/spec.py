@@ -15,6 +15,9 @@ LAYERS = ("bronze", "silver", "gold")
 # For tables partitioned by insert date, where the opening delivery's partition dwarfs all others.
 MANY_WRITERS = 32
 
+# Up to this many dates, a file per task and date is cheaper than gathering each date's rows.
+FEW_DATES = 8
+
 
 class SchemaConflict(ValueError):
     """The rows to be written don't fit the table's columns."""

@@ -84,6 +84,10 @@ class Table:
         """The number of stored rows; 0 before the first write."""
         return self.read().count() if self.exists() else 0
 
+    def size(self) -> int:
+        """The bytes stored by the writes that make up the table, which is known without reading it."""
+        return sum(self._latest().sizes.values())
+
     def partitions(self) -> set[date | None]:
         """The stored dates. None stands for rows without one, as are all of an unpartitioned table."""
         return self._latest().partitions()
