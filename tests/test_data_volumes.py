@@ -12,12 +12,13 @@ from tests.archives import D1, D2, D3
 from tests.comparison import assert_rows, rows_of
 from tests.test_baskets_and_graphs import exact_pagerank, members_of
 from tests.test_query_plans import plan_of, shuffled_rows
+from tests.test_task_memory import stages_of
 from tierhouse import session
 from tierhouse.jobs.layers import gold_orders
 from tierhouse.operators import graphs, merge
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.key_filter import KeyFilter
-from tierhouse.operators.merge import AUDIT_DATES, merge_into, upsert, with_audit_dates
+from tierhouse.operators.merge import AUDIT_DATES, merge_into, rewrite_keys, upsert, with_audit_dates
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.plans.daily_run import DailyRun, backfill_day
 from tierhouse.plans.model import GOLD_ORDERS, GOLD_SOURCES, LINES, PRODUCTS
@@ -167,6 +168,21 @@ def test_a_merge_shuffles_its_delivery_once_and_the_stored_rows_not_at_all(spark
     assert_rows(warehouse.read(LINES.silver).groupBy(*AUDIT_DATES).count(), [(D1, D1, 19_999), (D1, D2, 1)])
 
 
+def test_a_first_merge_reads_its_snapshot_and_its_winners_once_each(spark, warehouse, shop):
+    bronze.backfill(warehouse, LINES, shop.rows(LINES.feed))
+    stages = stages_of(spark, lambda: silver.merge_day(warehouse, LINES, D1))
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 20_000
+
+
+def test_stored_rows_are_compared_with_a_change_once(spark, warehouse):
+    rows = spark.range(10_000).selectExpr("id", "-id AS value")
+    table = warehouse.table(TableSpec("silver", "values", dict(rows.dtypes), ("id",)))
+    table.replace(rows)
+    # The filter's words, the stored rows, and the affected keys before and after they are made distinct.
+    assert shuffled_rows(spark, lambda: rewrite_keys(table, rows, lambda stored: stored.where("id < 10"))) <= 40_000
+    assert table.row_count() == 10
+
+
 def test_a_merge_is_exact_when_its_keys_overflow_the_filter(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tierhouse.operators.merge.MAX_BROADCAST_KEY_BYTES", 64)
     rows = spark.createDataFrame([(key, [None, D1, D2][key % 3]) for key in range(900)], "id bigint, day date")

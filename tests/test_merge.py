@@ -15,6 +15,9 @@ from tests.archives import D1, D2, D3, D4
 from tests.comparison import assert_rows, rows_of
 from tierhouse.operators.history import VERSION_COLUMNS, record_versions
 from tierhouse.operators.merge import AUDIT_DATES, MergeConflict, merge_into, upsert, upsert_if_newer, with_audit_dates
+from tierhouse.plans import bronze, silver
+from tierhouse.plans.model import LINES
+from tierhouse.sources.feeds import delivered_schema
 from tierhouse.tables import TableSpec, Warehouse
 
 NAMES = TableSpec("silver", "names", {"id": "bigint", "name": "string", **AUDIT_DATES}, keys=("id",))
@@ -110,6 +113,17 @@ def test_an_upsert_rewrites_only_partitions_that_hold_its_keys(spark, warehouse)
     assert untouched in table.read().inputFiles()
 
 
+def test_daily_merges_count_the_repeats_of_odd_and_empty_snapshots(spark, warehouse):
+    opening = [(None, None, 1.0, 1, "N", D2), (None, None, 2.0, None, None, D2), *[(1, None, 3.0, 1, "S", D2)] * 3]
+    later = [*[(None, None, None, None, None, D4)] * 2, (2, 2, 4.0, 1, "", D4)]
+    bronze.backfill(warehouse, LINES, spark.createDataFrame(opening + later, delivered_schema(LINES.feed)))
+    assert [silver.merge_day(warehouse, LINES, day) for day in (D1, D2, D3, D4, D4)] == [0, 3, 0, 1, 1]
+    assert_rows(
+        warehouse.read(LINES.silver),
+        [(None, None, None, None, None, D2, D4), ("1", None, 3.0, 1, "S", D2, D2), ("2", "2", 4.0, 1, "", D4, D4)],
+    )
+
+
 def test_a_stale_row_only_lowers_the_insert_date(spark, warehouse):
     table = warehouse.table(NAMES)
     upsert_if_newer(table, with_audit_dates(names(spark, (1, "a")), D3), ["aud_update_dt"])

@@ -13,14 +13,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import all_present, named, quoted, schema_of
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, matching, not_matching
 from tierhouse.operators.key_filter import WORD_BYTES, KeyFilter
-from tierhouse.session import materialize, transient_steps
+from tierhouse.session import materialize, release, transient_steps
 from tierhouse.tables import Table
 from tierhouse.tables.spec import fit_by_name
 
@@ -64,6 +64,7 @@ def rewrite_keys(
     its files, and a row whose date changes leaves its old partition.
 
     Only the rows that pass a `KeyFilter` of the affected keys are shuffled, and compared with them exactly.
+    That happens once, in two joins that share their shuffles, however often `revise` reads its rows.
     """
     keys, partition_by = table.spec.keys, table.spec.partition_by
     if not keys:
@@ -76,14 +77,19 @@ def rewrite_keys(
         affected = affected.select(*map(named, keys))
         candidates, others = _sifting(table, affected)
         near = materialize(candidates(table.read()), compact=True)
-        replaced = matching(near, affected, keys, nulls_match=nulls_match)
+        hits = matching(near, affected, keys, nulls_match=nulls_match).withColumn("_hit", F.lit(True))
+        misses = not_matching(near, affected, keys, nulls_match=nulls_match).withColumn("_hit", F.lit(False))
         partition = named(partition_by) if partition_by else F.lit(None).cast("date")
-        touched = {day for (day,) in replaced.select(partition).distinct().collect()}
+        # The struct keeps a null date in the set.
+        days_hit, observed = F.collect_set(F.when(F.col("_hit"), F.struct(partition))), Observation()
+        compared = materialize(hits.union(misses).observe(observed, days_hit.alias("days")), compact=True)
+        release(near)
+        touched = {day for (day,) in observed.get["days"]}
 
         is_touched = F.coalesce(partition.isin(touched - {None}), F.lit(False))
         is_touched |= partition.isNull() & F.lit(None in touched)
-        spared = not_matching(near.where(is_touched), affected, keys, nulls_match=nulls_match)
-        revised = revise(replaced)
+        spared = compared.where(~F.col("_hit") & is_touched).drop("_hit")
+        revised = revise(compared.where("_hit").drop("_hit"))
         if table.spec.columns is not None:
             revised = fit_by_name(revised, schema_of(table.spec.columns))
         rows = revised.unionByName(spared, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.operators.dedup import latest_per_key
@@ -49,6 +49,7 @@ def merge_day(warehouse: Warehouse, entity: Entity, run_date: date, rules: Seque
         raise ValueError(f"{table.spec.name} already holds {last_day}, which is after {run_date}; backfill that day")
     _reduce_repeats(table, entity)
     delivered = warehouse.table(entity.bronze).read({run_date}).select(*entity.columns)
+    dropped = Observation()
     with transient_steps():
         if rules:
             store_report(warehouse, check_table(entity.feed, delivered, rules), run_date)
@@ -57,9 +58,10 @@ def merge_day(warehouse: Warehouse, entity: Entity, run_date: date, rules: Seque
         else:
             _lift_quarantine(warehouse, entity, run_date)
         winners = latest_per_key(delivered, keys, _tie_breakers(entity), repeats=F.count("*") - 1)
+        winners = winners.observe(dropped, F.sum("repeats").alias("repeats")).drop("repeats")
         winners = materialize(winners, compact=True)
-        upsert(_merging(table, run_date), winners.drop("repeats"), run_date)
-        repeats = winners.select(F.sum("repeats")).first()[0] or 0
+        upsert(_merging(table, run_date), winners, run_date)
+    repeats = dropped.get["repeats"] or 0
     log.info("merged %s into %s, dropping %d repeated rows", run_date, entity.silver.name, repeats)
     return repeats
 
